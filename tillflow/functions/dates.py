@@ -48,11 +48,6 @@ def microseconds(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
 
 
-def time_slot(instant: Column, length: timedelta) -> Column:
-    """The number of the fixed-length slot, counted from 1970, that holds the timestamp."""
-    return floor_div(F.unix_micros(instant), microseconds(length))
-
-
 def month_start(day: Column | str) -> Column:
     """The first day of the month. It is cheaper to group by than a label."""
     return F.trunc(day, "month")

@@ -1,11 +1,16 @@
 """Splitting one JSON text or one CSV line into fields."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_FRACTION = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_JSON_NUMBER = r"-?\d[\d.eE+-]*+"
+_JAVA_DOUBLE = r"\A-?\d++\.\d++(?:E-?\d++)?\z"
 _QUOTED_CSV_FIELD = r'(?<![^,])(?:"[^"]*+")++'
 
 
@@ -18,14 +23,23 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_json_record(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
+def with_json_record(
+    rows: DataFrame, text: Column, schema: StructType, verbatim: Sequence[str]
+) -> DataFrame:
     """Add `record`: the fields of the text if it is exactly one valid JSON object, else null.
 
     A field of the wrong type is null alone, and text fields take any value as its JSON text.
+    Spark respells fractions on the way, 12345678.0 as 1.2345678E7. The rare text in which that may
+    have hit a `verbatim` field is parsed again, with the number in quotes.
     """
-    envelope = _parse_enveloped(_quote_fractions(F.try_validate_utf8(text), schema), schema)
-    parsed = rows.withColumn("record", evaluated_once(envelope))
-    return parsed.withColumn("record", _only_value(F.col("record")))
+    envelope = _parse_enveloped(F.try_validate_utf8(text), schema)
+    parsed = rows.withColumn("record", evaluated_once(_only_value(envelope)))
+    record = F.col("record")
+    respelled = reduce(or_, [record[name].rlike(_JAVA_DOUBLE) for name in verbatim])
+    number_field = rf'("(?:{"|".join(verbatim)})"\s*+:\s*+)({_JSON_NUMBER})'
+    reparsed = _parse_enveloped(F.regexp_replace(text, number_field, '$1"$2"'), schema)
+    exact = F.when(respelled, F.get(reparsed["values"], 0)).otherwise(record)
+    return parsed.withColumn("record", evaluated_once(exact))
 
 
 def json_array_size(text: Column) -> Column:
@@ -45,14 +59,13 @@ def _parse_enveloped(text: Column, kind: DataType) -> Column:
 
 
 def _only_value(envelope: Column) -> Column:
-    values = envelope["values"]
-    return F.when(envelope["whole"] & (F.size(values) == 1), F.get(values, 0))
+    """The envelope's value if it holds exactly one. The lambda keeps it to a single parse."""
 
+    def unwrap(parsed: Column) -> Column:
+        values = parsed["values"]
+        return F.when(parsed["whole"] & (F.size(values) == 1), F.get(values, 0))
 
-def _quote_fractions(text: Column, schema: StructType) -> Column:
-    """Quote fractions sent for text fields, which Spark would respell: 12345678.0 as 1.2345678E7."""
-    names = "|".join(field.name for field in schema if field.dataType == StringType())
-    return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_JSON_FRACTION})', '$1"$2"')
+    return F.get(F.transform(F.array(envelope), unwrap), 0)
 
 
 def with_csv_record(rows: DataFrame, line: Column, schema: StructType) -> DataFrame:

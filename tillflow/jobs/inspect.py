@@ -1,0 +1,20 @@
+"""Looking into a stored table."""
+
+import sys
+from contextlib import redirect_stdout
+
+from pyspark.sql import DataFrame
+
+from tillflow.operators.audits import profile
+
+
+def preview(rows: DataFrame, count: int = 20) -> None:
+    """Show the first rows in the job's log, which is standard error."""
+    with redirect_stdout(sys.stderr):
+        rows.show(count, truncate=40)
+
+
+def inspect_table(rows: DataFrame, sample_rows: int = 5) -> DataFrame:
+    """Show a few rows of a table and return the profile of its columns."""
+    preview(rows, sample_rows)
+    return profile(rows)

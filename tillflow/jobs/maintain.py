@@ -21,10 +21,17 @@ def append_new_invoices(messages: DataFrame, sales: Table) -> None:
     sales.append(increments.new_invoice_lines(incoming, stored))
 
 
-def upsert_reviews(messages: DataFrame, reviews: VersionedTable) -> DataFrame:
-    """Merge messages into the review table, and return its reviews with each one's `outcome`."""
+def upsert_reviews(
+    messages: DataFrame, reviews: VersionedTable, initial: DataFrame | None = None
+) -> DataFrame:
+    """Merge messages into the review table, and return its reviews with each one's `outcome`.
+
+    A table that has no version yet starts from the `initial` reviews.
+    """
+    spark = messages.sparkSession
+    stored = reviews.read(spark) if initial is None or reviews.labels(spark) else initial
     incoming = decode_reviews(messages, keep=["msg_offset"])
-    merged = materialize(increments.latest_reviews(reviews.read(messages.sparkSession), incoming))
+    merged = materialize(increments.latest_reviews(stored, incoming))
     reviews.commit(merged.select(*REVIEWS.names), "upsert")
     return merged
 

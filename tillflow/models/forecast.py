@@ -32,12 +32,11 @@ def forecast_daily_quantity(
     past = daily.where(history.contains("sale_date"))
     shop = past.agg(_shop_pattern(history, ahead)).scalar()
     countries = past.groupBy("country").agg(_units(_last(_YEAR, history)).alias("last_year"))
-    share = F.greatest(F.try_divide("last_year", shop["last_year"]), F.lit(0.0))
-    year_ago = F.add_months("sale_date", -12)
-    closed = year_ago.between(history.start, history.end) & ~F.array_contains(shop["open_days"], year_ago)
+    share = F.try_divide("last_year", shop["last_year"])
     expected = share * shop["level"] * shop["weekday_factors"][F.weekday("sale_date")]
+    closed = F.array_contains(shop["closing_days"], F.add_months("sale_date", -12))
     forecasts = countries.withColumn("sale_date", F.explode(ahead.days())).withColumn(
-        "forecast_quantity", or_zero(F.when(~(closed & shop["has_season"]), expected))
+        "forecast_quantity", F.when(closed, 0.0).otherwise(F.greatest(expected, F.lit(0.0)))
     )
     return forecasts.join(daily, ["country", "sale_date"], "left").select(
         "country", "sale_date", or_zero("units").alias("actual_quantity"), "forecast_quantity"
@@ -60,16 +59,23 @@ def _daily_mean(period: Period) -> Column:
     return _units(period) / ((period.end - period.start).days + 1)
 
 
+def _level(history: Period, ahead: Period) -> Column:
+    """The mean of two guesses: the last quarter, and these weeks a year ago grown as the shop has."""
+    recent, half_year = _daily_mean(_last(_QUARTER, history)), _last(2 * _QUARTER, history)
+    base = _year_before(half_year)
+    seasonal = _daily_mean(_year_before(ahead)) * _units(half_year) / _units(base)
+    has_last_year = (F.min("sale_date") <= base.start) & (_units(base) > 0)
+    return F.when(has_last_year, (recent + seasonal) / 2).otherwise(recent)
+
+
 def _shop_pattern(history: Period, ahead: Period) -> Column:
-    """The last quarter's level, moved as the level moved between the same weeks a year ago."""
-    recent = _last(_QUARTER, history)
-    base, then = _daily_mean(_year_before(recent)), _daily_mean(_year_before(ahead))
-    has_season = (F.min("sale_date") <= _year_before(recent).start) & (base > 0) & (then > 0)
+    """What the whole shop's history tells. Idle days say nothing where they are common."""
     by_weekday = [F.sum(F.when(F.weekday("sale_date") == day, F.col("units"))) for day in range(7)]
+    factors = [F.try_divide(7 * units, F.sum("units")) for units in by_weekday]
+    idle_days = F.array_except(history.days(), F.collect_set("sale_date"))
     return F.struct(
-        (_daily_mean(recent) * F.when(has_season, then / base).otherwise(1)).alias("level"),
-        has_season.alias("has_season"),
-        F.array(*[F.try_divide(7 * units, F.sum("units")) for units in by_weekday]).alias("weekday_factors"),
+        _level(history, ahead).alias("level"),
+        F.array(*factors).alias("weekday_factors"),
         _units(_last(_YEAR, history)).alias("last_year"),
-        F.collect_set("sale_date").alias("open_days"),
+        F.when(F.size(idle_days) < 0.05 * F.size(history.days()), idle_days).alias("closing_days"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.dates import epoch_day
-from tillflow.functions.measures import is_purchase, or_zero
+from tillflow.functions.measures import has_price, is_purchase, or_zero
 from tillflow.functions.numbers import floor_div
 from tillflow.functions.text import is_filled, review_wording, tidy, words
 from tillflow.operators.pairs import keyed_by_customer
@@ -14,37 +14,34 @@ from tillflow.sources.scratch import materialize
 # A purchase can explain the reviews of its own slot of days and of the next ones.
 _SLOT_DAYS = 30
 _LATER_SLOTS = 2
+# Every listing starts with this many votes for no product, so that one clue does not settle it.
+_BLANK_VOTES = 10
+# The accepted risk that chance alone makes any link confident.
+_FALSE_LINK_RISK = 0.01
 
 
-def link_listings(sales: DataFrame, reviews: DataFrame, min_score: float = 0.02) -> DataFrame:
+def link_listings(sales: DataFrame, reviews: DataFrame, min_score: float = 0.04) -> DataFrame:
     """One row per listing, with its likeliest product if any reaches `min_score`.
 
     A review gives clues: who wrote it and when, and each of its words that is in a product name.
     A clue casts one vote, split evenly among the products that it fits: those the author bought in
     the months up to the review, or those named with the word. `score` is the share of the
-    listing's votes that a product gets beyond its share of all votes. `is_confident` says that
-    chance would hardly give so many votes to any one pair of a listing and a product.
+    listing's votes that a product gets beyond its share of all listings' votes. Only links that
+    are `is_confident` rest on more votes than chance would give to some pair.
 
     `description` is upper-cased and tidied as in the curated sales table.
     """
     fits = materialize(_product_clues(sales))
     breadth = fits.groupBy("clue").agg(F.count("*").alias("products"))
-    clues = materialize(
-        lookup(_listing_clues(reviews), breadth, ["clue"]).withColumn("vote", F.col("times") / F.col("products"))
-    )
-    totals = clues.groupBy("parent_asin").agg(F.sum("times").alias("all_votes"))
-    chances = materialize(_chances(clues, fits))
-    counted = lookup(_count_votes(_candidates(clues, fits, totals, min_score), clues, fits), chances, ["description"])
-    votes, expected = F.col("votes"), F.col("chance") * F.col("all_votes")
-    surprise = votes * F.log(votes / expected) - votes + expected
-    pairs = totals.agg(F.count("*")).scalar().cast("double") * chances.agg(F.count("*")).scalar()
-    scored = counted.withColumns(
-        {"score": (votes - expected) / F.col("all_votes"), "is_confident": surprise > F.log(20 * pairs)}
-    ).where(F.col("score") >= min_score)
-    best = top_per_group(scored, ["parent_asin"], [F.desc("score"), "description"], 1, "rank")
-    listings = reviews.where(is_filled("parent_asin")).groupBy("parent_asin").agg(F.count("*").alias("review_count"))
+    given = lookup(_listing_clues(reviews), breadth, ["clue"])
+    clues = materialize(given.withColumn("vote", F.col("times") / F.col("products")))
+    votes = _count_votes(_candidates(clues, fits, min_score), clues, fits)
+    links = _judge(votes, clues, fits).where(F.col("score") >= min_score)
+    best = top_per_group(links, ["parent_asin"], [F.desc("score"), "description"], 1, "rank")
+    listings = reviews.where(is_filled("parent_asin")).groupBy("parent_asin").count()
     return listings.join(best, "parent_asin", "left").select(
-        *listings.columns,
+        "parent_asin",
+        F.col("count").alias("review_count"),
         "description",
         "score",
         or_zero("buyer_clues").alias("buyer_clues"),
@@ -53,62 +50,64 @@ def link_listings(sales: DataFrame, reviews: DataFrame, min_score: float = 0.02)
     )
 
 
-def _buyer_clue(slot: Column) -> Column:
-    return F.struct(F.col("customer_id").alias("text"), slot.alias("slot")).alias("clue")
-
-
-def _word_clue() -> Column:
-    return F.struct(F.col("word").alias("text"), F.lit(None).cast("bigint").alias("slot")).alias("clue")
+def _clue(text: str, slot: Column | None = None) -> Column:
+    """A customer with a slot of days, or a word without one."""
+    return F.struct(F.col(text).alias("text"), F.lit(slot).cast("bigint").alias("slot")).alias("clue")
 
 
 def _product_clues(sales: DataFrame) -> DataFrame:
     """Each product `description` with each `clue` that fits it."""
-    purchases = sales.where(is_purchase()).withColumn("description", F.upper(tidy(F.col("description"))))
-    purchases = purchases.dropna(subset="description")
+    purchases = (
+        sales.where(is_purchase() & has_price())
+        .withColumn("description", F.upper(tidy(F.col("description"))))
+        .dropna(subset="description")
+    )
     slot = floor_div(F.unix_date("invoice_date"), _SLOT_DAYS)
     by_buyer = (
         purchases.where(is_filled("customer_id"))
         .withColumn("slot", F.explode(F.sequence(slot, slot + _LATER_SLOTS)))
-        .select("description", _buyer_clue(F.col("slot")))
+        .select("description", _clue("customer_id", F.col("slot")))
+    )
+    by_word = (
+        purchases.select("description")
+        .distinct()
+        .withColumn("word", F.explode(words(F.col("description"))))
+        .select("description", _clue("word"))
     )
-    names = purchases.select("description").distinct()
-    by_word = names.withColumn("word", F.explode(words(F.col("description")))).select("description", _word_clue())
     return by_buyer.unionByName(by_word).distinct()
 
 
 def _listing_clues(reviews: DataFrame) -> DataFrame:
     """Each listing with each `clue`, and how many `times` different authors gave it."""
     listed = reviews.where(is_filled("parent_asin"))
+    given_by = ["parent_asin", F.col("user_id").cast("string")]
     slot = floor_div(epoch_day(F.col("timestamp_ms")), _SLOT_DAYS)
-    by_buyer = keyed_by_customer(listed.dropna(subset="timestamp_ms")).select("parent_asin", "user_id", _buyer_clue(slot))
-    by_word = listed.withColumn("word", F.explode(F.array_distinct(words(review_wording())))).select(
-        "parent_asin", "user_id", _word_clue()
+    dated = keyed_by_customer(listed.dropna(subset="timestamp_ms"))
+    worded = listed.withColumn("word", F.explode(F.array_distinct(words(review_wording()))))
+    return (
+        dated.select(*given_by, _clue("customer_id", slot))
+        .unionByName(worded.select(*given_by, _clue("word")))
+        .distinct()
+        .groupBy("parent_asin", "clue")
+        .agg(F.count("*").alias("times"))
     )
-    given = by_buyer.unionByName(by_word).distinct()
-    return given.groupBy("parent_asin", "clue").agg(F.count("*").alias("times"))
-
-
-def _chances(clues: DataFrame, fits: DataFrame) -> DataFrame:
-    """Each product's share of the votes of all listings."""
-    cast = clues.groupBy("clue").agg(F.sum("vote").alias("vote"))
-    votes = lookup(fits, cast, ["clue"]).groupBy("description").agg(F.sum("vote").alias("votes"))
-    return votes.select("description", (F.col("votes") / clues.agg(F.sum("times")).scalar()).alias("chance"))
 
 
-def _candidates(clues: DataFrame, fits: DataFrame, totals: DataFrame, min_score: float) -> DataFrame:
+def _candidates(clues: DataFrame, fits: DataFrame, min_score: float) -> DataFrame:
     """At most 2 / `min_score` products per listing, among them all that can reach that score.
 
     The clues that each fit more products than that give no product half the score between them.
     So they are never expanded, and a candidate must get the other half from the narrower clues.
     """
-    narrow = clues.where(F.col("products") <= 2 / min_score)
-    votes = narrow.join(fits, "clue").groupBy("parent_asin", "description").agg(F.sum("vote").alias("votes"))
+    totals = clues.groupBy("parent_asin").agg((F.sum("times") + _BLANK_VOTES).alias("all_votes"))
+    narrow = clues.where(F.col("products") <= 2 / min_score).join(fits, "clue")
+    votes = narrow.groupBy("parent_asin", "description").agg(F.sum("vote").alias("votes"))
     enough = F.col("votes") >= min_score / 2 * F.col("all_votes")
     return lookup(votes, totals, ["parent_asin"]).where(enough).drop("votes")
 
 
 def _count_votes(candidates: DataFrame, clues: DataFrame, fits: DataFrame) -> DataFrame:
-    """The votes of all clues, narrow or not, for each candidate."""
+    """The `votes` of all clues, narrow or not, for each candidate."""
     is_word = F.col("clue.slot").isNull()
     return (
         lookup(clues, candidates, ["parent_asin"])
@@ -120,3 +119,21 @@ def _count_votes(candidates: DataFrame, clues: DataFrame, fits: DataFrame) -> Da
             F.sum(F.when(is_word, F.col("times"))).alias("word_clues"),
         )
     )
+
+
+def _judge(counted: DataFrame, clues: DataFrame, fits: DataFrame) -> DataFrame:
+    """Add `score` and `is_confident`, by comparing votes with the product's share of all votes."""
+    cast = clues.groupBy("clue").agg(F.sum("vote").alias("vote"))
+    products = materialize(
+        lookup(fits, cast, ["clue"]).groupBy("description").agg(F.sum("vote").alias("product_votes"))
+    )
+    everyone = products.agg(F.struct(F.sum("product_votes").alias("votes"), F.count("*").alias("size")))
+    overall, listings = everyone.scalar(), clues.agg(F.count_distinct("parent_asin")).scalar()
+    votes = F.col("votes")
+    expected = F.col("all_votes") * F.col("product_votes") / overall["votes"]
+    # Chernoff's bound on the chance of so many votes, taken over all listings and products.
+    surprise = votes * F.log(votes / expected) - votes + expected
+    is_confident = surprise > F.log(overall["size"] / _FALSE_LINK_RISK * listings)
+    return lookup(counted, products, ["description"]).withColumns(
+        {"score": (votes - expected) / F.col("all_votes"), "is_confident": is_confident}
+    )

@@ -4,7 +4,7 @@ from datetime import date
 from math import isqrt
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +17,8 @@ from tillflow.sources.scratch import materialize
 _DIMENSIONS = 1 << 14
 # The group whose chart covers all customers.
 _EVERYONE = -1
+# Chart places are listed this many at a time, so that no row grows with a customer's purchases.
+_PAGE = 10_000
 
 
 def recommend_products(
@@ -26,49 +28,51 @@ def recommend_products(
     max_groups: int = 48,
     half_life_days: int = 90,
 ) -> DataFrame:
-    """For each customer with a purchase before the day, the best articles that they have not bought.
+    """For each customer with a purchase before the day, the best articles they have not bought.
 
     Customers are clustered by what they bought, and each group gets a chart of articles by recent
     buyers. The `score` is the article's share of that chart. If a customer has bought nearly all
     of it, the chart of everyone follows, with scores below 0.
 
-    No customer is scored against every article, and none is lost by that: who has bought n
+    No customer is scored against every article, and no pick is lost by that: who has bought n
     articles finds the best `limit` others within the first n + `limit` places of a chart.
     """
-    known = is_purchase() & is_filled("customer_id", "stock_code") & (F.col("invoice_date") < learn_before)
+    purchases = sales.where(is_purchase() & is_filled("customer_id", "stock_code"))
     age = F.datediff(F.lit(learn_before), F.max("invoice_date"))
+    # Whole numbers add up alike in any order, so equal demand stays a tie.
+    weight = F.ceil(F.pow(0.5, age / half_life_days) * 1_000_000) + 1
     bought = materialize(
-        sales.where(known)
+        purchases.where(F.col("invoice_date") < learn_before)
         .groupBy("customer_id", "stock_code")
-        .agg(F.greatest(F.pow(0.5, age / half_life_days), F.lit(1e-9)).alias("weight"))
+        .agg(weight.alias("weight"))
     )
     customers = _taste_groups(bought, max_groups)
-    places = customers.select(
-        "customer_id", "articles", F.explode(F.array("taste", F.lit(_EVERYONE))).alias("taste")
-    ).select("customer_id", "taste", F.explode(F.sequence(F.lit(1), F.col("articles") + limit)).alias("place"))
+    charts = materialize(_charts(bought, customers))
     candidates = (
-        lookup(places, _charts(bought, customers), ["taste", "place"])
+        lookup(_places_to_read(customers, charts, limit), charts, ["taste", "place"])
         .groupBy("customer_id", "stock_code")
         .agg(F.max("score").alias("score"))
         .join(bought, ["customer_id", "stock_code"], "left_anti")
     )
-    picks = top_per_group(candidates, ["customer_id"], [F.desc("score"), "stock_code"], limit, "pick_rank")
+    order = [F.desc("score"), "stock_code"]
+    picks = top_per_group(candidates, ["customer_id"], order, limit, "pick_rank")
     return picks.select("customer_id", "pick_rank", "stock_code", "score")
 
 
 def _taste_groups(bought: DataFrame, max_groups: int) -> DataFrame:
     """Per customer: their number of `articles` and their `taste`, by k-means on cosine distance."""
-    dimension = F.pmod(F.xxhash64("stock_code"), F.lit(4 * _DIMENSIONS))
+    hashes = F.collect_set(F.pmod(F.xxhash64("stock_code"), F.lit(4 * _DIMENSIONS)))
     customers = materialize(
-        bought.groupBy("customer_id").agg(F.count("*").alias("articles"), F.collect_set(dimension).alias("hashes"))
+        bought.groupBy("customer_id").agg(F.count("*").alias("articles"), hashes.alias("hashes"))
     )
     groups = min(max_groups, isqrt(customers.count()))
     if groups < 2:
         return customers.select("customer_id", "articles", F.lit(0).alias("taste"))
-    hashed = HashingTF(numFeatures=_DIMENSIONS, binary=True, inputCol="hashes", outputCol="vector")
-    points = Normalizer(inputCol="vector", outputCol="features").transform(hashed.transform(customers))
-    learner = KMeans(k=groups, distanceMeasure="cosine", initMode="random", maxIter=10, seed=0, predictionCol="taste")
-    return materialize(learner.fit(points).transform(points).select("customer_id", "articles", "taste"))
+    hashing = HashingTF(numFeatures=_DIMENSIONS, binary=True, inputCol="hashes", outputCol="features")
+    points = hashing.transform(customers)
+    learner = KMeans(k=groups, distanceMeasure="cosine", initMode="random", maxIter=10, seed=0)
+    grouped = learner.setPredictionCol("taste").fit(points).transform(points)
+    return materialize(grouped.select("customer_id", "articles", "taste"))
 
 
 def _charts(bought: DataFrame, customers: DataFrame) -> DataFrame:
@@ -79,6 +83,26 @@ def _charts(bought: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy("taste", "stock_code")
         .agg(F.sum("weight").alias("demand"), F.lit(1).alias("entries"))
     )
-    ranked = running_sums(demand, ["taste"], [F.desc("demand"), "stock_code"], ["entries", "demand"])
-    score = F.col("demand") / F.col("overall_demand") - (F.col("taste") == _EVERYONE).cast("int")
-    return ranked.select("taste", F.col("running_entries").alias("place"), "stock_code", score.alias("score"))
+    order = [F.desc("demand"), "stock_code"]
+    share = F.col("demand") / F.col("overall_demand")
+    return running_sums(demand, ["taste"], order, ["entries", "demand"]).select(
+        "taste",
+        F.col("running_entries").alias("place"),
+        "stock_code",
+        F.when(F.col("taste") == _EVERYONE, share - 1).otherwise(share).alias("score"),
+    )
+
+
+def _places_to_read(customers: DataFrame, charts: DataFrame, limit: int) -> DataFrame:
+    """Each customer with every `place` of a `taste` that can hold one of their picks."""
+    lengths = charts.groupBy("taste").agg(F.max("place").alias("length"))
+    depth, page = F.col("articles") + limit, F.col("page")
+    tastes = F.when(depth > F.col("length"), F.array("taste", F.lit(_EVERYONE)))
+    # There is one length per taste group, so the broadcast is bounded.
+    return (
+        customers.join(F.broadcast(lengths), "taste")
+        .withColumn("taste", F.explode(tastes.otherwise(F.array("taste"))))
+        .withColumn("page", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE))))
+        .withColumn("place", F.explode(F.sequence(page, F.least(page + _PAGE - 1, depth))))
+        .select("customer_id", "taste", "place")
+    )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from tillflow.functions.dates import written_before
 from tillflow.functions.measures import is_on_star_scale
 from tillflow.functions.text import review_wording, words
 from tillflow.settings import RatingRules
+from tillflow.sources.scratch import scratch_folder
 
 
 def score_later_reviews(
@@ -20,22 +21,32 @@ def score_later_reviews(
     """Learn from the reviews written before a day, and score the others by title and text alone.
 
     `positive_score` is the chance of `is_positive`, a rating that would raise no alert. The model
-    is a logistic regression on words and word pairs; the pairs tell "not bad" from "bad".
+    is a logistic regression on words and word pairs; the pairs tell "not bad" from "bad". Without
+    examples of both kinds, every review gets the smoothed share of positive ones.
     """
-    rated = reviews.where(is_on_star_scale() & F.col("timestamp_ms").isNotNull())
-    labelled = rated.withColumn("label", (F.col("rating") >= rules.alert_below).cast("double"))
-    earlier, later = labelled.where(written_before(learn_before)), labelled.where(~written_before(learn_before))
-    examples, positives = earlier.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    labelled = reviews.where(is_on_star_scale()).withColumn(
+        "is_positive", F.col("rating") >= rules.alert_below
+    )
+    earlier = labelled.where(written_before(learn_before))
+    later = labelled.where(~written_before(learn_before))
+    examples, positives = earlier.agg(F.count("*"), F.count_if("is_positive")).first()
     if 0 < positives < examples:
-        # Without standardization the penalty holds back rare terms most, and it fades with more data.
-        learner = LogisticRegression(regParam=10 / examples, standardization=False, maxIter=30, tol=1e-4)
-        scored = learner.fit(_with_features(earlier)).transform(_with_features(later))
+        later = _fit(earlier, examples).transform(_with_features(later))
         score = vector_to_array("probability")[1]
     else:
-        scored, score = later, F.lit((positives + 1) / (examples + 2))
-    return scored.select(
-        "user_id", "asin", "timestamp_ms", (F.col("label") == 1).alias("is_positive"), score.alias("positive_score")
-    )
+        score = F.lit((positives + 1) / (examples + 2))
+    identity = ["user_id", "asin", "timestamp_ms"]
+    return later.select(*identity, "is_positive", score.alias("positive_score"))
+
+
+def _fit(labelled: DataFrame, examples: int) -> LogisticRegressionModel:
+    # Without standardization the penalty holds back rare terms most. It fades with more examples.
+    learner = LogisticRegression(regParam=20 / examples, standardization=False, maxIter=30, tol=1e-4)
+    training = _with_features(labelled).withColumn("label", F.col("is_positive").cast("double"))
+    # A freshly fitted model holds on to its session, which cannot always be shipped to tasks.
+    path = f"{scratch_folder(labelled.sparkSession)}/model"
+    learner.fit(training).save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def _with_features(reviews: DataFrame) -> DataFrame:

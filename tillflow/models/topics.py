@@ -14,57 +14,81 @@ from tillflow.sources.scratch import materialize
 
 _VOCABULARY_SIZE = 10_000
 # A word marks a grievance if complaints use it this many times as often as other reviews.
-_TELLING_RATIO = 2
-# The model learns from about this many complaints per step, however many there are.
-_STEP_SIZE = 2_000
+_TELLING_RATIO = 3
+# It must also be in this share of the complaints, or chance alone would produce such ratios.
+_TELLING_SHARE = 0.005
+# Each step of the model learns from about this many complaints, however many there are.
+_STEP_SIZE = 4_000
 _LABEL_WORDS = 6
 
 
 def complaint_topics(
-    reviews: DataFrame, topics: int = 8, steps: int = 25, rules: RatingRules = RatingRules()
+    reviews: DataFrame, topics: int = 10, steps: int = 20, rules: RatingRules = RatingRules()
 ) -> DataFrame:
     """Each complaint with its main `topic`, that topic's leading words and its weight in the text.
 
-    Themes come from latent Dirichlet allocation. Small talk would form themes of its own, so a
-    complaint is represented by its sentences that voice a grievance, or by all if none does. The
-    topic is null for a complaint that has no word of any theme.
+    Themes come from latent Dirichlet allocation. Small talk would form themes of its own, so they
+    are learned only from sentences that voice a grievance. Those sentences also place a complaint,
+    or its whole text if it has none. A last topic, "other", takes what fits no theme.
     """
     identity = ["parent_asin", "asin", "user_id", "timestamp_ms", "rating"]
-    terms = _grievance_words(_telling_words(reviews, rules)).alias("terms")
-    complaints = materialize(reviews.where(is_complaint(rules)).select(*identity, terms))
+    complaints = reviews.where(is_complaint(rules))
     count = complaints.count()
-    vocabulary = _vocabulary(complaints, rules.min_reviews, count / topics)
+    grievances = _grievance_words(_telling_words(reviews, count, rules))
+    voiced = F.size("grievances") > 0
+    terms = F.array_distinct(F.when(voiced, F.col("grievances")).otherwise(words(F.col("text"))))
+    documents = materialize(
+        complaints.withColumn("grievances", grievances).select(
+            *identity, voiced.alias("voiced"), terms.alias("terms")
+        )
+    )
+    vocabulary = _vocabulary(documents.where("voiced"), rules.min_reviews, count / topics)
     if not vocabulary:
-        return complaints.select(*identity, *_main_topic(F.lit(None).cast("array<double>"), [""]))
-    documents = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(complaints)
+        return documents.select(*identity, *_main_topic(F.array(F.lit(0.0)), []))
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    documents = counter.transform(documents)
     rate = min(1.0, _STEP_SIZE / count)
-    model = LDA(k=topics, maxIter=steps, subsamplingRate=rate, learningOffset=1, seed=0).fit(documents)
+    learner = LDA(k=topics, maxIter=steps, subsamplingRate=rate, learningOffset=1, seed=0)
+    model = learner.fit(documents.where("voiced"))
     described = model.describeTopics(_LABEL_WORDS).orderBy("topic").collect()
     labels = [", ".join(vocabulary[index] for index in row.termIndices) for row in described]
     mixture = vector_to_array("topicDistribution")
     return model.transform(documents).select(*identity, *_main_topic(mixture, labels))
 
 
-def _telling_words(reviews: DataFrame, rules: RatingRules) -> list[str]:
-    telling = complaint_terms(reviews, rules).where(F.col("ratio") >= _TELLING_RATIO)
-    return [row.word for row in telling.orderBy(F.desc("complaint_reviews"), "word").take(_VOCABULARY_SIZE)]
+def _commonest(counts: DataFrame, count: str) -> list[str]:
+    return [row.word for row in counts.orderBy(F.desc(count), "word").take(_VOCABULARY_SIZE)]
+
+
+def _telling_words(reviews: DataFrame, complaints: int, rules: RatingRules) -> list[str]:
+    is_common = F.col("complaint_reviews") >= _TELLING_SHARE * complaints
+    telling = complaint_terms(reviews, rules).where(is_common & (F.col("ratio") >= _TELLING_RATIO))
+    return _commonest(telling, "complaint_reviews")
 
 
 def _grievance_words(telling: list[str]) -> Column:
+    """The words of those sentences of the text that hold a telling word."""
+
+    def is_grievance(sentence: Column) -> Column:
+        return F.exists(sentence, lambda word: word.isin(telling))
+
     sentences = F.transform(F.split(F.coalesce("text", F.lit("")), r"[.!?\n]|<br />"), words)
-    grievances = F.filter(sentences, lambda sentence: F.exists(sentence, lambda word: word.isin(telling)))
-    return F.array_distinct(F.flatten(F.when(F.size(grievances) > 0, grievances).otherwise(sentences)))
+    return F.flatten(F.filter(sentences, is_grievance))
 
 
-def _vocabulary(complaints: DataFrame, at_least: int, at_most: float) -> list[str]:
+def _vocabulary(documents: DataFrame, at_least: int, at_most: float) -> list[str]:
     """The commonest words, without stop words and those too common to single out one theme."""
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    counts = complaints.select(F.explode("terms").alias("word")).groupBy("word").count()
-    usable = counts.where(F.col("count").between(at_least, at_most) & ~F.col("word").isin(stop_words))
-    return [row.word for row in usable.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
+    is_stop_word = F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
+    counts = documents.select(F.explode("terms").alias("word")).groupBy("word").count()
+    usable = counts.where(F.col("count").between(at_least, at_most) & ~is_stop_word)
+    return _commonest(usable, "count")
 
 
 def _main_topic(mixture: Column, labels: list[str]) -> list[Column]:
-    weight = F.nullif(F.array_max(mixture), F.lit(0.0))
-    topic = (F.array_position(mixture, weight) - 1).cast("int")
-    return [topic.alias("topic"), F.get(F.lit(labels), topic).alias("topic_words"), weight.alias("topic_weight")]
+    weight = F.array_max(mixture)
+    topic = F.when(weight > 0, F.array_position(mixture, weight) - 1).otherwise(len(labels))
+    return [
+        topic.cast("int").alias("topic"),
+        F.get(F.lit([*labels, "other"]), topic).alias("topic_words"),
+        weight.alias("topic_weight"),
+    ]

@@ -10,15 +10,19 @@ from tillflow.functions.numbers import parse_price, parse_quantity
 from tillflow.functions.records import evaluated_once, with_csv_record, with_json_record
 from tillflow.schemas import SENT_REVIEWS, SENT_SALES, STORED_NAMES
 
+# The sent fields that are stored as text, and so must keep their spelling if they come as numbers.
+_SALES_TEXTS = ["InvoiceNo", "StockCode", "Description", "CustomerID", "Country"]
+_REVIEW_TEXTS = ["title", "text", "asin", "parent_asin", "user_id"]
+
 
 def parse_sales_messages(messages: DataFrame) -> DataFrame:
     """Add `record`: a sale's eight text fields, or null if the payload is no JSON object."""
-    return with_json_record(messages, F.col("payload").cast("string"), SENT_SALES)
+    return with_json_record(messages, F.col("payload").cast("string"), SENT_SALES, _SALES_TEXTS)
 
 
 def parse_review_messages(messages: DataFrame) -> DataFrame:
     """Add `record`: a review's ten fields, or null if the payload is no JSON object."""
-    return with_json_record(messages, F.col("payload").cast("string"), SENT_REVIEWS)
+    return with_json_record(messages, F.col("payload").cast("string"), SENT_REVIEWS, _REVIEW_TEXTS)
 
 
 def parse_sales_lines(lines: DataFrame) -> DataFrame:
@@ -28,7 +32,7 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
 
 def parse_review_lines(lines: DataFrame) -> DataFrame:
     """Add `record`: a review's ten fields, or null if the line is no JSON object."""
-    return with_json_record(lines, F.col("line_text"), SENT_REVIEWS)
+    return with_json_record(lines, F.col("line_text"), SENT_REVIEWS, _REVIEW_TEXTS)
 
 
 def sale_columns(lenient_dates: bool = False) -> list[Column]:
@@ -45,7 +49,9 @@ def review_columns() -> list[Column]:
     return [F.col("record")[name].alias(STORED_NAMES[name]) for name in SENT_REVIEWS.names]
 
 
-def decode_sales(messages: DataFrame, lenient_dates: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+def decode_sales(
+    messages: DataFrame, lenient_dates: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """One typed sale per message, after the message columns in `keep`.
 
     No message is dropped: an unreadable one gives a row of nulls and zeros. With `lenient_dates`,

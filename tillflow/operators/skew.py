@@ -2,119 +2,142 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import or_zero
-from tillflow.session import shuffle_partitions
+from tillflow.session import fits_broadcast, shuffle_partitions
 from tillflow.sources.scratch import materialize
 
+_CELLS_PER_TASK = 4
 
-def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+
+def lookup(rows: DataFrame, per_key: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with few rows per key, in a way that lets Spark split hot keys.
 
     Adaptive execution splits a skewed partition only if both sides of the join come straight from
     a shuffle, and a side that was just grouped by the key does not. Recomputing its key makes
     Spark shuffle that smaller side again, unless it is small enough to broadcast.
     """
-    rekeyed = per_key.withColumns({key: F.greatest(key, key) for key in on})
-    return rows.join(rekeyed, list(on), how)
+    return rows.join(per_key.withColumns({key: F.greatest(key, key) for key in on}), on, how)
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left many-to-many join in which no task gets much more than its share of pairs.
+def fan_out_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """An inner or left many-to-many join in which no task makes much more than its share of pairs.
 
-    Spark's own skew handling weighs a join's input and so misses a key whose output explodes.
-    Here the pairs of such a key are laid out on a grid. A left row goes to all cells of one grid
-    row and a right row to all cells of one grid column, so that they meet in exactly one cell.
+    If a side is small, Spark broadcasts it and no rows are gathered by key. Otherwise the keys are
+    measured first, since Spark's own skew handling weighs only a join's input and so misses a key
+    whose output explodes. The left columns come first.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"the join is inner or left, not {how}")
-    on = list(on)
-    grids = F.broadcast(hot_key_grids(left, right, on))
-    lefts = _place_on_grid(left, grids, on, own="_row", every="_column")
-    rights = _place_on_grid(right.dropna(subset=on), grids, on, own="_column", every="_row")
-    rights = rights.drop("_rows", "_columns").withColumn("_matched", F.lit(True))
-    joined = lefts.join(rights, [*on, "_row", "_column"], how)
-    if how == "left":
-        # Only a key with right rows gets several columns, so an empty cell is no missing match.
-        joined = joined.where(F.col("_matched").isNotNull() | (F.col("_columns") == 1))
-    return joined.select(*left.columns, *[name for name in right.columns if name not in on])
+    columns = [*left.columns, *[name for name in right.columns if name not in on]]
+    if not (fits_broadcast(right) or how == "inner" and fits_broadcast(left)):
+        grids = hot_key_grids(left, right, on).toArrow()
+        if grids.num_rows:
+            known = left.sparkSession.createDataFrame(grids)
+            return _join_on_grids(left, right, on, how, known).select(*columns)
+    return left.join(right, on, how).select(*columns)
 
 
-def hot_key_grids(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The grid size, `_rows` by `_columns`, of each `_key` that is too much for one task.
+def hot_key_grids(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """The grid, `_height` by `_width`, over which to spread each `_key` too heavy for one task.
 
     A cell takes a quarter of one task's share of all rows read and written. There are thus fewer
     than four such keys per shuffle partition, however large the data is.
     """
-    sides = left.select(F.struct(*on).alias("_key"), F.lit(True).alias("is_left")).unionByName(
-        right.dropna(subset=on).select(F.struct(*on).alias("_key"), F.lit(False).alias("is_left"))
-    )
+
+    def keys_of(rows: DataFrame, is_left: bool) -> DataFrame:
+        return rows.select(F.struct(*on).alias("_key"), F.lit(is_left).alias("is_left"))
+
+    sides = keys_of(left, True).unionByName(keys_of(right.dropna(subset=on), False))
     counts = sides.groupBy("_key").agg(
         F.count_if("is_left").cast("double").alias("lefts"),
         F.count_if(~F.col("is_left")).cast("double").alias("rights"),
     )
-    lefts, rights = F.col("lefts"), F.col("rights")
+    lefts, rights, cells = F.col("lefts"), F.col("rights"), F.col("cells")
     work = lefts * rights + lefts + rights
-    cells = work / counts.agg(F.sum(work)).scalar() * (4 * shuffle_partitions(left.sparkSession))
-    hot = counts.withColumn("cells", F.ceil(cells)).where(F.col("cells") > 1)
+    all_cells = _CELLS_PER_TASK * shuffle_partitions(left.sparkSession)
+    hot = counts.withColumn("cells", F.ceil(all_cells * work / counts.agg(F.sum(work)).scalar()))
     # Sides in proportion to the two row counts make the fewest copies.
-    balanced = F.round(F.sqrt(F.col("cells") * rights / F.greatest(lefts, F.lit(1))))
-    columns = F.greatest(F.least(balanced, "cells", rights), F.lit(1)).cast("int")
-    rows = F.ceil(F.col("cells") / columns).cast("int")
-    return materialize(hot.select("_key", rows.alias("_rows"), columns.alias("_columns")))
+    balanced = F.round(F.sqrt(cells * rights / F.greatest(lefts, F.lit(1))))
+    width = F.greatest(F.least(balanced, cells, rights), F.lit(1)).cast("int")
+    height = F.ceil(cells / width).cast("int")
+    return hot.where(cells > 1).select("_key", height.alias("_height"), width.alias("_width"))
+
+
+def _join_on_grids(
+    left: DataFrame, right: DataFrame, on: list[str], how: str, grids: DataFrame
+) -> DataFrame:
+    """A left row goes to one grid row and a right row to one column, so they meet in one cell."""
 
+    def sized(rows: DataFrame) -> DataFrame:
+        found = rows.join(F.broadcast(grids), F.struct(*on) == F.col("_key"), "left")
+        return found.drop("_key").fillna(1, ["_height", "_width"])
 
-def _place_on_grid(rows: DataFrame, grids: DataFrame, on: list[str], own: str, every: str) -> DataFrame:
-    """Give each row one position along its own axis, and copy it along the other."""
-    sized = rows.join(grids, F.struct(*on) == F.col("_key"), "left").drop("_key")
-    sized = sized.fillna(1, ["_rows", "_columns"])
-    # A retried task computes the same salt. The partition number spreads rows that are copies.
-    salt = F.xxhash64(*rows.columns, F.spark_partition_id())
-    own_size, other_size = F.col(f"{own}s"), F.col(f"{every}s")
-    placed = sized.withColumn(own, F.when(own_size > 1, F.pmod(salt, own_size)).otherwise(0).cast("int"))
-    return placed.withColumn(every, F.explode(F.sequence(F.lit(0), other_size - 1)))
+    def one_of(size: str, rows: DataFrame) -> Column:
+        # A retried task computes the same salt. The partition number spreads rows that are copies.
+        salt = F.xxhash64(*[rows[name] for name in rows.columns], F.spark_partition_id())
+        return F.when(F.col(size) > 1, F.pmod(salt, size).cast("int")).otherwise(0)
+
+    def each_of(size: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(size) - 1))
+
+    right = right.dropna(subset=on)
+    lefts = sized(left).select(
+        "*", one_of("_height", left).alias("_row"), each_of("_width").alias("_column")
+    )
+    rights = sized(right).select(
+        *right.columns,
+        each_of("_height").alias("_row"),
+        one_of("_width", right).alias("_column"),
+        F.lit(True).alias("_matched"),
+    )
+    joined = lefts.join(rights, [*on, "_row", "_column"], how)
+    # Only a key with right rows gets several columns, so an empty cell is no missing match.
+    return joined.where(F.col("_matched").isNotNull() | (F.col("_width") == 1))
 
 
 def running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], measures: Sequence[str]
+    rows: DataFrame, keys: list[str], order: Sequence[Column | str], measures: list[str]
 ) -> DataFrame:
-    """Add `running_<measure>` and `overall_<measure>` per group, without sorting a group in one task.
+    """Add `running_<measure>` and `overall_<measure>` per group, without one task per group.
 
     Rows are cut into ordered slices and summed within each. Only groups that cross a cut need the
     sums of other slices, which makes at most two broadcast rows per slice.
     """
-    ranged = rows.repartitionByRange(*keys, *order)
-    sliced = materialize(
-        ranged.withColumns({"_slice": F.spark_partition_id(), "_group": F.struct(F.lit(0), *keys)})
-    )
+
+    def sums(window: WindowSpec) -> Column:
+        return F.struct(*[F.sum(name).over(window).alias(name) for name in measures])
+
+    labels = {"_slice": F.spark_partition_id(), "_group": F.struct(*keys) if keys else F.lit(0)}
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumns(labels))
     group = Window.partitionBy("_group")
     earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     crossing = (
-        sliced.groupBy("_group", "_slice")
+        sliced.groupBy(*labels)
         .agg(*[F.sum(name).alias(name) for name in measures])
         .select(
-            "_group",
-            "_slice",
-            F.struct(*[F.sum(name).over(earlier_slices).alias(name) for name in measures]).alias("_before"),
-            F.struct(*[F.sum(name).over(group).alias(name) for name in measures]).alias("_all"),
+            *labels,
+            sums(earlier_slices).alias("_before"),
+            sums(group).alias("_all"),
             F.count("*").over(group).alias("_slices"),
         )
         .where(F.col("_slices") > 1)
     )
-    in_slice = Window.partitionBy("_group", "_slice").orderBy(*order)
+    in_slice = Window.partitionBy(*labels).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = []
+    added = {}
     for name in measures:
-        sums.append((F.sum(name).over(so_far) + or_zero(f"_before.{name}")).alias(f"running_{name}"))
-        sums.append(F.coalesce(f"_all.{name}", F.sum(name).over(whole)).alias(f"overall_{name}"))
-    return sliced.join(F.broadcast(crossing), ["_group", "_slice"], "left").select(*rows.columns, *sums)
+        added[f"running_{name}"] = F.sum(name).over(so_far) + or_zero(f"_before.{name}")
+        added[f"overall_{name}"] = F.coalesce(f"_all.{name}", F.sum(name).over(whole))
+    carried = sliced.join(F.broadcast(crossing), list(labels), "left")
+    return carried.withColumns(added).select(*rows.columns, *added)
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
+    rows: DataFrame, keys: list[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:
     """The first rows of each group, numbered from 1 in the column `rank`.
 

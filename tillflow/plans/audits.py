@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.jobs.inspect import inspect_table
 from tillflow.operators import audits
 from tillflow.operators.decode import decode_sales
 from tillflow.settings import Period
@@ -10,7 +11,7 @@ from tillflow.sources.dataset import Dataset
 
 def profile_sales_table(spark: SparkSession, folder: str) -> DataFrame:
     """The sales table's columns, with their types, nulls and distinct values."""
-    return audits.profile(Dataset(spark, folder).sales_table.read(spark))
+    return inspect_table(Dataset(spark, folder).sales_table.read(spark))
 
 
 def repeated_sales_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.jobs import summarize
+from tillflow.jobs.inspect import preview
 from tillflow.operators import summaries, trends
 from tillflow.operators.pairs import CountedPairs
 from tillflow.settings import Period
@@ -30,8 +31,10 @@ def quantity_by_date(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quantity_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the net quantity of joined sales and reviews per weekday."""
-    return _stored_summary(spark, folder, "weekday")
+    """Store the net quantity of joined sales and reviews per weekday, and show it."""
+    stored = _stored_summary(spark, folder, "weekday")
+    preview(stored)
+    return stored
 
 
 def quantity_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Starting a Spark session, and small helpers for working within one."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -12,6 +12,7 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # The extension and catalog classes that Delta Lake asks for.
@@ -21,9 +22,12 @@ _DELTA_SETTINGS = {
 }
 
 
-def build_session(app_name: str, table_format: str = "parquet") -> SparkSession:
-    """Get or start a session. Master, memory and partition counts are left to spark-submit."""
-    settings = _SETTINGS | (_DELTA_SETTINGS if table_format == "delta" else {})
+def build_session(
+    app_name: str, table_format: str = "parquet", overrides: Mapping[str, str] | None = None
+) -> SparkSession:
+    """Get or start a session. Master, memory and partition counts are left to the caller."""
+    for_format = _DELTA_SETTINGS if table_format == "delta" else {}
+    settings = {**_SETTINGS, **for_format, **(overrides or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
@@ -32,6 +36,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting for the length of a block, unless the session has its own value for it."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the length of a block. Spark recomputes what a lost executor held."""

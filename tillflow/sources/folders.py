@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_VISIBLE = "[!_.]*"
+
 
 class Folder:
     """The few file operations that DataFrames lack, through the session's Hadoop settings."""
@@ -24,19 +26,19 @@ class Folder:
         """Whether the folder holds a file or folder of that name."""
         return self._files.exists(self._child(name))
 
-    def names(self) -> list[str]:
-        """The sorted names in the folder, without those that Spark's readers skip."""
-        return sorted(entry.getPath().getName() for entry in self._visible_entries())
+    def names(self, pattern: str = _VISIBLE) -> list[str]:
+        """The sorted names that match a glob pattern; by default those that Spark's readers see."""
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
 
     def is_empty(self) -> bool:
         """Whether the folder is missing or holds nothing that Spark's readers would see."""
-        return len(self._visible_entries()) == 0
+        return len(self._entries(_VISIBLE)) == 0
 
-    def _visible_entries(self):
+    def _entries(self, pattern: str):
         if not self._files.exists(self._location):
             return []
-        visible = self._spark._jvm.org.apache.hadoop.fs.GlobFilter("[!_.]*")
-        return self._files.listStatus(self._location, visible)
+        matching = self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+        return self._files.listStatus(self._location, matching)
 
     def overlaps(self, other: "Folder") -> bool:
         """Whether the two folders are the same, or one lies inside the other."""

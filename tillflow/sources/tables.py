@@ -91,8 +91,7 @@ class VersionedTable:
 
     def _versions(self, spark: SparkSession) -> list[str]:
         folder = Folder(spark, self.path)
-        names = [name for name in folder.names() if re.match(r"v\d{6}-", name)]
-        return [name for name in names if folder.has(f"{name}/{_COMPLETE}")]
+        return [name for name in folder.names("v??????-*") if folder.has(f"{name}/{_COMPLETE}")]
 
     def labels(self, spark: SparkSession) -> list[str]:
         """The labels of the complete versions, oldest first."""
@@ -119,6 +118,12 @@ class VersionedTable:
         return 1 + max((int(name[1:7]) for name in self._versions(spark)), default=0)
 
 
+def open_table(spark: SparkSession, path: str, table_format: str) -> Table | VersionedTable:
+    """The table at a path, as a versioned one if it was written that way."""
+    versioned = VersionedTable(path, table_format)
+    return versioned if versioned.labels(spark) else Table(path, table_format)
+
+
 @dataclass(frozen=True)
 class Lake:
     """A folder of tables in one format."""

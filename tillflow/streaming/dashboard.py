@@ -17,7 +17,7 @@ from tillflow.settings import Period, RatingRules
 from tillflow.sources.scratch import materialize
 from tillflow.sources.tables import BatchId, Table
 from tillflow.streaming.run import StreamRun
-from tillflow.streaming.state import History, RunningTotals
+from tillflow.streaming.state import RunningTotals, add_to_history
 
 TRENDING = "window_start date, trend_rank int, description string, total_quantity bigint, month date"
 
@@ -90,28 +90,29 @@ def track_trending_products(
     The table is partitioned by the `month` in which a window starts. A batch stores its daily
     totals and then ranks only the months that it touches, however long ago they are.
     """
-    history = History(run.state_table("daily_totals"))
     day = F.col("invoice_date")
-    window_start = F.explode(F.sequence(F.date_sub(day, days - 1), day))
 
     def update(sales: DataFrame, batch: BatchId) -> None:
-        daily = history.add(sales.groupBy(day, "description").agg(F.sum("quantity").alias("units")), batch)
-        windowed = daily.withColumn("window_start", window_start).withColumn(
-            "month", month_start("window_start")
+        added = sales.groupBy(day, "description").agg(F.sum("quantity").alias("units"))
+        windowed = (
+            add_to_history(run.state_table("daily_totals"), added, batch)
+            .withColumn("window_start", F.explode(F.sequence(F.date_sub(day, days - 1), day)))
+            .withColumn("month", month_start("window_start"))
         )
-        touched = windowed.where(F.col("batch") == batch.number).agg(F.collect_set("month")).first()[0]
-        if not touched:
-            return
-        last_day = F.date_add(F.last_day(F.lit(max(touched))), days - 1)
-        totals = (
-            windowed.where(day.between(min(touched), last_day) & F.col("month").isin(touched))
-            .groupBy("month", "window_start", "description")
-            .agg(F.sum("units").alias("total_quantity"))
-        )
-        order = [F.desc("total_quantity"), "description"]
-        best = top_per_group(totals, ["window_start"], order, limit, "trend_rank")
-        columns = ["window_start", "trend_rank", "description", "total_quantity", "month"]
-        trending.replace_partitions(best.select(*columns).repartition("month"), "month")
+        (touched,) = windowed.where(F.col("batch") == batch.number).agg(F.collect_set("month")).first()
+        if touched:
+            last_day = F.date_add(F.last_day(F.lit(max(touched))), days - 1)
+            changed = windowed.where(day.between(min(touched), last_day) & F.col("month").isin(touched))
+            trending.replace_partitions(_best_sellers(changed, limit).repartition("month"), "month")
 
     sales = decode_sales(messages).where(day.isNotNull() & is_filled("description"))
     return run.for_each_batch(sales.select(day, "description", "quantity"), update)
+
+
+def _best_sellers(windowed: DataFrame, limit: int) -> DataFrame:
+    totals = windowed.groupBy("month", "window_start", "description").agg(
+        F.sum("units").alias("total_quantity")
+    )
+    order = [F.desc("total_quantity"), "description"]
+    best = top_per_group(totals, ["window_start"], order, limit, "trend_rank")
+    return best.select("window_start", "trend_rank", "description", "total_quantity", "month")

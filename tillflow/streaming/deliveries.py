@@ -11,68 +11,75 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.dates import microseconds, time_slot
+from tillflow.functions.dates import microseconds
 from tillflow.functions.measures import line_amount
+from tillflow.functions.numbers import floor_div
 from tillflow.functions.text import is_filled
 from tillflow.operators.decode import decode_sales
 from tillflow.session import cached
 from tillflow.sources.tables import BatchId, Table
 from tillflow.streaming.run import StreamRun
-from tillflow.streaming.state import History, time_span
+from tillflow.streaming.state import add_to_history
 
 
 def track_deliveries(
     messages: DataFrame, log: Table, run: StreamRun, pause: timedelta = timedelta(minutes=30)
 ) -> StreamingQuery:
     """Keep a log of deliveries for `read_deliveries`. A gap longer than `pause` ends a delivery."""
-    history = History(log)
+    gap = microseconds(pause)
 
     def update(lines: DataFrame, batch: BatchId) -> None:
-        with cached(_total_slots(lines, pause)) as pieces:
-            reopened = _adjoining_deliveries(log, pieces, batch, pause)
-            merged = _merge_pieces(pieces.unionByName(reopened), pause)
-            changes = merged.withColumn("retracted", F.lit(False)).unionByName(
-                reopened.withColumn("retracted", F.lit(True))
-            )
-            history.add(changes, batch)
+        pieces = _total_slots(lines, gap)
+        if batch.number == 0:
+            add_to_history(log, _merge_pieces(pieces, gap), batch)
+            return
+        with cached(pieces):
+            earlier = log.read(lines.sparkSession).where(F.col("batch") < batch.number)
+            reopened = _adjoining(earlier, pieces, gap)
+            merged = _merge_pieces(pieces.unionByName(reopened), gap)
+            retractions = reopened.withColumn("retracted", F.lit(True))
+            add_to_history(log, merged.unionByName(retractions), batch)
 
     lines = decode_sales(messages, keep=["received_at"]).where(is_filled("invoice_no"))
-    return run.for_each_batch(lines.select("invoice_no", "received_at", "quantity", "unit_price"), update)
+    arrival = F.unix_micros("received_at").alias("arrival")
+    return run.for_each_batch(lines.select("invoice_no", arrival, "quantity", "unit_price"), update)
 
 
 def read_deliveries(spark: SparkSession, log: Table) -> DataFrame:
     """Every delivery so far, open or closed, with its times, lines, quantity and sales."""
-    return _standing(log.read(spark)).withColumn("total_sales", F.col("total_sales").cast("double"))
+    return _standing(log.read(spark)).select(
+        "invoice_no",
+        F.timestamp_micros("first_arrival").alias("first_received"),
+        F.timestamp_micros("last_arrival").alias("last_received"),
+        "line_count",
+        "total_quantity",
+        F.col("total_sales").cast("double"),
+    )
 
 
 def _standing(log: DataFrame) -> DataFrame:
-    """The rows of the log that no later batch has retracted."""
-    key = ["invoice_no", "first_received", "last_received"]
+    """The deliveries in the log that no later batch has retracted."""
+    key = ["invoice_no", "first_arrival", "last_arrival"]
     retractions = log.where("retracted").groupBy(*key).agg(F.max("batch").alias("retracted_in"))
     written = log.where(~F.col("retracted")).join(retractions, key, "left")
-    standing = written.where(F.col("retracted_in").isNull() | (F.col("retracted_in") <= F.col("batch")))
-    return standing.drop("retracted", "retracted_in", "batch")
+    stands = F.col("retracted_in").isNull() | (F.col("retracted_in") <= F.col("batch"))
+    return written.where(stands).drop("retracted", "retracted_in", "batch")
 
 
-def _adjoining_deliveries(log: Table, pieces: DataFrame, batch: BatchId, pause: timedelta) -> DataFrame:
-    """The deliveries of earlier batches that the pieces could extend."""
-    if batch.number == 0:
-        return pieces.limit(0)
-    # A piece ends less than one pause after its start.
-    since, until = time_span(pieces, "first_received", 2 * pause)
-    earlier = log.read(pieces.sparkSession).where(F.col("batch") < batch.number)
-    near = earlier.where((F.col("last_received") >= since) & (F.col("first_received") <= until))
-    return _standing(near).join(pieces, "invoice_no", "left_semi")
+def _adjoining(log: DataFrame, pieces: DataFrame, gap: int) -> DataFrame:
+    """The deliveries in the log that the pieces could extend."""
+    first, last = pieces.agg(F.min("first_arrival"), F.max("last_arrival")).fillna(0).first()
+    is_near = (F.col("last_arrival") >= first - gap) & (F.col("first_arrival") <= last + gap)
+    return _standing(log.where(is_near)).join(pieces, "invoice_no", "left_semi")
 
 
-def _total_slots(lines: DataFrame, pause: timedelta) -> DataFrame:
+def _total_slots(lines: DataFrame, gap: int) -> DataFrame:
     """Lines within one slot of that length share a delivery, so they add up before any sorting."""
-    slot = time_slot(F.col("received_at"), pause).alias("slot")
     return (
-        lines.groupBy("invoice_no", slot)
+        lines.groupBy("invoice_no", floor_div(F.col("arrival"), gap).alias("slot"))
         .agg(
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
+            F.min("arrival").alias("first_arrival"),
+            F.max("arrival").alias("last_arrival"),
             F.count("*").alias("line_count"),
             F.sum("quantity").alias("total_quantity"),
             F.sum(line_amount()).alias("total_sales"),
@@ -81,18 +88,19 @@ def _total_slots(lines: DataFrame, pause: timedelta) -> DataFrame:
     )
 
 
-def _merge_pieces(pieces: DataFrame, pause: timedelta) -> DataFrame:
-    in_order = Window.partitionBy("invoice_no").orderBy("first_received")
-    reached = F.max("last_received").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    gap = F.unix_micros("first_received") - F.unix_micros(reached)
+def _merge_pieces(pieces: DataFrame, gap: int) -> DataFrame:
+    """The log rows of the deliveries that the pieces form."""
+    in_order = Window.partitionBy("invoice_no").orderBy("first_arrival")
+    reached = F.max("last_arrival").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.withColumn("after_pause", gap > microseconds(pause))
+        pieces.withColumn("after_pause", F.col("first_arrival") - reached > gap)
         .withColumn("delivery", F.count_if("after_pause").over(in_order))
         .groupBy("invoice_no", "delivery")
         .agg(
-            F.min("first_received").alias("first_received"),
-            F.max("last_received").alias("last_received"),
+            F.min("first_arrival").alias("first_arrival"),
+            F.max("last_arrival").alias("last_arrival"),
             *[F.sum(name).alias(name) for name in ("line_count", "total_quantity", "total_sales")],
+            F.lit(False).alias("retracted"),
         )
         .drop("delivery")
     )

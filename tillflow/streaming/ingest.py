@@ -9,11 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.dates import utc_date
 from tillflow.operators import decode
-from tillflow.session import shuffle_partitions
+from tillflow.session import default_setting, shuffle_partitions
 from tillflow.sources.tables import Table
 from tillflow.streaming.run import StreamRun
 
-RAW_MESSAGES = "msg_offset bigint, received_at timestamp, payload binary, received_date date, topic string"
+RAW_MESSAGES = (
+    "msg_offset bigint, received_at timestamp, payload binary, received_date date, topic string"
+)
+
+_STATE_ON_DISK = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
 
 
 def ingest_sales(
@@ -38,8 +45,9 @@ def land_raw_messages(topics: Mapping[str, DataFrame], table: Table, run: Stream
 def ingest_distinct_sales(messages: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Append one typed sale for every different readable payload, however far apart copies come.
 
-    The state holds digests and not payloads. Spark shuffles every copy to the task that drops it,
-    so a first pass over many lanes keeps a flood of one payload from landing in one task.
+    The state never expires, so it holds only digests and lies in RocksDB rather than on the heap.
+    Spark shuffles every copy to the task that drops it; a first pass over many lanes keeps a flood
+    of one payload from landing in one task.
     """
     lanes = shuffle_partitions(messages.sparkSession)
     keyed = messages.select(
@@ -49,4 +57,5 @@ def ingest_distinct_sales(messages: DataFrame, table: Table, run: StreamRun) ->
     )
     first_copies = keyed.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"])
     readable = decode.parse_sales_messages(first_copies).where(F.col("record").isNotNull())
-    return run.append(readable.select(*decode.sale_columns()), table)
+    with default_setting(messages.sparkSession, *_STATE_ON_DISK):
+        return run.append(readable.select(*decode.sale_columns()), table)

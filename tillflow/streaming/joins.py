@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.dates import microseconds, time_slot
+from tillflow.functions.dates import microseconds
+from tillflow.functions.numbers import floor_div
 from tillflow.operators.decode import decode_reviews, decode_sales, with_stored_names
 from tillflow.operators.pairs import join_reviews, keyed_by_customer
 from tillflow.operators.skew import fan_out_join
-from tillflow.session import cached
+from tillflow.session import cached, fits_broadcast
 from tillflow.sources.tables import BatchId, Table, VersionedTable
 from tillflow.streaming.run import StreamRun
-from tillflow.streaming.state import History, time_span
+from tillflow.streaming.state import add_to_history
 
 
 def enrich_sales(
@@ -33,14 +34,19 @@ def enrich_sales(
     A sale meets the review table as it is at that moment; `jobs.maintain.backfill_late_reviews`
     adds the pairs of later reviews. Seconds after an invoice time are accepted.
     """
-    sales = decode_sales(messages, lenient_dates=True, keep=["msg_offset"] if with_offsets else [])
 
-    def join_batch(rows: DataFrame, batch: BatchId) -> None:
-        current_reviews = with_stored_names(reviews.read(rows.sparkSession))
-        with cached(rows):
-            joined.append_once(join_reviews(rows, current_reviews, how), batch)
+    def join_batch(sales: DataFrame, batch: BatchId) -> None:
+        current = with_stored_names(reviews.read(sales.sparkSession))
+        if fits_broadcast(current):
+            joined.append_once(join_reviews(sales, current, how), batch)
+            return
+        with cached(sales):
+            # Once it is cached its size is known, and a small batch spares the reviews a shuffle.
+            sales.count()
+            joined.append_once(join_reviews(sales, current, how), batch)
 
-    return run.for_each_batch(sales, join_batch)
+    keep = ["msg_offset"] if with_offsets else []
+    return run.for_each_batch(decode_sales(messages, lenient_dates=True, keep=keep), join_batch)
 
 
 def join_topics(
@@ -55,49 +61,55 @@ def join_topics(
     A pair is made by the batch that brings its second half, so either topic may lag by any amount.
     Earlier messages wait in a table, of which a batch reads only the stretch of time around it.
     """
-    kept = ["msg_offset", "received_at"]
-    sales = decode_sales(sales_messages, keep=kept).select(
-        *kept, "customer_id", F.lit(True).alias("is_sale"), "description", "quantity"
-    )
-    reviews = keyed_by_customer(decode_reviews(review_messages, keep=kept)).select(
-        *kept, "customer_id", F.lit(False).alias("is_sale"), "rating"
-    )
-    events = sales.unionByName(reviews, allowMissingColumns=True).dropna(subset="customer_id")
-    history = History(run.state_table("messages"))
+    reach = microseconds(within)
 
-    def join_batch(rows: DataFrame, batch: BatchId) -> None:
-        seen = history.add(rows, batch)
+    def join_batch(events: DataFrame, batch: BatchId) -> None:
+        seen = add_to_history(run.state_table("messages"), events, batch)
         is_new, is_sale = F.col("batch") == batch.number, F.col("is_sale")
-        near = seen.where(F.col("received_at").between(*time_span(seen.where(is_new), "received_at", within)))
-        found = _reviews_after_sales(near.where(is_sale & is_new), near.where(~is_sale), within)
+        first, last = seen.where(is_new).agg(F.min("arrival"), F.max("arrival")).fillna(0).first()
+        near = seen.where(F.col("arrival").between(first - reach, last + reach))
+        found = _reviews_after_sales(near.where(is_sale & is_new), near.where(~is_sale), reach)
         if batch.number > 0:
             waiting, answers = near.where(is_sale & ~is_new), near.where(~is_sale & is_new)
-            found = found.unionByName(_reviews_after_sales(waiting, answers, within))
+            found = found.unionByName(_reviews_after_sales(waiting, answers, reach))
         pairs.append_once(found, batch)
 
-    return run.for_each_batch(events, join_batch)
+    return run.for_each_batch(_customer_events(sales_messages, review_messages), join_batch)
+
+
+def _customer_events(sales_messages: DataFrame, review_messages: DataFrame) -> DataFrame:
+    """Both topics as one stream, with the time of `arrival` in microseconds."""
+    keep = ["msg_offset", "received_at"]
+    shared = ["msg_offset", F.unix_micros("received_at").alias("arrival"), "customer_id"]
+    sales = decode_sales(sales_messages, keep=keep).select(
+        *shared, F.lit(True).alias("is_sale"), "description", "quantity"
+    )
+    reviews = keyed_by_customer(decode_reviews(review_messages, keep=keep)).select(
+        *shared, F.lit(False).alias("is_sale"), "rating"
+    )
+    return sales.unionByName(reviews, allowMissingColumns=True).dropna(subset="customer_id")
 
 
-def _reviews_after_sales(sales: DataFrame, reviews: DataFrame, within: timedelta) -> DataFrame:
-    """Time is cut into slots of that length, so a review meets only its own slot and the last."""
-    slot, arrival = time_slot(F.col("received_at"), within), F.unix_micros("received_at")
+def _reviews_after_sales(sales: DataFrame, reviews: DataFrame, reach: int) -> DataFrame:
+    """Time is cut into slots as long as the reach, so a review meets its own slot and the last."""
+    slot = floor_div(F.col("arrival"), reach)
     sold = sales.select(
         F.col("msg_offset").alias("sale_offset"),
         "customer_id",
         "description",
         "quantity",
-        arrival.alias("sold_at"),
+        F.col("arrival").alias("sold_at"),
         slot.alias("slot"),
     )
     reviewed = reviews.select(
         F.col("msg_offset").alias("review_offset"),
         "customer_id",
         "rating",
-        arrival.alias("reviewed_at"),
+        F.col("arrival").alias("reviewed_at"),
         F.explode(F.array(slot, slot - 1)).alias("slot"),
     )
     return (
         fan_out_join(sold, reviewed, ["customer_id", "slot"])
-        .where((F.col("reviewed_at") - F.col("sold_at")).between(0, microseconds(within)))
+        .where((F.col("reviewed_at") - F.col("sold_at")).between(0, reach))
         .select("sale_offset", "review_offset", "customer_id", "description", "quantity", "rating")
     )

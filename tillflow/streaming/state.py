@@ -1,31 +1,23 @@
-"""What a stream remembers between micro-batches, kept in tables that any batch operator can read."""
+"""What a stream remembers between micro-batches, kept in tables that batch operators can read."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.dates import microseconds
 from tillflow.sources.tables import BatchId, Table
 from tillflow.streaming.run import StreamRun
 
 
-@dataclass(frozen=True)
-class History:
-    """The rows of all micro-batches, each with the number of its `batch`.
+def add_to_history(history: Table, rows: DataFrame, batch: BatchId) -> DataFrame:
+    """Store a micro-batch, once, and return the rows of all so far with their `batch` numbers.
 
-    Every batch has its own files, so their statistics let a filter on batch or time skip the rest.
+    Every batch has its own files, so their statistics let a filter on a number or a date skip the
+    rest. Spark writes no statistics for timestamps, so times belong here as microseconds.
     """
-
-    table: Table
-
-    def add(self, rows: DataFrame, batch: BatchId) -> DataFrame:
-        """Store a batch, once, and return the history up to and including it."""
-        numbered = rows.withColumn("batch", F.lit(batch.number).cast("bigint"))
-        self.table.append_once(numbered, batch)
-        return self.table.read(rows.sparkSession, numbered.schema)
+    numbered = rows.withColumn("batch", F.lit(batch.number).cast("bigint"))
+    history.append_once(numbered, batch)
+    return history.read(rows.sparkSession, numbered.schema)
 
 
 @dataclass(frozen=True)
@@ -37,7 +29,7 @@ class RunningTotals:
     """
 
     run: StreamRun
-    keys: Sequence[str]
+    keys: list[str]
 
     def _table_after(self, number: int) -> Table:
         return self.run.state_table(f"totals_{number % 2}")
@@ -48,12 +40,3 @@ class RunningTotals:
         if batch.number > 0:
             rows = rows.unionByName(self._table_after(batch.number - 1).read(rows.sparkSession))
         return self._table_after(batch.number).replace(rows.groupBy(*self.keys).agg(*sums))
-
-
-def time_span(rows: DataFrame, column: str, margin: timedelta) -> tuple[Column, Column]:
-    """The first and last time in a column, widened by a margin, as constants that scans can use."""
-    first, last = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    return (
-        F.timestamp_micros(F.lit(first).cast("bigint") - microseconds(margin)),
-        F.timestamp_micros(F.lit(last).cast("bigint") + microseconds(margin)),
-    )
