@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.jobs.inspect import inspect_table
+from tillflow.jobs.inspection import inspect_table
 from tillflow.operators import audits
 from tillflow.operators.decode import decode_sales
 from tillflow.settings import Period

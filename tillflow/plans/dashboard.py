@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.jobs import summarize
-from tillflow.jobs.inspect import preview
+from tillflow.jobs.inspection import preview
 from tillflow.operators import summaries, trends
 from tillflow.operators.pairs import CountedPairs
 from tillflow.settings import Period

@@ -102,11 +102,11 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(address: str) -> Topic:
+def open_topic(address: str, kafka_options: dict[str, str] | None = None) -> Topic:
     """The topic at `kafka://host:port/name`, or else in the folder at that path."""
     if not address.startswith("kafka://"):
         return FolderTopic(address)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/name, not {address}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, kafka_options or {})
