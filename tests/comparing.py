@@ -1,7 +1,9 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -75,3 +77,11 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         columns = list(zip(expected.columns, [_SPARK_TYPES.get(kind, kind) for kind in kinds]))
         assert result.dtypes == columns, f"found {result.dtypes}, expected {columns}"
         assert_rows(result, expected.fetchall())
+
+
+def executed_plan(result: DataFrame) -> str:
+    """The physical plan that Spark settled on while computing the result."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as shown:
+        result.explain()
+    return shown.getvalue().partition("== Initial Plan ==")[0]

@@ -26,7 +26,7 @@ def link_listings(sales: DataFrame, reviews: DataFrame, min_score: float = 0.04)
     A review gives clues: who wrote it and when, and each of its words that is in a product name.
     A clue casts one vote, split evenly among the products that it fits: those the author bought in
     the months up to the review, or those named with the word. `score` is the share of the
-    listing's votes that a product gets beyond its share of all listings' votes. Only links that
+    listing's votes that a product gets beyond its share of other listings' votes. Only links that
     are `is_confident` rest on more votes than chance would give to some pair.
 
     `description` is upper-cased and tidied as in the curated sales table.
@@ -99,7 +99,9 @@ def _candidates(clues: DataFrame, fits: DataFrame, min_score: float) -> DataFram
     The clues that each fit more products than that give no product half the score between them.
     So they are never expanded, and a candidate must get the other half from the narrower clues.
     """
-    totals = clues.groupBy("parent_asin").agg((F.sum("times") + _BLANK_VOTES).alias("all_votes"))
+    totals = clues.groupBy("parent_asin").agg(
+        F.sum("times").alias("all_votes"), F.min("products").alias("narrowest")
+    )
     narrow = clues.where(F.col("products") <= 2 / min_score).join(fits, "clue")
     votes = narrow.groupBy("parent_asin", "description").agg(F.sum("vote").alias("votes"))
     enough = F.col("votes") >= min_score / 2 * F.col("all_votes")
@@ -122,18 +124,20 @@ def _count_votes(candidates: DataFrame, clues: DataFrame, fits: DataFrame) -> Da
 
 
 def _judge(counted: DataFrame, clues: DataFrame, fits: DataFrame) -> DataFrame:
-    """Add `score` and `is_confident`, by comparing votes with the product's share of all votes."""
-    cast = clues.groupBy("clue").agg(F.sum("vote").alias("vote"))
-    products = materialize(
-        lookup(fits, cast, ["clue"]).groupBy("description").agg(F.sum("vote").alias("product_votes"))
-    )
-    everyone = products.agg(F.struct(F.sum("product_votes").alias("votes"), F.count("*").alias("size")))
-    overall, listings = everyone.scalar(), clues.agg(F.count_distinct("parent_asin")).scalar()
-    votes = F.col("votes")
-    expected = F.col("all_votes") * F.col("product_votes") / overall["votes"]
-    # Chernoff's bound on the chance of so many votes, taken over all listings and products.
-    surprise = votes * F.log(votes / expected) - votes + expected
-    is_confident = surprise > F.log(overall["size"] / _FALSE_LINK_RISK * listings)
-    return lookup(counted, products, ["description"]).withColumns(
-        {"score": (votes - expected) / F.col("all_votes"), "is_confident": is_confident}
+    """Add `score` and `is_confident`, given the share that other listings vote for the product."""
+    cast = lookup(fits, clues.groupBy("clue").agg(F.sum("vote").alias("vote")), ["clue"])
+    received = materialize(cast.groupBy("description").agg(F.sum("vote").alias("received")))
+    sizes = F.struct(F.sum("received").alias("votes"), F.count("*").alias("products"))
+    overall = received.agg(sizes).scalar()
+    listings = clues.agg(F.count_distinct("parent_asin")).scalar()
+    votes, all_votes = F.col("votes"), F.col("all_votes")
+    share = (F.col("received") - votes + 1) / (overall["votes"] - all_votes + overall["products"])
+    expected = all_votes * share
+    # Chernoff's bound on the chance of so many votes, none of which exceeds 1 / narrowest.
+    surprise = (votes * F.log(votes / expected) - votes + expected) * F.col("narrowest")
+    return lookup(counted, received, ["description"]).withColumns(
+        {
+            "score": (votes - expected) / (all_votes + _BLANK_VOTES),
+            "is_confident": surprise > F.log(overall["products"] / _FALSE_LINK_RISK * listings),
+        }
     )

@@ -67,7 +67,8 @@ def frequent_products(sales: DataFrame, share: float = 0.005, error: float = 0.0
             F.call_function("approx_top_k_accumulate", F.col("description"), tracked).alias("sketch"),
         )
     )
-    merged = sketches.agg(
+    # Spark fails on combining no sketches at all, which a grouped aggregate never asks of it.
+    merged = sketches.groupBy(F.lit(True)).agg(
         F.sum("lines").alias("lines"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
