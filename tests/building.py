@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillflow.schemas import FILE_LINES, MESSAGES, REVIEWS, SALES, SENT_SALES
+from tillflow.schemas import FILE_LINES, MESSAGES, REVIEWS, SALES, SENT_REVIEWS, SENT_SALES
 
 DAY = date(2010, 12, 1)
 NOON = datetime(2010, 12, 1, 12, tzinfo=UTC)
@@ -36,7 +36,7 @@ def sale_payload(**changes: object) -> str:
 
 
 def review_payload(**changes: object) -> str:
-    return json.dumps({name.removesuffix("_ms"): value for name, value in review().items()} | changes)
+    return json.dumps(dict(zip(SENT_REVIEWS.names, review().values())) | changes)
 
 
 def message(offset: int, payload: str | bytes | None, received_at: datetime = NOON) -> dict:

@@ -30,7 +30,12 @@ EDGE_DAYS = [date(2009, 12, 31), date(2010, 1, 1), date(2011, 12, 31), date(2012
 ODD_CUSTOMERS = ["", None, " 7", "7.0", "  "]
 ODD_NAMES = ["", None, " blue  mug ", 'CRÈME 9", LARGE', "ＷＩＤＥ", "😀 MUG", "A3", "LONG " * 400]
 COUNTRIES = ["France", "France", "France", "france", " France", "Åland", "", None]
-BROKEN_JSON = ["", "  ", "{}", "[1]", "null", "plain text", '{"a": 1} tail', '{"a": 1}{}', "{'a': 1}"]
+ODD_QUANTITIES = [None, 0, -1, -2, -(2**31), 2**31 - 1]
+ODD_SENT_QUANTITIES = [4, "-2.9", " 7 ", "1e2", "6 pcs", "1d", "NaN", "3000000000", None]
+ODD_PRICES = [-0.0, -1.5, 5e-5, NAN, INF, 1e15]
+ODD_RATINGS = [None, NAN, INF, 0.0, 10.0, 3.5, 2.5]
+ODD_TIMES = ["02/03/2011 04:05", "2/30/2011 1:00", "1/1/11 1:00", "1/1/2011", ""]
+BROKEN_JSON = ["", "  ", "{}", "[1]", "null", "text", '{"a": 1} tail', '{"a": 1}{}', "{'a': 1}"]
 SENTENCES = [
     "It arrived broken.",
     "Don't buy it!<br />Never again.",
@@ -65,9 +70,9 @@ class OddShop:
                 invoice_no=self.mostly(str(number), "", None, f" {number}"),
                 stock_code=self.mostly(f"A{article}", "", None, f" a{article}"),
                 description=self.mostly(f"ITEM {article}", f"item {article}", *ODD_NAMES),
-                quantity=self.mostly(self.random.randint(1, 9), None, 0, -1, -2, -(2**31), 2**31 - 1),
+                quantity=self.mostly(self.random.randint(1, 9), *ODD_QUANTITIES),
                 invoice_date=self.mostly(day, *EDGE_DAYS),
-                unit_price=self.mostly(1.1 * (article % 4 + number % 3), -0.0, -1.5, 5e-5, NAN, INF, 1e15),
+                unit_price=self.mostly(1.1 * (article % 4 + number % 3), *ODD_PRICES),
                 customer_id=customer,
                 country=country,
             )
@@ -77,7 +82,7 @@ class OddShop:
     def review(self) -> dict:
         written = build.milliseconds(self.day()) + self.random.choice([-1, 0, 1])
         return build.review(
-            rating=self.mostly(float(self.random.choice("123455")), None, NAN, INF, 0.0, 10.0, 3.5, 2.5),
+            rating=self.mostly(float(self.random.choice("123455")), *ODD_RATINGS),
             title=self.mostly("Fine", None, "", "BAD"),
             text=self.mostly(" ".join(self.random.sample(SENTENCES, 2)), None, "", "long " * 5000),
             images=self.mostly("[]", None, "", '[{"url":"a"},{"url":"b"}]', "[1", "{}", "[1] tail"),
@@ -92,11 +97,11 @@ class OddShop:
     def sent_sale(self, number: int) -> dict:
         day = self.day()
         written = f"{day.month}/{day.day}/{day.year} {self.random.randrange(24)}:05"
-        odd_times = [f"{written}:59", "02/03/2011 04:05", "2/30/2011 1:00", "1/1/11 1:00", "1/1/2011", ""]
+        odd_times = [f"{written}:59", *ODD_TIMES]
         payload = build.sale_payload(
             InvoiceNo=self.mostly(str(number), number, "", None),
             Description=self.mostly(f"ITEM {self.random.randrange(14)}", *ODD_NAMES),
-            Quantity=self.mostly("3", 4, "-2.9", " 7 ", "1e2", "6 pcs", "1d", "NaN", "3000000000", None),
+            Quantity=self.mostly("3", *ODD_SENT_QUANTITIES),
             InvoiceDate=self.mostly(written, "12/1/2010 11:00", "1/1/2011 24:00", None, *odd_times),
             UnitPrice=self.mostly("2.50", 1.25, "2,50", "£2", " 3", "NaN", "inf", "", None),
             CustomerID=self.mostly(self.customer(), 7),
@@ -122,7 +127,8 @@ class OddShop:
     def as_csv(self, fields: dict) -> str:
         values = list(fields.values())
         line = io.StringIO()
-        csv.writer(line, lineterminator="").writerow(self.mostly(values, values[:5], [*values, ""], []))
+        cells = self.mostly(values, values[:5], [*values, ""], [])
+        csv.writer(line, lineterminator="").writerow(cells)
         return line.getvalue()
 
     def with_copies(self, rows: list) -> list:
@@ -131,7 +137,9 @@ class OddShop:
     def topic(self, payloads: list[str]) -> list[dict]:
         minutes = [0, 30, 60, 61, 91, 122, 720 * 60, 720 * 60 + 30, 60_000]
         return [
-            build.message(3 * at, payload, build.NOON + timedelta(minutes=self.random.choice(minutes)))
+            build.message(
+                3 * at, payload, build.NOON + timedelta(minutes=self.random.choice(minutes))
+            )
             for at, payload in enumerate(self.with_copies([*payloads, None]))
         ]
 
@@ -141,11 +149,13 @@ class OddShop:
         sent_sales = [self.sent_sale(140 + at // 8) for at in range(300)]
         sent_reviews = [self.sent_review() for _ in range(120)]
         return {
-            "invoice_lines": self.with_copies(lines) + [dict.fromkeys(SALES.names) | {"unit_price": 0.0}] * 3,
+            "invoice_lines": self.with_copies(lines) + [{"unit_price": 0.0}] * 3,
             "prepared_reviews": self.with_copies([self.review() for _ in range(120)]),
             "invoice_messages": self.topic([*map(self.as_json, sent_sales)]),
             "review_messages": self.topic([*map(self.as_json, sent_reviews)]),
-            "invoice_csv_lines": build.file_lines([build.CSV_HEADER, *map(self.as_csv, sent_sales)]),
+            "invoice_csv_lines": build.file_lines(
+                [build.CSV_HEADER, *map(self.as_csv, sent_sales)]
+            ),
             "review_jsonl_lines": build.file_lines(map(self.as_json, sent_reviews)),
         }
 

@@ -62,7 +62,8 @@ def test_from_topics_to_summaries(tillflow, table, topics):
 
 def test_the_chain_takes_in_only_new_files(tillflow, table, tmp_path):
     tillflow("files-to-dashboard @*.csv @reviews.jsonl @lake")
-    (tmp_path / "more.csv").write_text(f"{build.CSV_HEADER}\n1005,M1,MUG,1,2/1/2011 8:00,1,7,France")
+    record = "1005,M1,MUG,1,2/1/2011 8:00,1,7,France"
+    (tmp_path / "more.csv").write_text(f"{build.CSV_HEADER}\n{record}")
     tillflow("files-to-dashboard @*.csv @reviews.jsonl @lake")
     assert_rows(table("lake/summary_country"), [("France", 14), ("Spain", -2)])
 
@@ -77,6 +78,12 @@ def test_batch_jobs_on_stored_tables(tillflow, table, tables):
     assert "0 months compacted" in tillflow("compact cli_sales @compacted")
 
 
+def test_an_input_is_never_overwritten(tillflow, table, tables):
+    with pytest.raises(ValueError, match="separate folders"):
+        tillflow("curate @sales @sales @uncurated")
+    assert table("sales").count() == 3
+
+
 def test_updates_from_topics(tillflow, table, topics, tables):
     assert "3 rows loaded, 1 set aside" in tillflow("screen-sales @sales_topic @sound @unsound")
     assert "2 rows loaded, 0 set aside" in tillflow("screen-reviews @review_topic @sound @unsound")
@@ -109,7 +116,7 @@ def test_streams_of_topics(tillflow, table, topics, command, rows):
 def test_streams_that_read_a_table(tillflow, table, topics, tables):
     tillflow("track-countries @sales_topic @reviews @countries --checkpoint @progress/countries")
     assert_rows(table("countries"), [("France", 12), ("Spain", -2)])
-    tillflow("track-alerts @review_topic @sales @alerts --checkpoint @progress/alerts --min-reviews 2")
+    tillflow("track-alerts @review_topic @sales @alerts --checkpoint @alerted --min-reviews 2")
     assert table("alerts").count() == 2
 
 

@@ -43,7 +43,8 @@ def decoded_field(spark, field, values, **options):
 
 
 def test_quantities_are_cut_toward_zero_and_bad_ones_are_zero(spark):
-    cases = {"6": 6, "-2": -2, " 7 ": 7, "+1e3": 1000, "2.9": 2, "-2.9": -2, ".5": 0, 12: 12, 3.5: 3}
+    cases = {"6": 6, "-2": -2, " 7 ": 7, "+1e3": 1000, "2.9": 2, "-2.9": -2, ".5": 0}
+    cases |= {12: 12, 3.5: 3}
     cases |= {"2147483647.9": 2**31 - 1, "-2147483648": -(2**31)}
     cases |= dict.fromkeys([None, "", "6 pcs", "1,5", "1d", "0x1p3", "NaN", "inf", "2147483648"], 0)
     assert_rows(decoded_field(spark, "Quantity", cases), enumerate(cases.values()))
@@ -74,7 +75,7 @@ def test_dates_must_be_real_and_written_as_the_till_does(spark, configure, lenie
 
 
 def test_numbers_sent_for_text_fields_keep_their_spelling(spark):
-    payload = '{"InvoiceNo": 12345678.0, "StockCode": 1e2, "Description": "2.50", "CustomerID": 7.10}'
+    payload = '{"InvoiceNo":12345678.0, "StockCode": 1e2, "Description":"2.50", "CustomerID":7.10}'
     sales = decode.decode_sales(build.messages(spark, payload))
     assert_rows(sales, [("12345678.0", "1e2", "2.50", 0, None, 0.0, "7.10", None)])
 
@@ -82,7 +83,8 @@ def test_numbers_sent_for_text_fields_keep_their_spelling(spark):
 def test_an_unreadable_message_gives_a_row_of_nulls_and_zeros(spark):
     messages = build.messages(spark, *NOT_ONE_OBJECT, "{}", '{"invoiceno": "1", "Rating": 5}')
     count = len(NOT_ONE_OBJECT) + 2
-    assert_rows(decode.decode_sales(messages), [(None, None, None, 0, None, 0.0, None, None)] * count)
+    blank_sale = (None, None, None, 0, None, 0.0, None, None)
+    assert_rows(decode.decode_sales(messages), [blank_sale] * count)
     assert_rows(decode.decode_reviews(messages), [(None,) * 10] * count)
 
 

@@ -65,9 +65,11 @@ def test_page_rank_solves_its_equations(spark):
 def test_frequent_sets_of_every_size(spark):
     contents = random_baskets(150, 9) + [["a", "b", "c", "d", "e"]] * 10 + [["x", "y"]] * 9
     counts = Counter(
-        subset for basket in contents for size in range(2, 8) for subset in combinations(basket, size)
+        codes for basket in contents for size in range(2, 8) for codes in combinations(basket, size)
     )
-    expected = [("|".join(codes), len(codes), count) for codes, count in counts.items() if count >= 10]
+    expected = [
+        ("|".join(codes), len(codes), count) for codes, count in counts.items() if count >= 10
+    ]
     assert_rows(baskets.frequent_sets(sales_of(spark, contents)), expected)
 
 

@@ -51,11 +51,10 @@ def test_rejected_lines_keep_their_text(spark, lake):
 
 
 def test_each_message_is_either_loaded_or_quarantined(spark, data, lake):
-    for job, topic in [
-        (load.load_sales_messages, data.sales_topic),
-        (load.load_review_messages, data.review_topic),
+    for job, messages in [
+        (load.load_sales_messages, data.sales_messages()),
+        (load.load_review_messages, data.review_messages()),
     ]:
-        messages = topic.read(spark)
         accepted, rejected = job(messages, lake.table("typed"), lake.table("quarantine"))
         assert accepted.count() == messages.exceptAll(rejected.drop("reason")).count() > 0
 
@@ -86,7 +85,7 @@ def test_appending_invoices_again_adds_nothing_and_rewrites_nothing(spark, data,
     table = lake.table("sales")
     first_files = set(table.replace(data.sales()).inputFiles())
     for _ in range(2):
-        maintain.append_new_invoices(data.sales_topic.read(spark), table)
+        maintain.append_new_invoices(data.sales_messages(), table)
     assert first_files < set(table.read(spark).inputFiles())
     assert_matches_sql(table.read(spark), tables_sql.SALES_WITH_NEW_INVOICES, data.folder)
 
@@ -96,7 +95,9 @@ def test_an_upsert_stores_the_whole_winner_once(spark, lake):
     stored = build.reviews(spark, build.review(), build.review(asin="A2", timestamp_ms=later))
     sent = [build.review_payload(asin=asin, text="Edited.") for asin in ("A1", "A2", "A3")]
     merged = maintain.upsert_reviews(build.messages(spark, *sent), table, stored)
-    assert_rows(merged.select("asin", "outcome"), [("A1", "updated"), ("A2", "kept"), ("A3", "inserted")])
+    assert_rows(
+        merged.select("asin", "outcome"), [("A1", "updated"), ("A2", "kept"), ("A3", "inserted")]
+    )
 
     maintain.upsert_reviews(build.messages(spark, *sent), table)
     winners = [build.review(asin=asin, text="Edited.") for asin in ("A1", "A3")]
@@ -131,7 +132,7 @@ def test_a_batch_is_merged_into_the_daily_summary_once(spark, lake):
     assert_rows(merged, [("2010-12-01", 7, 0, 7), ("2010-12-02", None, 6, 6)])
 
 
-@pytest.mark.parametrize("step", ["ingest_reviews", "refresh_summaries"])
+@pytest.mark.parametrize("step", ["ingest_reviews", "join_and_refresh"])
 def test_a_stopped_chain_is_finished_by_the_next_run(data, lake, step):
     inputs = data.sales_csv_lines(), data.review_jsonl_lines(), lake
     with patch.object(chain, step, side_effect=OSError("power cut")), pytest.raises(OSError):

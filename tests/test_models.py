@@ -46,7 +46,8 @@ def test_sentiment_carries_over_to_later_reviews(medium):
 
 
 def test_later_ratings_do_not_reach_sentiment_scores(odd):
-    flipped = F.when(written_before(date(2011, 7, 1)), F.col("rating")).otherwise(6 - F.col("rating"))
+    rating = F.col("rating")
+    flipped = F.when(written_before(date(2011, 7, 1)), rating).otherwise(6 - rating)
     scores = [
         sorted(row.positive_score for row in score_later_reviews(reviews).collect())
         for reviews in (odd.reviews(), odd.reviews().withColumn("rating", flipped))
@@ -94,7 +95,8 @@ def test_churn_scores_foresee_the_next_quarter(medium):
 
 def test_the_future_does_not_reach_churn_scores(odd):
     as_of = date(2011, 10, 1)
-    past = odd.sales().where(F.col("invoice_date") < as_of), odd.reviews().where(written_before(as_of))
+    past_sales = odd.sales().where(F.col("invoice_date") < as_of)
+    past = past_sales, odd.reviews().where(written_before(as_of))
     blind, sighted = [
         {row.description: row.churn_score for row in score_product_churn(*tables, as_of).collect()}
         for tables in (past, (odd.sales(), odd.reviews()))
@@ -125,7 +127,8 @@ def test_the_future_does_not_reach_the_forecast(odd):
 
 def test_segments_are_tight(medium):
     found = segment_customers(medium.sales()).toPandas()
-    points = np.log(found[["purchase_days", "total_quantity"]]).assign(idle=found.days_since_purchase)
+    points = np.log(found[["purchase_days", "total_quantity"]])
+    points["idle"] = found.days_since_purchase
     points = (points - points.mean()) / points.std(ddof=0)
     within = (points - points.groupby(found.segment).transform("mean")) ** 2
     assert set(found.segment) == set(range(5))
@@ -174,7 +177,9 @@ def test_recommendations_run_short_only_when_articles_do(odd):
 def test_planted_themes_are_told_apart(spark):
     # The reviews are made up for the test: each complaint draws its words from one theme.
     random = Random(0)
-    themes = {name: [name + letter for letter in "abcdefghijkl"] for name in ("late", "torn", "rude")}
+    themes = {
+        name: [name + letter for letter in "abcdefghijkl"] for name in ("late", "torn", "rude")
+    }
     complaints = [
         build.review(rating=1, asin=name, text=" ".join(random.sample(words, 6)) + ". A gift.")
         for name, words in themes.items()

@@ -46,6 +46,7 @@ DEFINITIONS = {
     dashboard.quantity_by_country_item: dashboard_sql.QUANTITY_BY_COUNTRY_ITEM,
     dashboard.rating_summary: dashboard_sql.RATING_SUMMARY,
     dashboard.refresh_summaries: dashboard_sql.ALL_SUMMARIES,
+    dashboard.summarize_joined_table: dashboard_sql.ALL_SUMMARIES,
     dashboard.low_rating_alerts: dashboard_sql.LOW_RATING_ALERTS,
     dashboard.sales_cube: dashboard_sql.SALES_CUBE,
     dashboard.monthly_sales_growth: dashboard_sql.MONTHLY_SALES_GROWTH,
@@ -77,10 +78,12 @@ DEFINITIONS = {
     audits.reconcile_topic_with_table: audits_sql.RECONCILED_INVOICES,
     audits.join_inflation_by_month: audits_sql.JOIN_INFLATION,
     audits.customer_join_coverage: audits_sql.JOIN_COVERAGE,
+    audits.split_customer_keys: audits_sql.SPLIT_CUSTOMER_KEYS,
     streams.stream_ingest_sales: streams_sql.INGESTED_SALES,
     streams.stream_ingest_reviews: streams_sql.INGESTED_REVIEWS,
     streams.stream_dedupe_sales: streams_sql.DISTINCT_SALES,
     streams.stream_land_raw_messages: streams_sql.RAW_MESSAGES,
+    streams.curate_raw_sales: streams_sql.CURATED_RAW_SALES,
     streams.stream_enrich_sales: streams_sql.ENRICHED_SALES,
     streams.stream_join_sales_reviews: streams_sql.JOINED_TOPICS,
     streams.stream_quantity_by_country: streams_sql.QUANTITY_BY_COUNTRY,
@@ -108,5 +111,9 @@ def test_result_on_odd_rows_with_shuffle_joins_in_another_time_zone(
 
 @pytest.mark.parametrize("name", named_queries())
 def test_empty_tables_give_empty_results(spark, empty_shop, name):
-    fixed_size = {"profile_sales_table": 8, "review_sales_correlation": 1, "sales_rating_regression": 1}
+    fixed_size = {
+        "profile_sales_table": 8,
+        "review_sales_correlation": 1,
+        "sales_rating_regression": 1,
+    }
     assert len(named_queries()[name](spark, empty_shop).collect()) == fixed_size.get(name, 0)

@@ -34,7 +34,9 @@ def many_tasks(configure, without_broadcasts):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("hot_left, hot_right", [(900, 2), (2, 900), (150, 150), (900, 0), (0, 900)])
+@pytest.mark.parametrize(
+    "hot_left, hot_right", [(900, 2), (2, 900), (150, 150), (900, 0), (0, 900)]
+)
 def test_a_fan_out_join_is_whole_and_even(spark, many_tasks, how, hot_left, hot_right):
     left, right = keyed(spark, 1500, hot_left, "a"), keyed(spark, 1400, hot_right, "b")
     joined = skew.fan_out_join(left, right, ["key"], how)
@@ -102,7 +104,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_shop):
 
 
 def test_filtering_decoded_sales_does_not_repeat_the_parse(spark, small_shop):
-    sales = decode_sales(Dataset(spark, small_shop).sales_topic.read(spark))
+    sales = decode_sales(Dataset(spark, small_shop).sales_messages())
     filtered = executed_plan(sales.where(Period().contains() & (F.col("quantity") > 0)))
     assert filtered.count("from_json") == executed_plan(sales).count("from_json")
     assert "Python" not in filtered

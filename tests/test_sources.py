@@ -1,7 +1,6 @@
 """Files, topics, tables, scratch space and the database."""
 
 import gzip
-from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
 

@@ -106,7 +106,9 @@ def test_ingesting_reviews(spark, odd_shop, run_in_pieces, review_topic, output)
 
 def test_enriching_sales(spark, odd_shop, run_in_pieces, sales_topic, output):
     reviews = Dataset(spark, odd_shop).review_table
-    run_in_pieces(lambda run: joins.enrich_sales(sales_topic.stream(), reviews, output, run), fail=True)
+    run_in_pieces(
+        lambda run: joins.enrich_sales(sales_topic.stream(), reviews, output, run), fail=True
+    )
     assert_matches_sql(output.read(spark), streams_sql.ENRICHED_SALES, odd_shop)
 
 
@@ -225,7 +227,8 @@ def test_raw_messages_keep_their_bytes(spark, sales_topic, review_topic, output,
 
 
 def test_a_following_stream_waits_for_more(spark, sales_topic, output, run):
-    query = ingest.ingest_sales(sales_topic.stream(), output, StreamRun(run.checkpoint, follow=True))
+    following = StreamRun(run.checkpoint, follow=True)
+    query = ingest.ingest_sales(sales_topic.stream(), output, following)
     try:
         for count in (1, 2):
             sent = build.messages(spark, build.sale_payload()).select("payload")

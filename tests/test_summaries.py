@@ -70,14 +70,16 @@ def test_ratings_are_judged_after_rounding_half_up(spark):
 def test_alerts_start_strictly_below_the_threshold(spark):
     weighted = weighted_products(spark, {"fine": [4] * 99 + [3] * 101, "low": [4, 4, 3, 3, 3]})
     assert_rows(summaries.low_rating_alerts(weighted), [("low", 3.4, 5)])
-    assert_rows(summaries.low_rating_alerts(weighted, RatingRules(6, alert_below=4)), [("fine", 3.5, 200)])
+    stricter = RatingRules(min_reviews=6, alert_below=4)
+    assert_rows(summaries.low_rating_alerts(weighted, stricter), [("fine", 3.5, 200)])
 
 
 def test_the_period_includes_both_ends(spark, lake):
     days = [date(2011, 2, 28), date(2011, 3, 1), date(2011, 3, 31), date(2011, 4, 1), None]
     sales = build.sales(spark, *[build.sale(invoice_date=day) for day in days])
     joined = join_reviews(sales, build.reviews(spark, build.review()))
-    stored = summarize.summarize_joined("date", joined, lake.table("days"), Period(days[1], days[2]))
+    march = Period(days[1], days[2])
+    stored = summarize.summarize_joined("date", joined, lake.table("days"), march)
     assert_rows(stored, [("2011-03-01", 6), ("2011-03-31", 6)])
 
 
@@ -121,7 +123,8 @@ def test_churn_risk_compares_the_last_two_months_of_any_period(spark):
     sold = [("falls", january, 4), ("falls", february, 1), ("stops", january, 2)]
     sold += [("holds", january, 1), ("holds", february, 1)]
     sales = build.sales(
-        spark, *[build.sale(description=name, invoice_date=day, quantity=n) for name, day, n in sold]
+        spark,
+        *[build.sale(description=name, invoice_date=day, quantity=n) for name, day, n in sold],
     )
     reviews = build.reviews(spark, *[build.review(rating=2)] * 5)
     at_risk = products.churn_risk_products(sales, reviews, Period(end=date(2011, 2, 28)))

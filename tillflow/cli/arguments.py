@@ -9,12 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators.decode import with_stored_names
 from tillflow.settings import Period, RatingRules
+from tillflow.sources.folders import Folder
 from tillflow.sources.tables import Table, VersionedTable, open_table
-from tillflow.sources.topics import Topic, open_topic
+from tillflow.sources.topics import FolderTopic, Topic, open_topic
 from tillflow.streaming.run import StreamRun
 
 Arguments = dict[str, dict]
 
+# The arguments that say where data lies.
+_LOCATIONS = {
+    *("csv", "jsonl", "topic", "sales_topic", "review_topic", "dataset", "checkpoint"),
+    *("source", "sales", "reviews", "joined", "output", "quarantine"),
+}
+
 
 def argument(name: str, about: str, **settings: object) -> Arguments:
     """One argument, with the settings of `argparse`. Several combine with `|`."""
@@ -56,7 +63,9 @@ STREAM = {
     **argument("--interval", "the least time between micro-batches", default=StreamRun.interval),
     **argument("--batch-size", "the most messages (of a folder: files) per micro-batch", type=int),
 }
-JOIN_KIND = argument("--how", "left keeps unreviewed sales", choices=["inner", "left"], default="inner")
+JOIN_KIND = argument(
+    "--how", "left keeps unreviewed sales", choices=["inner", "left"], default="inner"
+)
 
 
 @dataclass(frozen=True)
@@ -67,8 +76,14 @@ class Call:
     args: argparse.Namespace
 
     def table(self, name: str) -> Table:
-        """A table to write."""
-        return Table(getattr(self.args, name), self.args.format)
+        """A table to write. Replacing it clears its folder, so no other argument may lie there."""
+        path = getattr(self.args, name)
+        for other in _LOCATIONS - {name}:
+            location = getattr(self.args, other, None)
+            if location and isinstance(open_topic(location), FolderTopic):
+                if Folder(self.spark, path).overlaps(Folder(self.spark, location)):
+                    raise ValueError(f"{name} and {other} must be separate folders")
+        return Table(path, self.args.format)
 
     def versioned_table(self, name: str) -> VersionedTable:
         """A versioned table to write."""

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from tillflow.functions.numbers import is_finite
 from tillflow.settings import RatingRules
 
+# Price times quantity in Spark SQL. Sums of decimals are exact in any order. A line without a
+# quantity, or with a price that is NaN or infinite, is worth 0.
+LINE_AMOUNT = "coalesce(try_cast(unit_price AS DECIMAL(18, 4)) * quantity, 0)"
+
 
 def or_zero(number: Column | str) -> Column:
     """Zero in place of null."""
@@ -13,11 +17,8 @@ def or_zero(number: Column | str) -> Column:
 
 
 def line_amount() -> Column:
-    """Price times quantity as a decimal, so that sums are exact in any order.
-
-    A line without a quantity, or with a price that is NaN or infinite, is worth 0.
-    """
-    return or_zero(F.col("unit_price").try_cast("decimal(18,4)") * F.col("quantity"))
+    """What a sales line is worth, as a decimal."""
+    return F.expr(LINE_AMOUNT)
 
 
 def is_purchase() -> Column:

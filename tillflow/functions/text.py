@@ -21,6 +21,11 @@ def tidy(text: Column) -> Column:
     return empty_as_null(F.regexp_replace(F.trim(text), " {2,}", " "))
 
 
+def tidy_customer_id(text: Column) -> Column:
+    """The id tidied, and without the ".0" that a detour through a float leaves on it."""
+    return F.regexp_replace(tidy(text), r"\A([0-9]+)\.0\z", "$1")
+
+
 def strip_white_space(text: Column) -> Column:
     """The text without the spaces, tabs and line ends around it."""
     return F.btrim(text, F.lit(" \t\r\n"))

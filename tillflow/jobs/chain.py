@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillflow.jobs.publish import publish_reviews, publish_sales
-from tillflow.jobs.summarize import rebuild_joined, refresh_summaries
-from tillflow.operators.pairs import StoredPairs
+from tillflow.jobs.summarize import join_and_refresh
 from tillflow.schemas import REVIEWS, SALES
 from tillflow.session import run_together
 from tillflow.settings import Period, RatingRules
@@ -31,15 +30,15 @@ def files_to_dashboard(
         lambda: _take_in_sales(sales_lines, lake),
         lambda: _take_in_reviews(review_lines, lake),
     )
-    joined = rebuild_joined(sales, reviews, lake.table("joined"))
-    return refresh_summaries(StoredPairs(joined.where(period.contains())), lake, rules)
+    return join_and_refresh(sales, reviews, lake, period, rules)
 
 
 def _take_in_sales(lines: DataFrame, lake: Lake) -> DataFrame:
     topic, table = FolderTopic(lake.path("topics/sales")), lake.table("sales")
     publish_sales(topic.without_sent_files(lines), topic)
     run = StreamRun(lake.path("checkpoints/sales"))
-    ingest_sales(topic.stream(lines.sparkSession), table, run, lenient_dates=True).awaitTermination()
+    messages = topic.stream(lines.sparkSession)
+    ingest_sales(messages, table, run, lenient_dates=True).awaitTermination()
     return table.read(lines.sparkSession, SALES)
 
 

@@ -36,7 +36,9 @@ def upsert_reviews(
     return merged
 
 
-def backfill_late_reviews(messages: DataFrame, sales: DataFrame, reviews: DataFrame, joined: Table) -> None:
+def backfill_late_reviews(
+    messages: DataFrame, sales: DataFrame, reviews: DataFrame, joined: Table
+) -> None:
     """Append the pairs of messages that were not among `reviews` when the sales were joined.
 
     Reviews that the joined table already holds are skipped, so a second run adds nothing.
@@ -60,7 +62,11 @@ def rebuild_daily_summary(
 
 
 def merge_daily_summary(
-    messages: DataFrame, reviews: DataFrame, summary: VersionedTable, batch: str, period: Period = Period()
+    messages: DataFrame,
+    reviews: DataFrame,
+    summary: VersionedTable,
+    batch: str,
+    period: Period = Period(),
 ) -> DataFrame:
     """Add the named batch of sales to the stored daily summary, and return the summary.
 

@@ -15,25 +15,35 @@ from tillflow.sources.tables import Lake, Table
 DASHBOARD_SUMMARIES = ("country", "date", "weekday", "month", "rating")
 
 
-def rebuild_joined(sales: DataFrame, reviews: DataFrame, joined: Table, how: str = "inner") -> DataFrame:
+def rebuild_joined(
+    sales: DataFrame, reviews: DataFrame, joined: Table, how: str = "inner"
+) -> DataFrame:
     """Replace the joined table with every sale beside every review by its customer."""
     return joined.replace(join_reviews(sales, reviews, how))
 
 
-def write_summary(name: str, pairs: Pairs, output: Table, rules: RatingRules = RatingRules()) -> DataFrame:
+def write_summary(
+    name: str, pairs: Pairs, output: Table, rules: RatingRules = RatingRules()
+) -> DataFrame:
     """Replace one summary table and return it as read back."""
     summary = summary_definitions(rules)[name]
     return output.replace(summary.build(pairs.weighted(*summary.columns)))
 
 
 def summarize_joined(
-    name: str, joined: DataFrame, output: Table, period: Period = Period(), rules: RatingRules = RatingRules()
+    name: str,
+    joined: DataFrame,
+    output: Table,
+    period: Period = Period(),
+    rules: RatingRules = RatingRules(),
 ) -> DataFrame:
     """Replace one summary table from the rows of a joined table that fall in the period."""
     return write_summary(name, StoredPairs(joined.where(period.contains())), output, rules)
 
 
-def refresh_summaries(pairs: Pairs, lake: Lake, rules: RatingRules = RatingRules()) -> dict[str, DataFrame]:
+def refresh_summaries(
+    pairs: Pairs, lake: Lake, rules: RatingRules = RatingRules()
+) -> dict[str, DataFrame]:
     """Replace the five tables `summary_<name>` and return them by name, as read back.
 
     One query reduces the pairs to totals per country and day, and per product. All five tables
@@ -52,5 +62,18 @@ def refresh_summaries(pairs: Pairs, lake: Lake, rules: RatingRules = RatingRules
         weighted = totals.where(F.col("by_product") == ("description" in summary.columns))
         return lake.table(f"summary_{name}").replace(summary.build(weighted))
 
-    tables = run_together(totals.sparkSession, *[partial(write, name) for name in DASHBOARD_SUMMARIES])
+    writes = [partial(write, name) for name in DASHBOARD_SUMMARIES]
+    tables = run_together(totals.sparkSession, *writes)
     return dict(zip(DASHBOARD_SUMMARIES, tables))
+
+
+def join_and_refresh(
+    sales: DataFrame,
+    reviews: DataFrame,
+    lake: Lake,
+    period: Period = Period(),
+    rules: RatingRules = RatingRules(),
+) -> dict[str, DataFrame]:
+    """Replace the lake's table `joined`, and then the five summaries of its rows in the period."""
+    joined = rebuild_joined(sales, reviews, lake.table("joined"))
+    return refresh_summaries(StoredPairs(joined.where(period.contains())), lake, rules)

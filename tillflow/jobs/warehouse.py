@@ -6,29 +6,30 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import line_amount
+from tillflow.functions.measures import LINE_AMOUNT
 from tillflow.sources.warehouse import WarehouseTable
 
-_MONTHLY_TOTALS = """
+_MONTHLY_TOTALS = f"""
     SELECT month,
            count(*) AS line_count,
            count(DISTINCT invoice_no) AS invoice_count,
            coalesce(sum(quantity), 0) AS total_quantity,
-           CAST(sum(amount) AS DOUBLE) AS total_sales
-    FROM {sales}
+           CAST(sum({LINE_AMOUNT}) AS DOUBLE) AS total_sales
+    FROM IDENTIFIER(:name)
     GROUP BY month
 """
 
 
 def monthly_totals(spark: SparkSession, table: WarehouseTable) -> DataFrame:
     """Lines, invoices, quantity and sales in each month of the table."""
-    return spark.sql(_MONTHLY_TOTALS, sales=table.read(spark).withColumn("amount", line_amount()))
+    return spark.sql(_MONTHLY_TOTALS, {"name": table.name})
 
 
 def month_files(spark: SparkSession, table: WarehouseTable) -> DataFrame:
     """The number of data `files` in each month of the table, and their `bytes`."""
-    files = table.read(spark).select("month", "_metadata.file_path", "_metadata.file_size").distinct()
-    return files.groupBy("month").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
+    origins = table.read(spark).select("month", "_metadata.file_path", "_metadata.file_size")
+    totals = [F.count("*").alias("files"), F.sum("file_size").alias("bytes")]
+    return origins.distinct().groupBy("month").agg(*totals)
 
 
 def compact(
@@ -54,9 +55,10 @@ def compact(
 
     # One task writes each new file. The source file in the hash spreads rows that are copies.
     spread = F.pmod(F.xxhash64(*rows.columns, "_metadata.file_path"), of_month(file_counts))
-    placed = rows.where(month.isin(names)).withColumn("task", (of_month(first_tasks) + spread).cast("int"))
+    task = (of_month(first_tasks) + spread).cast("int")
+    placed = rows.where(month.isin(names)).withColumn("task", task).repartitionById(tasks, "task")
     root = f"{folder}/{uuid.uuid4().hex}"
-    placed.repartitionById(tasks, "task").drop("task").write.save(root, table.format, partitionBy="month")
+    placed.drop("task").write.save(root, table.format, partitionBy="month")
     for name in wanted:
         table.relocate_month(spark, name, root)
     return list(wanted)

@@ -24,16 +24,20 @@ def score_product_churn(
     from `as_of` on reaches a `churn_score`. `churned` tells what then happened, for evaluation.
     """
     cutoffs = F.array(*[F.add_months(F.lit(as_of), -3 * back) for back in range(past_quarters + 1)])
-    purchases = sales.where(is_purchase() & is_filled("description") & F.col("invoice_date").isNotNull())
+    purchases = sales.where(is_purchase() & is_filled("description")).dropna(subset="invoice_date")
     ratings = _buyer_ratings(purchases, reviews, cutoffs)
-    cases = materialize(_sales_history(purchases, cutoffs).join(ratings, ["description", "cutoff"], "left"))
+    history = _sales_history(purchases, cutoffs)
+    cases = materialize(history.join(ratings, ["description", "cutoff"], "left"))
     features = _features()
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    cases = assembler.transform(cases.withColumns(features | {"label": F.col("churned").cast("double")}))
+    label = F.col("churned").cast("double")
+    cases = assembler.transform(cases.withColumns({**features, "label": label}))
     past, current = cases.where(F.col("cutoff") < as_of), cases.where(F.col("cutoff") == as_of)
     examples, churned = past.agg(F.count("*"), F.count_if("churned")).first()
     if 0 < churned < examples:
-        learner = GeneralizedLinearRegression(family="binomial", regParam=0.01, predictionCol="churn_score")
+        learner = GeneralizedLinearRegression(
+            family="binomial", regParam=0.01, predictionCol="churn_score"
+        )
         scored = learner.fit(past).transform(current)
     else:
         scored = current.withColumn("churn_score", F.lit((churned + 1) / (examples + 2)))
@@ -64,7 +68,7 @@ def _sold_in_months(first: int, end: int) -> Column:
 
 
 def _sales_history(purchases: DataFrame, cutoffs: Column) -> DataFrame:
-    """Per product and cutoff that it was recently bought before: its past, and whether it churned."""
+    """Per cutoff and each product bought shortly before it: its past, and whether it churned."""
     daily = purchases.groupBy("description", "invoice_date").count()
     known_day = F.when(F.col("invoice_date") < F.col("cutoff"), F.col("invoice_date"))
 

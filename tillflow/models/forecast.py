@@ -60,7 +60,7 @@ def _daily_mean(period: Period) -> Column:
 
 
 def _level(history: Period, ahead: Period) -> Column:
-    """The mean of two guesses: the last quarter, and these weeks a year ago grown as the shop has."""
+    """The mean of two guesses: the last quarter, and these weeks a year ago plus growth since."""
     recent, half_year = _daily_mean(_last(_QUARTER, history)), _last(2 * _QUARTER, history)
     base = _year_before(half_year)
     seasonal = _daily_mean(_year_before(ahead)) * _units(half_year) / _units(base)

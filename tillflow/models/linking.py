@@ -31,7 +31,7 @@ def link_listings(sales: DataFrame, reviews: DataFrame, min_score: float = 0.04)
 
     `description` is upper-cased and tidied as in the curated sales table.
     """
-    fits = materialize(_product_clues(sales))
+    fits = materialize(_product_clues(sales, reviews))
     breadth = fits.groupBy("clue").agg(F.count("*").alias("products"))
     given = lookup(_listing_clues(reviews), breadth, ["clue"])
     clues = materialize(given.withColumn("vote", F.col("times") / F.col("products")))
@@ -52,40 +52,44 @@ def link_listings(sales: DataFrame, reviews: DataFrame, min_score: float = 0.04)
 
 def _clue(text: str, slot: Column | None = None) -> Column:
     """A customer with a slot of days, or a word without one."""
-    return F.struct(F.col(text).alias("text"), F.lit(slot).cast("bigint").alias("slot")).alias("clue")
+    number = F.lit(slot).cast("bigint")
+    return F.struct(F.col(text).alias("text"), number.alias("slot")).alias("clue")
 
 
-def _product_clues(sales: DataFrame) -> DataFrame:
-    """Each product `description` with each `clue` that fits it."""
-    purchases = (
-        sales.where(is_purchase() & has_price())
-        .withColumn("description", F.upper(tidy(F.col("description"))))
-        .dropna(subset="description")
-    )
-    slot = floor_div(F.unix_date("invoice_date"), _SLOT_DAYS)
-    by_buyer = (
-        purchases.where(is_filled("customer_id"))
-        .withColumn("slot", F.explode(F.sequence(slot, slot + _LATER_SLOTS)))
-        .select("description", _clue("customer_id", F.col("slot")))
-    )
-    by_word = (
-        purchases.select("description")
+def _dated(reviews: DataFrame) -> DataFrame:
+    """The reviews that have an author and a time, with their `customer_id` and `slot`."""
+    slot = floor_div(epoch_day(F.col("timestamp_ms")), _SLOT_DAYS)
+    dated = keyed_by_customer(reviews.dropna(subset="timestamp_ms"))
+    return dated.where(is_filled("customer_id")).withColumn("slot", slot)
+
+
+def _product_clues(sales: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each product `description` with each `clue` that fits it and that a review could give."""
+    purchases = sales.where(is_purchase() & has_price() & (F.trim("description") != ""))
+    name = F.upper(tidy(F.col("description"))).alias("description")
+    bought_in = floor_div(F.unix_date("invoice_date"), _SLOT_DAYS).alias("bought_in")
+    bought = purchases.select("customer_id", bought_in, "description").distinct()
+    slot = F.col("slot")
+    reviewed = _dated(reviews).select("customer_id", slot).distinct()
+    explained = reviewed.withColumn("bought_in", F.explode(F.sequence(slot - _LATER_SLOTS, slot)))
+    by_buyer = lookup(bought, explained, ["customer_id", "bought_in"])
+    names = purchases.select("description").distinct()
+    by_word = names.withColumn("word", F.explode(words(F.col("description"))))
+    return (
+        by_buyer.select(name, _clue("customer_id", slot))
+        .unionByName(by_word.select(name, _clue("word")))
         .distinct()
-        .withColumn("word", F.explode(words(F.col("description"))))
-        .select("description", _clue("word"))
     )
-    return by_buyer.unionByName(by_word).distinct()
 
 
 def _listing_clues(reviews: DataFrame) -> DataFrame:
     """Each listing with each `clue`, and how many `times` different authors gave it."""
     listed = reviews.where(is_filled("parent_asin"))
     given_by = ["parent_asin", F.col("user_id").cast("string")]
-    slot = floor_div(epoch_day(F.col("timestamp_ms")), _SLOT_DAYS)
-    dated = keyed_by_customer(listed.dropna(subset="timestamp_ms"))
     worded = listed.withColumn("word", F.explode(F.array_distinct(words(review_wording()))))
     return (
-        dated.select(*given_by, _clue("customer_id", slot))
+        _dated(listed)
+        .select(*given_by, _clue("customer_id", F.col("slot")))
         .unionByName(worded.select(*given_by, _clue("word")))
         .distinct()
         .groupBy("parent_asin", "clue")

@@ -68,7 +68,9 @@ def _taste_groups(bought: DataFrame, max_groups: int) -> DataFrame:
     groups = min(max_groups, isqrt(customers.count()))
     if groups < 2:
         return customers.select("customer_id", "articles", F.lit(0).alias("taste"))
-    hashing = HashingTF(numFeatures=_DIMENSIONS, binary=True, inputCol="hashes", outputCol="features")
+    hashing = HashingTF(
+        numFeatures=_DIMENSIONS, binary=True, inputCol="hashes", outputCol="features"
+    )
     points = hashing.transform(customers)
     learner = KMeans(k=groups, distanceMeasure="cosine", initMode="random", maxIter=10, seed=0)
     grouped = learner.setPredictionCol("taste").fit(points).transform(points)

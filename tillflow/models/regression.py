@@ -1,6 +1,6 @@
 """How a product's sales go with its rating, once its number of reviews is allowed for."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.products import rated_product_sales
@@ -26,8 +26,12 @@ def sales_rating_regression(
     solvable = determinant > _COLLINEAR * spread
     for measure in (rating, volume, target):
         solvable &= F.min(measure) < F.max(measure)
-    rating_effect = (cov(rating, target) * cov(volume, volume) - cov(volume, target) * cov(rating, volume)) / determinant
-    volume_effect = (cov(volume, target) * cov(rating, rating) - cov(rating, target) * cov(rating, volume)) / determinant
+
+    def effect(own: Column, other: Column) -> Column:
+        through_other = cov(other, target) * cov(rating, volume)
+        return (cov(own, target) * cov(other, other) - through_other) / determinant
+
+    rating_effect, volume_effect = effect(rating, volume), effect(volume, rating)
     explained = rating_effect * cov(rating, target) + volume_effect * cov(volume, target)
     fit = {
         "intercept": F.avg(target) - rating_effect * F.avg(rating) - volume_effect * F.avg(volume),

@@ -34,8 +34,11 @@ def segment_customers(
         return customers.withColumn("segment", F.lit(0))
     measures = [F.col("days_since_purchase"), F.log("purchase_days"), F.log("total_quantity")]
     points = customers.withColumn("features", _standardized(customers, measures))
-    learners = [KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment") for seed in range(starts)]
-    models = run_together(sales.sparkSession, *[partial(learner.fit, points) for learner in learners])
+    learners = [
+        KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment") for seed in range(starts)
+    ]
+    fits = [partial(learner.fit, points) for learner in learners]
+    models = run_together(sales.sparkSession, *fits)
     tightest = min(models, key=lambda model: model.summary.trainingCost)
     return tightest.transform(points).drop("features")
 

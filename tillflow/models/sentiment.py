@@ -41,7 +41,9 @@ def score_later_reviews(
 
 def _fit(labelled: DataFrame, examples: int) -> LogisticRegressionModel:
     # Without standardization the penalty holds back rare terms most. It fades with more examples.
-    learner = LogisticRegression(regParam=20 / examples, standardization=False, maxIter=30, tol=1e-4)
+    learner = LogisticRegression(
+        regParam=20 / examples, standardization=False, maxIter=30, tol=1e-4
+    )
     training = _with_features(labelled).withColumn("label", F.col("is_positive").cast("double"))
     # A freshly fitted model holds on to its session, which cannot always be shipped to tasks.
     path = f"{scratch_folder(labelled.sparkSession)}/model"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.dates import month_label, month_start
 from tillflow.functions.measures import or_zero
-from tillflow.functions.text import is_filled
+from tillflow.functions.text import is_filled, tidy_customer_id
 from tillflow.operators.pairs import author_totals
 from tillflow.operators.skew import lookup
 
@@ -41,8 +41,9 @@ def _invoice_sizes(sales: DataFrame, side: str) -> DataFrame:
 
 
 def reconcile_invoices(sent: DataFrame, stored: DataFrame) -> DataFrame:
-    """For each invoice that was sent, whether it is `missing`, `equal` or `different` in the table."""
-    sizes = _invoice_sizes(sent, "message").join(_invoice_sizes(stored, "stored"), "invoice_no", "left")
+    """For each sent invoice, whether it is `missing`, `equal` or `different` in the table."""
+    stored_sizes = _invoice_sizes(stored, "stored")
+    sizes = _invoice_sizes(sent, "message").join(stored_sizes, "invoice_no", "left")
     same_count = F.col("message_count") == F.col("stored_count")
     same_quantity = F.col("message_quantity") == F.col("stored_quantity")
     status = (
@@ -73,7 +74,7 @@ def join_inflation(sales: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def join_coverage(sales: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per value of the join key: its lines, its reviews, the pairs they make, and where it occurs."""
+    """Per value of the join key: its lines, its reviews, their pairs, and where it occurs."""
     buyers = sales.dropna(subset="customer_id").groupBy("customer_id").count()
     lines, written = or_zero("count"), or_zero("written")
     found_in = F.when(lines == 0, "reviews_only").when(written == 0, "sales_only").otherwise("both")
@@ -84,3 +85,21 @@ def join_coverage(sales: DataFrame, reviews: DataFrame) -> DataFrame:
         (lines * written).alias("pair_count"),
         found_in.alias("found_in"),
     )
+
+
+def split_customer_keys(sales: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Customers whose id is spelled in several ways, and the pairs that the exact join misses."""
+    lines, written, pairs = F.sum("line_count"), F.sum("review_count"), F.sum("pair_count")
+    return (
+        join_coverage(sales, reviews)
+        .withColumn("customer_id", tidy_customer_id(F.col("customer_id")))
+        .dropna(subset="customer_id")
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("spellings"),
+            lines.alias("line_count"),
+            written.alias("review_count"),
+            (lines * written - pairs).alias("missed_pairs"),
+        )
+        .where(F.col("spellings") > 1)
+    )

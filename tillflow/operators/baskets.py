@@ -50,7 +50,8 @@ class Baskets:
         fewer than `min_baskets` baskets are left out.
         """
         common = self.articles.where(F.col("baskets") >= min_baskets)
-        lines = lookup(self.lines.where(~F.col("invoice_no").isin(self.largest)), common, ["stock_code"])
+        ordinary = self.lines.where(~F.col("invoice_no").isin(self.largest))
+        lines = lookup(ordinary, common, ["stock_code"])
         lines = lines.select("invoice_no", "stock_code", "in_largest")
         met = fan_out_join(
             lines.toDF("invoice_no", "code_a", "bits_a"),
@@ -100,7 +101,9 @@ def bought_together(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
     pairs = lookup(pairs, counts.toDF("code_b", "baskets_b"), ["code_b"])
     observed = F.col("together").cast("double") * _count_baskets(baskets.lines).scalar()
     lift = observed / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
-    return pairs.select("code_a", "code_b", "together", "baskets_a", "baskets_b", lift.alias("lift"))
+    return pairs.select(
+        "code_a", "code_b", "together", "baskets_a", "baskets_b", lift.alias("lift")
+    )
 
 
 def copurchase_rank(sales: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -117,7 +120,7 @@ def copurchase_rank(sales: DataFrame, damping: float = 0.85) -> DataFrame:
 
 
 def _neighbour_counts(baskets: Baskets) -> DataFrame:
-    """Neighbours through the largest baskets are counted by bit pattern, and the others directly."""
+    """Neighbours through the largest baskets are counted by bit pattern, the others directly."""
     patterns = dict(baskets.articles.groupBy("in_largest").count().collect())
     through_largest = [0] * (1 << len(baskets.largest))
     for own in patterns.keys() - {0}:
@@ -131,40 +134,40 @@ def _neighbour_counts(baskets: Baskets) -> DataFrame:
 
 
 def frequent_sets(sales: DataFrame, min_baskets: int = 10, one_in: int = 500) -> DataFrame:
-    """All sets of two or more articles in at least `min_baskets` baskets and one in `one_in` of all.
+    """All sets of two or more articles in at least `min_baskets` and one in `one_in` baskets.
 
-    Sets grow one article per pass. For each frequent set, a basket carries only the later articles
-    that are known to extend it. Baskets are first cut down to frequent articles, of which there
-    are at most `one_in` times the mean basket size, so that bounds every array here.
+    Sets grow by one article per pass, and only from two frequent sets that differ in their last
+    article. A basket is thus first cut down to its frequent articles. There are at most `one_in`
+    times the mean basket size of those, however large the catalog or one invoice is.
     """
     lines = basket_lines(sales)
     threshold = max(min_baskets, ceil(_count_baskets(lines).first()[0] / one_in))
-    is_frequent = F.col("count") >= threshold
-    articles = lines.groupBy("stock_code").count().where(is_frequent)
-    growing = (
-        lookup(lines, articles, ["stock_code"], "left_semi")
-        .groupBy("invoice_no")
-        .agg(F.sort_array(F.collect_list("stock_code")).alias("later"))
-        .select(F.array().cast("array<string>").alias("codes"), "later")
-    )
+    # A set is held as its `last` article and the sorted `stem` before it.
+    no_stem = F.array().cast("array<string>").alias("stem")
+    candidates = lines.select("invoice_no", no_stem, F.col("stock_code").alias("last"))
     levels = []
     while True:
-        growing = materialize(growing.where(F.size("later") > 1))
-        if levels and growing.isEmpty():
+        counts = candidates.groupBy("stem", "last").count()
+        levels.append(materialize(counts.where(F.col("count") >= threshold)))
+        if levels[-1].isEmpty():
             break
-        grown = growing.select("*", F.posexplode("later").alias("position", "code")).select(
-            F.array_append("codes", F.col("code")).alias("codes"),
-            F.slice("later", F.col("position") + 2, F.size("later")).alias("later"),
-        )
-        extended = grown.select("codes", F.explode("later").alias("code"))
-        levels.append(materialize(extended.groupBy("codes", "code").count().where(is_frequent)))
-        extensions = levels[-1].groupBy("codes").agg(F.collect_list("code").alias("frequent"))
-        growing = lookup(grown, extensions, ["codes"]).select(
-            "codes", F.array_intersect("later", "frequent").alias("later")
-        )
-    members = F.array_append("codes", F.col("code"))
-    return reduce(DataFrame.unionByName, levels).select(
+        candidates = _grow(lookup(candidates, levels[-1], ["stem", "last"], "left_semi"))
+    members = F.array_append("stem", F.col("last"))
+    found = reduce(DataFrame.unionByName, levels).where(F.size(members) > 1)
+    return found.select(
         F.array_join(members, "|").alias("stock_codes"),
         F.size(members).alias("set_size"),
         F.col("count").alias("basket_count"),
     )
+
+
+def _grow(frequent: DataFrame) -> DataFrame:
+    """From the frequent sets in each basket, its candidates of the next size."""
+    endings = F.sort_array(F.collect_list("last")).alias("endings")
+    stems = frequent.groupBy("invoice_no", "stem").agg(endings)
+    stems = materialize(stems.where(F.size("endings") > 1))
+    return stems.select("*", F.posexplode("endings").alias("position", "ending")).select(
+        "invoice_no",
+        F.array_append("stem", F.col("ending")).alias("stem"),
+        F.explode(F.slice("endings", F.col("position") + 2, F.size("endings"))).alias("last"),
+    )

@@ -52,7 +52,8 @@ def identity_groups(sales: DataFrame) -> DataFrame:
     usable = sales.where(has_price() & is_filled("stock_code", "description"))
     named = materialize(usable.select("stock_code", "description").distinct())
     first_codes = named.groupBy("description").agg(F.min("stock_code").alias("other"))
-    edges = lookup(named, first_codes, ["description"]).select(F.col("stock_code").alias("node"), "other")
+    linked = lookup(named, first_codes, ["description"])
+    edges = linked.select(F.col("stock_code").alias("node"), "other")
     members = materialize(connected_components(edges))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_code"), F.count("*").alias("group_size")

@@ -4,7 +4,7 @@ Matching by time never joins a customer's lines to their reviews or purchases. B
 one row per day and put on one timeline, so even the largest customer is as small as the calendar.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.functions.dates import epoch_day, month_label, month_number, month_start
@@ -24,7 +24,9 @@ from tillflow.operators.skew import lookup
 from tillflow.settings import Period, RatingRules
 
 
-def customer_scorecard(sales: DataFrame, reviews: DataFrame, period: Period = Period()) -> DataFrame:
+def customer_scorecard(
+    sales: DataFrame, reviews: DataFrame, period: Period = Period()
+) -> DataFrame:
     """Each customer's spending, invoices and recency in the period, beside all their ratings."""
     purchase_invoice = F.when(is_purchase() & is_filled("invoice_no"), F.col("invoice_no"))
     last_purchase = F.max(F.when(is_purchase(), F.col("invoice_date")))
@@ -44,7 +46,9 @@ def customer_scorecard(sales: DataFrame, reviews: DataFrame, period: Period = Pe
     )
 
 
-def cohort_retention(sales: DataFrame, reviews: DataFrame, rules: RatingRules = RatingRules()) -> DataFrame:
+def cohort_retention(
+    sales: DataFrame, reviews: DataFrame, rules: RatingRules = RatingRules()
+) -> DataFrame:
     """The share of customers who buy again each month, by first month and by their own ratings."""
     active = (
         sales.where(is_purchase() & is_filled("customer_id") & F.col("invoice_date").isNotNull())
@@ -59,7 +63,8 @@ def cohort_retention(sales: DataFrame, reviews: DataFrame, rules: RatingRules =
         .groupBy("cohort", "sentiment", "month")
         .agg(F.count("*").alias("active_customers"))
     )
-    size = F.first("active_customers").over(Window.partitionBy("cohort", "sentiment").orderBy("month"))
+    cohort = Window.partitionBy("cohort", "sentiment").orderBy("month")
+    size = F.first("active_customers").over(cohort)
     return counts.withColumn("cohort_size", size).select(
         month_label("cohort").alias("cohort_month"),
         "sentiment",
@@ -109,8 +114,14 @@ def _dated_reviews(reviews: DataFrame) -> DataFrame:
     return known.dropna(subset="timestamp_ms").withColumn("day", epoch_day(F.col("timestamp_ms")))
 
 
+def _days_up_to(offset: int) -> WindowSpec:
+    """A customer's timeline from its start to that many days after the row's own `day`."""
+    timeline = Window.partitionBy("customer_id").orderBy("day")
+    return timeline.rangeBetween(Window.unboundedPreceding, offset)
+
+
 def latest_rating_at_sale(sales: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each shopping day with the last rating that the customer gave before it; the lowest on a tie."""
+    """Each shopping day with the customer's last rating before it; the lowest on a tie."""
     shopping = _shopping_days(sales, or_zero(F.sum("quantity")).alias("total_quantity"))
     latest = F.max(F.struct("timestamp_ms", (-F.col("rating")).alias("severity"), "rating"))
     reviewing = (
@@ -119,7 +130,7 @@ def latest_rating_at_sale(sales: DataFrame, reviews: DataFrame) -> DataFrame:
         .groupBy("customer_id", "day")
         .agg(F.count("*").alias("reviews"), latest.alias("latest"))
     )
-    earlier = Window.partitionBy("customer_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = _days_up_to(-1)
     timeline = shopping.unionByName(reviewing, allowMissingColumns=True).withColumns(
         {"reviews": F.sum("reviews").over(earlier), "latest": F.max("latest").over(earlier)}
     )
@@ -142,10 +153,9 @@ def sales_around_reviews(sales: DataFrame, reviews: DataFrame, days: int = 90) -
         .groupBy("customer_id", "day", whole_stars().alias("stars"))
         .agg(F.count("*").alias("reviews"))
     )
-    in_order = Window.partitionBy("customer_id").orderBy("day")
 
     def spent_up_to(offset: int) -> Column:
-        return or_zero(F.sum("amount").over(in_order.rangeBetween(Window.unboundedPreceding, offset)))
+        return or_zero(F.sum("amount").over(_days_up_to(offset)))
 
     timeline = shopping.unionByName(reviewing, allowMissingColumns=True).withColumns(
         {

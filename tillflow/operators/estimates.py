@@ -2,14 +2,14 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.dates import month_label, month_start
 from tillflow.functions.measures import is_purchase, or_zero
 from tillflow.functions.text import is_filled
 from tillflow.operators.products import sales_by
-from tillflow.operators.skew import lookup, running_sums
+from tillflow.operators.skew import fan_out_join, running_sums
 from tillflow.sources.scratch import materialize
 
 # Sketches of single tasks are merged in this many groups first, so that no task merges them all.
@@ -29,7 +29,8 @@ def buyers_rollup(sales: DataFrame) -> DataFrame:
         .agg(F.hll_sketch_agg("customer_id").alias("sketch"))
     )
     buyers = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers")
-    return sketches.rollup("description", "month").agg(buyers).withColumn("month", month_label("month"))
+    rolled_up = sketches.rollup("description", "month").agg(buyers)
+    return rolled_up.withColumn("month", month_label("month"))
 
 
 def invoice_value_quantiles(sales: DataFrame, rank_error: float = 0.0005) -> DataFrame:
@@ -37,7 +38,9 @@ def invoice_value_quantiles(sales: DataFrame, rank_error: float = 0.0005) -> Dat
     values = sales_by(sales.where(is_filled("invoice_no")), "country", "invoice_no")
     percents = (50, 90, 99)
     quantiles = F.percentile_approx(
-        F.col("total_sales").cast("double"), [percent / 100 for percent in percents], ceil(1 / rank_error)
+        F.col("total_sales").cast("double"),
+        [percent / 100 for percent in percents],
+        ceil(1 / rank_error),
     )
     return (
         values.where(F.col("total_sales") > 0)
@@ -57,26 +60,31 @@ def frequent_products(sales: DataFrame, share: float = 0.005, error: float = 0.0
     """
     if not 0 < error < share / 2:
         raise ValueError("the error must be above 0 and below half the share")
-    tracked, least_share = F.lit(ceil(4 / error)), share - error
+    tracked, least_share = ceil(4 / error), share - error
     sketches = (
         sales.where(is_filled("description"))
         .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("merge_group")
         .agg(
             F.count("*").alias("lines"),
-            F.call_function("approx_top_k_accumulate", F.col("description"), tracked).alias("sketch"),
+            _sketch("accumulate", "description", tracked).alias("sketch"),
         )
     )
     # Spark fails on combining no sketches at all, which a grouped aggregate never asks of it.
     merged = sketches.groupBy(F.lit(True)).agg(
         F.sum("lines").alias("lines"),
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        _sketch("combine", "sketch", tracked).alias("sketch"),
     )
-    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(ceil(2 / least_share)))
+    top = _sketch("estimate", "sketch", ceil(2 / least_share))
     found = merged.select("lines", F.inline(top).alias("description", "line_count"))
     return found.where(F.col("line_count") >= least_share * F.col("lines")).drop("lines")
 
 
+def _sketch(step: str, column: str, items: int) -> Column:
+    """One of Spark's frequent-items functions, which have no Python wrappers."""
+    return F.call_function(f"approx_top_k_{step}", F.col(column), F.lit(items))
+
+
 def sample_invoices(sales: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
     """All lines of exactly one in `one_in` invoices of each country, rounded up, with a `weight`.
 
@@ -84,15 +92,17 @@ def sample_invoices(sales: DataFrame, one_in: int = 20, seed: int = 0) -> DataFr
     Only each country's last chosen invoice is joined back, which spares the lines a shuffle.
     """
     draw = F.struct(F.xxhash64(F.lit(seed), "country", "invoice_no").alias("hash"), "invoice_no")
-    lines = sales.where(is_filled("invoice_no")).withColumns({"stratum": F.struct("country"), "draw": draw})
+    numbered = sales.where(is_filled("invoice_no"))
+    lines = numbered.withColumns({"stratum": F.struct("country"), "draw": draw})
     invoices = lines.select("stratum", "draw").distinct().withColumn("invoices", F.lit(1))
-    chosen = F.ceil(F.col("overall_invoices") / one_in)
-    cutoffs = (
+    available = F.col("overall_invoices")
+    chosen = F.ceil(available / one_in)
+    cutoffs = materialize(
         running_sums(invoices, ["stratum"], ["draw"], ["invoices"])
         .where(F.col("running_invoices") == chosen)
-        .select("stratum", F.col("draw").alias("cutoff"), (F.col("overall_invoices") / chosen).alias("weight"))
+        .select("stratum", F.col("draw").alias("cutoff"), (available / chosen).alias("weight"))
     )
-    sample = lookup(lines, materialize(cutoffs), ["stratum"]).where(F.col("draw") <= F.col("cutoff"))
+    sample = fan_out_join(lines, cutoffs, ["stratum"]).where(F.col("draw") <= F.col("cutoff"))
     return sample.select(*sales.columns, "weight")
 
 

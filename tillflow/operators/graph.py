@@ -34,14 +34,17 @@ def _choose_components(edges: DataFrame, seed: int) -> DataFrame:
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
         for end in ("node", "other")
     ]
-    offers = edges.select(F.explode(F.array("node", "other")).alias("node"), F.least(*ends).alias("end"))
+    offers = edges.select(
+        F.explode(F.array("node", "other")).alias("node"), F.least(*ends).alias("end")
+    )
     return offers.groupBy("node").agg(F.min("end")["node"].alias("component"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     moved = lookup(edges, merge.toDF("node", "one"), ["node"])
     moved = lookup(moved, merge.toDF("other", "two"), ["other"]).where(F.col("one") != F.col("two"))
-    return moved.select(F.least("one", "two").alias("node"), F.greatest("one", "two").alias("other")).distinct()
+    ends = [F.least("one", "two").alias("node"), F.greatest("one", "two").alias("other")]
+    return moved.select(*ends).distinct()
 
 
 def page_rank(
@@ -72,7 +75,7 @@ def page_rank(
     )
     last_norm = float("inf")
     while True:
-        norm, worst = state.agg(F.sum(residual * residual / strength), F.max(F.abs(residual))).first()
+        norm, worst = state.agg(F.sum(residual**2 / strength), F.max(F.abs(residual))).first()
         if not count or worst <= tolerance * teleport:
             return state.select("node", (strength * F.col("level")).alias("score"))
         state = state.withColumn("value", residual / strength + norm / last_norm * direction)
@@ -81,6 +84,9 @@ def page_rank(
         state = materialize(state.join(around, "node").select(*state.columns, image))
         step = norm / state.agg(F.sum(direction * F.col("image"))).first()[0]
         state = state.withColumns(
-            {"level": F.col("level") + step * direction, "residual": residual - step * F.col("image")}
+            {
+                "level": F.col("level") + step * direction,
+                "residual": residual - step * F.col("image"),
+            }
         ).drop("image")
         last_norm = norm

@@ -5,15 +5,22 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.measures import or_zero
 from tillflow.functions.text import is_filled
-from tillflow.operators.skew import lookup
+from tillflow.operators.skew import fan_out_join
 from tillflow.schemas import REVIEWS
+from tillflow.sources.scratch import materialize
 
 
 def new_invoice_lines(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming lines of numbered invoices that the stored sales do not hold."""
-    known = stored.select("invoice_no").distinct()
-    new = lookup(incoming.where(is_filled("invoice_no")), known, ["invoice_no"], "left_anti")
-    return new.select(*incoming.columns)
+    """The incoming lines of numbered invoices that the stored sales do not hold.
+
+    Only invoice numbers are compared. Those of a small batch are broadcast, so that the stored
+    table is scanned for one column and not shuffled.
+    """
+    lines = materialize(incoming.where(is_filled("invoice_no")))
+    sent = lines.select("invoice_no").distinct()
+    known = stored.select("invoice_no").distinct().join(sent, "invoice_no", "left_semi")
+    new = materialize(sent.join(known, "invoice_no", "left_anti"))
+    return fan_out_join(lines, new, ["invoice_no"])
 
 
 def latest_reviews(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -24,7 +31,8 @@ def latest_reviews(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     key = ["user_id", "asin"]
     precedence = ["timestamp_ms", "msg_offset", "rating"]
-    version = F.struct(*precedence, *[name for name in REVIEWS.names if name not in key + precedence])
+    others = [name for name in REVIEWS.names if name not in key + precedence]
+    version = F.struct(*precedence, *others)
     versions = stored.to(REVIEWS).unionByName(incoming, allowMissingColumns=True).dropna(subset=key)
     winners = versions.groupBy(*key).agg(
         F.max(version).alias("winner"), F.bool_or(F.col("msg_offset").isNull()).alias("was_stored")
@@ -34,12 +42,14 @@ def latest_reviews(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .when(F.col("was_stored"), "updated")
         .otherwise("inserted")
     )
-    return winners.select(*key, "winner.*", outcome.alias("outcome")).select(*REVIEWS.names, "outcome")
+    merged = winners.select(*key, "winner.*", outcome.alias("outcome"))
+    return merged.select(*REVIEWS.names, "outcome")
 
 
 def _review_identity() -> Column:
     """A struct compares nulls as equal, which a join on the three columns would not."""
-    return F.struct(F.col("user_id").cast("string").alias("user_id"), "asin", "timestamp_ms").alias("identity")
+    author = F.col("user_id").cast("string").alias("user_id")
+    return F.struct(author, "asin", "timestamp_ms").alias("identity")
 
 
 def unseen_reviews(incoming: DataFrame, *known: DataFrame) -> DataFrame:
@@ -61,4 +71,5 @@ def add_daily_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
     merged = previous.join(added, "date", "full").select(
         "date", "previous_quantity", or_zero("total_quantity").alias("added_quantity")
     )
-    return merged.withColumn("total_quantity", or_zero("previous_quantity") + F.col("added_quantity"))
+    total = or_zero("previous_quantity") + F.col("added_quantity")
+    return merged.withColumn("total_quantity", total)

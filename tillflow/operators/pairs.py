@@ -62,7 +62,7 @@ class StoredPairs:
     joined: DataFrame
 
     def weighted(self, *columns: str) -> DataFrame:
-        """The given sale columns with `pair_quantity`, `review_count` and `rating_sum` to add up."""
+        """The sale columns, with `pair_quantity`, `review_count` and `rating_sum` to add up."""
         return self.joined.select(
             *columns,
             F.col("quantity").cast("bigint").alias("pair_quantity"),
@@ -83,7 +83,7 @@ class CountedPairs:
     reviews: DataFrame
 
     def weighted(self, *columns: str) -> DataFrame:
-        """The given sale columns with `pair_quantity`, `review_count` and `rating_sum` to add up."""
+        """The sale columns, with `pair_quantity`, `review_count` and `rating_sum` to add up."""
         return weigh(customer_totals(self.sales, *columns), author_totals(self.reviews))
 
 

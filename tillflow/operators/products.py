@@ -1,6 +1,6 @@
 """Products by their sales and by the ratings of their buyers.
 
-A product is a description, compared exactly. Sales are summed as decimals and only shown as doubles,
+A product is a description, compared exactly. Sales are summed as decimals and shown as doubles,
 so ranks and comparisons do not depend on the order of the rows.
 """
 
@@ -43,7 +43,10 @@ def sales_shares(sales: DataFrame) -> DataFrame:
     """All products with positive sales, ranked, with their own and their cumulative share."""
     totals = sales_by(sales, "description").where(F.col("total_sales") > 0)
     summed = running_sums(
-        totals.withColumn("products", F.lit(1)), [], _best_sellers_first(), ["products", "total_sales"]
+        totals.withColumn("products", F.lit(1)),
+        [],
+        _best_sellers_first(),
+        ["products", "total_sales"],
     )
     own, whole = F.col("total_sales").cast("double"), F.col("overall_total_sales").cast("double")
     return summed.select(
@@ -109,9 +112,12 @@ def sentiment_vs_sales(
 
 
 def churn_risk_products(
-    sales: DataFrame, reviews: DataFrame, period: Period = Period(), rules: RatingRules = RatingRules()
+    sales: DataFrame,
+    reviews: DataFrame,
+    period: Period = Period(),
+    rules: RatingRules = RatingRules(),
 ) -> DataFrame:
-    """Products with a rating alert that sold less in the period's last month than the month before."""
+    """Products with an alert that sold less in the period's last month than the month before."""
     months_ago = month_number(F.lit(period.end)) - month_number("invoice_date")
     totals = product_totals(
         sales.where(period.contains()),
@@ -123,7 +129,13 @@ def churn_risk_products(
     return (
         with_rating(totals, rules)
         .where((F.col("avg_rating") < rules.alert_below) & (last < previous))
-        .select("description", "avg_rating", "review_count", previous.cast("double"), last.cast("double"))
+        .select(
+            "description",
+            "avg_rating",
+            "review_count",
+            previous.cast("double"),
+            last.cast("double"),
+        )
     )
 
 
@@ -172,8 +184,10 @@ def rating_once_per_buyer(
     )
 
 
-def rating_by_month(sales: DataFrame, reviews: DataFrame, rules: RatingRules = RatingRules()) -> DataFrame:
-    """Each product's rating per month of sale, flagged where it newly falls below the alert line."""
+def rating_by_month(
+    sales: DataFrame, reviews: DataFrame, rules: RatingRules = RatingRules()
+) -> DataFrame:
+    """Each product's rating per month of sale, flagged where it newly calls for an alert."""
     monthly = sales.withColumn("month", month_start("invoice_date"))
     weighted = CountedPairs(monthly, reviews).weighted("description", "month")
     previous = F.lag("avg_rating").over(Window.partitionBy("description").orderBy("month"))

@@ -30,7 +30,7 @@ def listing_summary(reviews: DataFrame) -> DataFrame:
 def most_helpful_complaints(
     reviews: DataFrame, limit: int = 3, rules: RatingRules = RatingRules()
 ) -> DataFrame:
-    """Each listing's low-rated reviews with the most helpful votes, newest first, without copies."""
+    """Each listing's low-rated reviews with the most helpful votes, without copies."""
     descending = ["helpful_vote", "timestamp_ms"]
     ascending = ["rating", "user_id", "title", "text"]
     complaints = reviews.where(is_complaint(rules) & F.col("parent_asin").isNotNull())
@@ -41,7 +41,7 @@ def most_helpful_complaints(
 
 
 def complaint_terms(reviews: DataFrame, rules: RatingRules = RatingRules()) -> DataFrame:
-    """For each word of enough reviews, how much likelier a complaint is to use it than another review.
+    """For each word of enough reviews, how much likelier complaints are to use it than others.
 
     One is added to each count and two to each total, so that a word on one side only has a ratio.
     """
@@ -50,7 +50,8 @@ def complaint_terms(reviews: DataFrame, rules: RatingRules = RatingRules()) -> D
         F.count_if("complains").alias("complaint_reviews"),
         F.count_if(~F.col("complains")).alias("other_reviews"),
     ]
-    used = rated.select("complains", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+    word = F.explode(F.array_distinct(words(F.col("text"))))
+    used = rated.select("complains", word.alias("word"))
     complaints, others = F.col("complaint_reviews"), F.col("other_reviews")
     totals = rated.agg(F.struct(*counts)).scalar()
     complaint_share = (complaints + 1) / (totals["complaint_reviews"] + 2)

@@ -50,7 +50,8 @@ def monthly_sales_growth(sales: DataFrame, period: Period = Period()) -> DataFra
     """
     first_day = month_start("invoice_date").alias("first_day")
     monthly = sales_by(sales.where(period.contains()), "description", first_day)
-    monthly = monthly.withColumn("age", month_number("first_day") - month_number(F.lit(period.start)))
+    age = month_number("first_day") - month_number(F.lit(period.start))
+    monthly = monthly.withColumn("age", age)
     in_order = Window.partitionBy("description").orderBy("age")
 
     def months_earlier(months: int) -> Column:
@@ -80,9 +81,10 @@ def monthly_sales_growth(sales: DataFrame, period: Period = Period()) -> DataFra
 def daily_quantities(sales: DataFrame, period: Period = Period()) -> DataFrame:
     """The `total_quantity` of each `country` on every `sale_date` of the period; 0 on idle days."""
     day = F.col("invoice_date")
-    totals = sales.where(period.contains()).groupBy("country", day).agg(F.sum("quantity").alias("units"))
+    in_period = sales.where(period.contains())
+    totals = in_period.groupBy("country", day).agg(F.sum("quantity").alias("units"))
     in_order = Window.partitionBy("country").orderBy(day)
-    # Each day with sales also stands for the idle days up to the next, and the first for those before.
+    # A day with sales also stands for the idle days after it, and the first for those before.
     spans = totals.withColumns(
         {
             "since": F.when(F.lag(day).over(in_order).isNull(), period.start).otherwise(day),

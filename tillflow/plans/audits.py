@@ -22,7 +22,7 @@ def repeated_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_topic_with_table(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each invoice of the sales topic has reached the sales table."""
     data = Dataset(spark, folder)
-    return audits.reconcile_invoices(decode_sales(data.sales_topic.read(spark)), data.sales())
+    return audits.reconcile_invoices(decode_sales(data.sales_messages()), data.sales())
 
 
 def join_inflation_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +35,9 @@ def customer_join_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which customers lack reviews, which authors never bought, and who blows up the join."""
     data = Dataset(spark, folder)
     return audits.join_coverage(data.sales(), data.reviews())
+
+
+def split_customer_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose id is spelled in several ways, and the pairs that this costs the join."""
+    data = Dataset(spark, folder)
+    return audits.split_customer_keys(data.sales(), data.reviews())

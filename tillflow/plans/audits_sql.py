@@ -48,7 +48,8 @@ GROUP BY month
 """
 
 JOIN_COVERAGE = """
-SELECT customer_id, count(*) FILTER (sold) AS line_count, count(*) FILTER (NOT sold) AS review_count,
+SELECT customer_id, count(*) FILTER (sold) AS line_count,
+       count(*) FILTER (NOT sold) AS review_count,
        line_count * review_count AS pair_count,
        CASE WHEN pair_count > 0 THEN 'both' WHEN line_count > 0 THEN 'sales_only'
             ELSE 'reviews_only' END AS found_in
@@ -59,3 +60,12 @@ FROM (
 )
 WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
+
+SPLIT_CUSTOMER_KEYS = rf"""
+SELECT regexp_replace(regexp_replace(trim(k.customer_id, ' '), ' +', ' ', 'g'), '^(\d+)\.0$', '\1')
+           AS customer_id,
+       count(*) AS spellings, sum(k.line_count)::BIGINT AS line_count,
+       sum(k.review_count)::BIGINT AS review_count,
+       (sum(k.line_count) * sum(k.review_count) - sum(pair_count))::BIGINT AS missed_pairs
+FROM ({JOIN_COVERAGE}) k WHERE trim(k.customer_id, ' ') <> '' GROUP BY 1 HAVING count(*) > 1
+"""

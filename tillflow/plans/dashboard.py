@@ -58,6 +58,12 @@ def refresh_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.stack_summaries(tables)
 
 
+def summarize_joined_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the joined table, then the five summaries of its rows, and return those stacked."""
+    data, lake = Dataset(spark, folder), Lake.scratch(spark)
+    return summaries.stack_summaries(summarize.join_and_refresh(data.sales(), data.reviews(), lake))
+
+
 def low_rating_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The products whose average rating is below the alert threshold."""
     return summaries.low_rating_alerts(_pairs(spark, folder).weighted("description"))
@@ -80,4 +86,4 @@ def daily_quantity_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def quantity_by_weekday_hour(spark: SparkSession, folder: str) -> DataFrame:
     """The sales topic's lines and quantity per weekday and hour."""
-    return trends.quantity_by_weekday_hour(Dataset(spark, folder).sales_topic.read(spark))
+    return trends.quantity_by_weekday_hour(Dataset(spark, folder).sales_messages())

@@ -27,7 +27,9 @@ RATING_SUMMARY = product_ratings(PERIOD_PAIRS)
 
 ALL_SUMMARIES = stacked_summaries(PERIOD_PAIRS)
 
-LOW_RATING_ALERTS = f"SELECT * EXCLUDE rating_category FROM ({RATING_SUMMARY}) WHERE avg_rating < 3.5"
+LOW_RATING_ALERTS = f"""
+SELECT description, avg_rating, review_count FROM ({RATING_SUMMARY}) WHERE avg_rating < 3.5
+"""
 
 SALES_CUBE = f"""
 SELECT grouping(country, month, day_of_week)::INTEGER AS rolled_up, country, month, day_of_week,

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.models import churn, forecast, linking, recommend, regression, segments, sentiment, topics
+from tillflow.models import (
+    churn,
+    forecast,
+    linking,
+    recommend,
+    regression,
+    segments,
+    sentiment,
+    topics,
+)
 from tillflow.operators import estimates
 from tillflow.settings import Period
 from tillflow.sources.dataset import Dataset

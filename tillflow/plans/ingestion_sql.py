@@ -6,6 +6,7 @@ from tillflow.plans.shared_sql import (
     SALE_COLUMNS,
     SALES_FIELDS,
     SENT_REVIEWS,
+    curated_sales,
     invoice_time,
     json_objects,
     number,
@@ -28,7 +29,7 @@ _JSON_LINES = f"FROM ({json_objects('review_jsonl_lines', 'line_text')}) WHERE b
 
 PUBLISHED_SALES = f"SELECT {SALE_COLUMNS} FROM ({_CSV_FIELDS})"
 
-PUBLISHED_REVIEWS = f"SELECT trim(body, ' ' || chr(9) || chr(10) || chr(13)) AS payload {_JSON_LINES}"
+PUBLISHED_REVIEWS = rf"SELECT trim(body, E' \t\r\n') AS payload {_JSON_LINES}"
 
 LOADED_SALES = f"SELECT {SALE_COLUMNS} FROM ({typed_sales(_CSV_FIELDS)}) WHERE field_count = 8"
 
@@ -56,19 +57,7 @@ SELECT msg_offset,
 FROM ({SENT_REVIEWS}) WHERE reason IS NOT NULL
 """
 
-CURATED_SALES = r"""
-WITH tidied AS (
-    SELECT quantity, invoice_date, unit_price, nullif(regexp_replace(trim(
-        COLUMNS('invoice_no|stock_code|description|customer_id|country'), ' '), ' +', ' ', 'g'), '')
-    FROM invoice_lines
-)
-SELECT DISTINCT invoice_no, upper(stock_code) AS stock_code, upper(description) AS description,
-       quantity, invoice_date, unit_price,
-       regexp_replace(customer_id, '^([0-9]+)\.0$', '\1') AS customer_id, country
-FROM tidied
-WHERE invoice_no IS NOT NULL AND invoice_date IS NOT NULL AND quantity <> 0
-  AND isfinite(unit_price) AND unit_price >= 0
-"""
+CURATED_SALES = curated_sales("FROM invoice_lines")
 
 COPIED_REVIEWS = "SELECT * FROM prepared_reviews"
 

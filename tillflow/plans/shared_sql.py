@@ -43,7 +43,7 @@ def stacked_summaries(pairs: str) -> str:
     return f"""
     WITH pairs AS ({pairs})
     SELECT 'country' AS summary, country AS label, sum(quantity)::BIGINT AS total_quantity,
-           NULL::DOUBLE AS avg_rating, NULL::BIGINT AS review_count, NULL::VARCHAR AS rating_category
+           NULL AS avg_rating, NULL AS review_count, NULL AS rating_category
     FROM pairs GROUP BY 2
     UNION ALL
     SELECT 'date', invoice_date::VARCHAR, sum(quantity)::BIGINT, NULL, NULL, NULL
@@ -68,6 +68,24 @@ JOIN (SELECT description, sum(amount) AS total_sales FROM ({PERIOD_SALES}) GROUP
 """
 
 
+def curated_sales(sales: str) -> str:
+    """The usable ones of the given sales, tidied and without copies."""
+    return rf"""
+    WITH tidied AS (
+        SELECT quantity, invoice_date, unit_price, nullif(regexp_replace(
+            trim(COLUMNS('invoice_no|stock_code|description|customer_id|country'), ' '),
+            ' +', ' ', 'g'), '')
+        FROM ({sales})
+    )
+    SELECT DISTINCT invoice_no, upper(stock_code) AS stock_code, upper(description) AS description,
+           quantity, invoice_date, unit_price,
+           regexp_replace(customer_id, '^([0-9]+)\.0$', '\1') AS customer_id, country
+    FROM tidied
+    WHERE invoice_no IS NOT NULL AND invoice_date IS NOT NULL AND quantity <> 0
+      AND isfinite(unit_price) AND unit_price >= 0
+    """
+
+
 def json_objects(table: str, text: str) -> str:
     """The table with `body`: the given text where it is a JSON object, else null."""
     return f"SELECT *, if(try(json_type({text})) = 'OBJECT', {text}, NULL) AS body FROM {table}"

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.jobs import load
+from tillflow.operators.decode import decode_sales
 from tillflow.schemas import REVIEWS, SALES
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.tables import Lake, Table
@@ -16,11 +18,11 @@ def _output_and_run(spark: SparkSession) -> tuple[Table, StreamRun]:
 
 
 def _sales_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return Dataset(spark, folder).sales_topic.stream(spark)
+    return Dataset(spark, folder).sales_messages(streaming=True)
 
 
 def _review_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return Dataset(spark, folder).review_topic.stream(spark)
+    return Dataset(spark, folder).review_messages(streaming=True)
 
 
 def stream_ingest_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +52,16 @@ def stream_land_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     topics = {"sales": _sales_stream(spark, folder), "reviews": _review_stream(spark, folder)}
     ingest.land_raw_messages(topics, table, run).awaitTermination()
     text = F.make_valid_utf8(F.col("payload").cast("string")).alias("payload_text")
-    return table.read(spark, ingest.RAW_MESSAGES).select("topic", "msg_offset", "received_date", text)
+    raw = ingest.read_raw_messages(spark, table)
+    return raw.select("topic", "msg_offset", "received_date", text)
+
+
+def curate_raw_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the sales topic undecoded into a raw table, then decode and curate that in batch."""
+    (table, run), lake = _output_and_run(spark), Lake.scratch(spark)
+    ingest.land_raw_messages({"sales": _sales_stream(spark, folder)}, table, run).awaitTermination()
+    sales = decode_sales(ingest.read_raw_messages(spark, table), lenient_dates=True)
+    return load.curate_sales(sales, lake.table("curated"), lake.table("quarantine")).accepted
 
 
 def stream_enrich_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from tillflow.plans.shared_sql import (
     SALES_FIELDS,
     SENT_REVIEWS,
     SENT_SALES,
+    curated_sales,
     invoice_time,
     product_ratings,
 )
@@ -31,6 +32,8 @@ FROM (
 )
 """
 
+CURATED_RAW_SALES = curated_sales(LENIENT_SENT_SALES)
+
 ENRICHED_SALES = f"""
 SELECT {SALE_COLUMNS}, r.*
 FROM ({LENIENT_SENT_SALES}) JOIN prepared_reviews r ON user_id = customer_id

@@ -12,7 +12,9 @@ from tillflow.plans.shared_sql import (
 
 JOINED_SALES = "SELECT * FROM invoice_lines JOIN prepared_reviews ON user_id = customer_id"
 
-LEFT_JOINED_SALES = "SELECT * FROM invoice_lines LEFT JOIN prepared_reviews ON user_id = customer_id"
+LEFT_JOINED_SALES = """
+SELECT * FROM invoice_lines LEFT JOIN prepared_reviews ON user_id = customer_id
+"""
 
 SALES_WITH_NEW_INVOICES = f"""
 SELECT * FROM invoice_lines

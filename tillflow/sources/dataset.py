@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.schemas import FILE_LINES, SALES
+from tillflow.session import estimated_bytes
 from tillflow.settings import Period
 from tillflow.sources.tables import Table
 from tillflow.sources.topics import FolderTopic
 
+_SMALL_ARCHIVE_BYTES = 16 << 20
+_BYTES_PER_PARSE_TASK = 128 << 10
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -31,16 +35,6 @@ class Dataset:
         """The prepared reviews that sales are joined to."""
         return Table(self._path("prepared_reviews"))
 
-    @property
-    def sales_topic(self) -> FolderTopic:
-        """The archived sales topic."""
-        return FolderTopic(self._path("invoice_messages"))
-
-    @property
-    def review_topic(self) -> FolderTopic:
-        """The archived review topic."""
-        return FolderTopic(self._path("review_messages"))
-
     def sales(self, period: Period | None = None) -> DataFrame:
         """The stored sales lines: all of them, or those dated within a period."""
         sales = self.sales_table.read(self.spark, SALES)
@@ -50,11 +44,33 @@ class Dataset:
         """The prepared reviews, with the schema they were stored with."""
         return self.review_table.read(self.spark)
 
+    def sales_messages(self, streaming: bool = False) -> DataFrame:
+        """The archived sales topic, as a batch or as a stream."""
+        return self._messages("invoice_messages", streaming)
+
+    def review_messages(self, streaming: bool = False) -> DataFrame:
+        """The archived review topic, as a batch or as a stream."""
+        return self._messages("review_messages", streaming)
+
     def sales_csv_lines(self) -> DataFrame:
         """The lines of the archived invoice CSV files, without each file's header."""
-        lines = Table(self._path("invoice_csv_lines")).read(self.spark, FILE_LINES)
-        return lines.where(F.col("line_no") != 1)
+        return self._lines("invoice_csv_lines").where(F.col("line_no") != 1)
 
     def review_jsonl_lines(self) -> DataFrame:
         """The lines of the archived review JSON Lines files."""
-        return Table(self._path("review_jsonl_lines")).read(self.spark, FILE_LINES)
+        return self._lines("review_jsonl_lines")
+
+    def _messages(self, name: str, streaming: bool) -> DataFrame:
+        topic = FolderTopic(self._path(name))
+        stored = topic.read(self.spark)
+        return self._ready_to_parse(topic.stream(self.spark) if streaming else stored, stored)
+
+    def _lines(self, name: str) -> DataFrame:
+        stored = Table(self._path(name)).read(self.spark, FILE_LINES)
+        return self._ready_to_parse(stored, stored)
+
+    def _ready_to_parse(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """A small archive is a single row group, which would leave all its parsing to one core."""
+        size = estimated_bytes(stored)
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSE_TASK)
+        return rows.repartition(tasks) if tasks > 1 and size < _SMALL_ARCHIVE_BYTES else rows

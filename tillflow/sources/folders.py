@@ -52,7 +52,8 @@ class Folder:
     def move(self, name: str, target: "Folder", new_name: str | None = None) -> None:
         """Move one entry into a folder on the same file system, never over an existing one."""
         new_name = new_name or name
-        if target.has(new_name) or not self._files.rename(self._child(name), target._child(new_name)):
+        source, destination = self._child(name), target._child(new_name)
+        if target.has(new_name) or not self._files.rename(source, destination):
             raise OSError(f"could not move {self.path}/{name} to {target.path}/{new_name}")
 
     def make_temporary(self, name: str) -> "Folder":

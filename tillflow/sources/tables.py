@@ -49,7 +49,8 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame, column: str) -> None:
         """Replace the partitions that the rows fall into, and leave the others."""
-        rows.write.save(self.path, self.format, "overwrite", column, partitionOverwriteMode="dynamic")
+        writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path, self.format, "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting the stored ones."""

@@ -19,18 +19,24 @@ from tillflow.sources.tables import BatchId, Table
 from tillflow.streaming.run import StreamRun
 from tillflow.streaming.state import RunningTotals, add_to_history
 
-TRENDING = "window_start date, trend_rank int, description string, total_quantity bigint, month date"
+TRENDING = (
+    "window_start date, trend_rank int, description string, total_quantity bigint, month date"
+)
 
 
 def track_quantity_by_country(
-    messages: DataFrame, reviews: DataFrame, summary: Table, run: StreamRun, period: Period = Period()
+    messages: DataFrame,
+    reviews: DataFrame,
+    summary: Table,
+    run: StreamRun,
+    period: Period = Period(),
 ) -> StreamingQuery:
-    """Keep the country summary of streamed sales, weighed by the reviews as they are at the start."""
+    """Keep the country summary of streamed sales, joined to the reviews as they are now."""
     authors = materialize(author_totals(reviews))
     totals = RunningTotals(run, ["country"])
 
     def update(sales: DataFrame, batch: BatchId) -> None:
-        weighted = weigh(customer_totals(sales, "country"), authors).select("country", "pair_quantity")
+        weighted = weigh(customer_totals(sales, "country"), authors)
         summary.replace(summaries.quantity_by_country(totals.add(weighted, batch)))
 
     sales = decode_sales(messages, lenient_dates=True).where(period.contains())
@@ -45,7 +51,7 @@ def track_rating_alerts(
     period: Period = Period(),
     rules: RatingRules = RatingRules(),
 ) -> StreamingQuery:
-    """Keep the table of products that streamed reviews rate too low. One that recovers leaves it."""
+    """Keep a table of the products that streamed reviews rate too low, until they recover."""
     bought = materialize(customer_totals(sales.where(period.contains()), "description"))
     totals = RunningTotals(run, ["description"])
 
@@ -99,10 +105,12 @@ def track_trending_products(
             .withColumn("window_start", F.explode(F.sequence(F.date_sub(day, days - 1), day)))
             .withColumn("month", month_start("window_start"))
         )
-        (touched,) = windowed.where(F.col("batch") == batch.number).agg(F.collect_set("month")).first()
+        new = windowed.where(F.col("batch") == batch.number)
+        (touched,) = new.agg(F.collect_set("month")).first()
         if touched:
             last_day = F.date_add(F.last_day(F.lit(max(touched))), days - 1)
-            changed = windowed.where(day.between(min(touched), last_day) & F.col("month").isin(touched))
+            near = windowed.where(day.between(min(touched), last_day))
+            changed = near.where(F.col("month").isin(touched))
             trending.replace_partitions(_best_sellers(changed, limit).repartition("month"), "month")
 
     sales = decode_sales(messages).where(day.isNotNull() & is_filled("description"))

@@ -3,20 +3,17 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.dates import utc_date
 from tillflow.operators import decode
+from tillflow.schemas import MESSAGES
 from tillflow.session import default_setting, shuffle_partitions
 from tillflow.sources.tables import Table
 from tillflow.streaming.run import StreamRun
 
-RAW_MESSAGES = (
-    "msg_offset bigint, received_at timestamp, payload binary, received_date date, topic string"
-)
-
 _STATE_ON_DISK = (
     "spark.sql.streaming.stateStore.providerClass",
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -35,11 +32,19 @@ def ingest_reviews(messages: DataFrame, table: Table, run: StreamRun) -> Streami
     return run.append(decode.decode_reviews(messages), table)
 
 
-def land_raw_messages(topics: Mapping[str, DataFrame], table: Table, run: StreamRun) -> StreamingQuery:
+def land_raw_messages(
+    topics: Mapping[str, DataFrame], table: Table, run: StreamRun
+) -> StreamingQuery:
     """Append the messages of the named topics as they came, to be cleaned or replayed later."""
     named = [messages.withColumn("topic", F.lit(name)) for name, messages in topics.items()]
     raw = reduce(DataFrame.unionByName, named)
-    return run.append(raw.withColumn("received_date", utc_date(F.col("received_at"))), table, "topic")
+    dated = raw.withColumn("received_date", utc_date(F.col("received_at")))
+    return run.append(dated, table, partition_by="topic")
+
+
+def read_raw_messages(spark: SparkSession, table: Table) -> DataFrame:
+    """The landed messages, which batch jobs can decode like a topic once filtered by `topic`."""
+    return table.read(spark, f"{MESSAGES.toDDL()}, received_date date, topic string")
 
 
 def ingest_distinct_sales(messages: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:

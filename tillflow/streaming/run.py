@@ -26,12 +26,18 @@ class StreamRun:
         writer = stream.writeStream.outputMode(mode).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint)
 
-    def append(self, stream: DataFrame, table: Table, *partition_by: str) -> StreamingQuery:
+    def append(
+        self, stream: DataFrame, table: Table, partition_by: str | None = None
+    ) -> StreamingQuery:
         """Append the stream to a table, each row exactly once."""
-        return self._writer(stream, "append").start(table.path, table.format, partitionBy=list(partition_by) or None)
+        writer = self._writer(stream, "append")
+        return writer.start(table.path, table.format, partitionBy=partition_by)
 
     def for_each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, BatchId], object], mode: str = "append"
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, BatchId], object],
+        mode: str = "append",
     ) -> StreamingQuery:
         """Hand each micro-batch to a function, which must be safe to repeat for the latest one."""
 
