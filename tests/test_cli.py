@@ -105,7 +105,6 @@ def test_updates_from_topics(tillflow, table, topics, tables):
         ("join-topics @sales_topic @review_topic", 4),
         ("track-health @sales_topic", 1),
         ("track-trending --days 2 @sales_topic", 4),
-        ("track-invoices @sales_topic", 4),
     ],
 )
 def test_streams_of_topics(tillflow, table, topics, command, rows):
@@ -113,6 +112,13 @@ def test_streams_of_topics(tillflow, table, topics, command, rows):
     assert table("output").count() == rows
 
 
+def test_invoice_totals(tillflow, table, topics):
+    tillflow("track-invoices @sales_topic @log --checkpoint @progress")
+    tillflow("invoice-totals @log @totals")
+    totals = table("totals").select("invoice_no", "total_sales")
+    assert_rows(totals, [("1001", 15.0), ("1002", -4.0), ("1003", 36.0), ("1004", 0.0)])
+
+
 def test_streams_that_read_a_table(tillflow, table, topics, tables):
     tillflow("track-countries @sales_topic @reviews @countries --checkpoint @progress/countries")
     assert_rows(table("countries"), [("France", 12), ("Spain", -2)])

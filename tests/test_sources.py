@@ -68,6 +68,7 @@ def test_a_kafka_topic_is_read_from_its_start_with_unique_offsets(spark):
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "sales",
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": 1_000_000,
         "maxOffsetsPerTrigger": 100,
     }
     assert_rows(messages, [(5, build.NOON, b"x"), (2**48 + 5, build.NOON, b"x")])

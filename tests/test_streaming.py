@@ -156,10 +156,10 @@ def test_tracking_trends(spark, odd_shop, run_in_pieces, sales_topic, output):
 
 def test_tracking_deliveries(spark, odd_shop, run_in_pieces, sales_topic, output):
     def start(run):
-        return deliveries.track_deliveries(sales_topic.stream(), output, run)
+        return deliveries.track_deliveries(sales_topic.stream(), output.path, run)
 
     run_in_pieces(start, fail=True)
-    found = deliveries.read_deliveries(spark, output)
+    found = deliveries.read_deliveries(spark, output.path)
     assert_matches_sql(found, streams_sql.INVOICE_DELIVERIES, odd_shop)
 
 
@@ -167,8 +167,9 @@ def test_a_late_line_bridges_two_deliveries(spark, sales_topic, output, run):
     def line_counts_after(*minutes):
         arrivals = [build.NOON + timedelta(minutes=minute) for minute in minutes]
         sales_topic.add(*[build.message(0, build.sale_payload(), arrival) for arrival in arrivals])
-        deliveries.track_deliveries(sales_topic.stream(), output, run).awaitTermination()
-        return sorted(row.line_count for row in deliveries.read_deliveries(spark, output).collect())
+        deliveries.track_deliveries(sales_topic.stream(), output.path, run).awaitTermination()
+        found = deliveries.read_deliveries(spark, output.path).collect()
+        return sorted(row.line_count for row in found)
 
     assert line_counts_after(0, 60, 91) == [1, 1, 1]
     assert line_counts_after() == [1, 1, 1]

@@ -17,10 +17,8 @@ from tillflow.streaming.run import StreamRun
 Arguments = dict[str, dict]
 
 # The arguments that say where data lies.
-_LOCATIONS = {
-    *("csv", "jsonl", "topic", "sales_topic", "review_topic", "dataset", "checkpoint"),
-    *("source", "sales", "reviews", "joined", "output", "quarantine"),
-}
+_TABLES = {"source", "sales", "reviews", "joined", "output", "quarantine"}
+_FOLDERS = {"csv", "jsonl", "topic", "sales_topic", "review_topic", "dataset", "checkpoint", "log"}
 
 
 def argument(name: str, about: str, **settings: object) -> Arguments:
@@ -78,7 +76,7 @@ class Call:
     def table(self, name: str) -> Table:
         """A table to write. Replacing it clears its folder, so no other argument may lie there."""
         path = getattr(self.args, name)
-        for other in _LOCATIONS - {name}:
+        for other in (_TABLES | _FOLDERS) - {name}:
             location = getattr(self.args, other, None)
             if location and isinstance(open_topic(location), FolderTopic):
                 if Folder(self.spark, path).overlaps(Folder(self.spark, location)):

@@ -9,6 +9,7 @@ command = Commands()
 
 OUTPUT = argument("output", "the table to write") | STREAM
 BOTH_TOPICS = topic("sales_topic") | topic("review_topic")
+DELIVERY_LOG = argument("log", "the folder of the delivery log")
 REVIEWS = argument("reviews", "the review table")
 
 
@@ -88,8 +89,19 @@ def track_trending(call: Call) -> None:
     ).awaitTermination()
 
 
-@command(topic(), OUTPUT, argument("--minutes", "the pause that closes one", type=int, default=30))
+@command(
+    topic(),
+    DELIVERY_LOG,
+    STREAM,
+    argument("--minutes", "the pause that closes a delivery", type=int, default=30),
+)
 def track_invoices(call: Call) -> None:
     """Assemble the sales topic's lines into a log of invoice deliveries."""
-    log, pause = call.table("output"), timedelta(minutes=call.args.minutes)
-    deliveries.track_deliveries(call.stream(), log, call.run, pause).awaitTermination()
+    pause = timedelta(minutes=call.args.minutes)
+    deliveries.track_deliveries(call.stream(), call.args.log, call.run, pause).awaitTermination()
+
+
+@command(DELIVERY_LOG, argument("output", "the table to replace"))
+def invoice_totals(call: Call) -> None:
+    """Store the totals of all deliveries that track-invoices has logged so far."""
+    call.table("output").replace(deliveries.read_deliveries(call.spark, call.args.log))

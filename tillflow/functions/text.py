@@ -18,7 +18,8 @@ def empty_as_null(text: Column | str) -> Column:
 
 def tidy(text: Column) -> Column:
     """The text without outer spaces and with single inner ones; null if nothing is left."""
-    return empty_as_null(F.regexp_replace(F.trim(text), " {2,}", " "))
+    single = F.when(text.contains("  "), F.regexp_replace(text, " +", " ")).otherwise(text)
+    return empty_as_null(F.trim(single))
 
 
 def tidy_customer_id(text: Column) -> Column:

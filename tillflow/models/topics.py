@@ -17,8 +17,8 @@ _VOCABULARY_SIZE = 10_000
 _TELLING_RATIO = 3
 # It must also be in this share of the complaints, or chance alone would produce such ratios.
 _TELLING_SHARE = 0.005
-# Each step of the model learns from about this many complaints, however many there are.
-_STEP_SIZE = 4_000
+# The steps of the model share the complaints between them, but each takes at least this many.
+_LEAST_PER_STEP = 4_000
 _LABEL_WORDS = 6
 
 
@@ -47,7 +47,7 @@ def complaint_topics(
         return documents.select(*identity, *_main_topic(F.array(F.lit(0.0)), []))
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     documents = counter.transform(documents)
-    rate = min(1.0, _STEP_SIZE / count)
+    rate = min(1.0, max(1 / steps, _LEAST_PER_STEP / count))
     learner = LDA(k=topics, maxIter=steps, subsamplingRate=rate, learningOffset=1, seed=0)
     model = learner.fit(documents.where("voiced"))
     described = model.describeTopics(_LABEL_WORDS).orderBy("topic").collect()

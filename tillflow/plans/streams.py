@@ -113,5 +113,5 @@ def stream_trending_products(spark: SparkSession, folder: str) -> DataFrame:
 def stream_invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Assemble the sales topic's lines into invoice totals, with stragglers apart."""
     table, run = _output_and_run(spark)
-    deliveries.track_deliveries(_sales_stream(spark, folder), table, run).awaitTermination()
-    return deliveries.read_deliveries(spark, table)
+    deliveries.track_deliveries(_sales_stream(spark, folder), table.path, run).awaitTermination()
+    return deliveries.read_deliveries(spark, table.path)

@@ -5,22 +5,26 @@ lets a job keep the text of those it rejects.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillflow.schemas import SENT_SALES
 
 # Two Unicode noncharacters. No text holds them, so as a separator they leave a line in one piece.
 _NO_SEPARATOR = "\ufdd0\ufdd1"
 
 
 def read_csv_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """The lines of CSV files, without each file's header."""
-    lines = spark.read.csv(
-        path, "line_text string", sep=_NO_SEPARATOR, quote="", header=True, encoding=encoding
-    )
-    return lines.select(F.col("_metadata.file_path").alias("file_name"), "line_text")
+    """The lines of invoice CSV files without their headers. Spark logs any unexpected header."""
+    header = ",".join(SENT_SALES.names)
+    reader = spark.read.schema(StructType().add(header, "string"))
+    lines = reader.csv(path, sep=_NO_SEPARATOR, quote="", header=True, encoding=encoding)
+    return _with_file_names(lines)
 
 
 def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of JSON Lines files."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text")
-    )
+    return _with_file_names(spark.read.text(path))
+
+
+def _with_file_names(lines: DataFrame) -> DataFrame:
+    return lines.select("_metadata.file_path", lines[0]).toDF("file_name", "line_text")

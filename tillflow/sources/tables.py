@@ -13,6 +13,11 @@ from tillflow.sources.scratch import scratch_folder
 _COMPLETE = "_COMPLETE"
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table. The limit tells the planner so, which then starts no task for it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 class BatchId(NamedTuple):
     """Names one micro-batch of one stream. A batch that is replayed has the same id again."""
 
@@ -38,18 +43,16 @@ class Table:
 
     def read_or_empty(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The table's rows, or none if nothing has been written yet."""
-        if self.exists(spark):
-            return self.read(spark, schema)
-        return spark.createDataFrame([], schema).limit(0)
+        return self.read(spark, schema) if self.exists(spark) else no_rows(spark, schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the table's content and return it as read back."""
         rows.write.save(self.path, self.format, "overwrite", overwriteSchema=True)
         return self.read(rows.sparkSession, rows.schema)
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> None:
+    def replace_partitions(self, rows: DataFrame, *columns: str) -> None:
         """Replace the partitions that the rows fall into, and leave the others."""
-        writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, self.format, "overwrite")
 
     def append(self, rows: DataFrame) -> None:

@@ -15,6 +15,7 @@ from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import materialize
 
 _OFFSET_BITS = 48
+_MESSAGES_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -29,17 +30,23 @@ class KafkaTopic:
         given = {key: value for key, value in own.items() if value is not None}
         return {"kafka.bootstrap.servers": self.servers, **given, **self.options}
 
+    def _reading(self, **own: object) -> dict[str, object]:
+        """A topic with few partitions, or one that is heavy, is still read by many tasks."""
+        return self._options(
+            subscribe=self.name,
+            startingOffsets="earliest",
+            maxRecordsPerPartition=_MESSAGES_PER_TASK,
+            **own,
+        )
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
-        reader = spark.read.format("kafka").options(**self._options(subscribe=self.name))
-        return from_kafka_records(reader.load())
+        return _as_messages(spark.read.format("kafka").options(**self._reading()).load())
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         """The topic from its first message, with at most `batch_size` messages per micro-batch."""
-        options = self._options(
-            subscribe=self.name, startingOffsets="earliest", maxOffsetsPerTrigger=batch_size
-        )
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+        options = self._reading(maxOffsetsPerTrigger=batch_size)
+        return _as_messages(spark.readStream.format("kafka").options(**options).load())
 
     def send(self, messages: DataFrame) -> None:
         """Send one unkeyed message per row. A task that is retried may send its rows again."""
@@ -47,7 +54,7 @@ class KafkaTopic:
         values.write.format("kafka").options(**self._options(topic=self.name)).save()
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def _as_messages(records: DataFrame) -> DataFrame:
     """Kafka records as messages. The partition goes in the offset's high bits to keep it unique."""
     partition = F.shiftleft(F.col("partition").cast("bigint"), _OFFSET_BITS)
     return records.select(

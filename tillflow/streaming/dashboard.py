@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.dates import microseconds, month_start, parse_invoice_time
+from tillflow.functions.dates import microseconds, month_number, month_start, parse_invoice_time
 from tillflow.functions.records import evaluated_once
 from tillflow.functions.text import is_filled
 from tillflow.operators import summaries
@@ -17,11 +17,12 @@ from tillflow.settings import Period, RatingRules
 from tillflow.sources.scratch import materialize
 from tillflow.sources.tables import BatchId, Table
 from tillflow.streaming.run import StreamRun
-from tillflow.streaming.state import RunningTotals, add_to_history
+from tillflow.streaming.state import History, RunningTotals
 
 TRENDING = (
     "window_start date, trend_rank int, description string, total_quantity bigint, month date"
 )
+_DAILY_TOTALS = "invoice_date date, description string, units bigint"
 
 
 def track_quantity_by_country(
@@ -97,30 +98,29 @@ def track_trending_products(
     totals and then ranks only the months that it touches, however long ago they are.
     """
     day = F.col("invoice_date")
+    history = History(run.state_table("daily_totals"), _DAILY_TOTALS)
+    window_starts = F.sequence(F.date_sub(day, days - 1), day)
 
     def update(sales: DataFrame, batch: BatchId) -> None:
         added = sales.groupBy(day, "description").agg(F.sum("quantity").alias("units"))
+        # A day is filed under every month in which one of its windows starts.
+        months = F.explode(F.array_distinct(F.transform(window_starts, month_number)))
+        touched = history.add(added, months, batch)
         windowed = (
-            add_to_history(run.state_table("daily_totals"), added, batch)
-            .withColumn("window_start", F.explode(F.sequence(F.date_sub(day, days - 1), day)))
-            .withColumn("month", month_start("window_start"))
+            history.read(sales.sparkSession, lambda month: month in touched)
+            .withColumn("window_start", F.explode(window_starts))
+            .where(month_number("window_start") == F.col("stretch"))
         )
-        new = windowed.where(F.col("batch") == batch.number)
-        (touched,) = new.agg(F.collect_set("month")).first()
-        if touched:
-            last_day = F.date_add(F.last_day(F.lit(max(touched))), days - 1)
-            near = windowed.where(day.between(min(touched), last_day))
-            changed = near.where(F.col("month").isin(touched))
-            trending.replace_partitions(_best_sellers(changed, limit).repartition("month"), "month")
+        trending.replace_partitions(_best_sellers(windowed, limit).repartition("month"), "month")
 
     sales = decode_sales(messages).where(day.isNotNull() & is_filled("description"))
     return run.for_each_batch(sales.select(day, "description", "quantity"), update)
 
 
 def _best_sellers(windowed: DataFrame, limit: int) -> DataFrame:
-    totals = windowed.groupBy("month", "window_start", "description").agg(
-        F.sum("units").alias("total_quantity")
-    )
+    total = F.sum("units").alias("total_quantity")
+    totals = windowed.groupBy("window_start", "description").agg(total)
     order = [F.desc("total_quantity"), "description"]
     best = top_per_group(totals, ["window_start"], order, limit, "trend_rank")
-    return best.select("window_start", "trend_rank", "description", "total_quantity", "month")
+    month = month_start("window_start").alias("month")
+    return best.select("window_start", "trend_rank", "description", "total_quantity", month)

@@ -19,35 +19,38 @@ from tillflow.operators.decode import decode_sales
 from tillflow.session import cached
 from tillflow.sources.tables import BatchId, Table
 from tillflow.streaming.run import StreamRun
-from tillflow.streaming.state import add_to_history
+from tillflow.streaming.state import History
+
+_LOG = """
+    invoice_no string, first_arrival bigint, last_arrival bigint,
+    line_count bigint, total_quantity bigint, total_sales decimal(38, 4), retracted boolean
+"""
+_STRETCH = microseconds(timedelta(days=30))
 
 
 def track_deliveries(
-    messages: DataFrame, log: Table, run: StreamRun, pause: timedelta = timedelta(minutes=30)
+    messages: DataFrame, path: str, run: StreamRun, pause: timedelta = timedelta(minutes=30)
 ) -> StreamingQuery:
-    """Keep a log of deliveries for `read_deliveries`. A gap longer than `pause` ends a delivery."""
-    gap = microseconds(pause)
+    """Keep a log at the path for `read_deliveries`. A gap longer than `pause` ends a delivery."""
+    gap, log = microseconds(pause), History(Table(path), _LOG)
+    ended_in = floor_div(F.col("last_arrival"), _STRETCH)
 
     def update(lines: DataFrame, batch: BatchId) -> None:
-        pieces = _total_slots(lines, gap)
-        if batch.number == 0:
-            add_to_history(log, _merge_pieces(pieces, gap), batch)
-            return
-        with cached(pieces):
-            earlier = log.read(lines.sparkSession).where(F.col("batch") < batch.number)
-            reopened = _adjoining(earlier, pieces, gap)
+        with cached(_total_slots(lines, gap)) as pieces:
+            reopened = _adjoining(log, pieces, batch, gap)
             merged = _merge_pieces(pieces.unionByName(reopened), gap)
             retractions = reopened.withColumn("retracted", F.lit(True))
-            add_to_history(log, merged.unionByName(retractions), batch)
+            log.add(merged.unionByName(retractions), ended_in, batch)
 
     lines = decode_sales(messages, keep=["received_at"]).where(is_filled("invoice_no"))
     arrival = F.unix_micros("received_at").alias("arrival")
     return run.for_each_batch(lines.select("invoice_no", arrival, "quantity", "unit_price"), update)
 
 
-def read_deliveries(spark: SparkSession, log: Table) -> DataFrame:
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Every delivery so far, open or closed, with its times, lines, quantity and sales."""
-    return _standing(log.read(spark)).select(
+    log = History(Table(path), _LOG).read(spark, lambda _: True)
+    return _standing(log).select(
         "invoice_no",
         F.timestamp_micros("first_arrival").alias("first_received"),
         F.timestamp_micros("last_arrival").alias("last_received"),
@@ -63,14 +66,15 @@ def _standing(log: DataFrame) -> DataFrame:
     retractions = log.where("retracted").groupBy(*key).agg(F.max("batch").alias("retracted_in"))
     written = log.where(~F.col("retracted")).join(retractions, key, "left")
     stands = F.col("retracted_in").isNull() | (F.col("retracted_in") <= F.col("batch"))
-    return written.where(stands).drop("retracted", "retracted_in", "batch")
+    return written.where(stands).drop("retracted", "retracted_in", "stretch", "batch")
 
 
-def _adjoining(log: DataFrame, pieces: DataFrame, gap: int) -> DataFrame:
-    """The deliveries in the log that the pieces could extend."""
-    first, last = pieces.agg(F.min("first_arrival"), F.max("last_arrival")).fillna(0).first()
-    is_near = (F.col("last_arrival") >= first - gap) & (F.col("first_arrival") <= last + gap)
-    return _standing(log.where(is_near)).join(pieces, "invoice_no", "left_semi")
+def _adjoining(log: History, pieces: DataFrame, batch: BatchId, gap: int) -> DataFrame:
+    """The deliveries of earlier batches that the pieces could extend."""
+    since = (pieces.agg(F.min("first_arrival")).first()[0] or 0) - gap
+    recent = log.read(pieces.sparkSession, lambda stretch: stretch >= since // _STRETCH)
+    earlier = recent.where((F.col("batch") < batch.number) & (F.col("last_arrival") >= since))
+    return _standing(earlier).join(pieces, "invoice_no", "left_semi")
 
 
 def _total_slots(lines: DataFrame, gap: int) -> DataFrame:

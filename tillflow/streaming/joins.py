@@ -18,7 +18,12 @@ from tillflow.operators.skew import fan_out_join
 from tillflow.session import cached, fits_broadcast
 from tillflow.sources.tables import BatchId, Table, VersionedTable
 from tillflow.streaming.run import StreamRun
-from tillflow.streaming.state import add_to_history
+from tillflow.streaming.state import History
+
+_EVENTS = """
+    msg_offset bigint, arrival bigint, customer_id string, is_sale boolean,
+    description string, quantity int, rating float
+"""
 
 
 def enrich_sales(
@@ -62,12 +67,13 @@ def join_topics(
     Earlier messages wait in a table, of which a batch reads only the stretch of time around it.
     """
     reach = microseconds(within)
+    history = History(run.state_table("messages"), _EVENTS)
 
     def join_batch(events: DataFrame, batch: BatchId) -> None:
-        seen = add_to_history(run.state_table("messages"), events, batch)
+        touched = history.add(events, floor_div(F.col("arrival"), reach), batch)
+        adjacent = {stretch + step for stretch in touched for step in (-1, 0, 1)}
+        near = history.read(events.sparkSession, lambda stretch: stretch in adjacent)
         is_new, is_sale = F.col("batch") == batch.number, F.col("is_sale")
-        first, last = seen.where(is_new).agg(F.min("arrival"), F.max("arrival")).fillna(0).first()
-        near = seen.where(F.col("arrival").between(first - reach, last + reach))
         found = _reviews_after_sales(near.where(is_sale & is_new), near.where(~is_sale), reach)
         if batch.number > 0:
             waiting, answers = near.where(is_sale & ~is_new), near.where(~is_sale & is_new)
@@ -91,25 +97,25 @@ def _customer_events(sales_messages: DataFrame, review_messages: DataFrame) -> D
 
 
 def _reviews_after_sales(sales: DataFrame, reviews: DataFrame, reach: int) -> DataFrame:
-    """Time is cut into slots as long as the reach, so a review meets its own slot and the last."""
-    slot = floor_div(F.col("arrival"), reach)
+    """A stretch is as long as the reach, so a review meets its own stretch and the one before."""
+    stretch = F.col("stretch")
     sold = sales.select(
         F.col("msg_offset").alias("sale_offset"),
         "customer_id",
         "description",
         "quantity",
         F.col("arrival").alias("sold_at"),
-        slot.alias("slot"),
+        stretch,
     )
     reviewed = reviews.select(
         F.col("msg_offset").alias("review_offset"),
         "customer_id",
         "rating",
         F.col("arrival").alias("reviewed_at"),
-        F.explode(F.array(slot, slot - 1)).alias("slot"),
+        F.explode(F.array(stretch, stretch - 1)).alias("stretch"),
     )
     return (
-        fan_out_join(sold, reviewed, ["customer_id", "slot"])
+        fan_out_join(sold, reviewed, ["customer_id", "stretch"])
         .where((F.col("reviewed_at") - F.col("sold_at")).between(0, reach))
         .select("sale_offset", "review_offset", "customer_id", "description", "quantity", "rating")
     )

@@ -1,23 +1,48 @@
 """What a stream remembers between micro-batches, kept in tables that batch operators can read."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.sources.tables import BatchId, Table
+from tillflow.sources.folders import Folder
+from tillflow.sources.tables import BatchId, Table, no_rows
 from tillflow.streaming.run import StreamRun
 
 
-def add_to_history(history: Table, rows: DataFrame, batch: BatchId) -> DataFrame:
-    """Store a micro-batch, once, and return the rows of all so far with their `batch` numbers.
+@dataclass(frozen=True)
+class History:
+    """The rows of all micro-batches, filed by `stretch` of time and then by `batch`.
 
-    Every batch has its own files, so their statistics let a filter on a number or a date skip the
-    rest. Spark writes no statistics for timestamps, so times belong here as microseconds.
+    A batch opens only the stretches around its own rows, so its cost does not grow with the age
+    of the stream. `columns` is the schema of the rows.
     """
-    numbered = rows.withColumn("batch", F.lit(batch.number).cast("bigint"))
-    history.append_once(numbered, batch)
-    return history.read(rows.sparkSession, numbered.schema)
+
+    table: Table
+    columns: str
+
+    def add(self, rows: DataFrame, stretch: Column, batch: BatchId) -> set[int]:
+        """Store a batch, in place of any earlier attempt, and return the stretches it fell into."""
+        written = Observation()
+        # Rebalancing gathers a small stretch in one file and splits a large one over many tasks.
+        filed = (
+            rows.withColumns({"stretch": stretch, "batch": F.lit(batch.number)})
+            .hint("rebalance", "stretch")
+            .observe(written, F.collect_set("stretch").alias("stretches"))
+        )
+        self.table.replace_partitions(filed, "stretch", "batch")
+        return set(written.get["stretches"])
+
+    def read(self, spark: SparkSession, wanted: Callable[[int], bool]) -> DataFrame:
+        """The rows of the wanted stretches, with their `stretch` and `batch`."""
+        schema = f"{self.columns}, stretch bigint, batch bigint"
+        folder = Folder(spark, self.table.path)
+        stored = [int(name.partition("=")[2]) for name in folder.names("stretch=*")]
+        paths = [f"{folder.path}/stretch={stretch}" for stretch in stored if wanted(stretch)]
+        if not paths:
+            return no_rows(spark, schema)
+        return spark.read.load(paths, self.table.format, schema, basePath=folder.path)
 
 
 @dataclass(frozen=True)
