@@ -75,7 +75,7 @@ def test_batch_jobs_on_stored_tables(tillflow, table, tables):
     tillflow("refresh @sales @reviews @lake")
     assert_rows(table("lake/summary_month"), [("2010-12", 12), ("2011-01", -2)])
     assert "2011-01" in tillflow("load-warehouse @sales cli_sales --path @warehouse")
-    assert "0 months compacted" in tillflow("compact cli_sales @compacted")
+    assert "files_after" in tillflow("compact cli_sales @compacted")
 
 
 def test_an_input_is_never_overwritten(tillflow, table, tables):

@@ -161,20 +161,29 @@ def fragmented(spark):
 
 
 def file_counts(spark, table):
-    return dict(warehouse.month_files(spark, table).select("month", "files").collect())
+    return dict(warehouse.month_sizes(spark, table).select("month", "files").collect())
 
 
 def test_compaction_rewrites_only_fragmented_months(spark, fragmented, lake):
     before = rows_of(fragmented.read(spark))
-    assert set(warehouse.compact(spark, fragmented, lake.root)) == {"2010-12", None}
-    assert file_counts(spark, fragmented) == {"2011-05": 1, "2010-12": 1, None: 1}
+    report = warehouse.compact(spark, fragmented, lake.root)
+    assert_rows(report, [("2011-05", 1, 6, 1, 1), ("2010-12", 3, 18, 3, 1), (None, 3, 18, 3, 1)])
     assert_rows(fragmented.read(spark), before)
-    assert warehouse.compact(spark, fragmented, lake.root) == []
+    assert sum(lake.root in name for name in fragmented.read(spark).inputFiles()) == 2
 
     fragmented.append(build.sales(spark, build.sale()))
     assert fragmented.read(spark).count() == len(before) + 1
 
 
+def test_compaction_aims_for_the_given_file_size(spark, lake, configure):
+    table = WarehouseTable.scratch(spark, "sales")
+    configure({"spark.sql.files.maxRecordsPerFile": 1})
+    table.replace(build.sales(spark, *[build.sale()] * 60))
+    configure({"spark.sql.files.maxRecordsPerFile": 0})
+    a_third = warehouse.month_sizes(spark, table).first().bytes // 3 + 1
+    assert_rows(warehouse.compact(spark, table, lake.root, a_third), [("2010-12", 60, 360, 60, 3)])
+
+
 def test_a_compaction_that_stops_midway_loses_no_row(spark, fragmented, lake):
     before, relocate = rows_of(fragmented.read(spark)), WarehouseTable.relocate_month
 

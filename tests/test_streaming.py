@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import building as build
 from tests.comparing import assert_matches_sql, assert_rows
+from tillflow.operators.audits import pairs_per_message
 from tillflow.plans import streams_sql
 from tillflow.schemas import MESSAGES, SALES
 from tillflow.sources.dataset import Dataset
@@ -212,7 +213,7 @@ def test_finished_sales_do_not_gain_later_reviews(spark, sales_topic, output, ru
         sales_topic.add(build.message(offset, build.sale_payload()))
         query = joins.enrich_sales(sales_topic.stream(), reviews, output, run, with_offsets=True)
         query.awaitTermination()
-    assert_rows(output.read(spark).groupBy("msg_offset").count(), [(0, 1), (1, 3)])
+    assert_rows(pairs_per_message(output.read(spark)), [(0, "7", 1), (1, "7", 3)])
 
 
 def test_raw_messages_keep_their_bytes(spark, sales_topic, review_topic, output, run):

@@ -219,7 +219,7 @@ def compact(call: Call) -> None:
     """Rewrite the fragmented months of a catalog table into fewer, larger files."""
     table, file_bytes = WarehouseTable(call.args.name), call.args.file_mb << 20
     months = warehouse.compact(call.spark, table, call.args.folder, file_bytes)
-    print(f"{len(months)} months compacted")
+    preview(months.orderBy("month", ascending=False))
 
 
 @command(SOURCE)

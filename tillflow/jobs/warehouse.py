@@ -2,11 +2,13 @@
 
 import uuid
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import LINE_AMOUNT
+from tillflow.functions.measures import LINE_AMOUNT, or_zero
+from tillflow.sources.folders import Folder
 from tillflow.sources.warehouse import WarehouseTable
 
 _MONTHLY_TOTALS = f"""
@@ -25,40 +27,59 @@ def monthly_totals(spark: SparkSession, table: WarehouseTable) -> DataFrame:
     return spark.sql(_MONTHLY_TOTALS, {"name": table.name})
 
 
-def month_files(spark: SparkSession, table: WarehouseTable) -> DataFrame:
-    """The number of data `files` in each month of the table, and their `bytes`."""
-    origins = table.read(spark).select("month", "_metadata.file_path", "_metadata.file_size")
-    totals = [F.count("*").alias("files"), F.sum("file_size").alias("bytes")]
-    return origins.distinct().groupBy("month").agg(*totals)
+def month_sizes(spark: SparkSession, table: WarehouseTable) -> DataFrame:
+    """Per month of the table: its lines and quantity, and its number of `files` and `bytes`."""
+    files = (
+        table.read(spark)
+        .groupBy("month", "_metadata.file_path", "_metadata.file_size")
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
+    )
+    return files.groupBy("month").agg(
+        F.sum("lines").alias("line_count"),
+        or_zero(F.sum("units")).alias("total_quantity"),
+        F.count("*").alias("files"),
+        F.sum("file_size").alias("bytes"),
+    )
 
 
 def compact(
     spark: SparkSession, table: WarehouseTable, folder: str, file_bytes: int = 128 << 20
-) -> list[str | None]:
-    """Rewrite fragmented months into files of about `file_bytes`, and return those months.
+) -> DataFrame:
+    """Rewrite fragmented months into files of about `file_bytes`, and report on every month.
 
     The new files go to a new subfolder of `folder`, and then the catalog is switched over month by
     month. Whenever the job stops, every month is whole, in its old files or its new ones. The old
     files stay for running queries. Nothing may write to the table meanwhile.
     """
-    sized = month_files(spark, table).withColumn("wanted", F.ceil(F.col("bytes") / file_bytes))
-    wanted = dict(sized.where(F.col("wanted") < F.col("files")).select("month", "wanted").collect())
-    if not wanted:
-        return []
-    rows = table.read(spark)
-    month, names = F.coalesce("month", F.lit("")), [name or "" for name in wanted]
-    file_counts = list(wanted.values())
-    *first_tasks, tasks = accumulate(file_counts, initial=0)
+    before = month_sizes(spark, table).select("month", "files", "bytes").collect()
+    needed = {size.month: ceil(size.bytes / file_bytes) for size in before}
+    wanted = {size.month: needed[size.month] for size in before if needed[size.month] < size.files}
+    if wanted:
+        root = (Folder(spark, folder) / uuid.uuid4().hex).path
+        repacked = _one_task_per_file(table.read(spark), wanted)
+        repacked.write.save(root, table.format, partitionBy="month")
+        for month in wanted:
+            table.relocate_month(spark, month, root)
+    return month_sizes(spark, table).select(
+        "month",
+        "line_count",
+        "total_quantity",
+        _by_month({size.month: size.files for size in before}).alias("files_before"),
+        F.col("files").alias("files_after"),
+    )
 
-    def of_month(values: list[int]) -> Column:
-        return F.map_from_arrays(F.lit(names), F.lit(values))[month]
 
-    # One task writes each new file. The source file in the hash spreads rows that are copies.
-    spread = F.pmod(F.xxhash64(*rows.columns, "_metadata.file_path"), of_month(file_counts))
-    task = (of_month(first_tasks) + spread).cast("int")
-    placed = rows.where(month.isin(names)).withColumn("task", task).repartitionById(tasks, "task")
-    root = f"{folder}/{uuid.uuid4().hex}"
-    placed.drop("task").write.save(root, table.format, partitionBy="month")
-    for name in wanted:
-        table.relocate_month(spark, name, root)
-    return list(wanted)
+def _by_month(numbers: dict[str | None, int]) -> Column:
+    """The number of the row's month, or null if it has none."""
+    months = F.lit([month or "" for month in numbers]).cast("array<string>")
+    lookup = F.map_from_arrays(months, F.lit(list(numbers.values())).cast("array<bigint>"))
+    return lookup[F.coalesce("month", F.lit(""))]
+
+
+def _one_task_per_file(rows: DataFrame, files: dict[str | None, int]) -> DataFrame:
+    """The rows of the given months. Neighbours stay together, so they compress as before."""
+    *first_tasks, tasks = accumulate(files.values(), initial=0)
+    piece = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    task = _by_month(dict(zip(files, first_tasks))) + F.pmod(piece, _by_month(files))
+    chosen = rows.where(_by_month(files).isNotNull()).withColumn("task", task.cast("int"))
+    return chosen.repartitionById(tasks, "task").drop("task")

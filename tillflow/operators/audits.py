@@ -87,6 +87,11 @@ def join_coverage(sales: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
+def pairs_per_message(joined: DataFrame) -> DataFrame:
+    """How many rows each sales message became in a joined table that keeps its `msg_offset`."""
+    return joined.groupBy("msg_offset", "customer_id").agg(F.count("*").alias("pair_count"))
+
+
 def split_customer_keys(sales: DataFrame, reviews: DataFrame) -> DataFrame:
     """Customers whose id is spelled in several ways, and the pairs that the exact join misses."""
     lines, written, pairs = F.sum("line_count"), F.sum("review_count"), F.sum("pair_count")

@@ -1,17 +1,7 @@
-"""Sketches, samples and models of the data set."""
+"""Sketches and samples of the data set."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.models import (
-    churn,
-    forecast,
-    linking,
-    recommend,
-    regression,
-    segments,
-    sentiment,
-    topics,
-)
 from tillflow.operators import estimates
 from tillflow.settings import Period
 from tillflow.sources.dataset import Dataset
@@ -37,46 +27,3 @@ def sample_sales_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Store a repeatable 5% sample of each country's invoices, and list those invoices."""
     sample = estimates.sample_invoices(Dataset(spark, folder).sales())
     return estimates.sampled_invoice_totals(Lake.scratch(spark).table("sample").replace(sample))
-
-
-def review_sentiment_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Later reviews scored by a model of the wording of earlier ones."""
-    return sentiment.score_later_reviews(Dataset(spark, folder).reviews())
-
-
-def sales_rating_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """How sales go with rating once the number of reviews is allowed for."""
-    data = Dataset(spark, folder)
-    return regression.sales_rating_regression(data.sales(Period()), data.reviews())
-
-
-def product_churn_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's chance of not selling in the last quarter of 2011."""
-    data = Dataset(spark, folder)
-    return churn.score_product_churn(data.sales(), data.reviews())
-
-
-def forecast_daily_quantity(spark: SparkSession, folder: str) -> DataFrame:
-    """Each country's forecast and actual quantity on the days of December 2011."""
-    return forecast.forecast_daily_quantity(Dataset(spark, folder).sales())
-
-
-def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Customers in five segments by recency, frequency and quantity."""
-    return segments.segment_customers(Dataset(spark, folder).sales())
-
-
-def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten articles for each customer that they have not bought yet."""
-    return recommend.recommend_products(Dataset(spark, folder).sales())
-
-
-def complaint_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """Each low-rated review with the theme that it is mostly about."""
-    return topics.complaint_topics(Dataset(spark, folder).reviews())
-
-
-def link_listings_to_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Each reviewed listing with the sold product that it most likely is."""
-    data = Dataset(spark, folder)
-    return linking.link_listings(data.sales(), data.reviews())

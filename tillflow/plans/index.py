@@ -11,18 +11,20 @@ from tillflow.plans import (
     dashboard,
     estimates,
     ingestion,
+    models,
     products,
     streams,
     tables,
 )
 
+_MODULES = [audits, customers, dashboard, estimates, ingestion, models, products, streams, tables]
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the plan modules, under its own name."""
-    modules = [audits, customers, dashboard, estimates, ingestion, products, streams, tables]
     return {
         name: function
-        for module in modules
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
