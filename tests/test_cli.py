@@ -4,7 +4,7 @@ import pytest
 
 from tests import building as build
 from tests.comparing import assert_rows
-from tillflow.cli import build_parser, main
+from tillflow.cli import main
 from tillflow.sources.database import DatabaseTable
 
 
@@ -140,7 +140,5 @@ def test_a_ready_made_query(tillflow, table, small_shop):
     assert table("top").count() == 10
 
 
-def test_the_help_names_the_ready_made_queries(capsys):
-    with pytest.raises(SystemExit):
-        build_parser().parse_args(["query", "--help"])
-    assert "top_products" in capsys.readouterr().out
+def test_the_ready_made_queries_are_listed_with_their_purposes(tillflow):
+    assert "The ten products with the highest total sales." in tillflow("queries")

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 
 from tillflow.cli import batch, streams
 from tillflow.cli.arguments import Call
-from tillflow.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -20,5 +19,4 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     args = build_parser().parse_args(argv)
-    spark = build_session(f"tillflow {args.command}", args.format, dict(args.conf))
-    args.action(Call(spark, args))
+    args.action(Call(args))

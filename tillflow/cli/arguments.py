@@ -4,10 +4,12 @@ import argparse
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators.decode import with_stored_names
+from tillflow.session import build_session
 from tillflow.settings import Period, RatingRules
 from tillflow.sources.folders import Folder
 from tillflow.sources.tables import Table, VersionedTable, open_table
@@ -70,9 +72,14 @@ JOIN_KIND = argument(
 class Call:
     """One run of a subcommand. Methods take the name of the argument that holds a location."""
 
-    spark: SparkSession
     args: argparse.Namespace
 
+    @cached_property
+    def spark(self) -> SparkSession:
+        """The session, which starts when it is first needed."""
+        name = f"tillflow {self.args.command}"
+        return build_session(name, self.args.format, dict(self.args.conf))
+
     def table(self, name: str) -> Table:
         """A table to write. Replacing it clears its folder, so no other argument may lie there."""
         path = getattr(self.args, name)

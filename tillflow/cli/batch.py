@@ -229,8 +229,15 @@ def profile(call: Call) -> None:
     inspect_table(rows).show(len(rows.columns), truncate=False)
 
 
+@command()
+def queries(call: Call) -> None:
+    """List the ready-made queries."""
+    for name, function in sorted(named_queries().items()):
+        print(f"{name:32}{function.__doc__}")
+
+
 @command(
-    argument("name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="name"),
+    argument("name", "one that `queries` lists", choices=sorted(named_queries()), metavar="name"),
     argument("dataset", "the folder of the shop's six Parquet tables"),
     argument("--output", "the table to replace with the result"),
 )

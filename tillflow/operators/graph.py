@@ -12,15 +12,16 @@ from tillflow.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each `node` of the undirected edges (`node`, `other`) with its `component`.
 
-    Every node merges into the neighbour with the least hash, and the merged graph is contracted
-    again under a new hash until no edge is left. Each step is expected to remove a fixed share of
-    the nodes, so even a long chain takes only logarithmically many (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020). An edge to itself stands for a lone node.
+    Every node merges into its least neighbour, and the merged graph is contracted again until no
+    edge is left. After the first step, "least" is by a new hash each time. That is expected to
+    remove a fixed share of the nodes, so even a long chain takes only logarithmically many steps
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). An edge from a
+    node to itself stands for a lone node.
     """
     merges = []
     edges = materialize(edges)
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_choose_components(edges, seed=len(merges))))
+        merges.append(materialize(_least_neighbours(edges, step=len(merges))))
         edges = materialize(_contract(edges, merges[-1]))
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -29,15 +30,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _choose_components(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-        for end in ("node", "other")
-    ]
-    offers = edges.select(
-        F.explode(F.array("node", "other")).alias("node"), F.least(*ends).alias("end")
-    )
-    return offers.groupBy("node").agg(F.min("end")["node"].alias("component"))
+def _least_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    """Each `node` with the least of itself and its neighbours as its `component`."""
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(step), end) if step else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    least = F.least(ranked("node"), ranked("other")).alias("least")
+    offers = edges.select(F.explode(F.array("node", "other")).alias("node"), least)
+    return offers.groupBy("node").agg(F.min("least")["node"].alias("component"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
