@@ -17,6 +17,9 @@ from tillflow.operators.graph import page_rank
 from tillflow.operators.skew import fan_out_join, lookup
 from tillflow.sources.scratch import materialize
 
+# The bits of a bigint that can stand for a basket.
+_MAX_BITS = 63
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -35,7 +38,7 @@ class Baskets:
         """The baskets of the sales, with up to `set_aside` largest ones kept as bits."""
         lines = basket_lines(sales)
         by_size = lines.groupBy("invoice_no").count().orderBy(F.desc("count"), "invoice_no")
-        largest = [row.invoice_no for row in by_size.take(min(set_aside, 62))]
+        largest = [row.invoice_no for row in by_size.take(min(set_aside, _MAX_BITS))]
         position = F.array_position(F.lit(largest).cast("array<string>"), F.col("invoice_no"))
         bit = F.get(F.lit([0] + [1 << index for index in range(len(largest))]), position)
         articles = lines.groupBy("stock_code").agg(
@@ -52,7 +55,7 @@ class Baskets:
         common = self.articles.where(F.col("baskets") >= min_baskets)
         ordinary = self.lines.where(~F.col("invoice_no").isin(self.largest))
         lines = lookup(ordinary, common, ["stock_code"])
-        lines = lines.select("invoice_no", "stock_code", "in_largest")
+        lines = materialize(lines.select("invoice_no", "stock_code", "in_largest"))
         met = fan_out_join(
             lines.toDF("invoice_no", "code_a", "bits_a"),
             lines.toDF("invoice_no", "code_b", "bits_b"),
