@@ -32,6 +32,8 @@ NOT_ONE_OBJECT = [
     '{"InvoiceNo": "1",}',
     "{'InvoiceNo': '1'}",
     '{"InvoiceNo": "1", "rating": NaN}',
+    '{"images": [{"url": "a"], "InvoiceNo": "1"}',
+    r'{"title": "\u605", "InvoiceNo": "1"}',
     b'{"InvoiceNo": "\xff"}',
 ]
 

@@ -28,17 +28,20 @@ def with_json_record(
 ) -> DataFrame:
     """Add `record`: the fields of the text if it is exactly one valid JSON object, else null.
 
-    A field of the wrong type is null alone, and text fields take any value as its JSON text.
-    Spark respells fractions on the way, 12345678.0 as 1.2345678E7. The rare text in which that may
-    have hit a `verbatim` field is parsed again, with the number in quotes.
+    A field of the wrong type is null alone, and text fields take any value as its JSON text. Those
+    named in `verbatim` also keep the spelling of numbers. Most texts are parsed just once.
     """
     envelope = _parse_enveloped(F.try_validate_utf8(text), schema)
     parsed = rows.withColumn("record", evaluated_once(_only_value(envelope)))
     record = F.col("record")
+    # Spark can read past damage within one value, and then leaves only that field null.
+    has_gap = reduce(or_, [record[name].isNull() for name in schema.names])
+    damaged = has_gap & F.json_object_keys(text).isNull()
+    # It also respells fractions, 12345678.0 as 1.2345678E7, unless they are in quotes.
     respelled = reduce(or_, [record[name].rlike(_JAVA_DOUBLE) for name in verbatim])
     number_field = rf'("(?:{"|".join(verbatim)})"\s*+:\s*+)({_JSON_NUMBER})'
-    reparsed = _parse_enveloped(F.regexp_replace(text, number_field, '$1"$2"'), schema)
-    exact = F.when(respelled, F.get(reparsed["values"], 0)).otherwise(record)
+    quoted = _parse_enveloped(F.regexp_replace(text, number_field, '$1"$2"'), schema)
+    exact = F.when(damaged, None).when(respelled, F.get(quoted["values"], 0)).otherwise(record)
     return parsed.withColumn("record", evaluated_once(exact))
 
 
