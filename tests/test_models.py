@@ -105,6 +105,11 @@ def test_the_future_does_not_reach_churn_scores(odd):
     assert all(0 < score < 1 for score in blind.values())
 
 
+def test_products_without_any_review_are_scored_too(odd):
+    scores = score_product_churn(odd.sales(), odd.reviews().limit(0)).toPandas().churn_score
+    assert scores.between(0, 1).all() and scores.nunique() > 1
+
+
 def test_the_forecast_beats_repeating_the_last_week(medium):
     forecast = forecast_daily_quantity(medium.sales()).collect()
     last_week = Counter()
@@ -174,6 +179,11 @@ def test_recommendations_run_short_only_when_articles_do(odd):
         assert own.score.is_monotonic_decreasing and np.isfinite(own.score).all()
 
 
+def test_neither_the_future_nor_the_row_order_reaches_recommendations(odd):
+    past = odd.sales().where(F.col("invoice_date") < date(2011, 10, 1)).repartition(5)
+    assert_rows(recommend_products(past), rows_of(recommend_products(odd.sales())))
+
+
 def test_planted_themes_are_told_apart(spark):
     # The reviews are made up for the test: each complaint draws its words from one theme.
     random = Random(0)

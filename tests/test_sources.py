@@ -1,15 +1,19 @@
 """Files, topics, tables, scratch space and the database."""
 
+import csv
 import gzip
 from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tests import building as build
 from tests.comparing import assert_rows, rows_of
+from tillflow.operators.decode import parse_sales_lines
+from tillflow.schemas import SENT_SALES
 from tillflow.session import default_setting
 from tillflow.sources.database import DatabaseTable
 from tillflow.sources.files import read_csv_lines, read_jsonl_lines
@@ -29,6 +33,14 @@ def test_csv_files_lose_only_their_headers(spark, tmp_path, configure):
     assert found.select("file_name").distinct().count() == 2
 
 
+def test_csv_records_can_span_lines(spark, tmp_path):
+    records = [["1", " a ", 'two\nlines, "quoted"', "", "", "\\", "7", ""], ["2", "short\none"]]
+    with open(tmp_path / "sales.csv", "w", newline="") as file:
+        csv.writer(file).writerows([SENT_SALES.names, *records])
+    parsed = parse_sales_lines(read_csv_lines(spark, str(tmp_path), multi_line=True))
+    assert_rows(parsed.select("record.*"), [records[0], records[1] + [None] * 6])
+
+
 def test_csv_files_in_another_encoding(spark, tmp_path):
     (tmp_path / "old.csv").write_bytes("header\nCRÈME,£2\n".encode("latin-1"))
     assert read_csv_lines(spark, str(tmp_path), "ISO-8859-1").first().line_text == "CRÈME,£2"
@@ -74,6 +86,24 @@ def test_a_kafka_topic_is_read_from_its_start_with_unique_offsets(spark):
     assert_rows(messages, [(5, build.NOON, b"x"), (2**48 + 5, build.NOON, b"x")])
 
 
+def test_kafka_is_sent_only_the_payload(spark):
+    messages = build.lines(spark, "{}").withColumnRenamed("line_text", "payload")
+    with patch.object(DataFrameWriter, "options", autospec=True) as options:
+        KafkaTopic("broker:9092", "sales", {"kafka.acks": "all"}).send(messages)
+    assert options.call_args.args[0]._df.columns == ["value"]
+    assert options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "topic": "sales",
+        "kafka.acks": "all",
+    }
+
+
+def test_delta_is_told_which_batch_it_appends(spark, lake):
+    with patch.object(DataFrameWriter, "save") as save:
+        Table(lake.root, "delta").append_once(spark.range(1), BatchId("stream", 3))
+    save.assert_called_once_with(lake.root, "delta", "append", txnAppId="stream", txnVersion=3)
+
+
 def test_a_batch_that_stopped_while_moving_in_is_completed_once(spark, lake):
     table, rows, move = lake.table("numbers"), spark.range(0, 9, 1, 3), Folder.move
 

@@ -50,6 +50,19 @@ def test_a_line_counts_once_per_review_by_its_customer(spark):
     assert_rows(summaries.quantity_by_country(weighted), [("France", 12)])
 
 
+def test_plain_sales_give_the_quantities_really_sold(spark):
+    sales = build.sales(spark, build.sale(), build.sale(customer_id=None))
+    weighted = StoredPairs(sales).weighted("country")
+    assert_rows(summaries.quantity_by_country(weighted), [("France", 12)])
+
+
+def test_sales_can_be_joined_on_other_keys(spark):
+    reviews = build.reviews(spark, build.review(), build.review(asin="M1", user_id="8"))
+    sales = build.sales(spark, build.sale())
+    joined = join_reviews(sales, reviews, sales_key="stock_code", review_key="asin")
+    assert_rows(joined.select("stock_code", "asin", "user_id"), [("M1", "M1", "8")])
+
+
 def test_ratings_are_judged_after_rounding_half_up(spark):
     weighted = weighted_products(
         spark,

@@ -30,6 +30,7 @@ command = Commands()
 CSV = {
     **argument("csv", "invoice CSV files with a header"),
     **argument("--encoding", "the encoding of the CSV files", default="UTF-8"),
+    **argument("--multi-line", "allow line breaks within quotes", action="store_true"),
 }
 JSONL = argument("jsonl", "review JSON Lines files")
 SOURCE = argument("source", "the table to read")
@@ -44,7 +45,7 @@ TABLE_NAME = argument("name", "the name of the table")
 
 
 def _csv_lines(call: Call) -> DataFrame:
-    return read_csv_lines(call.spark, call.args.csv, call.args.encoding)
+    return read_csv_lines(call.spark, call.args.csv, call.args.encoding, call.args.multi_line)
 
 
 def _jsonl_lines(call: Call) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.measures import is_purchase
 from tillflow.functions.text import is_filled
+from tillflow.models.layout import in_fixed_layout
 from tillflow.operators.skew import lookup, running_sums, top_per_group
 from tillflow.sources.scratch import materialize
 
@@ -65,13 +66,14 @@ def _taste_groups(bought: DataFrame, max_groups: int) -> DataFrame:
     customers = materialize(
         bought.groupBy("customer_id").agg(F.count("*").alias("articles"), hashes.alias("hashes"))
     )
-    groups = min(max_groups, isqrt(customers.count()))
+    count = customers.count()
+    groups = min(max_groups, isqrt(count))
     if groups < 2:
         return customers.select("customer_id", "articles", F.lit(0).alias("taste"))
     hashing = HashingTF(
         numFeatures=_DIMENSIONS, binary=True, inputCol="hashes", outputCol="features"
     )
-    points = hashing.transform(customers)
+    points = hashing.transform(in_fixed_layout(customers, count, "customer_id"))
     learner = KMeans(k=groups, distanceMeasure="cosine", initMode="random", maxIter=10, seed=0)
     grouped = learner.setPredictionCol("taste").fit(points).transform(points)
     return materialize(grouped.select("customer_id", "articles", "taste"))

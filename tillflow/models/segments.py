@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.measures import is_purchase
 from tillflow.functions.text import is_filled
+from tillflow.models.layout import in_fixed_layout
 from tillflow.session import run_together
 from tillflow.settings import Period
 from tillflow.sources.scratch import materialize
@@ -30,10 +31,12 @@ def segment_customers(
             F.sum("quantity").alias("total_quantity"),
         )
     )
-    if customers.isEmpty():
+    count = customers.count()
+    if not count:
         return customers.withColumn("segment", F.lit(0))
     measures = [F.col("days_since_purchase"), F.log("purchase_days"), F.log("total_quantity")]
-    points = customers.withColumn("features", _standardized(customers, measures))
+    features = _standardized(customers, measures)
+    points = in_fixed_layout(customers, count, "customer_id").withColumn("features", features)
     learners = [
         KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment") for seed in range(starts)
     ]

@@ -16,13 +16,26 @@ from tillflow.operators.skew import fan_out_join, lookup
 
 def keyed_by_customer(reviews: DataFrame) -> DataFrame:
     """The reviews that have an author, with `user_id` as text and repeated as `customer_id`."""
-    author = F.col("user_id").cast("string")
-    return reviews.where(author.isNotNull()).withColumns({"user_id": author, "customer_id": author})
+    return _keyed(reviews, "user_id", "customer_id")
 
 
-def join_reviews(sales: DataFrame, reviews: DataFrame, how: str = "inner") -> DataFrame:
-    """Every pair: the sale's columns, then the review's. A left join keeps unreviewed sales."""
-    return fan_out_join(sales, keyed_by_customer(reviews), ["customer_id"], how)
+def _keyed(reviews: DataFrame, review_key: str, sales_key: str) -> DataFrame:
+    text = F.col(review_key).cast("string")
+    return reviews.where(text.isNotNull()).withColumns({review_key: text, sales_key: text})
+
+
+def join_reviews(
+    sales: DataFrame,
+    reviews: DataFrame,
+    how: str = "inner",
+    sales_key: str = "customer_id",
+    review_key: str = "user_id",
+) -> DataFrame:
+    """Every pair: the sale's columns, then the review's. A left join keeps unreviewed sales.
+
+    A shop whose reviews name its own articles can join on those instead of on the customer.
+    """
+    return fan_out_join(sales, _keyed(reviews, review_key, sales_key), [sales_key], how)
 
 
 def author_totals(reviews: DataFrame) -> DataFrame:
@@ -57,17 +70,18 @@ def weigh(bought: DataFrame, authors: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredPairs:
-    """The pairs that a joined table lists."""
+    """The pairs that a joined table lists. Plain sales count as one unrated pair per line."""
 
     joined: DataFrame
 
     def weighted(self, *columns: str) -> DataFrame:
         """The sale columns, with `pair_quantity`, `review_count` and `rating_sum` to add up."""
+        rating = finite_rating() if "rating" in self.joined.columns else F.lit(None)
         return self.joined.select(
             *columns,
             F.col("quantity").cast("bigint").alias("pair_quantity"),
-            finite_rating().isNotNull().cast("bigint").alias("review_count"),
-            finite_rating().cast("double").alias("rating_sum"),
+            rating.isNotNull().cast("bigint").alias("review_count"),
+            rating.cast("double").alias("rating_sum"),
         )
 
 

@@ -1,30 +1,44 @@
 """Exported text files, read as rows of `file_name` and `line_text`.
 
-A record never spans lines, so a large file is split over many tasks. Lines are parsed later, which
-lets a job keep the text of those it rejects.
+Lines are parsed later, which lets a job keep the text of those it rejects.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.schemas import SENT_SALES
 
 # Two Unicode noncharacters. No text holds them, so as a separator they leave a line in one piece.
 _NO_SEPARATOR = "\ufdd0\ufdd1"
-
-
-def read_csv_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """The lines of invoice CSV files without their headers. Spark logs any unexpected header."""
-    header = ",".join(SENT_SALES.names)
-    reader = spark.read.schema(StructType().add(header, "string"))
-    lines = reader.csv(path, sep=_NO_SEPARATOR, quote="", header=True, encoding=encoding)
-    return _with_file_names(lines)
+_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_csv_lines(
+    spark: SparkSession, path: str, encoding: str = "UTF-8", multi_line: bool = False
+) -> DataFrame:
+    """The lines of invoice CSV files without their headers. Spark logs any unexpected header.
+
+    With `multi_line`, a quoted field may hold line breaks and its record counts as one line. A
+    file can then no longer be split over several tasks.
+    """
+    reader = spark.read.options(header=True, encoding=encoding)
+    if not multi_line:
+        whole_line = StructType().add(",".join(SENT_SALES.names), "string")
+        lines = reader.csv(path, whole_line, sep=_NO_SEPARATOR, quote="")
+        return _with_file_names(lines, lines[0])
+    # Spark keeps the text of a record only if it is malformed; the others are written out again.
+    schema = f"{SENT_SALES.toDDL()}, malformed string"
+    reader = reader.options(multiLine=True, columnNameOfCorruptRecord="malformed", **_CSV)
+    rewritten = F.to_csv(F.struct(*SENT_SALES.names), _CSV)
+    text = F.coalesce(F.btrim("malformed", F.lit("\r\n")), rewritten)
+    return _with_file_names(reader.csv(path, schema), text)
 
 
 def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of JSON Lines files."""
-    return _with_file_names(spark.read.text(path))
+    return _with_file_names(spark.read.text(path), F.col("value"))
 
 
-def _with_file_names(lines: DataFrame) -> DataFrame:
-    return lines.select("_metadata.file_path", lines[0]).toDF("file_name", "line_text")
+def _with_file_names(rows: DataFrame, text: Column) -> DataFrame:
+    return rows.select(F.col("_metadata.file_path").alias("file_name"), text.alias("line_text"))
