@@ -100,6 +100,7 @@ def test_an_upsert_stores_the_whole_winner_once(spark, lake):
     )
 
     maintain.upsert_reviews(build.messages(spark, *sent), table)
+    maintain.upsert_reviews(build.messages(spark, sent[0]), table)
     winners = [build.review(asin=asin, text="Edited.") for asin in ("A1", "A3")]
     winners.append(build.review(asin="A2", timestamp_ms=later))
     assert_rows(table.read(spark), [winner.values() for winner in winners])

@@ -11,6 +11,7 @@ from tillflow import Period
 from tillflow.operators import products, skew, summaries
 from tillflow.operators.decode import decode_sales
 from tillflow.operators.pairs import CountedPairs
+from tillflow.session import sized_for_join
 from tillflow.sources.dataset import Dataset
 
 
@@ -76,6 +77,14 @@ def test_spark_can_split_a_lookup_into_a_grouped_table(spark, configure, many_ta
     assert "skew=true" in executed_plan(joined)
 
 
+def test_a_small_batch_spares_a_large_table_its_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    table, batch = keyed(spark, 10_000, 0, "a"), keyed(spark, 10_000, 0, "b").where("b < 20")
+    with sized_for_join(batch, table) as sized:
+        plan = executed_plan(skew.fan_out_join(sized, table, ["key"]))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_sums_equal_a_plain_window(spark, many_tasks, keys):
     rows = keyed(spark, 3000, 2000, "a")

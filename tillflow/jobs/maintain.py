@@ -1,6 +1,7 @@
 """Bringing stored tables up to date with a batch of messages."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillflow.operators import increments
 from tillflow.operators.decode import decode_reviews, decode_sales
@@ -9,9 +10,10 @@ from tillflow.operators.summaries import quantity_by_date
 from tillflow.schemas import REVIEWS
 from tillflow.settings import Period
 from tillflow.sources.scratch import materialize
-from tillflow.sources.tables import Table, VersionedTable
+from tillflow.sources.tables import Table, VersionedTable, no_rows
 
 _REBUILT = "rebuilt"
+_UPSERTED = "upserted"
 
 
 def append_new_invoices(messages: DataFrame, sales: Table) -> None:
@@ -26,13 +28,22 @@ def upsert_reviews(
 ) -> DataFrame:
     """Merge messages into the review table, and return its reviews with each one's `outcome`.
 
-    A table that has no version yet starts from the `initial` reviews.
+    A table that has no version yet starts from the `initial` reviews. After a first merge it holds
+    each review once, so later ones copy the reviews that no message touches without a shuffle.
     """
-    spark = messages.sparkSession
-    stored = reviews.read(spark) if initial is None or reviews.labels(spark) else initial
+    spark, key = messages.sparkSession, increments.REVIEW_KEY
+    labels = reviews.labels(spark)
+    stored = reviews.read(spark) if labels or initial is None else initial
     incoming = decode_reviews(messages, keep=["msg_offset"])
+    untouched = no_rows(spark, REVIEWS)
+    if labels[-1:] == [_UPSERTED]:
+        incoming = materialize(incoming)
+        touched = incoming.select(*key).distinct()
+        untouched = stored.join(touched, key, "left_anti")
+        stored = stored.join(touched, key, "left_semi")
     merged = materialize(increments.latest_reviews(stored, incoming))
-    reviews.commit(merged.select(*REVIEWS.names), "upsert")
+    merged = merged.unionByName(untouched.withColumn("outcome", F.lit("kept")))
+    reviews.commit(merged.drop("outcome"), _UPSERTED)
     return merged
 
 

@@ -1,4 +1,8 @@
-"""Customer sentiment from the wording of reviews, with ratings as labels."""
+"""Customer sentiment from the wording of reviews, with ratings as labels.
+
+The model is a logistic regression on the words and word pairs of title and text. The pairs tell
+"not bad" from "bad".
+"""
 
 from datetime import date
 
@@ -14,15 +18,34 @@ from tillflow.functions.text import review_wording, words
 from tillflow.settings import RatingRules
 from tillflow.sources.scratch import scratch_folder
 
+# The weight of the penalty against the sum of the examples' losses. It fades as they grow.
+_PENALTY = 20
+
+
+def train_sentiment(labelled: DataFrame, examples: int, path: str) -> None:
+    """Fit a model to that many reviews with `is_positive`, and store it at a new path."""
+    # Without standardization the penalty holds back rare terms most.
+    learner = LogisticRegression(
+        regParam=_PENALTY / examples, standardization=False, maxIter=30, tol=1e-4
+    )
+    training = _with_features(labelled).withColumn("label", F.col("is_positive").cast("double"))
+    learner.fit(training).save(path)
+
+
+def score_sentiment(reviews: DataFrame, path: str) -> DataFrame:
+    """Add `positive_score`: the stored model's chance that the review is positive."""
+    scored = LogisticRegressionModel.load(path).transform(_with_features(reviews))
+    score = vector_to_array("probability")[1]
+    return scored.select(*reviews.columns, score.alias("positive_score"))
+
 
 def score_later_reviews(
     reviews: DataFrame, learn_before: date = date(2011, 7, 1), rules: RatingRules = RatingRules()
 ) -> DataFrame:
-    """Learn from the reviews written before a day, and score the others by title and text alone.
+    """Learn from the reviews written before a day, and score the others by their wording alone.
 
-    `positive_score` is the chance of `is_positive`, a rating that would raise no alert. The model
-    is a logistic regression on words and word pairs; the pairs tell "not bad" from "bad". Without
-    examples of both kinds, every review gets the smoothed share of positive ones.
+    A review `is_positive` if its rating would raise no alert. Without examples of both kinds,
+    every review gets the smoothed share of positive ones.
     """
     labelled = reviews.where(is_on_star_scale()).withColumn(
         "is_positive", F.col("rating") >= rules.alert_below
@@ -31,24 +54,12 @@ def score_later_reviews(
     later = labelled.where(~written_before(learn_before))
     examples, positives = earlier.agg(F.count("*"), F.count_if("is_positive")).first()
     if 0 < positives < examples:
-        later = _fit(earlier, examples).transform(_with_features(later))
-        score = vector_to_array("probability")[1]
+        path = f"{scratch_folder(reviews.sparkSession)}/model"
+        train_sentiment(earlier, examples, path)
+        scored = score_sentiment(later, path)
     else:
-        score = F.lit((positives + 1) / (examples + 2))
-    identity = ["user_id", "asin", "timestamp_ms"]
-    return later.select(*identity, "is_positive", score.alias("positive_score"))
-
-
-def _fit(labelled: DataFrame, examples: int) -> LogisticRegressionModel:
-    # Without standardization the penalty holds back rare terms most. It fades with more examples.
-    learner = LogisticRegression(
-        regParam=20 / examples, standardization=False, maxIter=30, tol=1e-4
-    )
-    training = _with_features(labelled).withColumn("label", F.col("is_positive").cast("double"))
-    # A freshly fitted model holds on to its session, which cannot always be shipped to tasks.
-    path = f"{scratch_folder(labelled.sparkSession)}/model"
-    learner.fit(training).save(path)
-    return LogisticRegressionModel.load(path)
+        scored = later.withColumn("positive_score", F.lit((positives + 1) / (examples + 2)))
+    return scored.select("user_id", "asin", "timestamp_ms", "is_positive", "positive_score")
 
 
 def _with_features(reviews: DataFrame) -> DataFrame:

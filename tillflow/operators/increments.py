@@ -9,6 +9,9 @@ from tillflow.operators.skew import fan_out_join
 from tillflow.schemas import REVIEWS
 from tillflow.sources.scratch import materialize
 
+# Versions of one review share these columns.
+REVIEW_KEY = ["user_id", "asin"]
+
 
 def new_invoice_lines(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming lines of numbered invoices that the stored sales do not hold.
@@ -29,7 +32,7 @@ def latest_reviews(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     `incoming` also has `msg_offset`. Among versions of the same time, the last message wins, and
     failing that the best rating. Versions without an author or an article are left out.
     """
-    key = ["user_id", "asin"]
+    key = REVIEW_KEY
     precedence = ["timestamp_ms", "msg_offset", "rating"]
     others = [name for name in REVIEWS.names if name not in key + precedence]
     version = F.struct(*precedence, *others)

@@ -72,6 +72,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def sized_for_join(batch: DataFrame, table: DataFrame) -> Iterator[DataFrame]:
+    """Let Spark know a batch's real size before it is joined to a large table.
+
+    A small batch is then broadcast from the start. Left to find out at run time, Spark would have
+    shuffled the table by then.
+    """
+    if fits_broadcast(table):
+        yield batch
+        return
+    with cached(batch):
+        batch.count()
+        yield batch.select("*")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -13,6 +13,7 @@ from tillflow.operators import summaries
 from tillflow.operators.decode import decode_reviews, decode_sales, parse_sales_messages
 from tillflow.operators.pairs import author_totals, customer_totals, weigh
 from tillflow.operators.skew import top_per_group
+from tillflow.session import sized_for_join
 from tillflow.settings import Period, RatingRules
 from tillflow.sources.scratch import materialize
 from tillflow.sources.tables import BatchId, Table
@@ -37,8 +38,9 @@ def track_quantity_by_country(
     totals = RunningTotals(run, ["country"])
 
     def update(sales: DataFrame, batch: BatchId) -> None:
-        weighted = weigh(customer_totals(sales, "country"), authors)
-        summary.replace(summaries.quantity_by_country(totals.add(weighted, batch)))
+        with sized_for_join(customer_totals(sales, "country"), authors) as bought:
+            so_far = totals.add(weigh(bought, authors), batch)
+        summary.replace(summaries.quantity_by_country(so_far))
 
     sales = decode_sales(messages, lenient_dates=True).where(period.contains())
     return run.for_each_batch(sales.select("customer_id", "country", "quantity"), update)
@@ -57,8 +59,9 @@ def track_rating_alerts(
     totals = RunningTotals(run, ["description"])
 
     def update(reviews: DataFrame, batch: BatchId) -> None:
-        weighted = weigh(bought, author_totals(reviews))
-        alerts.replace(summaries.low_rating_alerts(totals.add(weighted, batch), rules))
+        with sized_for_join(author_totals(reviews), bought) as authors:
+            so_far = totals.add(weigh(bought, authors), batch)
+        alerts.replace(summaries.low_rating_alerts(so_far, rules))
 
     return run.for_each_batch(decode_reviews(messages).select("user_id", "rating"), update)
 

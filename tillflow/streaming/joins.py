@@ -15,7 +15,7 @@ from tillflow.functions.numbers import floor_div
 from tillflow.operators.decode import decode_reviews, decode_sales, with_stored_names
 from tillflow.operators.pairs import join_reviews, keyed_by_customer
 from tillflow.operators.skew import fan_out_join
-from tillflow.session import cached, fits_broadcast
+from tillflow.session import sized_for_join
 from tillflow.sources.tables import BatchId, Table, VersionedTable
 from tillflow.streaming.run import StreamRun
 from tillflow.streaming.state import History
@@ -42,13 +42,8 @@ def enrich_sales(
 
     def join_batch(sales: DataFrame, batch: BatchId) -> None:
         current = with_stored_names(reviews.read(sales.sparkSession))
-        if fits_broadcast(current):
-            joined.append_once(join_reviews(sales, current, how), batch)
-            return
-        with cached(sales):
-            # Once it is cached its size is known, and a small batch spares the reviews a shuffle.
-            sales.count()
-            joined.append_once(join_reviews(sales, current, how), batch)
+        with sized_for_join(sales, current) as sized:
+            joined.append_once(join_reviews(sized, current, how), batch)
 
     keep = ["msg_offset"] if with_offsets else []
     return run.for_each_batch(decode_sales(messages, lenient_dates=True, keep=keep), join_batch)
