@@ -1,10 +1,13 @@
 """The command line, from real files to the dashboard's tables."""
 
+import inspect
+
 import pytest
 
 from tests import building as build
 from tests.comparing import assert_rows
 from tillflow.cli import main
+from tillflow.cli.reports import REPORTS
 from tillflow.sources.database import DatabaseTable
 
 
@@ -135,6 +138,22 @@ def test_exporting_with_credentials(spark, tillflow, tables, monkeypatch):
     assert DatabaseTable(url, "shop.sales").count(spark) == 3
 
 
+def test_reports_on_any_tables_and_period(tillflow, table, tables):
+    tillflow("report top-products @sales --start 2011-01-01 --output @top")
+    assert_rows(table("top"), [(1, "BOWL", 32.0)])
+    shown = tillflow("report churn-risk @sales --reviews @reviews --end 2011-01-31 --min-reviews 2")
+    assert "MUG, BLUE" in shown and "BOWL" not in shown
+    with pytest.raises(ValueError, match="needs --reviews"):
+        tillflow("report churn-risk @sales")
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_needs_nothing_but_sales_and_reviews(name):
+    parameters = inspect.signature(REPORTS[name]).parameters.values()
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    assert required in (["sales"], ["sales", "reviews"])
+
+
 def test_a_ready_made_query(tillflow, table, small_shop):
     tillflow(f"query top_products {small_shop} --output @top")
     assert table("top").count() == 10

@@ -3,7 +3,7 @@
 import argparse
 from collections.abc import Sequence
 
-from tillflow.cli import batch, streams
+from tillflow.cli import batch, reports, streams
 from tillflow.cli.arguments import Call
 
 
@@ -11,8 +11,8 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser("tillflow", description="Sales and review analytics on Spark.")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    batch.command.add_to(subcommands)
-    streams.command.add_to(subcommands)
+    for module in (batch, streams, reports):
+        module.command.add_to(subcommands)
     return parser
 
 

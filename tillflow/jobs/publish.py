@@ -1,5 +1,6 @@
 """Publishing the records of exported files to a topic."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -10,6 +11,8 @@ from tillflow.functions.text import strip_white_space
 from tillflow.operators.decode import parse_review_lines, parse_sales_lines
 from tillflow.sources.topics import Topic
 
+log = logging.getLogger(__name__)
+
 
 class Published(NamedTuple):
     """How many lines became messages, and how many could not."""
@@ -37,4 +40,6 @@ def _send(lines: DataFrame, payload: Column, topic: Topic) -> Published:
         counts, F.count("payload").alias("sent"), F.count_if(F.isnull("payload")).alias("rejected")
     )
     topic.send(messages.dropna(subset="payload"))
-    return Published(**counts.get)
+    published = Published(**counts.get)
+    log.info("%d lines sent, %d rejected", *published)
+    return published
