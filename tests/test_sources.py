@@ -1,4 +1,4 @@
-"""Files, topics, tables, scratch space and the database."""
+"""Files, topics, tables, scratch space and the database. The files are made up for the tests."""
 
 import csv
 import gzip

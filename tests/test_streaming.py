@@ -1,5 +1,6 @@
 """Streams give the same results however they are cut into batches, stopped and replayed."""
 
+import os
 import time
 from datetime import timedelta
 from pathlib import Path
@@ -217,6 +218,7 @@ def test_finished_sales_do_not_gain_later_reviews(spark, sales_topic, output, ru
 
 
 def test_raw_messages_keep_their_bytes(spark, sales_topic, review_topic, output, run):
+    # The corrupted payloads are made up for the test.
     for offset, payload in enumerate([b"\xff\x00", None]):
         sales_topic.add(build.message(offset, payload))
         review_topic.add(build.message(offset, b""))
@@ -228,6 +230,15 @@ def test_raw_messages_keep_their_bytes(spark, sales_topic, review_topic, output,
     )
 
 
+def test_old_files_that_are_added_later_are_not_skipped(spark, sales_topic, output, run):
+    for offset, age_days in enumerate([0, 0, 400]):
+        sales_topic.add(build.message(offset, build.sale_payload()))
+        modified = time.time() - age_days * 86_400
+        os.utime(sales_topic.folder / f"{offset}.parquet", (modified, modified))
+        ingest.ingest_sales(sales_topic.stream(), output, run).awaitTermination()
+    assert output.read(spark).count() == 3
+
+
 def test_a_following_stream_waits_for_more(spark, sales_topic, output, run):
     following = StreamRun(run.checkpoint, follow=True)
     query = ingest.ingest_sales(sales_topic.stream(), output, following)

@@ -16,6 +16,9 @@ from tillflow.sources.scratch import materialize
 
 _OFFSET_BITS = 48
 _MESSAGES_PER_TASK = 1_000_000
+# A backlog is taken in micro-batches of at most this size, so that a failure loses little work.
+_MESSAGES_PER_BATCH = 1_000_000_000
+_BYTES_PER_BATCH = 64 << 30
 
 
 @dataclass(frozen=True)
@@ -27,8 +30,7 @@ class KafkaTopic:
     options: dict[str, str] = field(default_factory=dict)
 
     def _options(self, **own: object) -> dict[str, object]:
-        given = {key: value for key, value in own.items() if value is not None}
-        return {"kafka.bootstrap.servers": self.servers, **given, **self.options}
+        return {"kafka.bootstrap.servers": self.servers, **own, **self.options}
 
     def _reading(self, **own: object) -> dict[str, object]:
         """A topic with few partitions, or one that is heavy, is still read by many tasks."""
@@ -45,7 +47,7 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         """The topic from its first message, with at most `batch_size` messages per micro-batch."""
-        options = self._reading(maxOffsetsPerTrigger=batch_size)
+        options = self._reading(maxOffsetsPerTrigger=batch_size or _MESSAGES_PER_BATCH)
         return _as_messages(spark.readStream.format("kafka").options(**options).load())
 
     def send(self, messages: DataFrame) -> None:
@@ -76,10 +78,13 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         """The topic from its first message, with at most `batch_size` files per micro-batch."""
-        reader = spark.readStream.schema(MESSAGES).option("recursiveFileLookup", True)
+        # By default Spark would skip files that are a week older than the newest it has seen.
+        reader = spark.readStream.schema(MESSAGES).option("maxFileAge", "36500d")
         if batch_size:
             reader = reader.option("maxFilesPerTrigger", batch_size)
-        return reader.parquet(self.path)
+        else:
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_BATCH)
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
     def send(self, messages: DataFrame) -> None:
         """Add one message per row; readers see all of them or none. Other columns are kept too."""
