@@ -11,6 +11,9 @@ from tests.odd_shop import write_empty_shop, write_odd_shop
 from tillflow.session import build_session
 from tillflow.sources.tables import Lake
 
+# Tests run many small plans once each, which an optimizing compiler only slows down.
+QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -22,7 +25,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={home}",
     }
     session = build_session("tests", overrides=settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -20,6 +20,13 @@ _TELLING_SHARE = 0.005
 # The steps of the model share the complaints between them, but each takes at least this many.
 _LEAST_PER_STEP = 4_000
 _LABEL_WORDS = 6
+# Flatter priors than Spark's keep short texts from settling early on a poor split.
+_LEARNING = {
+    "docConcentration": [0.5],
+    "optimizeDocConcentration": False,
+    "topicConcentration": 1.0,
+    "learningOffset": 1,
+}
 
 
 def complaint_topics(
@@ -48,7 +55,7 @@ def complaint_topics(
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
     documents = counter.transform(documents)
     rate = min(1.0, max(1 / steps, _LEAST_PER_STEP / count))
-    learner = LDA(k=topics, maxIter=steps, subsamplingRate=rate, learningOffset=1, seed=0)
+    learner = LDA(k=topics, maxIter=steps, subsamplingRate=rate, seed=0, **_LEARNING)
     model = learner.fit(documents.where("voiced"))
     described = model.describeTopics(_LABEL_WORDS).orderBy("topic").collect()
     labels = [", ".join(vocabulary[index] for index in row.termIndices) for row in described]
