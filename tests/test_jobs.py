@@ -5,16 +5,18 @@ The broken lines are made up for the tests.
 
 import json
 from datetime import date
-from unittest.mock import patch
 
 import pytest
 
 from tests import building as build
-from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, executed_plan, rows_of
+from tests.failing import stopping_after, stopping_at
+from tillflow import Period
 from tillflow.jobs import chain, load, maintain, publish, summarize, warehouse
 from tillflow.operators.summaries import stack_summaries
 from tillflow.plans import ingestion_sql, tables_sql
 from tillflow.sources.dataset import Dataset
+from tillflow.sources.folders import Folder
 from tillflow.sources.tables import Table
 from tillflow.sources.topics import FolderTopic
 from tillflow.sources.warehouse import WarehouseTable
@@ -90,6 +92,16 @@ def test_appending_invoices_again_adds_nothing_and_rewrites_nothing(spark, data,
     assert_matches_sql(table.read(spark), tables_sql.SALES_WITH_NEW_INVOICES, data.folder)
 
 
+def test_an_append_that_stopped_halfway_loses_no_line(spark, lake, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": 1})
+    table, messages = lake.table("sales"), build.messages(spark, *[build.sale_payload()] * 3)
+    with stopping_after(Folder, "move"):
+        maintain.append_new_invoices(messages, table)
+    assert table.read(spark).count() < 3
+    maintain.append_new_invoices(messages, table)
+    assert table.read(spark).count() == 3
+
+
 def test_an_upsert_stores_the_whole_winner_once(spark, lake):
     table, later = lake.versioned_table("reviews"), build.review()["timestamp_ms"] + 1
     stored = build.reviews(spark, build.review(), build.review(asin="A2", timestamp_ms=later))
@@ -136,7 +148,7 @@ def test_a_batch_is_merged_into_the_daily_summary_once(spark, lake):
 @pytest.mark.parametrize("step", ["ingest_reviews", "join_and_refresh"])
 def test_a_stopped_chain_is_finished_by_the_next_run(data, lake, step):
     inputs = data.sales_csv_lines(), data.review_jsonl_lines(), lake
-    with patch.object(chain, step, side_effect=OSError("power cut")), pytest.raises(OSError):
+    with stopping_at(chain, step):
         chain.files_to_dashboard(*inputs)
     summaries = stack_summaries(chain.files_to_dashboard(*inputs))
     assert_matches_sql(summaries, ingestion_sql.SUMMARIES_OF_FILES, data.folder)
@@ -151,6 +163,15 @@ def test_a_reloaded_warehouse_table_holds_each_row_once(spark, data):
     assert spark.sql(f"SHOW PARTITIONS {table.name}").count() == totals.count()
 
 
+def test_reading_a_period_opens_only_its_months(spark, data):
+    table = WarehouseTable.scratch(spark, "sales")
+    spring = Period(date(2011, 3, 9), date(2011, 5, 2))
+    table.replace(data.sales())
+    rows = table.read(spark, spring)
+    assert_rows(rows.drop("month"), rows_of(data.sales(spring)))
+    assert "PartitionFilters: [isnotnull(month" in executed_plan(rows)
+
+
 @pytest.fixture
 def fragmented(spark):
     """A table with one month in one file, and two months, one of them null, in three files."""
@@ -186,13 +207,8 @@ def test_compaction_aims_for_the_given_file_size(spark, lake, configure):
 
 
 def test_a_compaction_that_stops_midway_loses_no_row(spark, fragmented, lake):
-    before, relocate = rows_of(fragmented.read(spark)), WarehouseTable.relocate_month
-
-    def relocate_then_fail(*args):
-        relocate(*args)
-        raise OSError("power cut")
-
-    with patch.object(WarehouseTable, "relocate_month", relocate_then_fail), pytest.raises(OSError):
+    before = rows_of(fragmented.read(spark))
+    with stopping_after(WarehouseTable, "relocate_month"):
         warehouse.compact(spark, fragmented, lake.root)
     assert sorted(file_counts(spark, fragmented).values()) == [1, 1, 3]
     assert_rows(fragmented.read(spark), before)

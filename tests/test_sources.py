@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tests import building as build
 from tests.comparing import assert_rows, rows_of
+from tests.failing import stopping_after, stopping_at
 from tillflow.operators.decode import parse_sales_lines
 from tillflow.schemas import SENT_SALES
 from tillflow.session import default_setting
@@ -105,13 +106,8 @@ def test_delta_is_told_which_batch_it_appends(spark, lake):
 
 
 def test_a_batch_that_stopped_while_moving_in_is_completed_once(spark, lake):
-    table, rows, move = lake.table("numbers"), spark.range(0, 9, 1, 3), Folder.move
-
-    def move_then_fail(*args):
-        move(*args)
-        raise OSError("power cut")
-
-    with patch.object(Folder, "move", move_then_fail), pytest.raises(OSError):
+    table, rows = lake.table("numbers"), spark.range(0, 9, 1, 3)
+    with stopping_after(Folder, "move"):
         table.append_once(rows, BatchId("stream", 0))
     for _ in range(2):
         table.append_once(rows, BatchId("stream", 0))
@@ -133,7 +129,7 @@ def test_an_unfinished_version_is_not_read(spark, lake):
     with pytest.raises(FileNotFoundError):
         table.read(spark)
     table.commit(spark.range(1), "first")
-    with patch.object(Folder, "mark", side_effect=OSError("power cut")), pytest.raises(OSError):
+    with stopping_at(Folder, "mark"):
         table.commit(spark.range(2), "second")
     assert table.read(spark).count() == 1
 

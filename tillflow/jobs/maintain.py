@@ -18,6 +18,7 @@ _UPSERTED = "upserted"
 
 def append_new_invoices(messages: DataFrame, sales: Table) -> None:
     """Append the lines of the invoices that the sales table does not hold yet."""
+    sales.finish_appends(messages.sparkSession)
     incoming = decode_sales(messages)
     stored = sales.read_or_empty(messages.sparkSession, incoming.schema)
     sales.append(increments.new_invoice_lines(incoming, stored))
@@ -52,8 +53,10 @@ def backfill_late_reviews(
 ) -> None:
     """Append the pairs of messages that were not among `reviews` when the sales were joined.
 
-    Reviews that the joined table already holds are skipped, so a second run adds nothing.
+    Reviews that the joined table already holds are skipped, so a second run adds nothing. Run it
+    before the same messages are merged into `reviews`, which would hide that they came late.
     """
+    joined.finish_appends(messages.sparkSession)
     incoming = decode_reviews(messages, keep=["msg_offset"])
     paired = joined.read_or_empty(messages.sparkSession, REVIEWS)
     late = materialize(increments.unseen_reviews(incoming, reviews, paired))

@@ -11,6 +11,8 @@ from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import scratch_folder
 
 _COMPLETE = "_COMPLETE"
+# Appends by batch jobs are staged as if they were a stream of this name.
+_APPENDS = "appends"
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -57,11 +59,25 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting the stored ones."""
-        if Folder(rows.sparkSession, self.path).has("_spark_metadata"):
+        table = Folder(rows.sparkSession, self.path)
+        if table.has("_spark_metadata"):
             raise ValueError(
                 f"{self.path} belongs to a streaming file sink, whose readers would miss the rows"
             )
-        rows.write.save(self.path, self.format, "append")
+        if self.format == "delta":
+            rows.write.save(self.path, self.format, "append")
+        else:
+            self.append_once(rows, BatchId(_APPENDS, self.finish_appends(rows.sparkSession)))
+
+    def finish_appends(self, spark: SparkSession) -> int:
+        """Complete an `append` that stopped with only some of its files in; count all so far.
+
+        A job that decides what to append by what the table holds must call this first.
+        """
+        table = Folder(spark, self.path)
+        count = len((table / f"_batches/{_APPENDS}").names())
+        _move_in(_staging(table, BatchId(_APPENDS, count - 1)), table)
+        return count
 
     def append_once(self, rows: DataFrame, batch: BatchId) -> None:
         """Add a micro-batch, so that replaying it after a failure adds nothing more.
@@ -74,10 +90,19 @@ class Table:
             rows.write.save(self.path, self.format, "append", **transaction)
             return
         table = Folder(rows.sparkSession, self.path)
-        staged = table / f"_batches/{batch.stream}/{batch.number}"
+        staged = _staging(table, batch)
         if not staged.has(_COMPLETE):
             rows.write.save(staged.path, self.format, "overwrite")
             staged.mark(_COMPLETE)
+        _move_in(staged, table)
+
+
+def _staging(table: Folder, batch: BatchId) -> Folder:
+    return table / f"_batches/{batch.stream}/{batch.number}"
+
+
+def _move_in(staged: Folder, table: Folder) -> None:
+    if staged.has(_COMPLETE):
         for name in staged.names():
             staged.move(name, table)
 

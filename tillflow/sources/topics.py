@@ -27,7 +27,7 @@ class KafkaTopic:
 
     servers: str
     name: str
-    options: dict[str, str] = field(default_factory=dict)
+    options: dict[str, str] = field(default_factory=dict, repr=False)
 
     def _options(self, **own: object) -> dict[str, object]:
         return {"kafka.bootstrap.servers": self.servers, **own, **self.options}

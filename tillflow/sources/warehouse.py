@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.functions.dates import month_label
+from tillflow.settings import Period
 from tillflow.sources.scratch import scratch_folder
 
 # The name that Spark and Hive give to the partition of null values.
@@ -25,9 +26,13 @@ class WarehouseTable:
         """A table with an unused name, whose files last until the application ends."""
         return cls(f"{prefix}_{uuid.uuid4().hex}", f"{scratch_folder(spark)}/{prefix}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows, with their `month`."""
-        return spark.table(self.name)
+    def read(self, spark: SparkSession, period: Period | None = None) -> DataFrame:
+        """The table's rows with their `month`. Given a period, only its months are opened."""
+        rows = spark.table(self.name)
+        if period is None:
+            return rows
+        in_months = rows["month"].between(f"{period.start:%Y-%m}", f"{period.end:%Y-%m}")
+        return rows.where(in_months & period.contains())
 
     def replace(self, sales: DataFrame) -> None:
         """Create or replace the table. Undated rows go under a null month."""

@@ -31,7 +31,10 @@ _STRETCH = microseconds(timedelta(days=30))
 def track_deliveries(
     messages: DataFrame, path: str, run: StreamRun, pause: timedelta = timedelta(minutes=30)
 ) -> StreamingQuery:
-    """Keep a log at the path for `read_deliveries`. A gap longer than `pause` ends a delivery."""
+    """Keep a log at the path for `read_deliveries`. A gap longer than `pause` ends a delivery.
+
+    The log is numbered by micro-batch, so a new checkpoint needs a new log.
+    """
     gap, log = microseconds(pause), History(Table(path), _LOG)
     ended_in = floor_div(F.col("last_arrival"), _STRETCH)
 
