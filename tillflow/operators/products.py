@@ -28,6 +28,7 @@ def _best_sellers_first() -> list[Column]:
 def top_products(sales: DataFrame, limit: int = 10) -> DataFrame:
     """The products with the highest total sales, ranked from 1."""
     best = sales_by(sales, "description").orderBy(*_best_sellers_first()).limit(limit)
+    # This window has no partitions, but it sees only the rows within the limit.
     rank = F.row_number().over(Window.orderBy(*_best_sellers_first()))
     return best.select(rank.alias("sales_rank"), "description", F.col("total_sales").cast("double"))
 
