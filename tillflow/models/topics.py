@@ -20,6 +20,8 @@ _TELLING_SHARE = 0.005
 # The steps of the model share the complaints between them, but each takes at least this many.
 _LEAST_PER_STEP = 4_000
 _LABEL_WORDS = 6
+# Punctuation, a line break or an emoji.
+_SENTENCE_END = r"[.!?\n\p{So}]|<br />"
 # Flatter priors than Spark's keep short texts from settling early on a poor split.
 _LEARNING = {
     "docConcentration": [0.5],
@@ -79,7 +81,7 @@ def _grievance_words(telling: list[str]) -> Column:
     def is_grievance(sentence: Column) -> Column:
         return F.exists(sentence, lambda word: word.isin(telling))
 
-    sentences = F.transform(F.split(F.coalesce("text", F.lit("")), r"[.!?\n]|<br />"), words)
+    sentences = F.transform(F.split(F.coalesce("text", F.lit("")), _SENTENCE_END), words)
     return F.flatten(F.filter(sentences, is_grievance))
 
 
