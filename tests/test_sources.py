@@ -179,6 +179,14 @@ def test_an_export_that_a_retried_task_doubled_is_loaded_again(spark):
         table.replace(rows)
 
 
+def test_a_cluster_needs_a_database_that_its_executors_reach():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(RuntimeError, match="spark.tillflow.database.url"):
+        DatabaseTable.of_session(cluster, "sales")
+    cluster.conf["spark.tillflow.database.url"] = "jdbc:x"
+    assert DatabaseTable.of_session(cluster, "sales") == DatabaseTable("jdbc:x", "sales")
+
+
 def test_database_credentials_stay_out_of_logs():
     # The password is made up for the test.
     assert "not-a-secret" not in repr(DatabaseTable("jdbc:x", "t", {"password": "not-a-secret"}))
