@@ -19,7 +19,7 @@ from tillflow.session import default_setting
 from tillflow.sources.database import DatabaseTable
 from tillflow.sources.files import read_csv_lines, read_jsonl_lines
 from tillflow.sources.folders import Folder
-from tillflow.sources.scratch import materialize, scratch_folder
+from tillflow.sources.scratch import Workspace, materialize, scratch_folder
 from tillflow.sources.tables import BatchId, Table, VersionedTable, open_table
 from tillflow.sources.topics import FolderTopic, KafkaTopic, open_topic
 
@@ -148,10 +148,26 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_without_a_checkpoint_folder_scratch_space_lies_in_the_warehouse(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    with (
+        patch.object(spark.conf, "get", {"spark.sql.warehouse.dir": warehouse}.get),
+        patch.object(spark.sparkContext, "getCheckpointDir", return_value=None),
+    ):
+        assert scratch_folder(spark).startswith(warehouse)
+
+
+def test_a_workspace_frees_its_own_tables_and_no_others(spark):
+    def is_there(files):
+        return Folder(spark, files[0].rpartition("/")[0]).has("_SUCCESS")
+
+    lasting = materialize(spark.range(3))
+    with Workspace() as work:
+        first = work.store(lasting, replacing=lasting)
+        second = work.store(first, replacing=first)
+        files = [table.inputFiles() for table in (lasting, first, second)]
+        assert list(map(is_there, files)) == [True, False, True]
+    assert list(map(is_there, files)) == [True, False, False]
 
 
 def test_a_default_setting_yields_to_the_session_and_is_taken_back(spark):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.skew import lookup
-from tillflow.sources.scratch import materialize
+from tillflow.sources.scratch import Workspace, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,16 +18,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). An edge from a
     node to itself stands for a lone node.
     """
-    merges = []
-    edges = materialize(edges)
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_least_neighbours(edges, step=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        onward = lookup(earlier, labels.toDF("component", "merged"), ["component"], "left")
-        labels = onward.select("node", F.coalesce("merged", "component").alias("component"))
-    return labels
+    with Workspace() as work:
+        merges = []
+        edges = work.store(edges)
+        while not merges or not edges.isEmpty():
+            merges.append(work.store(_least_neighbours(edges, step=len(merges))))
+            edges = work.store(_contract(edges, merges[-1]), replacing=edges)
+        labels = merges.pop()
+        for earlier in reversed(merges):
+            onward = lookup(earlier, labels.toDF("component", "merged"), ["component"], "left")
+            labels = onward.select("node", F.coalesce("merged", "component").alias("component"))
+        return materialize(labels)
 
 
 def _least_neighbours(edges: DataFrame, step: int) -> DataFrame:
@@ -75,20 +76,21 @@ def page_rank(
             "value": F.lit(0.0),
         }
     )
-    last_norm = float("inf")
-    while True:
-        norm, worst = state.agg(F.sum(residual**2 / strength), F.max(F.abs(residual))).first()
-        if not count or worst <= tolerance * teleport:
-            return state.select("node", (strength * F.col("level")).alias("score"))
-        state = state.withColumn("value", residual / strength + norm / last_norm * direction)
-        around = sum_neighbours(state.select("node", "value"))
-        image = (strength * direction - damping * F.col("total")).alias("image")
-        state = materialize(state.join(around, "node").select(*state.columns, image))
-        step = norm / state.agg(F.sum(direction * F.col("image"))).first()[0]
-        state = state.withColumns(
-            {
-                "level": F.col("level") + step * direction,
-                "residual": residual - step * F.col("image"),
-            }
-        ).drop("image")
-        last_norm = norm
+    last_norm, stored = float("inf"), None
+    with Workspace() as work:
+        while True:
+            norm, worst = state.agg(F.sum(residual**2 / strength), F.max(F.abs(residual))).first()
+            if not count or worst <= tolerance * teleport:
+                return materialize(state.select("node", (strength * F.col("level")).alias("score")))
+            state = state.withColumn("value", residual / strength + norm / last_norm * direction)
+            around = sum_neighbours(state.select("node", "value"))
+            image = (strength * direction - damping * F.col("total")).alias("image")
+            stored = work.store(state.join(around, "node").select(*state.columns, image), stored)
+            step = norm / stored.agg(F.sum(direction * F.col("image"))).first()[0]
+            state = stored.withColumns(
+                {
+                    "level": F.col("level") + step * direction,
+                    "residual": residual - step * F.col("image"),
+                }
+            ).drop("image")
+            last_norm = norm

@@ -56,11 +56,18 @@ class Folder:
         if target.has(new_name) or not self._files.rename(source, destination):
             raise OSError(f"could not move {self.path}/{name} to {target.path}/{new_name}")
 
-    def make_temporary(self, name: str) -> "Folder":
-        """Create a subfolder that did not exist and that is removed when the application ends."""
-        if self.has(name):
-            raise FileExistsError(f"{self.path}/{name}")
-        made = self._child(name)
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
-        return self / name
+
+class TemporaryFolder(Folder):
+    """A folder that did not exist before, and that is removed when the application ends."""
+
+    def __init__(self, parent: Folder, name: str):
+        if parent.has(name):
+            raise FileExistsError(f"{parent.path}/{name}")
+        super().__init__(parent._spark, f"{parent.path}/{name}")
+        self._files.mkdirs(self._location)
+        self._files.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._location, True)
+        self._files.cancelDeleteOnExit(self._location)

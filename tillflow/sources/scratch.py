@@ -1,28 +1,28 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
-import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.sources.folders import Folder
+from tillflow.sources.folders import Folder, TemporaryFolder
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillflow-"))
-    return context.getCheckpointDir()
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    shared = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+    )
+    return TemporaryFolder(Folder(spark, shared), f"tillflow-{uuid.uuid4().hex}")
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    shared = Folder(spark, _checkpoint_folder(spark))
-    return shared.make_temporary(f"tillflow-{uuid.uuid4().hex}").path
+    """A new, empty folder that lasts until the application ends.
+
+    It lies under `spark.checkpoint.dir` or, where that is unset, in the warehouse folder.
+    """
+    return _new_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -31,7 +31,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of executors. Later reads are pruned by column,
     and Spark knows the table's real size when it decides whether to broadcast it.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _stored(rows, _new_folder(rows.sparkSession))
+
+
+def _stored(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Workspace:
+    """Scratch tables that only the steps of one block need. They go when the block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Materialize rows, and then free the table of this workspace that they succeed."""
+        folder = _new_folder(rows.sparkSession)
+        table = _stored(rows, folder)
+        self._folders[table] = folder
+        if replacing in self._folders:
+            self.release(replacing)
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Free tables of this workspace that nothing will read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
