@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from tillflow.llm.arrays import offsets_of, ranges
+from tillflow.llm.arrays import offsets_of, ranges, reduce_runs
 from tillflow.llm.batches import byte_sizes
 from tillflow.llm.tokens import distinct_chunks, utf8
 
@@ -20,6 +20,7 @@ _PLAIN_WORD = r"^ [\n!-~\x{a1}-\x{52f}]{0,200}[!-~\x{a1}-\x{52f}]$"
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _STAND_INS = dict(enumerate(sorted({*range(256)} - {*_PRINTABLE}), 256))
 _WORDS_PER_CALL = 2000
+_WORDS_PER_COPY = 30_000
 
 
 class ByteLevelEncoder:
@@ -75,7 +76,8 @@ class ByteLevelEncoder:
         # Printable ASCII is visible, and so is every two-byte character from U+00C0 on.
         visible = (raw > 0x20) & (raw < 0x7F)
         visible[1:] |= (raw[:-1] >= 0xC3) & (raw[:-1] < 0xE0)
-        words, numbers, first_words = distinct_chunks(data, bounds, visible[:-1] & (raw[1:] == 0x20))
+        words, numbers, firsts = distinct_chunks(data, bounds, visible[:-1] & (raw[1:] == 0x20))
         ids, starts, lengths = self._encode_words(words.view(pa.string()))
-        lengths = lengths[numbers]
-        return ids[ranges(starts[numbers], lengths)], offsets_of(lengths)[first_words]
+        blocks = np.array_split(numbers, len(numbers) // _WORDS_PER_COPY + 1)
+        encoded = np.concatenate([ids[ranges(starts[block], lengths[block])] for block in blocks])
+        return encoded, offsets_of(reduce_runs(np.add, lengths[numbers], firsts))
