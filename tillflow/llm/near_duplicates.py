@@ -205,8 +205,9 @@ def _links_in_blocks(unsettled: DataFrame, similarity: Similarity, block_nodes:
     sized = lookup(unsettled, unsettled.groupBy("anchor").agg(count), ["anchor"])
     placed = sized.withColumn("own", F.pmod(F.xxhash64("shingles"), "blocks"))
     placed = placed.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cell = F.least("own", "facing").alias("low"), F.greatest("own", "facing").alias("high")
-    cells = placed.select("anchor", *cell, "group", "shingles").groupBy("anchor", "low", "high")
+    # Were the anchor among the keys, Spark would leave all its cells in the task that holds it.
+    cell = F.xxhash64("anchor", F.least("own", "facing"), F.greatest("own", "facing"))
+    cells = placed.select(cell.alias("cell"), "group", "shingles").groupBy("cell")
     return cells.applyInArrow(compare, "node long, other long")
 
 
