@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import building as build
 from tests.comparing import assert_rows
@@ -79,3 +80,15 @@ def test_huge_baskets_count_in_full_without_being_expanded(spark):
     assert_rows(baskets.bought_together(sales), [("c00000", "c00001", 5, 5, 5, 5 * 6 / 25)])
     ranked = baskets.copurchase_rank(sales)
     assert_rows(ranked.groupBy("neighbour_count").count(), [(19_999, 20_000)])
+
+
+def test_many_huge_baskets_are_ranked_without_listing_their_pairs(spark):
+    basket, place = F.floor(F.col("id") / 20_000), F.col("id") % 20_000
+    sales = spark.range(20 * 20_000).select(
+        basket.cast("string").alias("invoice_no"),
+        (place + 500 * basket).cast("string").alias("stock_code"),
+        F.lit(1).alias("quantity"),
+    )
+    counts = dict(baskets.copurchase_rank(sales).select("stock_code", "neighbour_count").collect())
+    assert len(counts) == 29_500
+    assert [counts[code] for code in ("0", "500", "15000")] == [19_999, 20_499, 29_499]

@@ -45,6 +45,16 @@ def test_a_fan_out_join_is_whole_and_even(spark, many_tasks, how, hot_left, hot_
     assert largest_task_share(joined) < 0.2
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_hot_key_is_split_under_default_settings(spark, configure, how, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    adjacent_copies = spark.range(0, 20_000, 1, 1).select(F.lit("hot").alias("key"))
+    joined = skew.fan_out_join(adjacent_copies, keyed(spark, 1000, 1000, "b"), ["key"], how)
+    assert joined.count() == 20_000_000
+    assert largest_task_share(joined) <= 0.2
+
+
 def test_a_left_join_spreads_rows_without_a_key(spark, many_tasks):
     left, right = keyed(spark, 1500, 900, "a", hot_key=None), keyed(spark, 1500, 0, "b")
     joined = skew.fan_out_join(left, right, ["key"], "left")

@@ -11,7 +11,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import is_purchase, or_zero
+from tillflow.functions.measures import is_purchase
 from tillflow.functions.text import is_filled
 from tillflow.operators.graph import page_rank
 from tillflow.operators.skew import fan_out_join, lookup
@@ -115,25 +115,39 @@ def copurchase_rank(sales: DataFrame, damping: float = 0.85) -> DataFrame:
     An edge weighs as many baskets as its articles share. Articles that are only ever bought alone
     are not in the network.
     """
-    baskets = Baskets.of(sales, set_aside=8)
+    baskets = Baskets.of(sales, set_aside=0)
     ones = baskets.articles.select(F.col("stock_code").alias("node"), F.lit(1.0).alias("value"))
     strengths = baskets.sum_neighbours(ones).toDF("node", "strength").where(F.col("strength") > 0)
     scores = page_rank(materialize(strengths), baskets.sum_neighbours, damping)
-    return _neighbour_counts(baskets).join(scores.toDF("stock_code", "score"), "stock_code")
+    return _neighbour_counts(baskets.lines).join(scores.toDF("stock_code", "score"), "stock_code")
 
 
-def _neighbour_counts(baskets: Baskets) -> DataFrame:
-    """Neighbours through the largest baskets are counted by bit pattern, the others directly."""
-    patterns = dict(baskets.articles.groupBy("in_largest").count().collect())
-    through_largest = [0] * (1 << len(baskets.largest))
-    for own in patterns.keys() - {0}:
-        through_largest[own] = sum(count for other, count in patterns.items() if own & other) - 1
-    ends = baskets.shared().where(F.col("large") == 0).select(
-        F.explode(F.array("code_a", "code_b")).alias("stock_code")
+def _neighbour_counts(lines: DataFrame) -> DataFrame:
+    """The size of the union of each article's baskets, without the article itself.
+
+    A basket is a sparse bitmap of its articles, so a union costs one word per 64 of them and no
+    pair is listed. Articles that lie in exactly the same baskets share one union.
+    """
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "invoice_no")) for seed in (1, 2)]
+    articles = lines.groupBy("stock_code").agg(F.array(*digests).alias("alike"))
+    numbered = articles.sortWithinPartitions("alike")
+    articles = materialize(numbered.withColumn("number", F.monotonically_increasing_id()))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("number") % 64).cast("int"))
+    bitmaps = (
+        lines.join(articles, "stock_code")
+        .groupBy("invoice_no", F.shiftright("number", 6).alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
     )
-    counted = baskets.articles.join(ends.groupBy("stock_code").count(), "stock_code", "left")
-    neighbours = or_zero("count") + F.get(F.lit(through_largest), "in_largest")
-    return counted.select("stock_code", neighbours.alias("neighbour_count"))
+    one_each = articles.groupBy("alike").agg(F.min("stock_code").alias("stock_code"))
+    members = lookup(lines, one_each, ["stock_code"]).drop("stock_code")
+    counts = (
+        fan_out_join(materialize(members), materialize(bitmaps), ["invoice_no"])
+        .groupBy("alike", "word")
+        .agg(F.bit_count(F.bit_or("bits")).alias("articles"))
+        .groupBy("alike")
+        .agg((F.sum("articles") - 1).alias("neighbour_count"))
+    )
+    return lookup(articles, counts, ["alike"]).select("stock_code", "neighbour_count")
 
 
 def frequent_sets(sales: DataFrame, min_baskets: int = 10, one_in: int = 500) -> DataFrame:
@@ -165,12 +179,8 @@ def frequent_sets(sales: DataFrame, min_baskets: int = 10, one_in: int = 500) ->
 
 
 def _grow(frequent: DataFrame) -> DataFrame:
-    """From the frequent sets in each basket, its candidates of the next size."""
-    endings = F.sort_array(F.collect_list("last")).alias("endings")
-    stems = frequent.groupBy("invoice_no", "stem").agg(endings)
-    stems = materialize(stems.where(F.size("endings") > 1))
-    return stems.select("*", F.posexplode("endings").alias("position", "ending")).select(
-        "invoice_no",
-        F.array_append("stem", F.col("ending")).alias("stem"),
-        F.explode(F.slice("endings", F.col("position") + 2, F.size("endings"))).alias("last"),
-    )
+    """From each basket's frequent sets, its candidates of the next size. A heavy one is split."""
+    sets = materialize(frequent.select("invoice_no", "stem", "last"))
+    met = fan_out_join(sets.withColumnRenamed("last", "ending"), sets, ["invoice_no", "stem"])
+    longer = F.array_append("stem", F.col("ending")).alias("stem")
+    return met.where(F.col("ending") < F.col("last")).select("invoice_no", longer, "last")

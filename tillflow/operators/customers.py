@@ -20,7 +20,7 @@ from tillflow.functions.measures import (
 )
 from tillflow.functions.text import is_filled
 from tillflow.operators.pairs import author_totals, keyed_by_customer
-from tillflow.operators.skew import fan_out_join
+from tillflow.operators.skew import many_to_one_join
 from tillflow.settings import Period, RatingRules
 from tillflow.sources.scratch import materialize
 
@@ -94,7 +94,7 @@ def match_returns(sales: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("customer_id", "stock_code").orderBy("invoice_date")
     matches = days.withColumn("purchase", F.max("purchase").over(so_far)).where("returned")
-    return fan_out_join(sales.where(is_return), materialize(matches), key, "left").select(
+    return many_to_one_join(sales.where(is_return), materialize(matches), key, "left").select(
         "invoice_no",
         *key,
         "quantity",

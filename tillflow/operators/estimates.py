@@ -9,7 +9,7 @@ from tillflow.functions.dates import month_label, month_start
 from tillflow.functions.measures import is_purchase, or_zero
 from tillflow.functions.text import is_filled
 from tillflow.operators.products import sales_by
-from tillflow.operators.skew import fan_out_join, running_sums
+from tillflow.operators.skew import many_to_one_join, running_sums
 from tillflow.sources.scratch import materialize
 
 # Sketches of single tasks are merged in this many groups first, so that no task merges them all.
@@ -102,7 +102,7 @@ def sample_invoices(sales: DataFrame, one_in: int = 20, seed: int = 0) -> DataFr
         .where(F.col("running_invoices") == chosen)
         .select("stratum", F.col("draw").alias("cutoff"), (available / chosen).alias("weight"))
     )
-    sample = fan_out_join(lines, cutoffs, ["stratum"]).where(F.col("draw") <= F.col("cutoff"))
+    sample = many_to_one_join(lines, cutoffs, ["stratum"]).where(F.col("draw") <= F.col("cutoff"))
     return sample.select(*sales.columns, "weight")
 
 

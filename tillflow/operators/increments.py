@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.measures import or_zero
 from tillflow.functions.text import is_filled
-from tillflow.operators.skew import fan_out_join
+from tillflow.operators.pairs import join_reviews
+from tillflow.operators.skew import many_to_one_join
 from tillflow.schemas import REVIEWS
 from tillflow.sources.scratch import materialize
 
@@ -23,7 +24,7 @@ def new_invoice_lines(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     sent = lines.select("invoice_no").distinct()
     known = stored.select("invoice_no").distinct().join(sent, "invoice_no", "left_semi")
     new = materialize(sent.join(known, "invoice_no", "left_anti"))
-    return fan_out_join(lines, new, ["invoice_no"])
+    return many_to_one_join(lines, new, ["invoice_no"])
 
 
 def latest_reviews(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -55,19 +56,29 @@ def _review_identity() -> Column:
     return F.struct(author, "asin", "timestamp_ms").alias("identity")
 
 
-def unseen_reviews(incoming: DataFrame, *known: DataFrame) -> DataFrame:
-    """The last message of each incoming review that none of the known tables holds.
+def unseen_reviews(incoming: DataFrame, known: DataFrame) -> DataFrame:
+    """The last message of each incoming review that the known ones do not include.
 
     A review is identified by its author, article and time. `incoming` also has `msg_offset`.
     """
-    unseen = incoming.groupBy(_review_identity()).agg(
+    latest = incoming.groupBy(_review_identity()).agg(
         F.max_by(F.struct(*REVIEWS.names), "msg_offset").alias("review")
     )
-    for table in known:
-        unseen = unseen.join(table.select(_review_identity()).distinct(), "identity", "left_anti")
+    unseen = latest.join(known.select(_review_identity()).distinct(), "identity", "left_anti")
     return unseen.select("review.*")
 
 
+def missing_pairs(sales: DataFrame, reviews: DataFrame, joined: DataFrame) -> DataFrame:
+    """The pairs of the sales with some distinct, stored reviews that the joined table lacks."""
+    identified = reviews.select(_review_identity(), "*")
+    held = joined.select(*sales.columns, _review_identity())
+    held = materialize(held.join(identified, "identity", "left_semi").select(*held.columns))
+    if held.isEmpty():
+        return join_reviews(sales, reviews)
+    wanted = join_reviews(sales, identified.select("identity", "user_id")).drop("user_id")
+    return wanted.exceptAll(held).join(identified, "identity").drop("identity")
+
+
 def add_daily_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
     """Two tables of `date` and `total_quantity` added up, showing what each gave."""
     previous = stored.select("date", or_zero("total_quantity").alias("previous_quantity"))

@@ -22,22 +22,39 @@ def lookup(rows: DataFrame, per_key: DataFrame, on: list[str], how: str = "inner
     return rows.join(per_key.withColumns({key: F.greatest(key, key) for key in on}), on, how)
 
 
+def many_to_one_join(
+    rows: DataFrame, per_key: DataFrame, on: list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a stored table with one row per key: by broadcast if it fits, else split."""
+    if fits_broadcast(per_key):
+        return rows.join(per_key, on, how).select(*_joined_columns(rows, per_key, on))
+    return fan_out_join(rows, per_key, on, how)
+
+
+def _joined_columns(left: DataFrame, right: DataFrame, on: list[str]) -> list[str]:
+    return [*left.columns, *[name for name in right.columns if name not in on]]
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """An inner or left many-to-many join in which no task makes much more than its share of pairs.
 
-    If a side is small, Spark broadcasts it and no rows are gathered by key. Otherwise the keys are
-    measured first, since Spark's own skew handling weighs only a join's input and so misses a key
-    whose output explodes. The left columns come first.
+    Spark's own skew handling weighs only a join's input, and a broadcast leaves a key's pairs to
+    the task that scans it, so both miss a key whose output explodes. The keys are therefore
+    measured first, at every size. Heavy ones are joined on a grid of tasks, and the others as
+    Spark sees fit. The left columns come first.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"the join is inner or left, not {how}")
-    columns = [*left.columns, *[name for name in right.columns if name not in on]]
-    if not (fits_broadcast(right) or how == "inner" and fits_broadcast(left)):
-        grids = hot_key_grids(left, right, on).toArrow()
-        if grids.num_rows:
-            known = left.sparkSession.createDataFrame(grids)
-            return _join_on_grids(left, right, on, how, known).select(*columns)
-    return left.join(right, on, how).select(*columns)
+    columns, grids = _joined_columns(left, right, on), hot_key_grids(left, right, on)
+    found = grids.toArrow()
+    if not found.num_rows:
+        return left.join(right, on, how).select(*columns)
+    grids = F.broadcast(left.sparkSession.createDataFrame(found, grids.schema))
+    is_hot = F.struct(*on) == F.col("_key")
+    cold_left, cold_right = (side.join(grids, is_hot, "left_anti") for side in (left, right))
+    hot_left, hot_right = (side.join(grids, is_hot) for side in (left, right.dropna(subset=on)))
+    hot = _join_on_grids(hot_left, hot_right, on, how)
+    return cold_left.join(cold_right, on, how).select(*columns).union(hot.select(*columns))
 
 
 def hot_key_grids(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
@@ -66,34 +83,25 @@ def hot_key_grids(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame
     return hot.where(cells > 1).select("_key", height.alias("_height"), width.alias("_width"))
 
 
-def _join_on_grids(
-    left: DataFrame, right: DataFrame, on: list[str], how: str, grids: DataFrame
-) -> DataFrame:
+def _join_on_grids(left: DataFrame, right: DataFrame, on: list[str], how: str) -> DataFrame:
     """A left row goes to one grid row and a right row to one column, so they meet in one cell."""
-
-    def sized(rows: DataFrame) -> DataFrame:
-        found = rows.join(F.broadcast(grids), F.struct(*on) == F.col("_key"), "left")
-        return found.drop("_key").fillna(1, ["_height", "_width"])
-
-    def one_of(size: str, rows: DataFrame) -> Column:
-        # A retried task computes the same salt. The partition number spreads rows that are copies.
-        salt = F.xxhash64(*[rows[name] for name in rows.columns], F.spark_partition_id())
-        return F.when(F.col(size) > 1, F.pmod(salt, size).cast("int")).otherwise(0)
-
-    def each_of(size: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(size) - 1))
-
-    right = right.dropna(subset=on)
-    lefts = sized(left).select(
-        "*", one_of("_height", left).alias("_row"), each_of("_width").alias("_column")
-    )
-    rights = sized(right).select(
-        *right.columns,
-        each_of("_height").alias("_row"),
-        one_of("_width", right).alias("_column"),
-        F.lit(True).alias("_matched"),
-    )
-    joined = lefts.join(rights, [*on, "_row", "_column"], how)
+    tasks = shuffle_partitions(left.sparkSession)
+
+    def dealt(rows: DataFrame, own: str, among: str, every: str, of: str) -> DataFrame:
+        # Rows are dealt in turn, which spreads copies too. Sorted, a retried task deals them alike.
+        ordered = rows.sortWithinPartitions(F.xxhash64(*[rows[name] for name in rows.columns]))
+        turn = F.monotonically_increasing_id() % (1 << 33) + F.spark_partition_id()
+        placed = ordered.withColumn(own, F.pmod(turn, among).cast("int"))
+        placed = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(of) - 1)))
+        cell = F.hash(*on).cast("bigint") + F.col("_row") * F.col("_width") + F.col("_column")
+        placed = placed.withColumn("_task", F.pmod(cell, F.lit(tasks)).cast("int"))
+        # Adaptive execution leaves a shuffle with a given number of tasks alone.
+        return placed.drop("_key", "_height").repartitionById(tasks, "_task")
+
+    lefts = dealt(left, "_row", "_height", "_column", "_width")
+    rights = dealt(right, "_column", "_width", "_row", "_height")
+    rights = rights.drop("_width").withColumn("_matched", F.lit(True))
+    joined = lefts.join(rights, ["_task", *on, "_row", "_column"], how)
     # Only a key with right rows gets several columns, so an empty cell is no missing match.
     return joined.where(F.col("_matched").isNotNull() | (F.col("_width") == 1))
 

@@ -74,16 +74,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def sized_for_join(batch: DataFrame, table: DataFrame) -> Iterator[DataFrame]:
-    """Let Spark know a batch's real size before it is joined to a large table.
+    """Compute a batch once, and let Spark know its real size before it is joined to a large table.
 
     A small batch is then broadcast from the start. Left to find out at run time, Spark would have
     shuffled the table by then.
     """
-    if fits_broadcast(table):
-        yield batch
-        return
     with cached(batch):
-        batch.count()
+        if not fits_broadcast(table):
+            batch.count()
         yield batch.select("*")
 
 
