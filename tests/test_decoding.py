@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests import building as build
 from tests.comparing import assert_rows
-from tillflow.operators import decode, quality
+from tillflow.operators import decode, drift, quality
 from tillflow.schemas import REVIEWS, SALES, SENT_REVIEWS, SENT_SALES
 
 NAN, INF = float("nan"), float("inf")
@@ -29,6 +29,10 @@ NOT_ONE_OBJECT = [
     '{"InvoiceNo": "1"}}',
     '{"InvoiceNo": "1"}]',
     '{"InvoiceNo": "1"},{"InvoiceNo": "2"}',
+    '{"InvoiceNo": "1"}],"x":[1',
+    '{"InvoiceNo": "1"} ],"whole":true}',
+    build.sale_payload() + '],"x":[1',
+    build.review_payload() + '],"whole":true}',
     '{"InvoiceNo": "1",}',
     "{'InvoiceNo': '1'}",
     '{"InvoiceNo": "1", "rating": NaN}',
@@ -82,6 +86,25 @@ def test_numbers_sent_for_text_fields_keep_their_spelling(spark):
     assert_rows(sales, [("12345678.0", "1e2", "2.50", 0, None, 0.0, "7.10", None)])
 
 
+def test_zeros_overflows_and_nested_numbers_keep_their_spelling(spark):
+    sales = decode.decode_sales(build.messages(spark, '{"InvoiceNo": -0}', '{"InvoiceNo": 1e400}'))
+    assert_rows(sales.select("invoice_no"), [("-0",), ("1e400",)])
+    images = r'[{"size":12345678.0,"url":"a\":1.50"},-0]'
+    payload = f'{{"rating": 4.50, "title": "2.50", "images": {images}, "helpful_vote": 3}}'
+    reviews = decode.decode_reviews(build.messages(spark, payload))
+    assert_rows(reviews["rating", "title", "images", "helpful_vote"], [(4.5, "2.50", images, 3)])
+
+
+def test_drift_tells_json_types_apart_and_takes_the_last_of_a_repeated_name(spark):
+    payload = r'{"a": 1, "\u0061": "1", "b": 1e400, "c": "true", "": null, "d": {"e": []}}'
+    fields = drift.schema_drift(build.messages(spark, payload, "[]"), SENT_SALES)
+    assert_rows(
+        fields.select("field_name", "json_type"),
+        [("a", "string"), ("b", "number"), ("c", "string"), ("", "null"), ("d", "object")]
+        + [(name, "missing") for name in SENT_SALES.names],
+    )
+
+
 def test_an_unreadable_message_gives_a_row_of_nulls_and_zeros(spark):
     messages = build.messages(spark, *NOT_ONE_OBJECT, "{}", '{"invoiceno": "1", "Rating": 5}')
     count = len(NOT_ONE_OBJECT) + 2

@@ -10,7 +10,12 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"-?\d[\d.eE+-]*+"
-_JAVA_DOUBLE = r"\A-?\d++\.\d++(?:E-?\d++)?\z"
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+"'
+_NEXT_NUMBER = rf'\G((?:"{_STRING_BODY}|[^"\d-]++)*+)({_JSON_NUMBER})'
+# How Spark spells a fraction, a negative zero or an overflow: alone, or within an array or object.
+_RESPELLED = r'(?s)\A(?:(?=[\[{]).*?[\[:,])?(?:-?\d++\.\d[\dE-]*+|0|"-?Infinity")(?:[,\]}]|\z)'
+# A code point that Unicode sets aside for a program's own use.
+_MARK = "\ufdd0"
 _QUOTED_CSV_FIELD = r'(?<![^,])(?:"[^"]*+")++'
 
 
@@ -31,23 +36,67 @@ def with_json_record(
     A field of the wrong type is null alone, and text fields take any value as its JSON text. Those
     named in `verbatim` also keep the spelling of numbers. Most texts are parsed just once.
     """
-    envelope = _parse_enveloped(F.try_validate_utf8(text), schema)
-    parsed = rows.withColumn("record", evaluated_once(_only_value(envelope)))
+    record = _only_value(F.try_validate_utf8(text), schema)
+    parsed = rows.withColumn("record", evaluated_once(record))
     record = F.col("record")
     # Spark can read past damage within one value, and then leaves only that field null.
     has_gap = reduce(or_, [record[name].isNull() for name in schema.names])
     damaged = has_gap & F.json_object_keys(text).isNull()
-    # It also respells fractions, 12345678.0 as 1.2345678E7, unless they are in quotes.
-    respelled = reduce(or_, [record[name].rlike(_JAVA_DOUBLE) for name in verbatim])
-    number_field = rf'("(?:{"|".join(verbatim)})"\s*+:\s*+)({_JSON_NUMBER})'
-    quoted = _parse_enveloped(F.regexp_replace(text, number_field, '$1"$2"'), schema)
-    exact = F.when(damaged, None).when(respelled, F.get(quoted["values"], 0)).otherwise(record)
+    # It also respells numbers, 12345678.0 as 1.2345678E7, unless they are in quotes.
+    respelled = reduce(or_, [record[name].rlike(_RESPELLED) for name in verbatim])
+    exact = F.when(damaged | _closes_envelope(text), None)
+    exact = exact.when(respelled, _with_spelling(record, text, schema)).otherwise(record)
     return parsed.withColumn("record", evaluated_once(exact))
 
 
+def _with_spelling(record: Column, text: Column, schema: StructType) -> Column:
+    """The record with its text fields read again, while every number is a marked string."""
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+
+    def merged(again: Column) -> Column:
+        fields = [
+            F.regexp_replace(again[field.name], f'"?{_MARK}({_JSON_NUMBER}){_MARK}"?', "$1")
+            if field.dataType == StringType()
+            else record[field.name]
+            for field in schema
+        ]
+        return F.struct(*fields).cast(schema)
+
+    return F.get(F.transform(F.array(F.from_json(marked, schema, _STRICT_JSON)), merged), 0)
+
+
 def json_array_size(text: Column) -> Column:
     """The number of elements if the text is exactly one valid JSON array, else null."""
-    return F.array_size(_only_value(_parse_enveloped(text, ArrayType(StringType()))))
+    size = F.array_size(_only_value(text, ArrayType(StringType())))
+    return F.when(~_closes_envelope(text), size)
+
+
+def json_field_types(text: Column) -> Column:
+    """The `field_name` and `json_type` of each field of a valid object; of a repeat, the last."""
+    tagged = F.regexp_replace(text, f'"({_STRING_BODY})', '"s$1')
+    kinds = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+
+    def described(entry: Column) -> Column:
+        known = [F.when(entry["value"].startswith(first), kind) for first, kind in kinds.items()]
+        kind = F.coalesce(F.when(entry["value"].isNull(), "null"), *known, F.lit("number"))
+        name = F.substr(entry["key"], F.lit(2))
+        return F.struct(name.alias("field_name"), kind.alias("json_type"))
+
+    def last_of_each(entries: Column) -> Column:
+        names, count = entries["key"], F.size(entries)
+        last = F.filter(
+            entries, lambda entry, n: ~F.array_contains(F.slice(names, n + 2, count), entry["key"])
+        )
+        return F.when(F.size(F.array_distinct(names)) < count, last).otherwise(entries)
+
+    entries = F.array(F.map_entries(F.from_json(tagged, "map<string,string>", _STRICT_JSON)))
+    return F.transform(F.get(F.transform(entries, last_of_each), 0), described)
+
+
+def _closes_envelope(text: Column) -> Column:
+    """Whether the text could end the envelope's list itself. It then fails as a field's value."""
+    as_field = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return text.contains("]") & text.rlike(r"[}\]]\s*+\]") & F.json_object_keys(as_field).isNull()
 
 
 def _parse_enveloped(text: Column, kind: DataType) -> Column:
@@ -61,14 +110,14 @@ def _parse_enveloped(text: Column, kind: DataType) -> Column:
     return F.from_json(wrapped, envelope, _STRICT_JSON)
 
 
-def _only_value(envelope: Column) -> Column:
+def _only_value(text: Column, kind: DataType) -> Column:
     """The envelope's value if it holds exactly one. The lambda keeps it to a single parse."""
 
     def unwrap(parsed: Column) -> Column:
         values = parsed["values"]
         return F.when(parsed["whole"] & (F.size(values) == 1), F.get(values, 0))
 
-    return F.get(F.transform(F.array(envelope), unwrap), 0)
+    return F.get(F.transform(F.array(_parse_enveloped(text, kind)), unwrap), 0)
 
 
 def with_csv_record(rows: DataFrame, line: Column, schema: StructType) -> DataFrame:

@@ -12,7 +12,7 @@ from tillflow.schemas import SENT_REVIEWS, SENT_SALES, STORED_NAMES
 
 # The sent fields that are stored as text, and so must keep their spelling if they come as numbers.
 _SALES_TEXTS = ["InvoiceNo", "StockCode", "Description", "CustomerID", "Country"]
-_REVIEW_TEXTS = ["title", "text", "asin", "parent_asin", "user_id"]
+_REVIEW_TEXTS = ["title", "text", "images", "asin", "parent_asin", "user_id"]
 
 
 def parse_sales_messages(messages: DataFrame) -> DataFrame:
