@@ -6,7 +6,7 @@ from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -21,7 +21,7 @@ from tillflow.sources.files import read_csv_lines, read_jsonl_lines
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import Workspace, materialize, scratch_folder
 from tillflow.sources.tables import BatchId, Table, VersionedTable, open_table
-from tillflow.sources.topics import FolderTopic, KafkaTopic, open_topic
+from tillflow.sources.topics import FolderTopic, KafkaTopic, open_topic, read_on
 
 
 def test_csv_files_lose_only_their_headers(spark, tmp_path, configure):
@@ -105,8 +105,10 @@ def test_delta_is_told_which_batch_it_appends(spark, lake):
     save.assert_called_once_with(lake.root, "delta", "append", txnAppId="stream", txnVersion=3)
 
 
-def test_a_batch_that_stopped_while_moving_in_is_completed_once(spark, lake):
+@pytest.mark.parametrize("create", [Table.replace, Table.rebuild], ids=["flat", "in folders"])
+def test_a_batch_that_stopped_while_moving_in_is_completed_once(spark, lake, create):
     table, rows = lake.table("numbers"), spark.range(0, 9, 1, 3)
+    create(table, rows.limit(0))
     with stopping_after(Folder, "move"):
         table.append_once(rows, BatchId("stream", 0))
     for _ in range(2):
@@ -118,6 +120,43 @@ def test_a_batch_that_stopped_while_moving_in_is_completed_once(spark, lake):
     assert table.read(spark).count() == 27
 
 
+def test_an_append_of_many_files_takes_one_rename(spark, lake):
+    table = lake.table("numbers")
+    table.rebuild(spark.range(3))
+    with patch.object(Folder, "move", autospec=True, side_effect=Folder.move) as move:
+        table.append(spark.range(0, 40, 1, 8))
+    assert [call.args[1] for call in move.call_args_list] == ["rows"]
+    assert spark.read.parquet(table.path).count() == 43
+
+
+def test_a_compaction_that_stopped_halfway_is_finished_by_the_next_writer(spark, lake):
+    table, move = lake.table("numbers"), Folder.move
+    for number in range(3):
+        table.append_once(spark.range(0, 4, 1, 2), BatchId("stream", number))
+
+    def stop_at_second(folder, name, *rest):
+        if name.endswith("stream_1"):
+            raise OSError("power cut")
+        move(folder, name, *rest)
+
+    with patch.object(Folder, "move", stop_at_second), pytest.raises(OSError):
+        table.compact(spark)
+    table.append_once(spark.range(4), BatchId("stream", 2))
+    assert (table.read(spark).count(), len(table.read(spark).inputFiles())) == (12, 1)
+
+
+def test_a_kafka_topic_is_read_on_from_stored_offsets(spark):
+    records = spark.createDataFrame(
+        [(partition, 5, build.NOON, b"x") for partition in range(3)],
+        "partition int, offset bigint, timestamp timestamp, value binary",
+    )
+    with patch.object(DataFrameReader, "options") as options:
+        options.return_value.load.return_value = records
+        messages, reached = read_on(spark, KafkaTopic("broker:9092", "sales"), [4, 2**49 + 5])
+    assert options.call_args.kwargs["startingOffsets"] == '{"sales": {"0": 5, "1": -2, "2": 6}}'
+    assert (messages.count(), reached) == (2, [5, 2**48 + 5, 2**49 + 5])
+
+
 def test_rows_are_not_appended_where_readers_would_miss_them(spark, tmp_path):
     (tmp_path / "_spark_metadata").mkdir()
     with pytest.raises(ValueError, match="streaming file sink"):

@@ -69,3 +69,8 @@ MESSAGES = _struct(msg_offset=LongType(), received_at=TimestampType(), payload=B
 
 # One line of a text file that was archived in a table.
 FILE_LINES = _struct(file_name=StringType(), line_no=LongType(), line_text=StringType())
+
+# One entry of the hand-kept list of listings' products. A greater number is a later entry.
+LISTING_LINKS = _struct(
+    link_id=LongType(), parent_asin=StringType(), stock_code=StringType(), description=StringType()
+)

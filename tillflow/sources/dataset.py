@@ -1,19 +1,15 @@
-"""A shop's data set: its six Parquet tables in one folder."""
+"""A shop's data set: its Parquet tables in one folder."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.schemas import FILE_LINES, SALES
-from tillflow.session import estimated_bytes
+from tillflow.schemas import FILE_LINES, LISTING_LINKS, SALES
 from tillflow.settings import Period
 from tillflow.sources.tables import Table
 from tillflow.sources.topics import FolderTopic
 
-_SMALL_ARCHIVE_BYTES = 16 << 20
-_BYTES_PER_PARSE_TASK = 128 << 10
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -60,17 +56,17 @@ class Dataset:
         """The lines of the archived review JSON Lines files."""
         return self._lines("review_jsonl_lines")
 
+    def buyer_reviews(self) -> DataFrame:
+        """The reviews from the shop's own site, whose listings belong to its products."""
+        return Table(self._path("buyer_reviews")).read(self.spark)
+
+    def listing_links(self) -> DataFrame:
+        """The hand-kept list of which product a listing of those reviews is about."""
+        return Table(self._path("listing_links")).read(self.spark, LISTING_LINKS)
+
     def _messages(self, name: str, streaming: bool) -> DataFrame:
         topic = FolderTopic(self._path(name))
-        stored = topic.read(self.spark)
-        return self._ready_to_parse(topic.stream(self.spark) if streaming else stored, stored)
+        return topic.stream(self.spark) if streaming else topic.read(self.spark)
 
     def _lines(self, name: str) -> DataFrame:
-        stored = Table(self._path(name)).read(self.spark, FILE_LINES)
-        return self._ready_to_parse(stored, stored)
-
-    def _ready_to_parse(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
-        """A small archive is a single row group, which would leave all its parsing to one core."""
-        size = estimated_bytes(stored)
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_PARSE_TASK)
-        return rows.repartition(tasks) if tasks > 1 and size < _SMALL_ARCHIVE_BYTES else rows
+        return Table(self._path(name)).read(self.spark, FILE_LINES)

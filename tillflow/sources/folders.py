@@ -1,5 +1,7 @@
 """A folder on any file system that Spark can write to."""
 
+import json
+
 from pyspark.sql import SparkSession
 
 _VISIBLE = "[!_.]*"
@@ -30,9 +32,9 @@ class Folder:
         """The sorted names that match a glob pattern; by default those that Spark's readers see."""
         return sorted(entry.getPath().getName() for entry in self._entries(pattern))
 
-    def is_empty(self) -> bool:
-        """Whether the folder is missing or holds nothing that Spark's readers would see."""
-        return len(self._entries(_VISIBLE)) == 0
+    def is_empty(self, pattern: str = _VISIBLE) -> bool:
+        """Whether the folder is missing or holds no name that `names` would list."""
+        return len(self._entries(pattern)) == 0
 
     def _entries(self, pattern: str):
         if not self._files.exists(self._location):
@@ -49,10 +51,30 @@ class Folder:
         """Create an empty marker file."""
         self._files.create(self._child(name)).close()
 
+    def write_note(self, name: str, value: object) -> None:
+        """Create a small JSON file, which appears whole or not at all."""
+        draft = self._files.create(self._child(f"_draft-{name}"))
+        draft.write(json.dumps(value).encode())
+        draft.close()
+        self._rename(f"_draft-{name}", self, name)
+
+    def read_note(self, name: str, missing: object = None) -> object:
+        """The value in a small JSON file, or `missing` if there is none of that name."""
+        if not self.has(name):
+            return missing
+        file = self._files.open(self._child(name))
+        try:
+            return json.loads(self._spark._jvm.org.apache.commons.io.IOUtils.toByteArray(file))
+        finally:
+            file.close()
+
     def move(self, name: str, target: "Folder", new_name: str | None = None) -> None:
         """Move one entry into a folder on the same file system, never over an existing one."""
-        new_name = new_name or name
+        self._rename(name, target, new_name or name)
+
+    def _rename(self, name: str, target: "Folder", new_name: str) -> None:
         source, destination = self._child(name), target._child(new_name)
+        self._files.mkdirs(target._location)
         if target.has(new_name) or not self._files.rename(source, destination):
             raise OSError(f"could not move {self.path}/{name} to {target.path}/{new_name}")
 

@@ -5,14 +5,22 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.functions.dates import month_label
+from tillflow.session import estimated_bytes
+from tillflow.settings import Period
 from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import scratch_folder
 
 _COMPLETE = "_COMPLETE"
 # Appends by batch jobs are staged as if they were a stream of this name.
 _APPENDS = "appends"
+_SEGMENT = "lake_segment"
+_MONTH = "invoice_month"
+# The name that Spark and Hive give to the partition of null values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -29,10 +37,16 @@ class BatchId(NamedTuple):
 
 @dataclass(frozen=True)
 class Table:
-    """A table at a path, in any format that Spark can read and write."""
+    """A table at a path, in any format that Spark can read and write.
+
+    Each append to a table of plain files becomes one partition folder, so it is committed by one
+    rename and every reader sees it. With `by_month`, rebuilt and appended sales are also filed by
+    the month of their invoice; a table that is filed that way stays so.
+    """
 
     path: str
     format: str = "parquet"
+    by_month: bool = False
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether any data has been written to the table."""
@@ -41,7 +55,15 @@ class Table:
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """The table's rows. Giving the schema spares Spark a look into the files."""
         known_schema = None if self.format == "delta" else schema
-        return spark.read.load(self.path, self.format, known_schema)
+        return spark.read.load(self.path, self.format, known_schema).drop(_SEGMENT, _MONTH)
+
+    def read_period(self, spark: SparkSession, period: Period) -> DataFrame:
+        """At least the rows of a period: of a table that is filed by month, only its months."""
+        rows = spark.read.load(self.path, self.format)
+        if _MONTH in rows.columns:
+            months = f"{period.start:%Y-%m}", f"{period.end:%Y-%m}"
+            rows = rows.where(F.col(_MONTH).cast("string").between(*months))
+        return rows.drop(_SEGMENT, _MONTH)
 
     def read_or_empty(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The table's rows, or none if nothing has been written yet."""
@@ -52,6 +74,22 @@ class Table:
         rows.write.save(self.path, self.format, "overwrite", overwriteSchema=True)
         return self.read(rows.sparkSession, rows.schema)
 
+    def rebuild(self, rows: DataFrame) -> DataFrame:
+        """Like `replace`, but laid out for a table that will be appended to."""
+        if self.format == "delta":
+            return self.replace(rows)
+        filed, months = _filed(rows, self.by_month)
+        filed = filed.withColumn(_SEGMENT, F.lit("base"))
+        filed.write.save(self.path, self.format, "overwrite", [_SEGMENT, *months])
+        self._keep_schema(rows, Folder(rows.sparkSession, self.path) / f"{_SEGMENT}=base", months)
+        return self.read(rows.sparkSession, rows.schema)
+
+    def _keep_schema(self, rows: DataFrame, segment: Folder, months: list[str]) -> None:
+        """A partitioned write of no rows leaves no file, and readers would find no schema."""
+        if segment.is_empty():
+            folder = segment / f"{_MONTH}={NULL_PARTITION}" if months else segment
+            no_rows(rows.sparkSession, rows.schema).write.save(folder.path, self.format, "append")
+
     def replace_partitions(self, rows: DataFrame, *columns: str) -> None:
         """Replace the partitions that the rows fall into, and leave the others."""
         writer = rows.write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic")
@@ -59,18 +97,13 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without rewriting the stored ones."""
-        table = Folder(rows.sparkSession, self.path)
-        if table.has("_spark_metadata"):
-            raise ValueError(
-                f"{self.path} belongs to a streaming file sink, whose readers would miss the rows"
-            )
         if self.format == "delta":
             rows.write.save(self.path, self.format, "append")
         else:
             self.append_once(rows, BatchId(_APPENDS, self.finish_appends(rows.sparkSession)))
 
     def finish_appends(self, spark: SparkSession) -> int:
-        """Complete an `append` that stopped with only some of its files in; count all so far.
+        """Complete an `append` or `compact` that stopped halfway, and count all so far.
 
         A job that decides what to append by what the table holds must call this first.
         """
@@ -89,22 +122,66 @@ class Table:
             transaction = {"txnAppId": batch.stream, "txnVersion": batch.number}
             rows.write.save(self.path, self.format, "append", **transaction)
             return
+        self.finish_appends(rows.sparkSession)
+        self._commit(rows, batch, replaced=[])
+
+    def compact(self, spark: SparkSession, file_bytes: int = 128 << 20) -> None:
+        """Rewrite a table of plain files into few, of about `file_bytes`. No row changes.
+
+        The old files are kept aside under `_batches`, with what streams have committed, so these
+        resume as before. Nothing may use the table during the switch, which a rerun completes.
+        """
+        if self.format == "delta":
+            raise ValueError("a Delta table is compacted with OPTIMIZE")
+        batch = BatchId(_APPENDS, self.finish_appends(spark))
+        if replaced := Folder(spark, self.path).names():
+            rows = self.read(spark)
+            self._commit(rows.coalesce(estimated_bytes(rows) // file_bytes + 1), batch, replaced)
+
+    def _commit(self, rows: DataFrame, batch: BatchId, replaced: list[str]) -> None:
         table = Folder(rows.sparkSession, self.path)
+        if table.has("_spark_metadata"):
+            raise ValueError(
+                f"{self.path} belongs to a streaming file sink, whose readers would miss the rows"
+            )
         staged = _staging(table, batch)
         if not staged.has(_COMPLETE):
-            rows.write.save(staged.path, self.format, "overwrite")
-            staged.mark(_COMPLETE)
+            segments = table.names(f"{_SEGMENT}=*")
+            by_month = (table / segments[0]).names(f"{_MONTH}=*") if segments else self.by_month
+            filed, months = _filed(rows, bool(by_month and (replaced or not _is_flat(table))))
+            filed.write.save((staged / "rows").path, self.format, "overwrite", months)
+            self._keep_schema(rows, staged / "rows", months)
+            staged.write_note(_COMPLETE, replaced)
         _move_in(staged, table)
 
 
+def _filed(rows: DataFrame, by_month: bool) -> tuple[DataFrame, list[str]]:
+    """The rows with their partition columns. Rebalancing makes few files and splits a big month."""
+    if not by_month:
+        return rows, []
+    return rows.withColumn(_MONTH, month_label("invoice_date")).hint("rebalance", _MONTH), [_MONTH]
+
+
 def _staging(table: Folder, batch: BatchId) -> Folder:
     return table / f"_batches/{batch.stream}/{batch.number}"
 
 
+def _is_flat(table: Folder) -> bool:
+    return not table.is_empty() and table.is_empty(f"{_SEGMENT}=*")
+
+
 def _move_in(staged: Folder, table: Folder) -> None:
-    if staged.has(_COMPLETE):
-        for name in staged.names():
-            staged.move(name, table)
+    """Spark cannot read loose files beside partitions, so a flat table takes files one by one."""
+    rows = staged / "rows"
+    if not staged.has(_COMPLETE) or rows.is_empty():
+        return
+    for name in filter(table.has, staged.read_note(_COMPLETE)):
+        table.move(name, staged / "replaced")
+    if _is_flat(table):
+        for name in rows.names():
+            rows.move(name, table)
+    else:
+        staged.move("rows", table, f"{_SEGMENT}=" + "_".join(staged.path.split("/")[-2:]))
 
 
 @dataclass(frozen=True)
@@ -133,13 +210,23 @@ class VersionedTable:
             raise FileNotFoundError(f"{self.path} has no complete version")
         return Table(f"{self.path}/{versions[-1]}", self.format).read(spark, schema)
 
-    def commit(self, rows: DataFrame, label: str) -> DataFrame:
-        """Store the rows as the next version and return them as read back."""
+    def note(self, spark: SparkSession) -> object:
+        """What was noted with the newest version, if anything."""
+        newest = self._versions(spark)[-1:]
+        return Folder(spark, self.path).read_note(f"{newest[0]}/_note") if newest else None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Replace the table's content in one step, so that no reader finds it half written."""
+        return self.commit(rows, "replaced")
+
+    def commit(self, rows: DataFrame, label: str, note: object = None) -> DataFrame:
+        """Store the rows, and a note in JSON, as the next version. Returns them as read back."""
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"a label takes only letters, digits, '_', '.' and '-', not {label!r}")
         spark = rows.sparkSession
         path = f"{self.path}/v{self._next_number(spark):06d}-{label}"
         stored = Table(path, self.format).replace(rows)
+        Folder(spark, path).write_note("_note", note)
         Folder(spark, path).mark(_COMPLETE)
         return stored
 
@@ -169,9 +256,9 @@ class Lake:
         """The location of a named entry."""
         return f"{self.root}/{name}"
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, by_month: bool = False) -> Table:
         """The table of that name."""
-        return Table(self.path(name), self.format)
+        return Table(self.path(name), self.format, by_month)
 
     def versioned_table(self, name: str) -> VersionedTable:
         """The versioned table of that name."""

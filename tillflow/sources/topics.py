@@ -4,10 +4,14 @@ Both kinds are read as rows of `msg_offset`, `received_at` and `payload`, and ar
 a text column `payload`, so every job runs on either.
 """
 
+import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.schemas import MESSAGES
@@ -15,11 +19,27 @@ from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import materialize
 
 _OFFSET_BITS = 48
+_EARLIEST = -2
 _MESSAGES_PER_TASK = 1_000_000
 # A backlog is taken in micro-batches of at most this size, so that a failure loses little work.
 _MESSAGES_PER_BATCH = 1_000_000_000
 _BYTES_PER_BATCH = 64 << 30
 
+# How far a topic was read: the last `msg_offset` in each of its partitions.
+Offsets = Sequence[int]
+
+
+def is_within(offsets: Offsets) -> Column:
+    """Whether a message had been read by then. The filter reaches a folder's file scan."""
+    read = [F.col("msg_offset").between(at >> _OFFSET_BITS << _OFFSET_BITS, at) for at in offsets]
+    return reduce(or_, read, F.lit(False))
+
+
+def offsets_after(messages: DataFrame, earlier: Offsets) -> list[int]:
+    """How far a topic has been read once these messages have followed the earlier ones."""
+    ends = messages.groupBy(F.shiftright("msg_offset", _OFFSET_BITS)).agg(F.max("msg_offset"))
+    return sorted(({at >> _OFFSET_BITS: at for at in earlier} | dict(ends.collect())).values())
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -41,9 +61,18 @@ class KafkaTopic:
             **own,
         )
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All messages that the topic holds now."""
-        return _as_messages(spark.read.format("kafka").options(**self._reading()).load())
+    def read(self, spark: SparkSession, after: Offsets = ()) -> DataFrame:
+        """The messages that the topic holds now, past the given offsets.
+
+        Spark wants a start for every partition. If the topic's last ones had no message yet, set
+        the option `startingOffsets` to earliest for one run; read messages are still left out.
+        """
+        options, known = self._reading(), dict(divmod(at, 1 << _OFFSET_BITS) for at in after)
+        if known and "startingOffsets" not in self.options:
+            starts = {n: known[n] + 1 if n in known else _EARLIEST for n in range(max(known) + 1)}
+            options["startingOffsets"] = json.dumps({self.name: starts})
+        records = spark.read.format("kafka").options(**options).load()
+        return _as_messages(records).where(~is_within(after))
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         """The topic from its first message, with at most `batch_size` messages per micro-batch."""
@@ -72,9 +101,10 @@ class FolderTopic:
 
     path: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All messages that the topic holds now."""
-        return spark.read.schema(MESSAGES).parquet(self.path, recursiveFileLookup=True)
+    def read(self, spark: SparkSession, after: Offsets = ()) -> DataFrame:
+        """The messages that the topic holds now, past the given offsets."""
+        stored = spark.read.schema(MESSAGES).parquet(self.path, recursiveFileLookup=True)
+        return stored.where(~is_within(after))
 
     def stream(self, spark: SparkSession, batch_size: int | None = None) -> DataFrame:
         """The topic from its first message, with at most `batch_size` files per micro-batch."""
@@ -114,6 +144,13 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
+def read_on(spark: SparkSession, topic: Topic, after: Offsets) -> tuple[DataFrame, list[int]]:
+    """The messages past some offsets, and where they end. Those that arrive meanwhile wait."""
+    messages = topic.read(spark, after)
+    reached = offsets_after(messages, after)
+    return messages.where(is_within(reached)), reached
+
+
 def open_topic(address: str, kafka_options: dict[str, str] | None = None) -> Topic:
     """The topic at `kafka://host:port/name`, or else in the folder at that path."""
     if not address.startswith("kafka://"):

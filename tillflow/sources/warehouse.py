@@ -1,4 +1,4 @@
-"""Catalog tables that are partitioned by month and queried by name."""
+"""Catalog tables, which are queried by name."""
 
 import uuid
 from dataclasses import dataclass
@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.functions.dates import month_label
 from tillflow.settings import Period
 from tillflow.sources.scratch import scratch_folder
-
-# The name that Spark and Hive give to the partition of null values.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from tillflow.sources.tables import NULL_PARTITION
 
 
 @dataclass(frozen=True)
@@ -50,11 +48,47 @@ class WarehouseTable:
 
     def relocate_month(self, spark: SparkSession, month: str | None, root: str) -> None:
         """Point a month at its partition folder under `root`, in one catalog update."""
-        value = month or _NULL_PARTITION
+        value = month or NULL_PARTITION
         location = _sql_string(f"{root}/month={value}")
         partition = f"PARTITION (month = {_sql_string(value)})"
         spark.sql(f"ALTER TABLE IDENTIFIER(?) {partition} SET LOCATION {location}", [self.name])
 
 
+@dataclass(frozen=True)
+class NamedTable:
+    """A small, unpartitioned catalog table."""
+
+    name: str
+    format: str = "parquet"
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Create or replace the table, and return it as SQL reads it by name."""
+        rows.write.saveAsTable(self.name, self.format, "overwrite")
+        return rows.sparkSession.sql("SELECT * FROM IDENTIFIER(?)", [self.name])
+
+
+@dataclass(frozen=True)
+class WarehouseDatabase:
+    """A database in the session's catalog."""
+
+    name: str
+    format: str = "parquet"
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> "WarehouseDatabase":
+        """A new database, whose files last until the application ends."""
+        return cls(f"scratch_{uuid.uuid4().hex}").created(spark, scratch_folder(spark))
+
+    def created(self, spark: SparkSession, path: str | None = None) -> "WarehouseDatabase":
+        """This database, made at `path` or in the warehouse folder if it does not exist yet."""
+        location = f"LOCATION {_sql_string(path)}" if path else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) {location}", [self.name])
+        return self
+
+    def table(self, name: str) -> NamedTable:
+        """The table of that name."""
+        return NamedTable(f"{self.name}.{name}", self.format)
+
+
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
