@@ -203,6 +203,22 @@ def test_planted_themes_are_told_apart(spark):
         assert own.topic_words.str.startswith(name if name in themes else "other").all()
 
 
+def test_a_dominant_and_a_rare_theme_are_found_whatever_the_partitioning(spark):
+    # The reviews are made up for the test.
+    random, sizes = Random(0), {"broken": 300, "late": 150, "rude": 140, "smelly": 10}
+    complaints = [
+        build.review(rating=1, asin=name, text=" ".join(name + c for c in random.sample("abcd", 3)))
+        for name, size in sizes.items()
+        for _ in range(size)
+    ]
+    complaints.append(build.review(rating=1, asin="late", title="Latea", text=None))
+    reviews = build.reviews(spark, *complaints, *[build.review()] * 900)
+    found = complaint_topics(reviews)
+    themes = found.select("asin", "topic_words").distinct().collect()
+    assert len(themes) == len(sizes) and all(words.startswith(name) for name, words in themes)
+    assert_rows(complaint_topics(reviews.repartition(5)), rows_of(found))
+
+
 def test_planted_links_are_found_and_chance_ones_are_not_trusted(spark):
     random = Random(0)
     names = [f"{first}{second} MUG" for first in "BCDFGH" for second in "AEIOU"]
@@ -222,6 +238,6 @@ def test_planted_links_are_found_and_chance_ones_are_not_trusted(spark):
 
     links = link_listings(build.sales(spark, *sales), build.reviews(spark, *reviews)).collect()
 
-    trusted = {link.parent_asin: link.description for link in links if link.is_confident}
+    trusted = {link.parent_asin: link.description for link in links if link.description}
     assert trusted == {"by buyers": "BA MUG", "by wording": "CE MUG"}
     assert len(links) == 11

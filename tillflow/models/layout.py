@@ -1,19 +1,15 @@
 """Making seeded training repeatable."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame
 
-from tillflow.session import shuffle_partitions
-
-_LEAST_ROWS_PER_TASK = 2_000
+# The default number of tasks that train a model. On a cluster, pass about one per core.
+TRAINING_TASKS = 8
 
 
-def in_fixed_layout(rows: DataFrame, count: int, *keys: str) -> DataFrame:
-    """The `count` rows, partitioned and sorted by their keys alone.
+def in_fixed_layout(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """The rows in so many partitions, placed and sorted by their keys alone.
 
     MLlib draws its samples by position. Without this, the same data and seed would give another
-    model whenever the files were cut differently.
+    model whenever the files were cut differently or the session had other settings.
     """
-    tasks = min(shuffle_partitions(rows.sparkSession), ceil(count / _LEAST_ROWS_PER_TASK))
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)

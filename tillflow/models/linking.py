@@ -8,7 +8,7 @@ from tillflow.functions.measures import has_price, is_purchase, or_zero
 from tillflow.functions.numbers import floor_div
 from tillflow.functions.text import is_filled, review_wording, tidy, words
 from tillflow.operators.pairs import keyed_by_customer
-from tillflow.operators.skew import lookup, top_per_group
+from tillflow.operators.skew import fan_out_join, lookup, top_per_group
 from tillflow.sources.scratch import materialize
 
 # A purchase can explain the reviews of its own slot of days and of the next ones.
@@ -29,7 +29,8 @@ def link_listings(sales: DataFrame, reviews: DataFrame, min_score: float = 0.04)
     listing's votes that a product gets beyond its share of other listings' votes. Only links that
     are `is_confident` rest on more votes than chance would give to some pair.
 
-    `description` is upper-cased and tidied as in the curated sales table.
+    `best_guess` is the likeliest product, and `description` repeats it only if it is confident, so
+    that it is safe to join on. Both are upper-cased and tidied as in the curated sales table.
     """
     fits = materialize(_product_clues(sales, reviews))
     breadth = fits.groupBy("clue").agg(F.count("*").alias("products"))
@@ -42,7 +43,8 @@ def link_listings(sales: DataFrame, reviews: DataFrame, min_score: float = 0.04)
     return listings.join(best, "parent_asin", "left").select(
         "parent_asin",
         F.col("count").alias("review_count"),
-        "description",
+        F.when(F.col("is_confident"), F.col("description")).alias("description"),
+        F.col("description").alias("best_guess"),
         "score",
         or_zero("buyer_clues").alias("buyer_clues"),
         or_zero("word_clues").alias("word_clues"),
@@ -106,7 +108,7 @@ def _candidates(clues: DataFrame, fits: DataFrame, min_score: float) -> DataFram
     totals = clues.groupBy("parent_asin").agg(
         F.sum("times").alias("all_votes"), F.min("products").alias("narrowest")
     )
-    narrow = clues.where(F.col("products") <= 2 / min_score).join(fits, "clue")
+    narrow = fan_out_join(clues.where(F.col("products") <= 2 / min_score), fits, ["clue"])
     votes = narrow.groupBy("parent_asin", "description").agg(F.sum("vote").alias("votes"))
     enough = F.col("votes") >= min_score / 2 * F.col("all_votes")
     return lookup(votes, totals, ["parent_asin"]).where(enough).drop("votes")
@@ -116,7 +118,7 @@ def _count_votes(candidates: DataFrame, clues: DataFrame, fits: DataFrame) -> Da
     """The `votes` of all clues, narrow or not, for each candidate."""
     is_word = F.col("clue.slot").isNull()
     return (
-        lookup(clues, candidates, ["parent_asin"])
+        fan_out_join(clues, materialize(candidates), ["parent_asin"])
         .join(fits, ["clue", "description"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(

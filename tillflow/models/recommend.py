@@ -1,7 +1,6 @@
 """Articles that a customer has not bought yet, from what customers of like taste buy."""
 
 from datetime import date
-from math import isqrt
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF
@@ -10,12 +9,10 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.measures import is_purchase
 from tillflow.functions.text import is_filled
-from tillflow.models.layout import in_fixed_layout
+from tillflow.models.layout import TRAINING_TASKS, in_fixed_layout
 from tillflow.operators.skew import lookup, running_sums, top_per_group
 from tillflow.sources.scratch import materialize
 
-# Articles are hashed into this many dimensions, which bounds a customer's vector and the model.
-_DIMENSIONS = 1 << 14
 # The group whose chart covers all customers.
 _EVERYONE = -1
 # Chart places are listed this many at a time, so that no row grows with a customer's purchases.
@@ -26,8 +23,10 @@ def recommend_products(
     sales: DataFrame,
     learn_before: date = date(2011, 10, 1),
     limit: int = 10,
-    max_groups: int = 48,
+    groups: int = 32,
+    dimensions: int = 1 << 14,
     half_life_days: int = 90,
+    tasks: int = TRAINING_TASKS,
 ) -> DataFrame:
     """For each customer with a purchase before the day, the best articles they have not bought.
 
@@ -35,6 +34,10 @@ def recommend_products(
     buyers. The `score` is the article's share of that chart. If a customer has bought nearly all
     of it, the chart of everyone follows, with scores below 0.
 
+    The model has `groups` centres over `dimensions` hashed articles, at every size of the data.
+    Raise the first for more customers and the second for a larger catalog; their product must fit
+    in a task's memory. Charts name the articles themselves, so hashing never confuses two picks.
+
     No customer is scored against every article, and no pick is lost by that: who has bought n
     articles finds the best `limit` others within the first n + `limit` places of a chart.
     """
@@ -47,7 +50,7 @@ def recommend_products(
         .groupBy("customer_id", "stock_code")
         .agg(weight.alias("weight"))
     )
-    customers = _taste_groups(bought, max_groups)
+    customers = _taste_groups(bought, groups, dimensions, tasks)
     charts = materialize(_charts(bought, customers))
     candidates = (
         lookup(_places_to_read(customers, charts, limit), charts, ["taste", "place"])
@@ -60,20 +63,18 @@ def recommend_products(
     return picks.select("customer_id", "pick_rank", "stock_code", "score")
 
 
-def _taste_groups(bought: DataFrame, max_groups: int) -> DataFrame:
+def _taste_groups(bought: DataFrame, groups: int, dimensions: int, tasks: int) -> DataFrame:
     """Per customer: their number of `articles` and their `taste`, by k-means on cosine distance."""
-    hashes = F.collect_set(F.pmod(F.xxhash64("stock_code"), F.lit(4 * _DIMENSIONS)))
+    hashes = F.collect_set(F.pmod(F.xxhash64("stock_code"), F.lit(4 * dimensions)))
     customers = materialize(
         bought.groupBy("customer_id").agg(F.count("*").alias("articles"), hashes.alias("hashes"))
     )
-    count = customers.count()
-    groups = min(max_groups, isqrt(count))
-    if groups < 2:
+    if customers.isEmpty():
         return customers.select("customer_id", "articles", F.lit(0).alias("taste"))
     hashing = HashingTF(
-        numFeatures=_DIMENSIONS, binary=True, inputCol="hashes", outputCol="features"
+        numFeatures=dimensions, binary=True, inputCol="hashes", outputCol="features"
     )
-    points = hashing.transform(in_fixed_layout(customers, count, "customer_id"))
+    points = hashing.transform(in_fixed_layout(customers, tasks, "customer_id"))
     learner = KMeans(k=groups, distanceMeasure="cosine", initMode="random", maxIter=10, seed=0)
     grouped = learner.setPredictionCol("taste").fit(points).transform(points)
     return materialize(grouped.select("customer_id", "articles", "taste"))

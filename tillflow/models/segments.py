@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.measures import is_purchase
 from tillflow.functions.text import is_filled
-from tillflow.models.layout import in_fixed_layout
+from tillflow.models.layout import TRAINING_TASKS, in_fixed_layout
 from tillflow.session import run_together
 from tillflow.settings import Period
 from tillflow.sources.scratch import materialize
 
 
 def segment_customers(
-    sales: DataFrame, period: Period = Period(), segments: int = 5, starts: int = 3
+    sales: DataFrame,
+    period: Period = Period(),
+    segments: int = 5,
+    starts: int = 3,
+    tasks: int = TRAINING_TASKS,
 ) -> DataFrame:
     """Each customer's recency, purchase days and quantity, and the `segment` these put them in.
 
-    K-means can settle on a poor split, so the tightest result of several `starts` is kept.
+    K-means can settle on a poor split, so the tightest result of several `starts` is kept. The
+    result depends on the number of training `tasks`, but not on how the input is laid out.
     """
     customers = materialize(
         sales.where(period.contains() & is_purchase() & is_filled("customer_id"))
@@ -31,12 +36,11 @@ def segment_customers(
             F.sum("quantity").alias("total_quantity"),
         )
     )
-    count = customers.count()
-    if not count:
+    if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     measures = [F.col("days_since_purchase"), F.log("purchase_days"), F.log("total_quantity")]
     features = _standardized(customers, measures)
-    points = in_fixed_layout(customers, count, "customer_id").withColumn("features", features)
+    points = in_fixed_layout(customers, tasks, "customer_id").withColumn("features", features)
     learners = [
         KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment") for seed in range(starts)
     ]

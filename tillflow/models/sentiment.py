@@ -9,32 +9,52 @@ from datetime import date
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.dates import written_before
 from tillflow.functions.measures import is_on_star_scale
 from tillflow.functions.text import review_wording, words
 from tillflow.settings import RatingRules
+from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import scratch_folder
 
 # The weight of the penalty against the sum of the examples' losses. It fades as they grow.
 _PENALTY = 20
 
 
-def train_sentiment(labelled: DataFrame, examples: int, path: str) -> None:
-    """Fit a model to that many reviews with `is_positive`, and store it at a new path."""
-    # Without standardization the penalty holds back rare terms most.
-    learner = LogisticRegression(
-        regParam=_PENALTY / examples, standardization=False, maxIter=30, tol=1e-4
-    )
-    training = _with_features(labelled).withColumn("label", F.col("is_positive").cast("double"))
-    learner.fit(training).save(path)
+def is_positive(rules: RatingRules = RatingRules()) -> Column:
+    """Whether a review's rating would raise no alert; null if it is not on the star scale."""
+    return F.when(is_on_star_scale(), F.col("rating") >= rules.alert_below)
+
+
+def train_sentiment(
+    reviews: DataFrame, learn_before: date, path: str, rules: RatingRules = RatingRules()
+) -> None:
+    """Fit a model to the rated reviews written before a day, and store it at a new path.
+
+    Without examples of both kinds, the model is just the smoothed share of positive ones.
+    """
+    earlier = reviews.where(is_on_star_scale() & written_before(learn_before))
+    examples, positives = earlier.agg(F.count("*"), F.count_if(is_positive(rules))).first()
+    if 0 < positives < examples:
+        # Without standardization the penalty holds back rare terms most.
+        learner = LogisticRegression(
+            regParam=_PENALTY / examples, standardization=False, maxIter=30, tol=1e-4
+        )
+        training = _with_features(earlier).withColumn("label", is_positive(rules).cast("double"))
+        learner.fit(training).save(f"{path}/regression")
+    Folder(reviews.sparkSession, path).write_note("share", (positives + 1) / (examples + 2))
 
 
 def score_sentiment(reviews: DataFrame, path: str) -> DataFrame:
     """Add `positive_score`: the stored model's chance that the review is positive."""
-    scored = LogisticRegressionModel.load(path).transform(_with_features(reviews))
+    model = Folder(reviews.sparkSession, path)
+    if not model.has("share"):
+        raise FileNotFoundError(f"{path} holds no complete sentiment model")
+    if not model.has("regression"):
+        return reviews.withColumn("positive_score", F.lit(model.read_note("share")))
+    scored = LogisticRegressionModel.load(f"{path}/regression").transform(_with_features(reviews))
     score = vector_to_array("probability")[1]
     return scored.select(*reviews.columns, score.alias("positive_score"))
 
@@ -42,23 +62,11 @@ def score_sentiment(reviews: DataFrame, path: str) -> DataFrame:
 def score_later_reviews(
     reviews: DataFrame, learn_before: date = date(2011, 7, 1), rules: RatingRules = RatingRules()
 ) -> DataFrame:
-    """Learn from the reviews written before a day, and score the others by their wording alone.
-
-    A review `is_positive` if its rating would raise no alert. Without examples of both kinds,
-    every review gets the smoothed share of positive ones.
-    """
-    labelled = reviews.where(is_on_star_scale()).withColumn(
-        "is_positive", F.col("rating") >= rules.alert_below
-    )
-    earlier = labelled.where(written_before(learn_before))
-    later = labelled.where(~written_before(learn_before))
-    examples, positives = earlier.agg(F.count("*"), F.count_if("is_positive")).first()
-    if 0 < positives < examples:
-        path = f"{scratch_folder(reviews.sparkSession)}/model"
-        train_sentiment(earlier, examples, path)
-        scored = score_sentiment(later, path)
-    else:
-        scored = later.withColumn("positive_score", F.lit((positives + 1) / (examples + 2)))
+    """Learn from the reviews written before a day, and score later rated ones by their wording."""
+    path = scratch_folder(reviews.sparkSession)
+    train_sentiment(reviews, learn_before, path, rules)
+    later = reviews.where(is_on_star_scale() & ~written_before(learn_before))
+    scored = score_sentiment(later.withColumn("is_positive", is_positive(rules)), path)
     return scored.select("user_id", "asin", "timestamp_ms", "is_positive", "positive_score")
 
 

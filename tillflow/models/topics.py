@@ -1,103 +1,166 @@
-"""The recurring themes of low-rated reviews."""
+"""The recurring themes of low-rated reviews.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+A theme is a community of words that stand near one another where complaints voice a grievance.
+Every complaint, title and word is counted, all counts are whole numbers, and nothing is drawn at
+random, so the result does not depend on the size or the partitioning of the input.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.measures import is_complaint
-from tillflow.functions.text import words
+from tillflow.functions.measures import is_complaint, is_on_star_scale
+from tillflow.functions.text import review_wording, words
 from tillflow.operators.reviews import complaint_terms
+from tillflow.operators.skew import lookup, running_sums, top_per_group
 from tillflow.settings import RatingRules
 from tillflow.sources.scratch import materialize
 
-_VOCABULARY_SIZE = 10_000
-# A word marks a grievance if complaints use it this many times as often as other reviews.
-_TELLING_RATIO = 3
-# It must also be in this share of the complaints, or chance alone would produce such ratios.
-_TELLING_SHARE = 0.005
-# The steps of the model share the complaints between them, but each takes at least this many.
-_LEAST_PER_STEP = 4_000
+# A word tells of a grievance if complaints use it this many times as often as other reviews...
+_TELLING_RATIO = 2
+# ...and its G statistic reaches this, as chance lets one word in a thousand do.
+_SIGNIFICANT = 10.83
+_NEIGHBOURS = 3
 _LABEL_WORDS = 6
 # Punctuation, a line break or an emoji.
-_SENTENCE_END = r"[.!?\n\p{So}]|<br />"
-# Flatter priors than Spark's keep short texts from settling early on a poor split.
-_LEARNING = {
-    "docConcentration": [0.5],
-    "optimizeDocConcentration": False,
-    "topicConcentration": 1.0,
-    "learningOffset": 1,
-}
+_SENTENCE_END = r"[.!?,\n\p{So}]|<br />"
+# Scores are counted in such parts, so that their sums are exact.
+_PARTS = 1000
 
 
 def complaint_topics(
-    reviews: DataFrame, topics: int = 10, steps: int = 20, rules: RatingRules = RatingRules()
+    reviews: DataFrame, topics: int = 16, slots: int = 1024, rules: RatingRules = RatingRules()
 ) -> DataFrame:
-    """Each complaint with its main `topic`, that topic's leading words and its weight in the text.
+    """Each complaint with its main `topic`, that topic's leading words and its share of the votes.
 
-    Themes come from latent Dirichlet allocation. Small talk would form themes of its own, so they
-    are learned only from sentences that voice a grievance. Those sentences also place a complaint,
-    or its whole text if it has none. A last topic, "other", takes what fits no theme.
+    There are as many themes as the wording shows, up to `topics`, whether they hold half of the
+    complaints or a handful. A complaint goes by its telling words. If it has none, it goes by how
+    the other complaints use its words, and `is_voiced` is false. Only one whose words point to no
+    theme is left under "other", topic -1. Word lists stay tables; for finding communities, words
+    share `slots` places in order of importance, which bounds the graph that is collected.
     """
     identity = ["parent_asin", "asin", "user_id", "timestamp_ms", "rating"]
-    complaints = reviews.where(is_complaint(rules))
-    count = complaints.count()
-    grievances = _grievance_words(_telling_words(reviews, count, rules))
-    voiced = F.size("grievances") > 0
-    terms = F.array_distinct(F.when(voiced, F.col("grievances")).otherwise(words(F.col("text"))))
-    documents = materialize(
-        complaints.withColumn("grievances", grievances).select(
-            *identity, voiced.alias("voiced"), terms.alias("terms")
-        )
+    complaints = reviews.where(is_complaint(rules)).select(*identity, "title", "text")
+    complaints = materialize(complaints.withColumn("complaint", F.monotonically_increasing_id()))
+    telling = materialize(_telling_words(reviews.withColumn("text", review_wording()), rules))
+    themed = materialize(_themed_words(complaints, telling, topics, slots))
+
+    used = materialize(_used_words(complaints))
+    voiced = materialize(_main_topic(used.join(themed, "word")))
+    unvoiced = used.join(voiced, "complaint", "left_anti")
+    guessed = _main_topic(lookup(unvoiced, _leanings(used, voiced), ["word"]))
+    placed = voiced.withColumn("is_voiced", F.lit(True)).unionByName(guessed, True)
+    found = complaints.join(placed.join(F.broadcast(_labels(themed)), "topic"), "complaint", "left")
+    unplaced = {"topic": -1, "topic_words": "other", "topic_weight": 0.0, "is_voiced": False}
+    return found.select(*identity, *unplaced).fillna(unplaced)
+
+
+def _used_words(complaints: DataFrame) -> DataFrame:
+    """Each complaint's distinct words. A title is mostly a verdict, so its `stress` is lower."""
+    in_text = F.array_distinct(words(F.col("text")))
+    only_in_title = F.array_except(words(F.col("title")), in_text)
+    parts = F.explode(F.create_map(F.lit(4), in_text, F.lit(1), only_in_title))
+    stressed = complaints.select("complaint", parts.alias("stress", "terms"))
+    return stressed.select("complaint", "stress", F.explode("terms").alias("word"))
+
+
+def _stop_words() -> list[str]:
+    """English stop words, and the pieces that contractions such as "wouldn't" are split into."""
+    listed = StopWordsRemover.loadDefaultStopWords("english")
+    return sorted({piece for word in listed for piece in word.split("'")})
+
+
+def _telling_words(reviews: DataFrame, rules: RatingRules) -> DataFrame:
+    """The `uses` and `votes` of each word that sets complaints apart, or of all without others."""
+    rated = reviews.where(is_on_star_scale())
+    share = rated.agg(F.avg(is_complaint(rules).cast("int"))).first()[0]
+    terms = complaint_terms(reviews, rules).where(~F.col("word").isin(_stop_words()))
+    inside, outside = F.col("complaint_reviews"), F.col("other_reviews")
+    if share and share < 1:
+
+        def surprise(count: Column, expected: float) -> Column:
+            return 2 * count * F.log(F.greatest(count, F.lit(1)) / (inside + outside) / expected)
+
+        statistic = surprise(inside, share) + surprise(outside, 1 - share)
+        terms = terms.where((F.col("ratio") >= _TELLING_RATIO) & (statistic >= _SIGNIFICANT))
+    votes = F.ceil(_PARTS * F.log1p("ratio")).alias("votes")
+    return terms.where(inside > 0).select("word", inside.alias("uses"), votes)
+
+
+def _neighbour_counts(complaints: DataFrame, telling: DataFrame) -> DataFrame:
+    """How often each telling `word` has each `other` word close by in a clause."""
+    clauses = complaints.select(F.explode(F.split(review_wording(), _SENTENCE_END)).alias("clause"))
+    terms = F.array_except(words(F.col("clause")), F.lit(_stop_words())).alias("terms")
+    placed = clauses.groupBy("clause").count().select("count", terms)
+    placed = placed.select("*", F.posexplode("terms").alias("place", "word"))
+    first = F.greatest(F.col("place") - _NEIGHBOURS, F.lit(0))
+    near = F.slice("terms", first + 1, F.col("place") - first + _NEIGHBOURS + 1)
+    pairs = placed.select("word", F.explode(near).alias("other"), "count")
+    counted = pairs.groupBy("word", "other").agg(F.sum("count").alias("count"))
+    return counted.join(telling, "word", "left_semi")
+
+
+def _themed_words(complaints: DataFrame, telling: DataFrame, topics: int, slots: int) -> DataFrame:
+    """The telling words with their `topic`."""
+    pairs = materialize(_neighbour_counts(complaints, telling))
+    ends = pairs.groupBy("other").agg(F.sum("count").alias("count"), F.lit(1).alias("words"))
+    ranked = running_sums(ends, [], [F.desc("count"), "other"], ["words"])
+    slot = (F.col("running_words") - 1) % slots
+    slot_of = materialize(ranked.select(F.col("other").alias("word"), slot.alias("slot")))
+    edges = pairs.join(slot_of, "word").join(slot_of.toDF("other", "other_slot"), "other")
+    edges = edges.groupBy("slot", "other_slot").agg(F.sum("count")).toArrow()
+    themes = _communities(*(column.to_numpy() for column in edges.columns), topics)
+    of_slot = pa.table({"slot": np.arange(len(themes)), "topic": themes.astype(np.int32)})
+    of_slot = F.broadcast(complaints.sparkSession.createDataFrame(of_slot))
+    return telling.join(slot_of, "word").join(of_slot, "slot")
+
+
+def _communities(ones: np.ndarray, others: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
+    """Each node's community, by greedy merges (Clauset, Newman and Moore, 2004).
+
+    Merging goes on while it raises modularity, and then while there are too many communities.
+    """
+    size = others.max(initial=-1) + 1
+    shares = np.zeros((size, size))
+    shares[ones, others] = counts * (ones != others)
+    shares = (shares + shares.T) / max(2 * shares.sum(), 1)
+    # A word that stands alone weighs as much as it is used, so the rarest are merged first.
+    uses = np.bincount(ones, counts, size) / max(4 * counts.sum(), 1)
+    weights = np.maximum(shares.sum(axis=0), uses)
+    gains, community = shares - np.outer(weights, weights), np.arange(size)
+    np.fill_diagonal(gains, -np.inf)
+    for left in range(size, 1, -1):
+        kept, merged = divmod(gains.argmax(), size)
+        if gains[kept, merged] <= 0 and left <= most:
+            break
+        gains[kept] = gains[:, kept] = gains[kept] + gains[merged]
+        gains[merged] = gains[:, merged] = -np.inf
+        community[community == merged] = kept
+    return np.unique(community, return_inverse=True)[1]
+
+
+def _main_topic(votes: DataFrame) -> DataFrame:
+    """Per `complaint`, the `topic` with most votes, the first if they tie, and its share."""
+    total = F.sum(F.col("votes") * F.col("stress")).alias("votes")
+    totals = votes.groupBy("complaint", "topic").agg(total)
+    return totals.groupBy("complaint").agg(
+        F.max_by("topic", F.struct("votes", -F.col("topic"))).alias("topic"),
+        (F.max("votes") / F.sum("votes")).alias("topic_weight"),
     )
-    vocabulary = _vocabulary(documents.where("voiced"), rules.min_reviews, count / topics)
-    if not vocabulary:
-        return documents.select(*identity, *_main_topic(F.array(F.lit(0.0)), []))
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    documents = counter.transform(documents)
-    rate = min(1.0, max(1 / steps, _LEAST_PER_STEP / count))
-    learner = LDA(k=topics, maxIter=steps, subsamplingRate=rate, seed=0, **_LEARNING)
-    model = learner.fit(documents.where("voiced"))
-    described = model.describeTopics(_LABEL_WORDS).orderBy("topic").collect()
-    labels = [", ".join(vocabulary[index] for index in row.termIndices) for row in described]
-    mixture = vector_to_array("topicDistribution")
-    return model.transform(documents).select(*identity, *_main_topic(mixture, labels))
-
-
-def _commonest(counts: DataFrame, count: str) -> list[str]:
-    return [row.word for row in counts.orderBy(F.desc(count), "word").take(_VOCABULARY_SIZE)]
-
-
-def _telling_words(reviews: DataFrame, complaints: int, rules: RatingRules) -> list[str]:
-    is_common = F.col("complaint_reviews") >= _TELLING_SHARE * complaints
-    telling = complaint_terms(reviews, rules).where(is_common & (F.col("ratio") >= _TELLING_RATIO))
-    return _commonest(telling, "complaint_reviews")
-
-
-def _grievance_words(telling: list[str]) -> Column:
-    """The words of those sentences of the text that hold a telling word."""
-
-    def is_grievance(sentence: Column) -> Column:
-        return F.exists(sentence, lambda word: word.isin(telling))
-
-    sentences = F.transform(F.split(F.coalesce("text", F.lit("")), _SENTENCE_END), words)
-    return F.flatten(F.filter(sentences, is_grievance))
 
 
-def _vocabulary(documents: DataFrame, at_least: int, at_most: float) -> list[str]:
-    """The commonest words, without stop words and those too common to single out one theme."""
-    is_stop_word = F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
-    counts = documents.select(F.explode("terms").alias("word")).groupBy("word").count()
-    usable = counts.where(F.col("count").between(at_least, at_most) & ~is_stop_word)
-    return _commonest(usable, "count")
+def _leanings(used: DataFrame, voiced: DataFrame) -> DataFrame:
+    """Each word's `votes` for a topic: how far it raises the topic's share of voiced complaints."""
+    counts = used.join(voiced, "complaint").groupBy("word", "topic").count()
+    shares = lookup(counts, counts.groupBy("word").agg(F.sum("count").alias("all")), ["word"])
+    usual = voiced.groupBy("topic").agg((F.count("*") / max(voiced.count(), 1)).alias("usual"))
+    votes = F.floor(_PARTS * (F.col("count") / F.col("all") - F.col("usual")))
+    return shares.join(F.broadcast(usual), "topic").withColumn("votes", votes).where(votes > 0)
 
 
-def _main_topic(mixture: Column, labels: list[str]) -> list[Column]:
-    weight = F.array_max(mixture)
-    topic = F.when(weight > 0, F.array_position(mixture, weight) - 1).otherwise(len(labels))
-    return [
-        topic.cast("int").alias("topic"),
-        F.get(F.lit([*labels, "other"]), topic).alias("topic_words"),
-        weight.alias("topic_weight"),
-    ]
+def _labels(themed: DataFrame) -> DataFrame:
+    leading = top_per_group(themed, ["topic"], [F.desc("uses"), "word"], _LABEL_WORDS, "rank")
+    ordered = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return leading.groupBy("topic").agg(F.array_join(ordered, ", ").alias("topic_words"))
