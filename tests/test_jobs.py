@@ -12,12 +12,12 @@ from tests import building as build
 from tests.comparing import assert_matches_sql, assert_rows, executed_plan, rows_of
 from tests.failing import stopping_after, stopping_at
 from tillflow import Period
-from tillflow.jobs import chain, load, maintain, publish, summarize, warehouse
+from tillflow.jobs import catch_up, chain, load, maintain, publish, summarize, warehouse
 from tillflow.operators.summaries import stack_summaries
 from tillflow.plans import ingestion_sql, tables_sql
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.folders import Folder
-from tillflow.sources.tables import Table
+from tillflow.sources.tables import Table, VersionedTable
 from tillflow.sources.topics import FolderTopic
 from tillflow.sources.warehouse import WarehouseTable
 
@@ -95,6 +95,7 @@ def test_appending_invoices_again_adds_nothing_and_rewrites_nothing(spark, data,
 def test_an_append_that_stopped_halfway_loses_no_line(spark, lake, configure):
     configure({"spark.sql.files.maxRecordsPerFile": 1})
     table, messages = lake.table("sales"), build.messages(spark, *[build.sale_payload()] * 3)
+    table.replace(build.sales(spark))
     with stopping_after(Folder, "move"):
         maintain.append_new_invoices(messages, table)
     assert table.read(spark).count() < 3
@@ -145,6 +146,81 @@ def test_a_batch_is_merged_into_the_daily_summary_once(spark, lake):
     assert_rows(merged, [("2010-12-01", 7, 0, 7), ("2010-12-02", None, 6, 6)])
 
 
+def test_a_sale_that_comes_after_a_backfill_gets_its_pair_from_the_next(spark, lake):
+    joined, late = lake.table("joined"), build.messages(spark, build.review_payload())
+    for count in (1, 3, 3):
+        sales = build.sales(spark, *[build.sale()] * count)
+        maintain.backfill_late_reviews(late, sales, build.reviews(spark), joined)
+        assert_rows(joined.read(spark), [(build.sale() | build.review()).values()] * count)
+
+
+def test_a_rebuild_forgets_the_batches_merged_before_it(spark, lake):
+    summary, reviews = lake.versioned_table("daily"), build.reviews(spark, build.review())
+    messages = build.messages(spark, build.sale_payload(Quantity="1"))
+    for _ in range(2):
+        maintain.rebuild_daily_summary(build.sales(spark, build.sale()), reviews, summary)
+        merged = maintain.merge_daily_summary(messages, reviews, summary, "monday")
+    assert_rows(merged, [("2010-12-01", 6, 1, 7)])
+
+
+def send(spark, topic, *payloads):
+    topic.send(build.messages(spark, *payloads).select("payload"))
+
+
+def test_merges_from_one_topic_count_each_message_once(spark, lake):
+    summary, reviews = lake.versioned_table("daily"), build.reviews(spark, build.review())
+    topic = FolderTopic(lake.path("topic"))
+    maintain.rebuild_daily_summary(build.sales(spark, build.sale()), reviews, summary)
+    for quantity in ("100", "1"):
+        send(spark, topic, build.sale_payload(Quantity=quantity))
+        maintain.merge_new_sales(topic, reviews, summary)
+    assert maintain.merge_new_sales(topic, reviews, summary).first().total_quantity == 107
+
+
+def test_a_batch_job_reads_on_from_its_checkpoint(spark, lake):
+    topic = FolderTopic(lake.path("topic"))
+    for payload in (b"first", b"second"):
+        send(spark, topic, payload)
+        with maintain.unread_messages(spark, topic, lake.path("offsets")) as messages:
+            assert_rows(messages.select("payload"), [(payload,)])
+
+
+def test_catching_up_after_a_stop_pairs_everything_once(spark, lake):
+    topics = catch_up.Topics(FolderTopic(lake.path("sold")), FolderTopic(lake.path("reviewed")))
+    send(spark, topics.sales, build.sale_payload())
+    send(spark, topics.reviews, build.review_payload())
+    with stopping_at(Folder, "mark"):
+        catch_up.catch_up(spark, topics, lake)
+    send(spark, topics.sales, build.sale_payload())
+    send(spark, topics.reviews, build.review_payload(), build.review_payload())
+    for _ in range(2):
+        catch_up.catch_up(spark, topics, lake)
+    assert_rows(catch_up.monthly_progress(spark, lake), [("2010-12", 2, 6, 36)])
+
+
+def test_a_stopped_replay_moves_each_recovered_sale_once(spark, lake):
+    tables = lake.table("sales"), lake.versioned_table("quarantine")
+    odd = build.sale_payload(InvoiceDate="2010-12-01 08:26", Quantity="6 pcs", UnitPrice="2,50")
+    payloads = [build.sale_payload(), odd, build.sale_payload(UnitPrice="£2,50")]
+    load.load_sales_messages(build.messages(spark, *payloads), *tables)
+    with stopping_at(VersionedTable, "commit"):
+        load.replay_quarantine(spark, *tables)
+    for _ in range(2):
+        left = load.replay_quarantine(spark, *tables).rejected
+    assert_rows(tables[0].read(spark), [build.sale().values()] * 2)
+    assert_rows(left.select("msg_offset", "reason"), [(2, "bad_price")])
+
+
+def test_a_period_of_the_joined_table_opens_only_its_months(spark, data, lake):
+    spring = Period(date(2011, 3, 9), date(2011, 5, 2))
+    pairs = summarize.rebuild_joined(data.sales(), data.reviews(), lake.table("joined", True))
+    expected = rows_of(pairs.where(spring.contains())) * 2
+    lake.table("joined").append(pairs)
+    rows = lake.table("joined").read_period(spark, spring).where(spring.contains())
+    assert_rows(rows, expected)
+    assert "PartitionFilters: [isnotnull(invoice_month" in executed_plan(rows)
+
+
 @pytest.mark.parametrize("step", ["ingest_reviews", "join_and_refresh"])
 def test_a_stopped_chain_is_finished_by_the_next_run(data, lake, step):
     inputs = data.sales_csv_lines(), data.review_jsonl_lines(), lake

@@ -1,6 +1,10 @@
 """Bringing stored tables up to date with a batch of messages."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import takewhile
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators import increments
@@ -9,19 +13,38 @@ from tillflow.operators.pairs import CountedPairs, join_reviews
 from tillflow.operators.summaries import quantity_by_date
 from tillflow.schemas import REVIEWS
 from tillflow.settings import Period
+from tillflow.sources.folders import Folder
 from tillflow.sources.scratch import materialize
 from tillflow.sources.tables import Table, VersionedTable, no_rows
+from tillflow.sources.topics import Topic, read_on
 
 _REBUILT = "rebuilt"
 _UPSERTED = "upserted"
 
 
+@contextmanager
+def unread_messages(spark: SparkSession, topic: Topic, checkpoint: str) -> Iterator[DataFrame]:
+    """The messages that no earlier block with this checkpoint has finished.
+
+    If the block fails they come again, so it suits the jobs that are safe to repeat.
+    """
+    notes = Folder(spark, checkpoint)
+    runs = len(notes.names("offsets-*"))
+    messages, reached = read_on(spark, topic, notes.read_note(f"offsets-{runs - 1}", []))
+    yield messages
+    notes.write_note(f"offsets-{runs}", reached)
+
+
+def append_unknown_invoices(lines: DataFrame, sales: Table) -> None:
+    """Append those typed lines whose invoices the sales table does not hold yet."""
+    sales.finish_appends(lines.sparkSession)
+    stored = sales.read_or_empty(lines.sparkSession, lines.schema)
+    sales.append(increments.new_invoice_lines(lines, stored))
+
+
 def append_new_invoices(messages: DataFrame, sales: Table) -> None:
-    """Append the lines of the invoices that the sales table does not hold yet."""
-    sales.finish_appends(messages.sparkSession)
-    incoming = decode_sales(messages)
-    stored = sales.read_or_empty(messages.sparkSession, incoming.schema)
-    sales.append(increments.new_invoice_lines(incoming, stored))
+    """Append the lines of the messages' invoices that the sales table does not hold yet."""
+    append_unknown_invoices(decode_sales(messages), sales)
 
 
 def upsert_reviews(
@@ -53,14 +76,16 @@ def backfill_late_reviews(
 ) -> None:
     """Append the pairs of messages that were not among `reviews` when the sales were joined.
 
-    Reviews that the joined table already holds are skipped, so a second run adds nothing. Run it
-    before the same messages are merged into `reviews`, which would hide that they came late.
+    Only pairs that the joined table lacks are added. A second run thus adds nothing, except for
+    sales that were joined since. Run it before the same messages are merged into `reviews`, which
+    would hide that they came late.
     """
-    joined.finish_appends(messages.sparkSession)
+    spark = messages.sparkSession
+    joined.finish_appends(spark)
     incoming = decode_reviews(messages, keep=["msg_offset"])
-    paired = joined.read_or_empty(messages.sparkSession, REVIEWS)
-    late = materialize(increments.unseen_reviews(incoming, reviews, paired))
-    joined.append(join_reviews(sales, late))
+    late = materialize(increments.unseen_reviews(incoming, reviews))
+    paired = joined.read_or_empty(spark, f"{sales.schema.toDDL()}, {REVIEWS.toDDL()}")
+    joined.append(increments.missing_pairs(sales, late, paired))
 
 
 def _daily_totals(sales: DataFrame, reviews: DataFrame, period: Period) -> DataFrame:
@@ -69,10 +94,26 @@ def _daily_totals(sales: DataFrame, reviews: DataFrame, period: Period) -> DataF
 
 
 def rebuild_daily_summary(
-    sales: DataFrame, reviews: DataFrame, summary: VersionedTable, period: Period = Period()
+    sales: DataFrame,
+    reviews: DataFrame,
+    summary: VersionedTable,
+    period: Period = Period(),
+    keep_offsets: bool = False,
+) -> DataFrame:
+    """Store the daily summary of the whole history, for later batches to be merged into.
+
+    Earlier merges are forgotten. If the sales hold the topic's merged messages by now,
+    `keep_offsets` lets `merge_new_sales` go on after them.
+    """
+    offsets = summary.note(sales.sparkSession) if keep_offsets else None
+    return summary.commit(_daily_totals(sales, reviews, period), _REBUILT, offsets)
+
+
+def _with_batch(
+    messages: DataFrame, reviews: DataFrame, summary: VersionedTable, period: Period
 ) -> DataFrame:
-    """Store the daily summary of the whole history, for later batches to be merged into."""
-    return summary.commit(_daily_totals(sales, reviews, period), _REBUILT)
+    added = _daily_totals(decode_sales(messages, lenient_dates=True), reviews, period)
+    return increments.add_daily_totals(summary.read(messages.sparkSession), added)
 
 
 def merge_daily_summary(
@@ -88,7 +129,22 @@ def merge_daily_summary(
     """
     spark = messages.sparkSession
     label = f"batch-{batch}"
-    if label in summary.labels(spark):
+    if label in takewhile(_REBUILT.__ne__, reversed(summary.labels(spark))):
         return summary.read(spark)
-    added = _daily_totals(decode_sales(messages, lenient_dates=True), reviews, period)
-    return summary.commit(increments.add_daily_totals(summary.read(spark), added), label)
+    merged = _with_batch(messages, reviews, summary, period)
+    return summary.commit(merged, label, summary.note(spark))
+
+
+def merge_new_sales(
+    topic: Topic, reviews: DataFrame, summary: VersionedTable, period: Period = Period()
+) -> DataFrame:
+    """Add the topic's sales that the stored daily summary has not counted, and return it.
+
+    The offsets are stored with the new totals in one step, so no message counts twice.
+    """
+    spark = reviews.sparkSession
+    counted = summary.note(spark) or []
+    messages, reached = read_on(spark, topic, counted)
+    if reached == counted:
+        return summary.read(spark)
+    return summary.commit(_with_batch(messages, reviews, summary, period), "merged", reached)

@@ -11,6 +11,7 @@ from tillflow.session import run_together
 from tillflow.settings import Period, RatingRules
 from tillflow.sources.scratch import materialize
 from tillflow.sources.tables import Lake, Table
+from tillflow.sources.warehouse import WarehouseDatabase
 
 DASHBOARD_SUMMARIES = ("country", "date", "weekday", "month", "rating")
 
@@ -19,7 +20,7 @@ def rebuild_joined(
     sales: DataFrame, reviews: DataFrame, joined: Table, how: str = "inner"
 ) -> DataFrame:
     """Replace the joined table with every sale beside every review by its customer."""
-    return joined.replace(join_reviews(sales, reviews, how))
+    return joined.rebuild(join_reviews(sales, reviews, how))
 
 
 def write_summary(
@@ -42,20 +43,15 @@ def summarize_joined(
 
 
 def refresh_summaries(
-    pairs: Pairs, lake: Lake, rules: RatingRules = RatingRules()
+    pairs: Pairs, lake: Lake | WarehouseDatabase, rules: RatingRules = RatingRules()
 ) -> dict[str, DataFrame]:
     """Replace the five tables `summary_<name>` and return them by name, as read back.
 
-    One query reduces the pairs to totals per country and day, and per product. All five tables
+    One scan reduces the pairs to totals per country and day, and per product. All five tables
     come from that one result, so they agree even if the inputs change meanwhile.
     """
-    days = add_up(pairs.weighted("country", "invoice_date"), "country", "invoice_date")
-    products = add_up(pairs.weighted("description"), "description")
-    totals = materialize(
-        days.withColumn("by_product", F.lit(False)).unionByName(
-            products.withColumn("by_product", F.lit(True)), allowMissingColumns=True
-        )
-    )
+    keys = ["by_product", "country", "invoice_date", "description"]
+    totals = materialize(add_up(pairs.with_sales(_for_both_groupings).weighted(*keys), *keys))
 
     def write(name: str) -> DataFrame:
         summary = summary_definitions(rules)[name]
@@ -67,6 +63,18 @@ def refresh_summaries(
     return dict(zip(DASHBOARD_SUMMARIES, tables))
 
 
+def _for_both_groupings(sales: DataFrame) -> DataFrame:
+    """Each sale twice: `by_product` with only its description, and else with all but that."""
+    by_product = F.col("by_product")
+    return sales.withColumn("by_product", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "country": F.when(~by_product, F.col("country")),
+            "invoice_date": F.when(~by_product, F.col("invoice_date")),
+            "description": F.when(by_product, F.col("description")),
+        }
+    )
+
+
 def join_and_refresh(
     sales: DataFrame,
     reviews: DataFrame,
@@ -75,5 +83,7 @@ def join_and_refresh(
     rules: RatingRules = RatingRules(),
 ) -> dict[str, DataFrame]:
     """Replace the lake's table `joined`, and then the five summaries of its rows in the period."""
-    joined = rebuild_joined(sales, reviews, lake.table("joined"))
-    return refresh_summaries(StoredPairs(joined.where(period.contains())), lake, rules)
+    joined = lake.table("joined", by_month=True)
+    rebuild_joined(sales, reviews, joined)
+    rows = joined.read_period(sales.sparkSession, period).where(period.contains())
+    return refresh_summaries(StoredPairs(rows), lake, rules)

@@ -5,6 +5,7 @@ customer wrote. A customer's m lines and n reviews make m times n pairs. Keys ar
 text: empty matches empty, null matches nothing, and "7.0" does not match "7".
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -74,6 +75,10 @@ class StoredPairs:
 
     joined: DataFrame
 
+    def with_sales(self, change: Callable[[DataFrame], DataFrame]) -> "StoredPairs":
+        """The pairs after a row-by-row change to their sales."""
+        return StoredPairs(change(self.joined))
+
     def weighted(self, *columns: str) -> DataFrame:
         """The sale columns, with `pair_quantity`, `review_count` and `rating_sum` to add up."""
         rating = finite_rating() if "rating" in self.joined.columns else F.lit(None)
@@ -96,6 +101,10 @@ class CountedPairs:
     sales: DataFrame
     reviews: DataFrame
 
+    def with_sales(self, change: Callable[[DataFrame], DataFrame]) -> "CountedPairs":
+        """The pairs after a row-by-row change to their sales."""
+        return CountedPairs(change(self.sales), self.reviews)
+
     def weighted(self, *columns: str) -> DataFrame:
         """The sale columns, with `pair_quantity`, `review_count` and `rating_sum` to add up."""
         return weigh(customer_totals(self.sales, *columns), author_totals(self.reviews))
