@@ -9,6 +9,7 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import building as build
 from tests.comparing import assert_matches_sql, assert_rows
@@ -16,9 +17,11 @@ from tillflow.operators.audits import pairs_per_message
 from tillflow.plans import streams_sql
 from tillflow.schemas import MESSAGES, SALES
 from tillflow.sources.dataset import Dataset
+from tillflow.sources.tables import BatchId
 from tillflow.sources.topics import FolderTopic
 from tillflow.streaming import dashboard, deliveries, ingest, joins
 from tillflow.streaming.run import StreamRun
+from tillflow.streaming.state import History
 
 
 class FedTopic:
@@ -207,6 +210,32 @@ def test_an_alert_is_withdrawn_when_the_rating_recovers(spark, review_topic, out
     assert_rows(alerts_after(rating=5, times=5), [])
 
 
+def test_a_live_summary_follows_a_changed_review_table(spark, sales_topic, run, lake):
+    reviews, summary = lake.table("reviews"), lake.versioned_table("summary")
+    for review_count, total in [(1, 6), (2, 24), (None, 36)]:
+        if review_count:
+            reviews.replace(build.reviews(spark, *[build.review()] * review_count))
+        sales_topic.add(build.message(0, build.sale_payload()))
+        query = dashboard.track_quantity_by_country(sales_topic.stream(), reviews, summary, run)
+        query.awaitTermination()
+        assert_rows(summary.read(spark), [("France", total)])
+
+
+def test_dropping_copies_keeps_one_state_row_per_payload(spark, sales_topic, output, run):
+    sales_topic.add(*[build.message(n, build.sale_payload(Quantity=n % 3)) for n in range(900)])
+    query = ingest.ingest_distinct_sales(sales_topic.stream(), output, run)
+    query.awaitTermination()
+    assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [3]
+
+
+def test_the_files_of_a_history_do_not_grow_with_its_batches(spark, output):
+    history = History(output, "id bigint")
+    for number in [*range(24), 23]:
+        history.add(spark.range(number, number + 1, 1, 1), F.lit(0), BatchId("stream", number))
+        assert len(history.read(spark).inputFiles()) <= 4
+    assert_rows(history.read(spark), [(number, number, 0) for number in range(24)])
+
+
 def test_finished_sales_do_not_gain_later_reviews(spark, sales_topic, output, run, lake):
     reviews = lake.table("reviews")
     for offset, review_count in [(0, 1), (1, 3)]:

@@ -1,5 +1,9 @@
-"""Streams that keep a dashboard table current."""
+"""Streams that keep a dashboard table current.
 
+A versioned table is switched in one step, so its readers never find it empty between two batches.
+"""
+
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,12 +17,12 @@ from tillflow.operators import summaries
 from tillflow.operators.decode import decode_reviews, decode_sales, parse_sales_messages
 from tillflow.operators.pairs import author_totals, customer_totals, weigh
 from tillflow.operators.skew import top_per_group
-from tillflow.session import sized_for_join
+from tillflow.session import cached, sized_for_join
 from tillflow.settings import Period, RatingRules
-from tillflow.sources.scratch import materialize
-from tillflow.sources.tables import BatchId, Table
+from tillflow.sources.scratch import Workspace
+from tillflow.sources.tables import BatchId, Table, VersionedTable
 from tillflow.streaming.run import StreamRun
-from tillflow.streaming.state import History, RunningTotals
+from tillflow.streaming.state import History, RunningTotals, Source, StoredSide, of_customers
 
 TRENDING = (
     "window_start date, trend_rank int, description string, total_quantity bigint, month date"
@@ -26,20 +30,46 @@ TRENDING = (
 _DAILY_TOTALS = "invoice_date date, description string, units bigint"
 
 
+def _pair_totals(
+    run: StreamRun,
+    stored: StoredSide,
+    pair_up: Callable[[DataFrame, DataFrame], DataFrame],
+    key: str,
+) -> Callable[[DataFrame, BatchId], DataFrame]:
+    """A function from a batch's totals per customer to the totals of all pairs so far, per key.
+
+    A batch normally adds only its own pairs. If the stored table has changed, the totals of all
+    batches are paired again, so the result is always that of the table as it is now.
+    """
+    totals = RunningTotals(run, [key])
+
+    def add(streamed: DataFrame, batch: BatchId) -> DataFrame:
+        spark, history = streamed.sparkSession, run.state_table("streamed")
+        state, known = stored.current(spark)
+        with sized_for_join(streamed, known) as new:
+            history.append_once(new, batch)
+            if batch.number and not totals.rest_on(spark, state, batch):
+                keys = [name for name, kind in new.dtypes if kind == "string"]
+                sums = [F.sum(name).alias(name) for name in new.drop(*keys).columns]
+                new = history.read(spark, new.schema).groupBy(*keys).agg(*sums)
+            return totals.add(pair_up(new, of_customers(known, new)), state, batch)
+
+    return add
+
+
 def track_quantity_by_country(
     messages: DataFrame,
-    reviews: DataFrame,
-    summary: Table,
+    reviews: Source,
+    summary: Table | VersionedTable,
     run: StreamRun,
     period: Period = Period(),
 ) -> StreamingQuery:
     """Keep the country summary of streamed sales, joined to the reviews as they are now."""
-    authors = materialize(author_totals(reviews))
-    totals = RunningTotals(run, ["country"])
+    authors = StoredSide(reviews, author_totals, run.state_table("authors"))
+    add = _pair_totals(run, authors, weigh, "country")
 
     def update(sales: DataFrame, batch: BatchId) -> None:
-        with sized_for_join(customer_totals(sales, "country"), authors) as bought:
-            so_far = totals.add(weigh(bought, authors), batch)
+        so_far = add(customer_totals(sales, "country"), batch)
         summary.replace(summaries.quantity_by_country(so_far))
 
     sales = decode_sales(messages, lenient_dates=True).where(period.contains())
@@ -48,26 +78,31 @@ def track_quantity_by_country(
 
 def track_rating_alerts(
     messages: DataFrame,
-    sales: DataFrame,
-    alerts: Table,
+    sales: Source,
+    alerts: Table | VersionedTable,
     run: StreamRun,
     period: Period = Period(),
     rules: RatingRules = RatingRules(),
 ) -> StreamingQuery:
     """Keep a table of the products that streamed reviews rate too low, until they recover."""
-    bought = materialize(customer_totals(sales.where(period.contains()), "description"))
-    totals = RunningTotals(run, ["description"])
+
+    def purchases(rows: DataFrame) -> DataFrame:
+        return customer_totals(rows.where(period.contains()), "description")
+
+    stored = StoredSide(sales, purchases, run.state_table("purchases"))
+    add = _pair_totals(run, stored, lambda authors, bought: weigh(bought, authors), "description")
 
     def update(reviews: DataFrame, batch: BatchId) -> None:
-        with sized_for_join(author_totals(reviews), bought) as authors:
-            so_far = totals.add(weigh(bought, authors), batch)
-        alerts.replace(summaries.low_rating_alerts(so_far, rules))
+        alerts.replace(summaries.low_rating_alerts(add(author_totals(reviews), batch), rules))
 
     return run.for_each_batch(decode_reviews(messages).select("user_id", "rating"), update)
 
 
 def track_topic_health(
-    messages: DataFrame, health: Table, run: StreamRun, late_after: timedelta = timedelta(hours=1)
+    messages: DataFrame,
+    health: Table | VersionedTable,
+    run: StreamRun,
+    late_after: timedelta = timedelta(hours=1),
 ) -> StreamingQuery:
     """Count the sales topic's messages per hour of arrival: all, unreadable, undated and late.
 
@@ -98,23 +133,37 @@ def track_trending_products(
     """Keep the best-selling products of every sliding window of days, by date of invoice.
 
     The table is partitioned by the `month` in which a window starts. A batch stores its daily
-    totals and then ranks only the months that it touches, however long ago they are.
+    totals and then ranks only the windows that it touches, however long ago they are.
     """
     day = F.col("invoice_date")
     history = History(run.state_table("daily_totals"), _DAILY_TOTALS)
     window_starts = F.sequence(F.date_sub(day, days - 1), day)
 
     def update(sales: DataFrame, batch: BatchId) -> None:
+        spark, starts = sales.sparkSession, F.explode(window_starts).alias("window_start")
         added = sales.groupBy(day, "description").agg(F.sum("quantity").alias("units"))
         # A day is filed under every month in which one of its windows starts.
         months = F.explode(F.array_distinct(F.transform(window_starts, month_number)))
-        touched = history.add(added, months, batch)
-        windowed = (
-            history.read(sales.sparkSession, lambda month: month in touched)
-            .withColumn("window_start", F.explode(window_starts))
-            .where(month_number("window_start") == F.col("stretch"))
-        )
-        trending.replace_partitions(_best_sellers(windowed, limit).repartition("month"), "month")
+        with cached(added), Workspace() as work:
+            touched = history.add(added, months, batch)
+            # There is at most one row per day of the calendar.
+            changed = F.broadcast(added.select(starts).distinct())
+            covered = F.sequence("window_start", F.date_add("window_start", days - 1))
+            needed = changed.select(F.explode(covered).alias("invoice_date"))
+            windowed = (
+                history.read(spark, touched)
+                .join(F.broadcast(needed), "invoice_date", "semi")
+                .groupBy("stretch", day, "description")
+                .agg(F.sum("units").alias("units"))
+                .select("*", starts)
+                .where(month_number("window_start") == F.col("stretch"))
+                .join(changed, "window_start", "semi")
+            )
+            ranked = _best_sellers(windowed, limit)
+            if trending.exists(spark):
+                stored = trending.read(spark, TRENDING).where(month_number("month").isin(touched))
+                ranked = work.store(ranked.union(stored.join(changed, "window_start", "anti")))
+            trending.replace_partitions(ranked.repartition("month"), "month")
 
     sales = decode_sales(messages).where(day.isNotNull() & is_filled("description"))
     return run.for_each_batch(sales.select(day, "description", "quantity"), update)

@@ -7,7 +7,7 @@ order. Here each batch appends the deliveries it touched to a log, and retracts
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +25,7 @@ _LOG = """
     invoice_no string, first_arrival bigint, last_arrival bigint,
     line_count bigint, total_quantity bigint, total_sales decimal(38, 4), retracted boolean
 """
-_STRETCH = microseconds(timedelta(days=30))
+_STRETCH = microseconds(timedelta(days=7))
 
 
 def track_deliveries(
@@ -36,14 +36,13 @@ def track_deliveries(
     The log is numbered by micro-batch, so a new checkpoint needs a new log.
     """
     gap, log = microseconds(pause), History(Table(path), _LOG)
-    ended_in = floor_div(F.col("last_arrival"), _STRETCH)
 
     def update(lines: DataFrame, batch: BatchId) -> None:
         with cached(_total_slots(lines, gap)) as pieces:
             reopened = _adjoining(log, pieces, batch, gap)
             merged = _merge_pieces(pieces.unionByName(reopened), gap)
             retractions = reopened.withColumn("retracted", F.lit(True))
-            log.add(merged.unionByName(retractions), ended_in, batch)
+            log.add(merged.unionByName(retractions), _stretches(reach=0), batch)
 
     lines = decode_sales(messages, keep=["received_at"]).where(is_filled("invoice_no"))
     arrival = F.unix_micros("received_at").alias("arrival")
@@ -52,8 +51,9 @@ def track_deliveries(
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """Every delivery so far, open or closed, with its times, lines, quantity and sales."""
-    log = History(Table(path), _LOG).read(spark, lambda _: True)
-    return _standing(log).select(
+    log = History(Table(path), _LOG).read(spark)
+    ends_here = F.col("stretch") == floor_div(F.col("last_arrival"), _STRETCH)
+    return _standing(log.where(ends_here)).select(
         "invoice_no",
         F.timestamp_micros("first_arrival").alias("first_received"),
         F.timestamp_micros("last_arrival").alias("last_received"),
@@ -63,6 +63,12 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _stretches(reach: int) -> Column:
+    """A row for each stretch within reach of a delivery. It is filed under all that it spans."""
+    ends = F.col("first_arrival") - reach, F.col("last_arrival") + reach
+    return F.explode(F.sequence(*[floor_div(end, _STRETCH) for end in ends]))
+
+
 def _standing(log: DataFrame) -> DataFrame:
     """The deliveries in the log that no later batch has retracted."""
     key = ["invoice_no", "first_arrival", "last_arrival"]
@@ -74,10 +80,9 @@ def _standing(log: DataFrame) -> DataFrame:
 
 def _adjoining(log: History, pieces: DataFrame, batch: BatchId, gap: int) -> DataFrame:
     """The deliveries of earlier batches that the pieces could extend."""
-    since = (pieces.agg(F.min("first_arrival")).first()[0] or 0) - gap
-    recent = log.read(pieces.sparkSession, lambda stretch: stretch >= since // _STRETCH)
-    earlier = recent.where((F.col("batch") < batch.number) & (F.col("last_arrival") >= since))
-    return _standing(earlier).join(pieces, "invoice_no", "left_semi")
+    near = {stretch for (stretch,) in pieces.select(_stretches(gap)).distinct().collect()}
+    earlier = log.read(pieces.sparkSession, near).where(F.col("batch") < batch.number)
+    return _standing(earlier.join(pieces, "invoice_no", "left_semi")).distinct()
 
 
 def _total_slots(lines: DataFrame, gap: int) -> DataFrame:

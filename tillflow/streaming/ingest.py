@@ -1,16 +1,19 @@
 """Streams from a topic into an append-only table."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.dates import utc_date
+from tillflow.functions.dates import month_label, utc_date
+from tillflow.models.sentiment import is_positive, score_sentiment
 from tillflow.operators import decode
 from tillflow.schemas import MESSAGES
-from tillflow.session import default_setting, shuffle_partitions
+from tillflow.session import default_setting
 from tillflow.sources.tables import Table
 from tillflow.streaming.run import StreamRun
 
@@ -32,35 +35,45 @@ def ingest_reviews(messages: DataFrame, table: Table, run: StreamRun) -> Streami
     return run.append(decode.decode_reviews(messages), table)
 
 
+def score_reviews(messages: DataFrame, model: str, table: Table, run: StreamRun) -> StreamingQuery:
+    """Append every readable review, rated or not, with the stored sentiment model's score."""
+    readable = decode.parse_review_messages(messages).dropna(subset="record")
+    reviews = readable.select("msg_offset", *decode.review_columns())
+    scored = score_sentiment(reviews.withColumn("is_positive", is_positive()), model)
+    return run.append(scored, table)
+
+
 def land_raw_messages(
     topics: Mapping[str, DataFrame], table: Table, run: StreamRun
 ) -> StreamingQuery:
     """Append the messages of the named topics as they came, to be cleaned or replayed later."""
     named = [messages.withColumn("topic", F.lit(name)) for name, messages in topics.items()]
     raw = reduce(DataFrame.unionByName, named)
-    dated = raw.withColumn("received_date", utc_date(F.col("received_at")))
-    return run.append(dated, table, partition_by="topic")
+    day = utc_date(F.col("received_at"))
+    dated = raw.withColumns({"received_date": day, "received_month": month_label(day)})
+    return run.append_partitioned(dated, table, "topic", "received_month")
 
 
 def read_raw_messages(spark: SparkSession, table: Table) -> DataFrame:
     """The landed messages, which batch jobs can decode like a topic once filtered by `topic`."""
-    return table.read(spark, f"{MESSAGES.toDDL()}, received_date date, topic string")
+    filed_by = "topic string, received_month string"
+    return table.read(spark, f"{MESSAGES.toDDL()}, received_date date, {filed_by}")
 
 
 def ingest_distinct_sales(messages: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Append one typed sale for every different readable payload, however far apart copies come.
 
-    The state never expires, so it holds only digests and lies in RocksDB rather than on the heap.
-    Spark shuffles every copy to the task that drops it; a first pass over many lanes keeps a flood
-    of one payload from landing in one task.
+    The state never expires, so it holds one digest per payload and lies in RocksDB rather than on
+    the heap. Spark shuffles every copy to the task that drops it, so each task first drops the
+    copies within its own batches of rows, which takes no state and thins out a flood of one payload.
     """
-    lanes = shuffle_partitions(messages.sparkSession)
-    keyed = messages.select(
-        "payload",
-        F.unhex(F.sha2("payload", 256)).alias("digest"),
-        F.pmod(F.xxhash64("msg_offset"), F.lit(lanes)).alias("lane"),
-    )
-    first_copies = keyed.dropDuplicates(["digest", "lane"]).dropDuplicates(["digest"])
-    readable = decode.parse_sales_messages(first_copies).where(F.col("record").isNotNull())
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
+
+    readable = decode.parse_sales_messages(messages).where(F.col("record").isNotNull())
+    keyed = readable.select(F.unhex(F.sha2("payload", 256)).alias("digest"), *decode.sale_columns())
+    first_copies = keyed.mapInArrow(without_copies, keyed.schema).dropDuplicates(["digest"])
     with default_setting(messages.sparkSession, *_STATE_ON_DISK):
-        return run.append(readable.select(*decode.sale_columns()), table)
+        return run.append(first_copies.drop("digest"), table)

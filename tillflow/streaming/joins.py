@@ -16,6 +16,7 @@ from tillflow.operators.decode import decode_reviews, decode_sales, with_stored_
 from tillflow.operators.pairs import join_reviews, keyed_by_customer
 from tillflow.operators.skew import fan_out_join
 from tillflow.session import sized_for_join
+from tillflow.sources.scratch import Workspace
 from tillflow.sources.tables import BatchId, Table, VersionedTable
 from tillflow.streaming.run import StreamRun
 from tillflow.streaming.state import History
@@ -59,7 +60,8 @@ def join_topics(
     """Append each sale with the reviews that arrive from its customer `within` that time after it.
 
     A pair is made by the batch that brings its second half, so either topic may lag by any amount.
-    Earlier messages wait in a table, of which a batch reads only the stretch of time around it.
+    Earlier messages wait in a table, of which a batch reads only the stretch of time around it,
+    and joins only its own customers.
     """
     reach = microseconds(within)
     history = History(run.state_table("messages"), _EVENTS)
@@ -67,13 +69,17 @@ def join_topics(
     def join_batch(events: DataFrame, batch: BatchId) -> None:
         touched = history.add(events, floor_div(F.col("arrival"), reach), batch)
         adjacent = {stretch + step for stretch in touched for step in (-1, 0, 1)}
-        near = history.read(events.sparkSession, lambda stretch: stretch in adjacent)
+        near = history.read(events.sparkSession, adjacent)
         is_new, is_sale = F.col("batch") == batch.number, F.col("is_sale")
-        found = _reviews_after_sales(near.where(is_sale & is_new), near.where(~is_sale), reach)
-        if batch.number > 0:
-            waiting, answers = near.where(is_sale & ~is_new), near.where(~is_sale & is_new)
-            found = found.unionByName(_reviews_after_sales(waiting, answers, reach))
-        pairs.append_once(found, batch)
+        with Workspace() as work:
+            if batch.number > 0:
+                customers = work.store(near.where(is_new).select("customer_id").distinct())
+                near = work.store(near.join(customers, "customer_id", "left_semi"))
+            found = _reviews_after_sales(near.where(is_sale & is_new), near.where(~is_sale), reach)
+            if batch.number > 0:
+                waiting, answers = near.where(is_sale & ~is_new), near.where(~is_sale & is_new)
+                found = found.unionByName(_reviews_after_sales(waiting, answers, reach))
+            pairs.append_once(found, batch)
 
     return run.for_each_batch(_customer_events(sales_messages, review_messages), join_batch)
 

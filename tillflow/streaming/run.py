@@ -26,12 +26,16 @@ class StreamRun:
         writer = stream.writeStream.outputMode(mode).trigger(**trigger)
         return writer.option("checkpointLocation", self.checkpoint)
 
-    def append(
-        self, stream: DataFrame, table: Table, partition_by: str | None = None
-    ) -> StreamingQuery:
-        """Append the stream to a table, each row exactly once."""
-        writer = self._writer(stream, "append")
-        return writer.start(table.path, table.format, partitionBy=partition_by)
+    def append(self, stream: DataFrame, table: Table) -> StreamingQuery:
+        """Append the stream to a table, each row exactly once.
+
+        The table stays an ordinary one, which batch jobs can append to and compact.
+        """
+        return self.for_each_batch(stream, table.append_once)
+
+    def append_partitioned(self, stream: DataFrame, table: Table, *columns: str) -> StreamingQuery:
+        """Append the stream, each row exactly once, to a table that nothing else writes to."""
+        return self._writer(stream, "append").start(table.path, table.format, partitionBy=columns)
 
     def for_each_batch(
         self,

@@ -1,53 +1,134 @@
 """What a stream remembers between micro-batches, kept in tables that batch operators can read."""
 
-from collections.abc import Callable
+import hashlib
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.operators.decode import with_stored_names
+from tillflow.session import cached
 from tillflow.sources.folders import Folder
-from tillflow.sources.tables import BatchId, Table, no_rows
+from tillflow.sources.tables import BatchId, Table, VersionedTable, no_rows
 from tillflow.streaming.run import StreamRun
 
+_CUSTOMER_BUCKETS = 16
+
+Source = Table | VersionedTable | DataFrame
+
+
+class _Part(NamedTuple):
+    """A folder with a stretch's rows from `count` batches, numbered `first` to `last`."""
+
+    last: int
+    first: int
+    count: int
+
+    def __str__(self) -> str:
+        return "_".join(map(str, self))
+
 
 @dataclass(frozen=True)
 class History:
-    """The rows of all micro-batches, filed by `stretch` of time and then by `batch`.
+    """The rows of all micro-batches with their `batch`, filed by `stretch` of time.
 
-    A batch opens only the stretches around its own rows, so its cost does not grow with the age
-    of the stream. `columns` is the schema of the rows.
+    A batch opens only the stretches around its own rows. When it adds to one, it also takes in the
+    stretch's latest parts, as a binary counter carries, so n batches leave about log n parts to
+    read. `columns` is the schema of the rows.
     """
 
     table: Table
     columns: str
 
-    def add(self, rows: DataFrame, stretch: Column, batch: BatchId) -> set[int]:
-        """Store a batch, in place of any earlier attempt, and return the stretches it fell into."""
-        written = Observation()
-        # Rebalancing gathers a small stretch in one file and splits a large one over many tasks.
-        filed = (
-            rows.withColumns({"stretch": stretch, "batch": F.lit(batch.number)})
-            .hint("rebalance", "stretch")
-            .observe(written, F.collect_set("stretch").alias("stretches"))
-        )
-        self.table.replace_partitions(filed, "stretch", "batch")
-        return set(written.get["stretches"])
-
-    def read(self, spark: SparkSession, wanted: Callable[[int], bool]) -> DataFrame:
-        """The rows of the wanted stretches, with their `stretch` and `batch`."""
-        schema = f"{self.columns}, stretch bigint, batch bigint"
-        folder = Folder(spark, self.table.path)
-        stored = [int(name.partition("=")[2]) for name in folder.names("stretch=*")]
-        paths = [f"{folder.path}/stretch={stretch}" for stretch in stored if wanted(stretch)]
+    def _parts(self, spark: SparkSession, stretch: int, before: float) -> list[_Part]:
+        """The parts that hold each of a stretch's rows from before a batch once, newest first."""
+        names = Folder(spark, f"{self.table.path}/stretch={stretch}").names("part=*")
+        stored = [_Part(*map(int, name.removeprefix("part=").split("_"))) for name in names]
+        parts = []
+        for part in sorted(stored, reverse=True):
+            if part.last < before:
+                parts.append(part)
+                before = part.first
+        return parts
+
+    def _rows(self, spark: SparkSession, parts: Iterable[tuple[int, _Part]]) -> DataFrame:
+        schema, root = f"{self.columns}, batch bigint, stretch bigint", self.table.path
+        paths = [f"{root}/stretch={stretch}/part={part}" for stretch, part in parts]
         if not paths:
             return no_rows(spark, schema)
-        return spark.read.load(paths, self.table.format, schema, basePath=folder.path)
+        return spark.read.load(paths, self.table.format, schema, basePath=root).drop("part")
+
+    def stretches(self, spark: SparkSession) -> set[int]:
+        """The stretches that hold rows."""
+        names = Folder(spark, self.table.path).names("stretch=*")
+        return {int(name.partition("=")[2]) for name in names}
+
+    def add(self, rows: DataFrame, stretch: Column, batch: BatchId) -> set[int]:
+        """Store a batch, in place of any earlier attempt, and return the stretches it fell into."""
+        spark, alone = rows.sparkSession, _Part(batch.number, batch.number, 1)
+        numbered = rows.withColumn("batch", F.lit(batch.number).cast("bigint"))
+        with cached(numbered.withColumn("stretch", stretch)) as filed:
+            touched = set(filed.agg(F.collect_set("stretch")).first()[0])
+            taken, name = [], F.lit(str(alone))
+            for number in touched & self.stretches(spark):
+                new = alone
+                for part in self._parts(spark, number, batch.number):
+                    if part.count > new.count:
+                        break
+                    new = _Part(new.last, part.first, new.count + part.count)
+                    taken.append((number, part))
+                name = F.when(F.col("stretch") == number, str(new)).otherwise(name)
+            merged = filed.unionByName(self._rows(spark, taken)).withColumn("part", name)
+            # Rebalancing gathers a small stretch in one file and splits a large one over tasks.
+            self.table.replace_partitions(merged.hint("rebalance", "stretch"), "stretch", "part")
+        return touched
+
+    def read(self, spark: SparkSession, wanted: set[int] | None = None) -> DataFrame:
+        """The rows of the wanted stretches, by default of all, with their `batch` and `stretch`."""
+        stored = self.stretches(spark)
+        numbers = stored if wanted is None else stored & wanted
+        parts = [(n, part) for n in numbers for part in self._parts(spark, n, float("inf"))]
+        return self._rows(spark, parts)
+
+
+@dataclass(frozen=True)
+class StoredSide:
+    """Totals per customer of a stored table, which `reduce` computes anew whenever it changes.
+
+    They are filed by a hash of the customer, so a small batch opens only its own customers' files.
+    """
+
+    source: Source
+    reduce: Callable[[DataFrame], DataFrame]
+    copy: Table
+
+    def current(self, spark: SparkSession) -> tuple[str, DataFrame]:
+        """A name for the table's present state, and its totals, for `of_customers` to narrow."""
+        rows = self.source if isinstance(self.source, DataFrame) else self.source.read(spark)
+        state = hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
+        totals = self.reduce(with_stored_names(rows)).withColumn("bucket", _bucket())
+        folder = Folder(spark, self.copy.path)
+        if folder.read_note("_state") != state:
+            totals.hint("rebalance", "bucket").write.parquet(folder.path, "overwrite", "bucket")
+            folder.write_note("_state", state)
+        return state, self.copy.read_or_empty(spark, totals.schema)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("customer_id"), F.lit(_CUSTOMER_BUCKETS))
+
+
+def of_customers(totals: DataFrame, batch: DataFrame) -> DataFrame:
+    """Those files of a stored side's totals that can hold a batch's customers."""
+    buckets = batch.agg(F.collect_set(_bucket())).first()[0]
+    return totals.where(F.col("bucket").isin(buckets)).drop("bucket")
 
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """Sums per key over all micro-batches.
+    """Sums per key over all micro-batches, each noted with the `basis` that it rests on.
 
     Two tables take turns: a batch reads one and replaces the other. A replay thus starts from the
     same totals as the failed attempt, and storage does not grow with the number of batches.
@@ -59,9 +140,17 @@ class RunningTotals:
     def _table_after(self, number: int) -> Table:
         return self.run.state_table(f"totals_{number % 2}")
 
-    def add(self, rows: DataFrame, batch: BatchId) -> DataFrame:
-        """Add up all columns but the keys, and return the new totals."""
+    def rest_on(self, spark: SparkSession, basis: str, batch: BatchId) -> bool:
+        """Whether the totals before a batch have that basis."""
+        earlier = Folder(spark, self._table_after(batch.number - 1).path)
+        return earlier.read_note("_basis") == basis
+
+    def add(self, rows: DataFrame, basis: str, batch: BatchId) -> DataFrame:
+        """Add up all columns but the keys, and return the totals. A new basis starts from zero."""
+        spark, table = rows.sparkSession, self._table_after(batch.number)
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in self.keys]
-        if batch.number > 0:
-            rows = rows.unionByName(self._table_after(batch.number - 1).read(rows.sparkSession))
-        return self._table_after(batch.number).replace(rows.groupBy(*self.keys).agg(*sums))
+        if self.rest_on(spark, basis, batch):
+            rows = rows.unionByName(self._table_after(batch.number - 1).read(spark))
+        totals = table.replace(rows.groupBy(*self.keys).agg(*sums))
+        Folder(spark, table.path).write_note("_basis", basis)
+        return totals
