@@ -17,6 +17,8 @@ TABLES = [
     "review_messages",
     "invoice_csv_lines",
     "review_jsonl_lines",
+    "buyer_reviews",
+    "listing_links",
 ]
 
 # Spark's name for each DuckDB type whose name differs.

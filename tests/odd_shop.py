@@ -13,7 +13,7 @@ from random import Random
 import pyarrow.parquet as pq
 
 from tests import building as build
-from tillflow.schemas import FILE_LINES, MESSAGES, REVIEWS, SALES
+from tillflow.schemas import FILE_LINES, LISTING_LINKS, MESSAGES, REVIEWS, SALES
 
 NAN, INF = float("nan"), float("inf")
 
@@ -24,6 +24,8 @@ SCHEMAS = {
     "review_messages": MESSAGES,
     "invoice_csv_lines": FILE_LINES,
     "review_jsonl_lines": FILE_LINES,
+    "buyer_reviews": REVIEWS,
+    "listing_links": LISTING_LINKS,
 }
 
 EDGE_DAYS = [date(2009, 12, 31), date(2010, 1, 1), date(2011, 12, 31), date(2012, 1, 1), None]
@@ -143,6 +145,18 @@ class OddShop:
             for at, payload in enumerate(self.with_copies([*payloads, None]))
         ]
 
+    def buyer_review(self, line: dict) -> dict:
+        delay = timedelta(days=self.random.choice([-1, 0, 9, 60, 61]))
+        return self.review() | {
+            "user_id": line["customer_id"],
+            "parent_asin": self.mostly(f"{line['description']}/{self.random.randrange(3)}", None, ""),
+            "timestamp_ms": line["invoice_date"] and build.milliseconds(line["invoice_date"] + delay),
+        }
+
+    def link(self, number: int, line: dict) -> dict:
+        name = self.random.choice([line["description"], "NEVER SOLD", "", None])
+        return {"link_id": number, "parent_asin": f"{line['description']}/0", "description": name}
+
     def tables(self) -> dict[str, list[dict]]:
         sizes = [400, 60, 50, 40, 30, 30] + [self.random.randint(1, 8) for _ in range(150)]
         lines = [line for number, size in enumerate(sizes) for line in self.invoice(number, size)]
@@ -157,6 +171,8 @@ class OddShop:
                 [build.CSV_HEADER, *map(self.as_csv, sent_sales)]
             ),
             "review_jsonl_lines": build.file_lines(map(self.as_json, sent_reviews)),
+            "buyer_reviews": self.with_copies([*map(self.buyer_review, lines)]),
+            "listing_links": [self.link(*numbered) for numbered in enumerate(lines[-30:])],
         }
 
 

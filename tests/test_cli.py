@@ -89,14 +89,15 @@ def test_an_input_is_never_overwritten(tillflow, table, tables):
 
 def test_updates_from_topics(tillflow, table, topics, tables):
     assert "3 rows loaded, 1 set aside" in tillflow("screen-sales @sales_topic @sound @unsound")
+    assert "0 rows loaded, 1 set aside" in tillflow("replay-sales @unsound @sound")
     assert "2 rows loaded, 0 set aside" in tillflow("screen-reviews @review_topic @sound @unsound")
-    tillflow("append-invoices @sales_topic @sales")
+    tillflow("append-invoices @sales_topic @sales --checkpoint @offsets")
     assert table("sales").count() == 4
     assert "updated" in tillflow("upsert-reviews @review_topic @latest --initial @reviews")
     tillflow("backfill-reviews @review_topic @sales @latest @joined")
     assert table("joined").isEmpty()
     tillflow("rebuild-daily @sales @latest @daily")
-    tillflow("merge-daily @sales_topic @latest @daily monday")
+    tillflow("merge-daily @sales_topic @latest @daily")
     assert "added_quantity" in tillflow("profile @daily")
 
 
@@ -115,6 +116,36 @@ def test_streams_of_topics(tillflow, table, topics, command, rows):
     assert table("output").count() == rows
 
 
+def test_a_streamed_table_can_be_maintained(tillflow, table, topics, spark, tmp_path):
+    build.sales(spark, build.sale(invoice_no="900")).write.parquet(str(tmp_path / "history"))
+    ingest = "ingest-sales @sales_topic @sales --checkpoint @progress --by-month"
+    for line in [ingest, "append-history @history @sales", "compact-files @sales", ingest]:
+        tillflow(line)
+    assert (table("sales").count(), len(table("sales").inputFiles())) == (5, 3)
+    tillflow("publish-sales @sales.csv @sales_topic")
+    tillflow(ingest)
+    assert table("sales").count() == 9
+
+
+def test_catching_up_and_serving_summaries_by_name(tillflow, topics, spark):
+    tillflow("catch-up @sales_topic @review_topic @lake")
+    for period in ["", "--start 2011-01-01"]:
+        tillflow(f"serve @lake/sales @lake/reviews dashboard {period}")
+    assert_rows(spark.sql("SELECT * FROM dashboard.summary_country"), [("Spain", -2)])
+    assert "UnitPrice" in tillflow("schema-drift sales @sales_topic")
+
+
+def test_models_on_any_tables(tillflow, table, small_shop):
+    reviews = f"{small_shop}/prepared_reviews.parquet"
+    tillflow(f"train-sentiment {reviews} 2012-01-01 @model")
+    tillflow(f"score-reviews @model {small_shop}/review_messages.parquet @scored --checkpoint @at")
+    means = dict(table("scored").groupBy("is_positive").avg("positive_score").collect())
+    assert means[True] > means[False]
+    sales = f"{small_shop}/invoice_lines.parquet"
+    tillflow(f"model recommendations --sales {sales} --learn-before 2010-06-01 --output @picks")
+    assert table("picks").count() > 0
+
+
 def test_invoice_totals(tillflow, table, topics):
     tillflow("track-invoices @sales_topic @log --checkpoint @progress")
     tillflow("invoice-totals @log @totals")

@@ -28,6 +28,8 @@ DEFINITIONS = {
     ingestion.load_reviews_jsonl: ingestion_sql.LOADED_REVIEWS,
     ingestion.quarantine_sales_messages: ingestion_sql.QUARANTINED_SALES,
     ingestion.quarantine_review_messages: ingestion_sql.QUARANTINED_REVIEWS,
+    ingestion.replay_quarantined_sales: ingestion_sql.REPLAYED_SALES,
+    ingestion.topic_schema_drift: ingestion_sql.TOPIC_FIELD_TYPES,
     ingestion.curate_sales: ingestion_sql.CURATED_SALES,
     ingestion.convert_reviews_table: ingestion_sql.COPIED_REVIEWS,
     ingestion.files_to_dashboard: ingestion_sql.SUMMARIES_OF_FILES,
@@ -47,6 +49,8 @@ DEFINITIONS = {
     dashboard.rating_summary: dashboard_sql.RATING_SUMMARY,
     dashboard.refresh_summaries: dashboard_sql.ALL_SUMMARIES,
     dashboard.summarize_joined_table: dashboard_sql.ALL_SUMMARIES,
+    dashboard.serve_summaries_by_name: dashboard_sql.ALL_SUMMARIES,
+    dashboard.rating_summary_by_linked_listing: dashboard_sql.RATING_BY_LINKED_LISTING,
     dashboard.low_rating_alerts: dashboard_sql.LOW_RATING_ALERTS,
     dashboard.sales_cube: dashboard_sql.SALES_CUBE,
     dashboard.monthly_sales_growth: dashboard_sql.MONTHLY_SALES_GROWTH,

@@ -2,12 +2,14 @@
 
 import argparse
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.jobs.maintain import unread_messages
 from tillflow.operators.decode import with_stored_names
 from tillflow.session import build_session
 from tillflow.settings import Period, RatingRules
@@ -19,7 +21,7 @@ from tillflow.streaming.run import StreamRun
 Arguments = dict[str, dict]
 
 # The arguments that say where data lies.
-_TABLES = {"source", "sales", "reviews", "joined", "output", "quarantine"}
+_TABLES = {"source", "sales", "reviews", "joined", "output", "quarantine", "links", "model"}
 _FOLDERS = {"csv", "jsonl", "topic", "sales_topic", "review_topic", "dataset", "checkpoint", "log"}
 
 
@@ -63,6 +65,8 @@ STREAM = {
     **argument("--interval", "the least time between micro-batches", default=StreamRun.interval),
     **argument("--batch-size", "the most messages (of a folder: files) per micro-batch", type=int),
 }
+RESUME = argument("--checkpoint", "a folder that keeps offsets, so that only new messages are read")
+BY_MONTH = argument("--by-month", "file a new table by month of invoice", action="store_true")
 JOIN_KIND = argument(
     "--how", "left keeps unreviewed sales", choices=["inner", "left"], default="inner"
 )
@@ -88,7 +92,7 @@ class Call:
             if location and isinstance(open_topic(location), FolderTopic):
                 if Folder(self.spark, path).overlaps(Folder(self.spark, location)):
                     raise ValueError(f"{name} and {other} must be separate folders")
-        return Table(path, self.args.format)
+        return Table(path, self.args.format, getattr(self.args, "by_month", False))
 
     def versioned_table(self, name: str) -> VersionedTable:
         """A versioned table to write."""
@@ -102,6 +106,14 @@ class Call:
         """The rows of a table. It may have the column names of the messages, such as InvoiceNo."""
         return with_stored_names(self.stored_table(name).read(self.spark))
 
+    def rows_of_period(self, name: str) -> DataFrame:
+        """A table's sales in the period. If it is filed by month, only those months are opened."""
+        table = self.stored_table(name)
+        if isinstance(table, VersionedTable):
+            return self.rows(name).where(self.period.contains())
+        rows = with_stored_names(table.read_period(self.spark, self.period))
+        return rows.where(self.period.contains())
+
     def topic(self, name: str = "topic") -> Topic:
         """A topic."""
         return open_topic(getattr(self.args, name), dict(self.args.kafka_option))
@@ -110,6 +122,12 @@ class Call:
         """All messages of a topic, as one batch."""
         return self.topic(name).read(self.spark)
 
+    def new_messages(self) -> AbstractContextManager[DataFrame]:
+        """A block over the topic's messages: with a checkpoint, those that no run has finished."""
+        if self.args.checkpoint:
+            return unread_messages(self.spark, self.topic(), self.args.checkpoint)
+        return nullcontext(self.messages())
+
     def stream(self, name: str = "topic") -> DataFrame:
         """The messages of a topic, as a stream."""
         return self.topic(name).stream(self.spark, self.args.batch_size)

@@ -5,8 +5,10 @@ import os
 from pyspark.sql import DataFrame
 
 from tillflow.cli.arguments import (
+    BY_MONTH,
     JOIN_KIND,
     PERIOD,
+    RESUME,
     RULES,
     Call,
     Commands,
@@ -15,14 +17,17 @@ from tillflow.cli.arguments import (
     topic,
 )
 from tillflow.jobs import chain, load, maintain, publish, warehouse
+from tillflow.jobs.catch_up import Topics
+from tillflow.jobs.catch_up import catch_up as take_in_new_messages
 from tillflow.jobs.inspection import preview
 from tillflow.jobs.summarize import rebuild_joined, refresh_summaries, summarize_joined
+from tillflow.operators.listings import rating_by_linked_listing
 from tillflow.operators.pairs import CountedPairs
 from tillflow.operators.summaries import summary_definitions
 from tillflow.sources.database import DatabaseTable
 from tillflow.sources.files import read_csv_lines, read_jsonl_lines
 from tillflow.sources.tables import Lake, Table
-from tillflow.sources.warehouse import WarehouseTable
+from tillflow.sources.warehouse import WarehouseDatabase, WarehouseTable
 
 command = Commands()
 
@@ -38,6 +43,7 @@ REVIEWS = argument("reviews", "the review table")
 JOINED = argument("joined", "the joined table")
 OUTPUT = argument("output", "the table to replace")
 QUARANTINE = argument("quarantine", "the table to replace with the rejected rows")
+VERSIONED_QUARANTINE = argument("quarantine", "the versioned table of the rejected messages")
 LAKE = argument("lake", "the folder of the tables to write")
 DAILY = argument("summary", "the versioned table of daily totals")
 TABLE_NAME = argument("name", "the name of the table")
@@ -84,10 +90,18 @@ def load_reviews(call: Call) -> None:
     _report(load.load_review_lines(_jsonl_lines(call), *_destinations(call)))
 
 
-@command(topic(), OUTPUT, QUARANTINE)
+@command(topic(), OUTPUT, VERSIONED_QUARANTINE)
 def screen_sales(call: Call) -> None:
     """Load the sound sales messages and set the others aside with a reason."""
-    _report(load.load_sales_messages(call.messages(), *_destinations(call)))
+    tables = call.table("output"), call.versioned_table("quarantine")
+    _report(load.load_sales_messages(call.messages(), *tables))
+
+
+@command(VERSIONED_QUARANTINE, SALES)
+def replay_sales(call: Call) -> None:
+    """Move quarantined sales whose date or numbers are only written another way into the table."""
+    tables = call.table("sales"), call.versioned_table("quarantine")
+    _report(load.replay_quarantine(call.spark, *tables))
 
 
 @command(topic(), OUTPUT, QUARANTINE)
@@ -109,7 +123,7 @@ def convert(call: Call) -> None:
     load.convert_table(call.spark, source, call.table("output"))
 
 
-@command(SALES, REVIEWS, JOINED, JOIN_KIND)
+@command(SALES, REVIEWS, JOINED, JOIN_KIND, BY_MONTH)
 def join(call: Call) -> None:
     """Rebuild the joined table: every sale with every review by its customer."""
     rebuild_joined(call.rows("sales"), call.rows("reviews"), call.table("joined"), call.args.how)
@@ -124,17 +138,48 @@ def join(call: Call) -> None:
 )
 def summarize(call: Call) -> None:
     """Replace one dashboard summary from the joined table, and show its first rows."""
-    joined, output = call.rows("joined"), call.table("output")
+    joined, output = call.rows_of_period("joined"), call.table("output")
     preview(summarize_joined(call.args.summary, joined, output, call.period, call.rules))
 
 
 @command(SALES, REVIEWS, LAKE, PERIOD, RULES)
 def refresh(call: Call) -> None:
     """Replace all five dashboard summaries, without a joined table."""
-    pairs = CountedPairs(call.rows("sales").where(call.period.contains()), call.rows("reviews"))
+    pairs = CountedPairs(call.rows_of_period("sales"), call.rows("reviews"))
     refresh_summaries(pairs, Lake(call.args.lake, call.args.format), call.rules)
 
 
+@command(SALES, REVIEWS, argument("database", "the catalog database"), PERIOD, RULES)
+def serve(call: Call) -> None:
+    """Publish the five dashboard summaries as catalog tables, to be queried by name with SQL."""
+    pairs = CountedPairs(call.rows_of_period("sales"), call.rows("reviews"))
+    database = WarehouseDatabase(call.args.database, call.args.format).created(call.spark)
+    refresh_summaries(pairs, database, call.rules)
+
+
+@command(
+    REVIEWS,
+    argument("links", "the hand-kept table of listings' products"),
+    SALES,
+    OUTPUT,
+    RULES,
+    argument("--min-buyers", "needed to infer a listing's product", type=int, default=3),
+    argument("--days", "how long after a purchase a review counts", type=int, default=60),
+)
+def rate_listings(call: Call) -> None:
+    """Replace the summary that rates each product by the reviews of its own listings."""
+    tables, args = map(call.rows, ["reviews", "links", "sales"]), call.args
+    ratings = rating_by_linked_listing(*tables, call.rules, args.min_buyers, args.days)
+    preview(call.table("output").replace(ratings))
+
+
+@command(topic("sales_topic") | topic("review_topic"), LAKE)
+def catch_up(call: Call) -> None:
+    """Append both topics' new messages, and their pairs, to the sales, review and joined tables."""
+    topics = Topics(call.topic("sales_topic"), call.topic("review_topic"))
+    take_in_new_messages(call.spark, topics, Lake(call.args.lake, call.args.format))
+
+
 @command(CSV, JSONL, LAKE, PERIOD, RULES)
 def files_to_dashboard(call: Call) -> None:
     """Take new files through topics, tables and the join to the five summaries."""
@@ -142,43 +187,68 @@ def files_to_dashboard(call: Call) -> None:
     chain.files_to_dashboard(_csv_lines(call), _jsonl_lines(call), lake, call.period, call.rules)
 
 
-@command(topic(), SALES)
+@command(topic(), SALES, RESUME, BY_MONTH)
 def append_invoices(call: Call) -> None:
     """Append the topic's invoices that the sales table does not hold yet."""
-    maintain.append_new_invoices(call.messages(), call.table("sales"))
+    with call.new_messages() as messages:
+        maintain.append_new_invoices(messages, call.table("sales"))
+
+
+@command(SOURCE, SALES)
+def append_history(call: Call) -> None:
+    """Append another table's invoices that the sales table, streamed or not, does not hold yet."""
+    maintain.append_unknown_invoices(call.rows("source"), call.table("sales"))
+
+
+@command(
+    argument("output", "the table to compact"),
+    argument("--file-mb", "the file size to aim for", type=int, default=128),
+)
+def compact_files(call: Call) -> None:
+    """Rewrite a lake table, streamed or not, into fewer and larger files."""
+    call.table("output").compact(call.spark, call.args.file_mb << 20)
 
 
 @command(
     topic(),
     argument("reviews", "the versioned review table"),
     argument("--initial", "the review table to start from, the first time"),
+    RESUME,
 )
 def upsert_reviews(call: Call) -> None:
     """Merge the topic into the reviews, keeping the latest version of each."""
     initial = call.rows("initial") if call.args.initial else None
-    merged = maintain.upsert_reviews(call.messages(), call.versioned_table("reviews"), initial)
+    with call.new_messages() as messages:
+        merged = maintain.upsert_reviews(messages, call.versioned_table("reviews"), initial)
     preview(merged.groupBy("outcome").count())
 
 
-@command(topic(), SALES, REVIEWS, JOINED)
+@command(topic(), SALES, REVIEWS, JOINED, RESUME)
 def backfill_reviews(call: Call) -> None:
     """Append the pairs of reviews that came after their customers' sales were joined."""
     sales, reviews = call.rows("sales"), call.rows("reviews")
-    maintain.backfill_late_reviews(call.messages(), sales, reviews, call.table("joined"))
+    with call.new_messages() as messages:
+        maintain.backfill_late_reviews(messages, sales, reviews, call.table("joined"))
 
 
-@command(SALES, REVIEWS, DAILY, PERIOD)
+@command(
+    SALES,
+    REVIEWS,
+    DAILY,
+    PERIOD,
+    argument("--keep-offsets", "the sales hold the messages merged so far", action="store_true"),
+)
 def rebuild_daily(call: Call) -> None:
     """Store the daily summary of the whole history."""
-    sales, reviews = call.rows("sales"), call.rows("reviews")
-    maintain.rebuild_daily_summary(sales, reviews, call.versioned_table("summary"), call.period)
+    tables = call.rows("sales"), call.rows("reviews"), call.versioned_table("summary")
+    maintain.rebuild_daily_summary(*tables, call.period, call.args.keep_offsets)
 
 
-@command(topic(), REVIEWS, DAILY, argument("batch", "a name that identifies the batch"), PERIOD)
+@command(topic(), REVIEWS, DAILY, PERIOD)
 def merge_daily(call: Call) -> None:
-    """Fold a batch of sales messages into the stored daily summary, once."""
+    """Fold the topic's new sales into the stored daily summary, each message once."""
     reviews, summary = call.rows("reviews"), call.versioned_table("summary")
-    maintain.merge_daily_summary(call.messages(), reviews, summary, call.args.batch, call.period)
+    maintain.merge_new_sales(call.topic(), reviews, summary, call.period)
 
 
 @command(

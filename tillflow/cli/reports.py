@@ -1,13 +1,18 @@
 """The subcommands that analyse stored tables."""
 
 import inspect
+from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from tillflow.cli.arguments import PERIOD, RULES, Call, Commands, argument
+from tillflow.cli.arguments import PERIOD, RULES, Call, Commands, argument, topic
 from tillflow.jobs.inspection import inspect_table
-from tillflow.operators import audits, baskets, catalog, customers, products, trends
+from tillflow.models import churn, forecast, linking, recommend, segments, sentiment, topics
+from tillflow.operators import audits, baskets, catalog, customers, drift, products, trends
 from tillflow.plans.index import named_queries
+from tillflow.schemas import SENT_REVIEWS, SENT_SALES
+from tillflow.settings import Period
 
 command = Commands()
 
@@ -36,6 +41,38 @@ REPORTS = {
 }
 
 
+def _churn(sales: DataFrame, reviews: DataFrame, learn_before: date) -> DataFrame:
+    return churn.score_product_churn(sales, reviews, as_of=learn_before)
+
+
+def _forecast(sales: DataFrame, period: Period, learn_before: date) -> DataFrame:
+    history = Period(period.start, learn_before - timedelta(days=1))
+    return forecast.forecast_daily_quantity(sales, history)
+
+
+# Each takes whichever of `sales`, `reviews`, `learn_before`, `period` and `rules` it needs.
+MODELS = {
+    "sentiment": sentiment.score_later_reviews,
+    "churn": _churn,
+    "forecast": _forecast,
+    "segments": segments.segment_customers,
+    "recommendations": recommend.recommend_products,
+    "complaint-topics": topics.complaint_topics,
+    "listing-links": linking.link_listings,
+}
+SENT_SCHEMAS = {"sales": SENT_SALES, "reviews": SENT_REVIEWS}
+
+
+def _inputs(call: Call, analyse: Callable[..., DataFrame]) -> dict[str, object]:
+    needed = inspect.signature(analyse).parameters
+    inputs = {name: getattr(call, name) for name in ("period", "rules") if name in needed}
+    for name in needed.keys() & {"sales", "reviews"}:
+        if not getattr(call.args, name):
+            raise ValueError(f"{call.args.name} needs --{name}")
+        inputs[name] = call.rows(name)
+    return inputs
+
+
 def _deliver(call: Call, result: DataFrame) -> None:
     if call.args.output:
         call.table("output").replace(result)
@@ -54,13 +91,43 @@ def _deliver(call: Call, result: DataFrame) -> None:
 def report(call: Call) -> None:
     """Analyse the sales of a period, from any sales and review tables."""
     analyse = REPORTS[call.args.name]
-    needed = inspect.signature(analyse).parameters
-    inputs = {name: getattr(call, name) for name in ("period", "rules") if name in needed}
-    if "reviews" in needed:
-        if not call.args.reviews:
-            raise ValueError(f"{call.args.name} needs --reviews")
-        inputs["reviews"] = call.rows("reviews")
-    _deliver(call, analyse(call.rows("sales").where(call.period.contains()), **inputs))
+    _deliver(call, analyse(**_inputs(call, analyse) | {"sales": call.rows_of_period("sales")}))
+
+
+@command(
+    argument("name", "one of %(choices)s", choices=list(MODELS), metavar="name"),
+    argument("--sales", "the sales table"),
+    argument("--reviews", "the review table"),
+    argument("--learn-before", "the cut-off day of a model that predicts", type=date.fromisoformat),
+    OUTPUT,
+    PERIOD,
+    RULES,
+)
+def model(call: Call) -> None:
+    """Fit a model to any sales and review tables, and apply it."""
+    fit = MODELS[call.args.name]
+    inputs = _inputs(call, fit)
+    if "learn_before" in inspect.signature(fit).parameters:
+        if not call.args.learn_before:
+            raise ValueError(f"{call.args.name} needs --learn-before")
+        inputs["learn_before"] = call.args.learn_before
+    _deliver(call, fit(**inputs))
+
+
+@command(
+    argument("reviews", "the review table"),
+    argument("learn_before", "the cut-off day", type=date.fromisoformat),
+    argument("model", "a new folder for the model"),
+)
+def train_sentiment(call: Call) -> None:
+    """Store a sentiment model of the reviews written before a day, for score-reviews."""
+    sentiment.train_sentiment(call.rows("reviews"), call.args.learn_before, call.args.model)
+
+
+@command(argument("kind", "what the topic carries", choices=list(SENT_SCHEMAS)), topic(), OUTPUT)
+def schema_drift(call: Call) -> None:
+    """Show a topic's new, missing and retyped fields, and when they occurred."""
+    _deliver(call, drift.schema_drift(call.messages(), SENT_SCHEMAS[call.args.kind]))
 
 
 @command(argument("source", "the table to read"))
@@ -79,7 +146,7 @@ def queries(call: Call) -> None:
 
 @command(
     argument("name", "one that `queries` lists", choices=sorted(named_queries()), metavar="name"),
-    argument("dataset", "the folder of the shop's six Parquet tables"),
+    argument("dataset", "the folder of the shop's Parquet tables"),
     OUTPUT,
 )
 def query(call: Call) -> None:

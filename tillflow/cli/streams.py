@@ -2,7 +2,18 @@
 
 from datetime import timedelta
 
-from tillflow.cli.arguments import JOIN_KIND, PERIOD, RULES, STREAM, Call, Commands, argument, topic
+from tillflow.cli.arguments import (
+    BY_MONTH,
+    JOIN_KIND,
+    PERIOD,
+    RULES,
+    STREAM,
+    Call,
+    Commands,
+    argument,
+    topic,
+)
+from tillflow.sources.tables import Table, VersionedTable
 from tillflow.streaming import dashboard, deliveries, ingest, joins
 
 command = Commands()
@@ -11,9 +22,15 @@ OUTPUT = argument("output", "the table to write") | STREAM
 BOTH_TOPICS = topic("sales_topic") | topic("review_topic")
 DELIVERY_LOG = argument("log", "the folder of the delivery log")
 REVIEWS = argument("reviews", "the review table")
+LENIENT = argument("--lenient-dates", "accept seconds too", action="store_true")
+LIVE = OUTPUT | argument("--versioned", "switch to each new state in one step", action="store_true")
+
+
+def _live_table(call: Call) -> Table | VersionedTable:
+    return call.versioned_table("output") if call.args.versioned else call.table("output")
 
 
-@command(topic(), OUTPUT, argument("--lenient-dates", "accept seconds too", action="store_true"))
+@command(topic(), OUTPUT, LENIENT, BY_MONTH)
 def ingest_sales(call: Call) -> None:
     """Stream the sales topic into a typed table."""
     lenient = call.args.lenient_dates
@@ -32,6 +49,13 @@ def ingest_reviews(call: Call) -> None:
     ingest.ingest_reviews(call.stream(), call.table("output"), call.run).awaitTermination()
 
 
+@command(argument("model", "the folder that train-sentiment wrote"), topic(), OUTPUT)
+def score_reviews(call: Call) -> None:
+    """Stream the review topic into a table, each review with a stored model's sentiment score."""
+    model, table = call.args.model, call.table("output")
+    ingest.score_reviews(call.stream(), model, table, call.run).awaitTermination()
+
+
 @command(BOTH_TOPICS, OUTPUT)
 def land_raw(call: Call) -> None:
     """Stream both topics undecoded into a raw table."""
@@ -39,7 +63,7 @@ def land_raw(call: Call) -> None:
     ingest.land_raw_messages(topics, call.table("output"), call.run).awaitTermination()
 
 
-@command(topic(), REVIEWS, OUTPUT, JOIN_KIND)
+@command(topic(), REVIEWS, OUTPUT, JOIN_KIND, BY_MONTH)
 def enrich_sales(call: Call) -> None:
     """Stream the sales topic into the joined table, each sale with its customer's reviews."""
     reviews, joined = call.stored_table("reviews"), call.table("output")
@@ -54,26 +78,27 @@ def join_topics(call: Call) -> None:
     joins.join_topics(sales, reviews, call.table("output"), call.run, within).awaitTermination()
 
 
-@command(topic(), REVIEWS, OUTPUT, PERIOD)
+@command(topic(), REVIEWS, LIVE, PERIOD)
 def track_countries(call: Call) -> None:
     """Keep the country summary current from the sales topic."""
     dashboard.track_quantity_by_country(
-        call.stream(), call.rows("reviews"), call.table("output"), call.run, call.period
+        call.stream(), call.stored_table("reviews"), _live_table(call), call.run, call.period
     ).awaitTermination()
 
 
-@command(topic(), argument("sales", "the sales table"), OUTPUT, PERIOD, RULES)
+@command(topic(), argument("sales", "the sales table"), LIVE, PERIOD, RULES)
 def track_alerts(call: Call) -> None:
     """Raise and withdraw low-rating alerts from the review topic."""
+    sales = call.stored_table("sales")
     dashboard.track_rating_alerts(
-        call.stream(), call.rows("sales"), call.table("output"), call.run, call.period, call.rules
+        call.stream(), sales, _live_table(call), call.run, call.period, call.rules
     ).awaitTermination()
 
 
-@command(topic(), OUTPUT)
+@command(topic(), LIVE)
 def track_health(call: Call) -> None:
     """Count the sales topic's messages and faults hour by hour."""
-    dashboard.track_topic_health(call.stream(), call.table("output"), call.run).awaitTermination()
+    dashboard.track_topic_health(call.stream(), _live_table(call), call.run).awaitTermination()
 
 
 @command(

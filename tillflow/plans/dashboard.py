@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.jobs import summarize
 from tillflow.jobs.inspection import preview
-from tillflow.operators import summaries, trends
+from tillflow.operators import listings, summaries, trends
 from tillflow.operators.pairs import CountedPairs
 from tillflow.settings import Period
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.tables import Lake
+from tillflow.sources.warehouse import WarehouseDatabase
 
 
 def _pairs(spark: SparkSession, folder: str) -> CountedPairs:
@@ -58,6 +59,19 @@ def refresh_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.stack_summaries(tables)
 
 
+def serve_summaries_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the five summaries as catalog tables, and read them back by name with SQL."""
+    tables = summarize.refresh_summaries(_pairs(spark, folder), WarehouseDatabase.scratch(spark))
+    return summaries.stack_summaries(tables)
+
+
+def rating_summary_by_linked_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each product's rating by the reviews of its own listings, as Good or Bad."""
+    data, table = Dataset(spark, folder), Lake.scratch(spark).table("ratings")
+    inputs = data.buyer_reviews(), data.listing_links(), data.sales()
+    return table.replace(listings.rating_by_linked_listing(*inputs))
+
+
 def summarize_joined_table(spark: SparkSession, folder: str) -> DataFrame:
     """Store the joined table, then the five summaries of its rows, and return those stacked."""
     data, lake = Dataset(spark, folder), Lake.scratch(spark)

@@ -2,8 +2,10 @@
 
 from tillflow.plans.shared_sql import (
     IN_PERIOD,
+    MEAN_RATING,
     PERIOD_PAIRS,
     PERIOD_SALES,
+    RATING_CATEGORY,
     SALES_FIELDS,
     invoice_time,
     product_ratings,
@@ -82,3 +84,26 @@ SELECT dayname(invoice_date) AS day_of_week, hour(sold_at)::INTEGER AS hour_of_d
 FROM ({typed_sales(f"SELECT *, {invoice_time()} AS sold_at FROM ({SALES_FIELDS})")})
 WHERE {IN_PERIOD} GROUP BY ALL
 """
+
+RATING_BY_LINKED_LISTING = f"""
+WITH rated AS (FROM buyer_reviews WHERE parent_asin IS NOT NULL AND isfinite(rating)),
+entered AS (
+    SELECT parent_asin, arg_max(description, link_id) AS description
+    FROM listing_links WHERE description <> '' GROUP BY 1
+),
+votes AS (
+    SELECT parent_asin, description, count(DISTINCT user_id) AS buyers
+    FROM rated ANTI JOIN entered USING (parent_asin) JOIN invoice_lines ON customer_id = user_id
+    WHERE user_id <> '' AND description <> '' AND quantity > 0
+      AND floor(timestamp_ms / 86400000) - (invoice_date - DATE '1970-01-01') BETWEEN 0 AND 60
+    GROUP BY ALL
+),
+inferred AS (
+    SELECT parent_asin, description FROM votes WHERE buyers >= 3
+    QUALIFY count(*) OVER (PARTITION BY parent_asin ORDER BY buyers DESC) = 1
+)
+SELECT description, count(DISTINCT parent_asin) AS listing_count, count(*) AS review_count,
+       {MEAN_RATING} AS avg_rating, {RATING_CATEGORY} AS rating_category
+FROM rated JOIN (FROM entered UNION ALL FROM inferred) USING (parent_asin)
+GROUP BY description HAVING count(*) >= 5
+"""

@@ -1,5 +1,6 @@
 """What the queries of `plans.ingestion` return, in DuckDB SQL."""
 
+from tillflow import schemas
 from tillflow.plans.shared_sql import (
     IN_PERIOD,
     REVIEW_FIELDS,
@@ -47,6 +48,59 @@ FROM (SELECT *, {number("quantity")} AS units FROM ({SALES_FIELDS}))
 WHERE reason IS NOT NULL
 """
 
+REPLAYED_SALES = rf"""
+WITH reread AS (
+    SELECT msg_offset, body,
+           CASE WHEN invoice_date ~ '\d\d?/\d\d?/\d{{4}}( \d\d?:\d\d(:\d\d)?)?'
+                  OR invoice_date ~ '\d{{4}}-\d\d-\d\d \d\d:\d\d'
+                THEN try_strptime(invoice_date,
+                    ['%m/%d/%Y %H:%M', '%m/%d/%Y %H:%M:%S', '%m/%d/%Y', '%Y-%m-%d %H:%M'])::DATE
+           END AS sold_on,
+           {number("regexp_replace(quantity, ' pcs$', '')")} AS units,
+           if(unit_price ~ '-?\d+,\d\d', TRY_CAST(replace(unit_price, ',', '.') AS DOUBLE),
+              {number("regexp_replace(unit_price, '^£', '')")}) AS price
+    FROM ({SALES_FIELDS}) SEMI JOIN ({QUARANTINED_SALES}) USING (msg_offset)
+)
+SELECT msg_offset,
+       CASE WHEN body IS NULL THEN 'unreadable'
+            WHEN sold_on IS NULL THEN 'bad_date'
+            WHEN (units = trunc(units) AND units BETWEEN -2147483648 AND 2147483647) IS NOT TRUE
+                THEN 'bad_quantity'
+            WHEN isfinite(price) IS NOT TRUE THEN 'bad_price'
+            ELSE 'recovered'
+       END AS outcome,
+       if(outcome = 'recovered', sold_on, NULL) AS invoice_date,
+       if(outcome = 'recovered', TRY_CAST(units AS INTEGER), NULL) AS quantity,
+       if(outcome = 'recovered', price, NULL) AS unit_price
+FROM reread
+"""
+
+
+def _field_types(topic: str, table: str, expected: list[str]) -> str:
+    return f"""
+    SELECT '{topic}' AS topic, field_name,
+           CASE lower(coalesce(json_type(body, '/' || field_name), 'missing'))
+               WHEN 'varchar' THEN 'string'
+               WHEN 'bigint' THEN 'number' WHEN 'ubigint' THEN 'number' WHEN 'double' THEN 'number'
+               ELSE lower(coalesce(json_type(body, '/' || field_name), 'missing'))
+           END AS json_type,
+           list_contains({expected}, field_name) AS is_expected, count(*) AS message_count,
+           make_timestamp(min(epoch_us(received_at))) AS first_received,
+           make_timestamp(max(epoch_us(received_at))) AS last_received
+    FROM (
+        SELECT *, unnest(list_distinct(json_keys(body) || {expected})) AS field_name
+        FROM ({json_objects(table, "try(decode(payload))")}) WHERE body IS NOT NULL
+    )
+    GROUP BY ALL
+    """
+
+
+TOPIC_FIELD_TYPES = f"""
+{_field_types("sales", "invoice_messages", schemas.SENT_SALES.names)}
+UNION ALL
+{_field_types("reviews", "review_messages", schemas.SENT_REVIEWS.names)}
+"""
+
 QUARANTINED_REVIEWS = f"""
 SELECT msg_offset,
        CASE WHEN body IS NULL THEN 'unreadable'

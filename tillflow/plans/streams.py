@@ -1,12 +1,16 @@
 """The streaming jobs, each run until the data set's topics are used up."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.jobs import load
+from tillflow.models.sentiment import train_sentiment
 from tillflow.operators.decode import decode_sales
 from tillflow.schemas import REVIEWS, SALES
 from tillflow.sources.dataset import Dataset
+from tillflow.sources.scratch import scratch_folder
 from tillflow.sources.tables import Lake, Table
 from tillflow.streaming import dashboard, deliveries, ingest, joins
 from tillflow.streaming.run import StreamRun
@@ -39,6 +43,14 @@ def stream_ingest_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(spark, REVIEWS)
 
 
+def stream_score_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a sentiment model of the reviews up to 2011, and score the review topic with it."""
+    (table, run), model = _output_and_run(spark), scratch_folder(spark)
+    train_sentiment(Dataset(spark, folder).reviews(), date(2012, 1, 1), model)
+    ingest.score_reviews(_review_stream(spark, folder), model, table, run).awaitTermination()
+    return table.read(spark).select("msg_offset", "parent_asin", "is_positive", "positive_score")
+
+
 def stream_dedupe_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the sales topic into a typed table, without messages that were sent before."""
     table, run = _output_and_run(spark)
@@ -83,7 +95,7 @@ def stream_join_sales_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def stream_quantity_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the country summary current from the sales topic."""
     table, run = _output_and_run(spark)
-    sales, reviews = _sales_stream(spark, folder), Dataset(spark, folder).reviews()
+    sales, reviews = _sales_stream(spark, folder), Dataset(spark, folder).review_table
     dashboard.track_quantity_by_country(sales, reviews, table, run).awaitTermination()
     return table.read(spark)
 
@@ -91,7 +103,7 @@ def stream_quantity_by_country(spark: SparkSession, folder: str) -> DataFrame:
 def stream_rating_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise and withdraw product alerts from the review topic."""
     table, run = _output_and_run(spark)
-    reviews, sales = _review_stream(spark, folder), Dataset(spark, folder).sales()
+    reviews, sales = _review_stream(spark, folder), Dataset(spark, folder).sales_table
     dashboard.track_rating_alerts(reviews, sales, table, run).awaitTermination()
     return table.read(spark)
 
