@@ -146,11 +146,12 @@ class OddShop:
         ]
 
     def buyer_review(self, line: dict) -> dict:
-        delay = timedelta(days=self.random.choice([-1, 0, 9, 60, 61]))
+        day, delay = line["invoice_date"], timedelta(days=self.random.choice([-1, 0, 9, 60, 61]))
+        listing = f"{line['description']}/{self.random.randrange(3)}"
         return self.review() | {
             "user_id": line["customer_id"],
-            "parent_asin": self.mostly(f"{line['description']}/{self.random.randrange(3)}", None, ""),
-            "timestamp_ms": line["invoice_date"] and build.milliseconds(line["invoice_date"] + delay),
+            "parent_asin": self.mostly(listing, None, ""),
+            "timestamp_ms": day and build.milliseconds(day + delay),
         }
 
     def link(self, number: int, line: dict) -> dict:

@@ -44,7 +44,8 @@ def rating_by_linked_listing(
             F.sum("stars").alias("rating_sum"),
         )
     )
-    return with_rating(totals, rules).drop("rating_sum").orderBy(F.desc("avg_rating"), "description")
+    summary = with_rating(totals, rules).drop("rating_sum")
+    return summary.orderBy(F.desc("avg_rating"), "description")
 
 
 def _buyers(reviews: DataFrame, sales: DataFrame, within_days: int) -> DataFrame:

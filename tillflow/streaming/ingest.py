@@ -65,7 +65,7 @@ def ingest_distinct_sales(messages: DataFrame, table: Table, run: StreamRun) ->
 
     The state never expires, so it holds one digest per payload and lies in RocksDB rather than on
     the heap. Spark shuffles every copy to the task that drops it, so each task first drops the
-    copies within its own batches of rows, which takes no state and thins out a flood of one payload.
+    copies within its own batches of rows, which thins out a flood without any state.
     """
 
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
