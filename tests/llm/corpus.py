@@ -31,7 +31,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of `doc_id`, `text` and, optionally, `lang`, beside columns with clashing names."""
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    return spark.createDataFrame(table).coalesce(2).withColumns(dict.fromkeys(_CLASHING, F.lit("x")))
+    clashing = dict.fromkeys(_CLASHING, F.lit("x"))
+    return spark.createDataFrame(table).coalesce(2).withColumns(clashing)
 
 
 def labels(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:

@@ -41,7 +41,8 @@ def test_a_sample_keeps_its_limits_whatever_the_partitioning(spark):
     rows = [(n, f"text {n % 400:03}", "rare" if n % 40 == 0 else "common") for n in range(800)]
     docs, limit = documents(spark, rows), SampleLimit(rows=100, bytes=480)
     drawn = labelled_sample(docs, F.col("lang"), limit).collect()
-    assert sorted((row.label, row.weight) for row in drawn) == [("common", 13)] * 30 + [("rare", 1)] * 10
+    weights = sorted((row.label, row.weight) for row in drawn)
+    assert weights == [("common", 13)] * 30 + [("rare", 1)] * 10
     assert {*drawn} == {*labelled_sample(docs.repartition(5), F.col("lang"), limit).collect()}
 
 
@@ -63,7 +64,8 @@ def test_odd_rows_are_not_toxic(spark, toxicity_model):
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_models_can_be_fitted_on_odd_rows_and_on_none(spark, rows):
-    docs, marks = documents(spark, rows), [(0, 1), (1, 0), (3, 1), (3, 0), (4, None), (None, 1), (8, 0)]
+    docs = documents(spark, rows)
+    marks = [(0, 1), (1, 0), (3, 1), (3, 0), (4, None), (None, 1), (8, 0)]
     toxic = score_toxicity(docs, fit_toxicity(docs, labels(spark, "toxic", marks))).collect()
     good = score_quality(docs, fit_quality(docs, labels(spark, "quality", marks))).collect()
     spoken = identify_languages(docs, fit_languages(docs)).collect()
@@ -113,10 +115,11 @@ def test_languages_are_told_from_the_whole_text_and_mixtures_are_flagged(spark,
     texts = [" ".join(words) for words in (aa[:30] + bb, cc, *mixtures)]
     docs = documents(spark, enumerate(texts))
     found = by_id(identify_languages(docs, language_model))
-    assert [(found[n].lang_pred, found[n].ambiguous) for n in (0, 1)] == [("bb", False), ("cc", False)]
+    assert [found[n].lang_pred for n in (0, 1) if not found[n].ambiguous] == ["bb", "cc"]
     unclear = [{row.lang_pred, row.runner_up} for row in found.values() if row.ambiguous]
     assert unclear and all(pair == {"aa", "bb"} for pair in unclear)
-    assert keep_languages(docs, language_model, ["cc"]).collect() == docs.where("doc_id = 1").collect()
+    kept = keep_languages(docs, language_model, ["cc"])
+    assert kept.collect() == docs.where("doc_id = 1").collect()
 
 
 def test_texts_without_letters_have_no_language(spark, language_model):

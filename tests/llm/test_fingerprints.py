@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import executed_plan
@@ -32,7 +31,7 @@ def test_peeling_recovers_every_difference_and_grows_only_for_large_ones(spark):
     for row in found.values():
         old, new, changes = set(row.old), set(row.new), row.lang.changes
         assert changes[:3] == (sorted(old - new), sorted(new - old), True)
-        assert changes.likeness == pytest.approx(len(old & new) / len(old | new) if old | new else 1)
+        assert changes.likeness == (len(old & new) / len(old | new) if old | new else 1)
         assert (row.fingerprint == row.lang.fingerprint) == (old == new)
     assert [found[n].lang.changes.width for n in (0, len(pairs) - 1)] == [WIDTH, 4 * WIDTH]
     assert found[2].lang.changes.likeness == 1

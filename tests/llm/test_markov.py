@@ -35,7 +35,8 @@ def test_training_raises_the_likelihood_and_states_carry_context(spark):
     noise, styles = random.Random(0), ["ta ri", "pol ge"]
     docs = documents(spark, [(n, " ".join(prose(noise, 80, styles[n % 2]))) for n in range(200)])
     models = [fit_markov_model(docs, states=4, iterations=passes) for passes in (1, 4)]
-    totals = [score_likelihood(docs, each).agg(F.sum("score"), F.sum("base_score")) for each in models]
+    sums = F.sum("score"), F.sum("base_score")
+    totals = [score_likelihood(docs, model).agg(*sums) for model in models]
     (early, base), (late, _) = (total.first() for total in totals)
     assert base < early < late
     orders = documents(spark, enumerate(["ta ri ta pol ge pol", "ta pol ri ge ta pol"]))

@@ -38,7 +38,8 @@ def test_loose_families_chains_shared_passages_and_odd_rows(spark, without_broad
     texts += [words("chain", 10 * link, 10 * link + 84) for link in range(25)]
     texts += [f"{words('passage', 0, 60)} {words(f'own{n}-', 0, 4 + n)}" for n in range(60)]
     # Exactly at the threshold, just below it, and copies but for case and spacing.
-    texts += [words("at", 0, 79), words("at", 0, 104), words("below", 0, 78), words("below", 0, 104)]
+    texts += [words("at", 0, 79), words("at", 0, 104)]
+    texts += [words("below", 0, 78), words("below", 0, 104)]
     texts += ["Three short words", "three  SHORT\nwords", "É b", "é b", f"{LONG_TEXT} more"]
     noise.shuffle(texts)
     rows = [*ODD_ROWS, *enumerate(texts, 100)]

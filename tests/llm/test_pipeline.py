@@ -14,8 +14,10 @@ def test_each_stage_drops_what_it_should_and_keeps_the_columns(spark, tmp_path):
     for number in range(200):
         lang, syllables = [("aa", "ta ri mo ken su"), ("bb", "pol ge wüz chi bda")][number % 2]
         insults = ["blorf", "snarg"] * (number % 5 == 0)
-        rows.append((number, " ".join(prose(noise, 20, syllables) + insults + prose(noise, 30, syllables)), lang))
-    rows += [(200, None, None), (201, "1 2 3", "aa"), (202, *rows[1][1:]), (203, rows[2][1] + " ta")]
+        words = prose(noise, 20, syllables) + insults + prose(noise, 30, syllables)
+        rows.append((number, " ".join(words), lang))
+    rows += [(200, None, None), (201, "1 2 3", "aa")]
+    rows += [(202, *rows[1][1:]), (203, rows[2][1] + " ta")]
     marks = labels(spark, "toxic", [(number, int(number % 5 == 0)) for number in range(150)])
     marks.write.parquet(f"{tmp_path}/labels.parquet")
     docs, left = documents(spark, rows), {row[0] for row in rows}

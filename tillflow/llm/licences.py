@@ -88,7 +88,7 @@ def canonical_digest(text: Column | str = "text") -> Column:
 
 
 def known_licences(spark: SparkSession, folder: str | None = None) -> DataFrame:
-    """Rows of `licence` and `text`: the built-in ones, and one named after each file of a folder."""
+    """Rows of `licence` and `text`: the built-in ones, and a folder's files by their names."""
     licences, texts = zip(*known_texts())
     known = spark.createDataFrame(pa.table({"licence": list(licences), "text": list(texts)}))
     if folder is None:

@@ -196,8 +196,9 @@ def score_likelihood(docs: DataFrame, model: MarkovModel) -> DataFrame:
         )
 
     fields = "n_tokens long, n_frequent long, base double, chain double, rare array<long>"
-    scored = docs.select("doc_id", map_texts(without_rare_counts, fields).alias("of"))
-    rows = materialize(scored.select("doc_id", F.monotonically_increasing_id().alias("row"), "of.*"))
+    scored = docs.select("doc_id", map_texts(without_rare_counts, fields).alias("parts"))
+    row = F.monotonically_increasing_id().alias("row")
+    rows = materialize(scored.select("doc_id", row, "parts.*"))
     rare_counts = (
         rows.select("row", F.explode("rare").alias("word"))
         .join(model.rare_words, "word")

@@ -33,7 +33,7 @@ _SAMPLES = (
     "round_trip boolean"
 )
 _WORD_END = -1
-# Lattices are built and walked for so many words at a time, which keeps the work in the CPU's cache.
+# Lattices are built and walked for so many words at a time, to keep the work in the CPU's cache.
 _WORDS_PER_BUILD = 2048
 _WORDS_PER_WALK = 24_000
 
