@@ -40,9 +40,10 @@ def test_clustered_vectors_are_found_after_scoring_few():
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
 
     class Watched(PrefixForest):
-        def _best(self, query, count, rows):
-            scored.update(rows)
-            return super()._best(query, count, rows)
+        def _ascend(self, *arguments):
+            for depth, rows in super()._ascend(*arguments):
+                scored.update(rows)
+                yield depth, rows
 
     rows, _ = Watched(matrix, 64, 0.95, 0).search(matrix[0], 20, np.ones(4000, bool))
     assert max(rows) < 40 and len(scored) < 200

@@ -4,14 +4,14 @@ Each tree is a sorted array of long random-hyperplane hashes. A search descends
 prefix that any tree shares with the query, then ascends in all trees at once, scoring what each
 shorter prefix adds (Bawa, Condie and Ganesan, "LSH Forest", 2005). It stops when a row as near as
 its worst result would have been met with the wanted probability (Aumüller and others, "PUFFINN",
-2019), so recall does not rest on tuning to the data. Clustered data stop early; uniform data cannot.
+2019), so recall needs no tuning to the data. Clustered data stop early; uniform data cannot.
 
 Rows are spread by id over shards of bounded size, each with its own forest, so a vector with many
 copies makes no shard heavy. Queries visit the shards in blocks.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -52,18 +52,20 @@ class PrefixForest(FullScan):
     """One shard's trees, as a single sorted array whose high bits number the tree.
 
     One more coordinate lifts all vectors onto a sphere, where a larger inner product with a query
-    is a smaller angle (Neyshabur and Srebro, 2015).
+    is a smaller angle (Neyshabur and Srebro, 2015). Among many `shards`, one holds few of a query's
+    neighbours, so a search makes sure of only as many results as the shard is likely to supply.
     """
 
-    def __init__(self, vectors: np.ndarray, trees: int, recall: float, seed: int):
+    def __init__(self, vectors: np.ndarray, trees: int, recall: float, seed: int, shards: int = 1):
         super().__init__(vectors)
-        self._recall = recall
+        self._recall, self._shards = recall, shards
         self._trees = np.arange(trees) << _HASH_BITS
         shape = vectors.shape[1] + 1, trees * _HASH_BITS
         self._planes = np.random.default_rng(seed).standard_normal(shape, np.float32)
         norms = np.hypot.reduce(np.abs(vectors), axis=1)
         self._radius = norms.max()
-        lifted = np.column_stack([vectors / self._radius, np.sqrt(1 - (norms / self._radius) ** 2)])
+        self._coarse = (vectors / self._radius).astype(np.float32)
+        lifted = np.column_stack([self._coarse, np.sqrt(1 - (norms / self._radius) ** 2)])
         parts = np.array_split(lifted, len(lifted) // 1024 + 1)
         hashes = np.concatenate([self._hash(part) for part in parts]).ravel()
         order = np.argsort(hashes)
@@ -75,28 +77,44 @@ class PrefixForest(FullScan):
 
     def search(self, query: np.ndarray, count: int, allowed: np.ndarray) -> Found:
         """The best `count` allowed rows that the search meets, and their inner products."""
-        norm = np.hypot.reduce(np.abs(query))
-        own = self._hash(np.append(query / norm, 0))
-        low = high = np.searchsorted(self._hashes, own)
-        beside = self._hashes.take([low - 1, low], mode="clip")
-        unmatched = min(int((beside ^ own).min()).bit_length(), _HASH_BITS)
-        unseen, rows = allowed.copy(), np.empty(0, np.int64)
-        for dropped in range(unmatched, _HASH_BITS + 1):
+        direction = (query / np.hypot.reduce(np.abs(query))).astype(np.float32)
+        expected = count / self._shards
+        supplied = min(count, math.ceil(expected + 2 * math.sqrt(expected)))
+        # Single precision only rules out rows that are too far off for its rounding to matter.
+        rounding = 4 * (len(query) + 2) * np.finfo(np.float32).eps
+        rows, cosines = np.empty(0, np.int64), np.empty(0, np.float32)
+        for depth, met in self._ascend(self._hash(np.append(direction, 0)), allowed, count):
+            parts = (self._coarse.take(met[at : at + 512], 0) for at in range(0, len(met), 512))
+            cosines = np.concatenate([cosines, *(part @ direction for part in parts)])
+            rows = np.append(rows, met)
+            if len(rows) >= count:
+                best = np.sort(np.partition(cosines, -count)[-count:])
+                near = cosines >= best[0] - rounding
+                rows, cosines = rows[near], cosines[near]
+                if self._is_enough(best[-supplied], depth):
+                    break
+        return self._best(query, count, np.sort(rows))
+
+    def _ascend(
+        self, own: np.ndarray, allowed: np.ndarray, least: int
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each prefix length with the rows that it adds, from the longest with `least` matches."""
+        low = high = self._hashes.searchsorted(own)
+        beside = self._hashes.take(low + np.arange(-least, least)[:, None], mode="clip")
+        unmatched = int(np.partition(beside ^ own, least - 1, axis=None)[least - 1]).bit_length()
+        unseen = allowed.copy()
+        for dropped in range(min(unmatched, _HASH_BITS), _HASH_BITS + 1):
             prefix = own >> dropped << dropped
-            lower, higher = np.searchsorted(self._hashes, [prefix, prefix + (1 << dropped)])
-            added = ranges(np.append(lower, high), np.append(low - lower, higher - high))
-            low, high, met = lower, higher, np.zeros_like(unseen)
+            lower, higher = self._hashes.searchsorted([prefix, prefix + (1 << dropped)])
+            added = ranges(*np.concatenate([[lower, low - lower], [high, higher - high]], axis=1))
+            low, high, met = lower, higher, np.zeros(len(unseen), bool)
             met[self._rows[added]] = True
             met &= unseen
             unseen ^= met
-            met[rows] = True
-            rows, scores = self._best(query, count, np.flatnonzero(met))
-            if len(rows) == count and self._is_enough(scores[-1] / norm, _HASH_BITS - dropped):
-                break
-        return rows, scores
-
-    def _is_enough(self, projection: float, depth: int) -> bool:
-        same_bit = 1 - math.acos(min(max(projection / self._radius, -1), 1)) / math.pi
+            yield _HASH_BITS - dropped, met.nonzero()[0]
+
+    def _is_enough(self, cosine: float, depth: int) -> bool:
+        same_bit = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
         return (1 - same_bit**depth) ** len(self._trees) <= 1 - self._recall
 
 
@@ -116,7 +134,7 @@ def _search_shards(
     vectors: DataFrame,
     queries: DataFrame,
     count: int,
-    index_of: Callable[[np.ndarray], FullScan],
+    index_of: Callable[[np.ndarray, int], FullScan],
     shard_rows: int,
     block_rows: int,
 ) -> DataFrame:
@@ -124,7 +142,7 @@ def _search_shards(
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if len(shard) and len(block):
             ids, matrix = _as_matrix(shard)
-            index = index_of(matrix)
+            index = index_of(matrix, parts["shard"])
             for query_id, query in zip(*_as_matrix(block)):
                 rows, scores = index.search(query, count, ids != query_id)
                 found.append((np.full(len(rows), query_id), ids[rows], scores))
@@ -162,21 +180,23 @@ def nearest_neighbours(
 
     Both tables have `vec_id` and `embedding`; other columns are ignored. The score is the inner
     product in double precision, and ties go to the smaller id. Each true neighbour is found with a
-    chance of at least `recall`. A query never finds its own id, nor a vector of another length.
+    chance of about `recall` or more. A query never finds its own id, nor a vector of another size.
     Rows take no part if their id or vector is null, or the vector is zero or has a component that
     is null or not finite. Of rows that share an id, the least vector counts. An empty table gives
     no rows. A task holds about `shard_rows` vectors and `block_rows` queries.
     """
 
-    def forest(matrix: np.ndarray) -> PrefixForest:
-        return PrefixForest(matrix, trees, recall, seed)
+    def forest(matrix: np.ndarray, shards: int) -> PrefixForest:
+        return PrefixForest(matrix, trees, recall, seed, shards)
 
     return _search_shards(vectors, queries, count, forest, shard_rows, block_rows)
 
 
 def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, count: int) -> float:
     """The share of these queries' true neighbours, by brute force, that a search has found."""
-    exact = _search_shards(vectors, queries, count, FullScan, _SHARD_ROWS, _BLOCK_ROWS)
+    exact = _search_shards(
+        vectors, queries, count, lambda matrix, _: FullScan(matrix), _SHARD_ROWS, _BLOCK_ROWS
+    )
     hits = found.select("query_id", "vec_id", F.lit(True).alias("hit"))
     compared = exact.join(hits, ["query_id", "vec_id"], "left")
     met, wanted = compared.agg(F.count("hit"), F.count("*")).first()
