@@ -1,5 +1,6 @@
 """Finding and hashing the tokens of many texts at once, straight from their UTF-8 bytes."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -99,10 +100,10 @@ class Tokens:
         hashes[longer] += reduce_runs(np.add, mix(rest), offsets_of(parts))
         return hashes
 
-    def stems(self, sizes: tuple[int, ...]) -> list[np.ndarray]:
+    def stems(self, sizes: tuple[int, ...]) -> Iterator[np.ndarray]:
         """For each size up to 7, a code for each token's first so many bytes."""
         first = self._read(self.starts, self.ends)
-        return [(first & _BYTE_MASKS[size] | np.uint64(size << 56)) * GOLDEN for size in sizes]
+        return ((first & _BYTE_MASKS[size] | np.uint64(size << 56)) * GOLDEN for size in sizes)
 
     def endings(self, size: int) -> np.ndarray:
         """A hash of each token's last bytes, up to 8 of them."""

@@ -5,6 +5,7 @@ The field tags each word as clean or toxic from the word itself, its stems and i
 Runs of likely words are the offending spans, and the chances add up to the document's score.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -27,8 +28,14 @@ _WEIGHT_VARIANCE = 10.0
 _BACKGROUND = 0.02
 
 
-def _features(words: Tokens) -> list[np.ndarray]:
-    return [words.hashes(), *words.stems(_STEM_BYTES)]
+def _features(words: Tokens) -> Iterator[np.ndarray]:
+    """A code per word for each kind of feature. One kind at a time is held in memory."""
+    yield words.hashes()
+    yield from words.stems(_STEM_BYTES)
+
+
+def _is_in(codes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return pd.Index(known).unique().get_indexer(codes) >= 0
 
 
 def _marginals(
@@ -87,10 +94,10 @@ def fit_field(words: Tokens, tags: np.ndarray, iterations: int = 60) -> Toxicity
     Texts are cut into short windows. Only words that share a feature with a toxic word get
     weights, so the windows without such a word are all alike and are computed once.
     """
-    columns = _features(words)
-    of_toxic = pd.Index(np.concatenate([codes[tags] for codes in columns])).unique()
-    related = np.flatnonzero(np.any([of_toxic.get_indexer(codes) >= 0 for codes in columns], 0))
-    numbers, features = pd.factorize(np.concatenate([codes[related] for codes in columns]))
+    like_toxic = [_is_in(codes, codes[tags]) for codes in _features(words)]
+    related = np.flatnonzero(np.any(like_toxic, axis=0))
+    columns = [codes[related] for codes in _features(words)]
+    numbers, features = pd.factorize(np.concatenate(columns))
 
     opens = ranges(0, words.counts) % _TRAINING_WINDOW == 0
     starts = np.append(np.flatnonzero(opens), len(tags))
@@ -118,6 +125,26 @@ def fit_field(words: Tokens, tags: np.ndarray, iterations: int = 60) -> Toxicity
     return ToxicityModel(pd.Index(features), np.append(fitted[4:], 0), fitted[:4].reshape(2, 2))
 
 
+def _is_first(hashes: np.ndarray) -> np.ndarray:
+    """Which hashes no earlier one equals. Their low bits give way to their places, to sort less."""
+    bits = len(hashes).bit_length()
+    placed = hashes >> bits << bits
+    placed |= np.arange(len(hashes), dtype=np.uint64)
+    placed.sort()
+    first = np.ones(len(hashes), bool)
+    first[placed[1:][placed[1:] ^ placed[:-1] < 1 << bits] & (1 << bits) - 1] = False
+    return first
+
+
+def _fresh_evidence(words: Tokens) -> np.ndarray:
+    """Which words are new to their text, in a new passage of a text that is mostly new."""
+    hashes = words.hashes()
+    is_new = _is_first(window_hashes(hashes, words.offsets, 3))
+    original = 2 * reduce_runs(np.add, is_new, words.offsets, np.int32) > words.counts
+    hashes += owners(words.counts).view(np.uint64)
+    return is_new & _is_first(mix(hashes)) & np.repeat(original, words.counts)
+
+
 def tags_from_text_labels(words: Tokens, is_toxic: np.ndarray, lift: float) -> np.ndarray:
     """Label the words that account for their texts being toxic.
 
@@ -125,15 +152,11 @@ def tags_from_text_labels(words: Tokens, is_toxic: np.ndarray, lift: float) -> n
     as in clean ones, beyond what chance gives among so many features. Texts that mostly repeat
     earlier ones, and repeated passages, are no further evidence.
     """
-    texts, columns = owners(words.counts), _features(words)
-    is_new = ~pd.Index(window_hashes(columns[0], words.offsets, 3)).duplicated()
-    original = 2 * reduce_runs(np.add, is_new, words.offsets, int) > words.counts
-    once = ~pd.Index(mix(columns[0] + texts.view(np.uint64))).duplicated()
-    counted = np.flatnonzero(is_new & once & original[texts])
-    in_toxic = is_toxic[texts[counted]]
-    share = (in_toxic.sum() + 1) / (len(counted) + 2)
-    tags = np.zeros(len(texts), bool)
-    for codes in columns:
+    counted, of_toxic_text = _fresh_evidence(words), np.repeat(is_toxic, words.counts)
+    in_toxic = of_toxic_text[counted]
+    share = (in_toxic.sum() + 1) / (len(in_toxic) + 2)
+    tags = np.zeros(len(counted), bool)
+    for codes in _features(words):
         numbers, features = pd.factorize(codes[counted])
         total = np.bincount(numbers)
         toxic = np.bincount(numbers, in_toxic)
@@ -142,8 +165,14 @@ def tags_from_text_labels(words: Tokens, is_toxic: np.ndarray, lift: float) -> n
         surprise += clean * np.log(np.maximum(clean, 1) / (total * (1 - share)))
         lifted = toxic / share >= lift * (clean + 0.5) / (1 - share)
         telling = lifted & (surprise > np.log(1 + np.count_nonzero(total >= 5)))
-        tags |= pd.Index(features[telling]).get_indexer(codes) >= 0
-    return tags & is_toxic[texts]
+        tags |= _is_in(codes, features[telling])
+    return tags & of_toxic_text
+
+
+def _fit_on_texts(texts: pa.Array, is_toxic: np.ndarray, lift: float) -> ToxicityModel:
+    words = Tokens.split(folded(texts), WORDS)
+    pa.default_memory_pool().release_unused()
+    return fit_field(words, tags_from_text_labels(words, is_toxic, lift))
 
 
 def fit_toxicity(
@@ -160,8 +189,7 @@ def fit_toxicity(
     sample = labelled_sample(docs, F.col("toxic").cast("int") != 0, limit, labels).toArrow()
     sample = sample.sort_by([("key", "ascending"), ("label", "ascending")])
     texts, is_toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    words = Tokens.split(folded(texts), WORDS)
-    model = fit_field(words, tags_from_text_labels(words, is_toxic, lift))
+    model = _fit_on_texts(texts, is_toxic, lift)
     found = [model.judge(texts[part]).field("toxic_words") for part in slices(byte_sizes(texts))]
     inputs = np.column_stack([np.ones(len(texts)), np.log1p(np.concatenate([[], *found]))])
     curve = fit_logistic(inputs, is_toxic, sample["weight"].to_numpy(), np.array(model.curve))
