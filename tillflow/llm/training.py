@@ -3,11 +3,11 @@
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.batches import text_of
-from tillflow.operators.skew import top_per_group
 from tillflow.session import cached
 
 
@@ -43,26 +43,32 @@ def labelled_sample(
         known = labels.select("doc_id", label.alias("label")).distinct()
         keyed = docs.select("doc_id", key, size).join(known, "doc_id").drop("doc_id")
     with cached(keyed.dropna(subset="label").distinct()) as texts:
-        totals = texts.groupBy("label").count()
-        shares = max(totals.count(), 1)
-        rows, budget = limit.rows // shares, limit.bytes // shares
-        fitting = texts.where(F.col("size") <= budget // 10)
-        of_label = Window.partitionBy("label")
-        drawn = (
-            _least_keys(fitting, totals, rows)
-            .withColumn("bytes", F.sum("size").over(of_label.orderBy("key")))
-            .where(F.col("bytes") <= budget)
-            .select("key", "label", (F.col("count") / F.count("*").over(of_label)).alias("weight"))
-        )
-        chosen = docs.sparkSession.createDataFrame(drawn.toArrow(), drawn.schema)
-    return docs.select(key, text_of().alias("text")).join(F.broadcast(chosen), "key").distinct()
-
-
-def _least_keys(texts: DataFrame, totals: DataFrame, rows: int) -> DataFrame:
-    """Each label's first texts by key. Keys are uniform, so only about twice as many are sorted."""
-    position = (F.col("key") / 2.0**64 + 0.5) * F.col("count")
-    early = texts.join(totals, "label").where(position <= 2 * rows + 20)
-    return top_per_group(early, ["label"], ["key"], rows, "rank")
+        drawn = _draw(texts, limit)
+    return docs.select(key, text_of().alias("text")).join(F.broadcast(drawn), "key").distinct()
+
+
+def _draw(texts: DataFrame, limit: SampleLimit) -> DataFrame:
+    """Each label's first texts by `key`, with their `weight`.
+
+    Keys are uniform, so a key tells roughly which place its text has within its label. That makes
+    this one top-k over all labels, and no label is gathered in a task.
+    """
+    spark, counts = texts.sparkSession, texts.groupBy("label").count()
+    totals = counts.limit(limit.rows + 1).toArrow()
+    shares = max(len(totals), 1)
+    if shares > limit.rows:
+        raise ValueError(f"a sample of {limit.rows} rows cannot hold one of every label")
+    rows, budget = limit.rows // shares, limit.bytes // shares
+    place, enough = (F.col("key") / 2.0**64 + 0.5) * F.col("count"), 2 * rows + 20
+    counted = texts.join(F.broadcast(spark.createDataFrame(totals, counts.schema)), "label")
+    early = counted.where((place <= enough) & (F.col("size") <= budget // 10))
+    found = early.orderBy(place, "key").limit(enough * shares).toArrow().sort_by("key")
+    by_label = found.to_pandas().groupby("label")
+    fits = (by_label.cumcount() < rows) & (by_label["size"].cumsum() <= budget)
+    found = found.filter(pa.array(fits, pa.bool_()))
+    taken = found.to_pandas().groupby("label")["key"].transform("size").to_numpy()
+    weights = pa.array(found["count"].to_numpy() / taken, pa.float64())
+    return spark.createDataFrame(found.select(["key", "label"]).append_column("weight", weights))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
