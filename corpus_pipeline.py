@@ -1,6 +1,9 @@
 """From raw documents to packed training sequences, in four stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the corpus's folder.
+The first three keep every column, whatever its name, and repeated rows. A text that is null or has
+no letter goes at the language stage, long texts count whole, and an empty corpus gives no rows.
+
 Run it as `python corpus_pipeline.py CORPUS OUTPUT`, or submit it to a cluster.
 """
 

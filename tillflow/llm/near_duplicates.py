@@ -241,9 +241,9 @@ def near_duplicate_groups(
     Words lie between ASCII white space, with A-Z in lower case. Texts of any length count whole,
     and one of fewer words than a shingle has one shingle. `component_id` is the least id that
     chains of links reach, and that document is kept. A null or blank text has no shingle and is
-    linked with nothing; neither is a row without an id, which is kept. Rows that share an id count
-    as one document. Other columns are ignored, and an empty table gives no rows. A task compares
-    about twice `block_nodes` sets at a time.
+    linked with nothing; neither is a row without an id, which is kept. Repeated rows are reported
+    alike, and different texts under one id may be linked through it. Other columns are ignored,
+    and an empty table gives no rows. A task compares about twice `block_nodes` sets at a time.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketched = docs.select("doc_id", map_texts(similarity.sketches, _SKETCH).alias("sketch"))
