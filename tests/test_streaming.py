@@ -212,6 +212,7 @@ def test_an_alert_is_withdrawn_when_the_rating_recovers(spark, review_topic, out
 
 def test_a_live_summary_follows_a_changed_review_table(spark, sales_topic, run, lake):
     reviews, summary = lake.table("reviews"), lake.versioned_table("summary")
+    copies = set()
     for review_count, total in [(1, 6), (2, 24), (None, 36)]:
         if review_count:
             reviews.replace(build.reviews(spark, *[build.review()] * review_count))
@@ -219,6 +220,8 @@ def test_a_live_summary_follows_a_changed_review_table(spark, sales_topic, run,
         query = dashboard.track_quantity_by_country(sales_topic.stream(), reviews, summary, run)
         query.awaitTermination()
         assert_rows(summary.read(spark), [("France", total)])
+        copies.update(run.state_table("authors").read(spark).inputFiles())
+    assert len(copies) == 2
 
 
 def test_dropping_copies_keeps_one_state_row_per_payload(spark, sales_topic, output, run):

@@ -107,8 +107,10 @@ class StoredSide:
     def current(self, spark: SparkSession) -> tuple[str, DataFrame]:
         """A name for the table's present state, and its totals, for `of_customers` to narrow."""
         rows = self.source if isinstance(self.source, DataFrame) else self.source.read(spark)
-        state = hashlib.sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
         totals = self.reduce(with_stored_names(rows)).withColumn("bucket", _bucket())
+        # The plan counts too, since a restart may bring another period or rows without files.
+        basis = [str(totals.semanticHash()), *sorted(rows.inputFiles())]
+        state = hashlib.sha256("\n".join(basis).encode()).hexdigest()
         folder = Folder(spark, self.copy.path)
         if folder.read_note("_state") != state:
             totals.hint("rebalance", "bucket").write.parquet(folder.path, "overwrite", "bucket")
