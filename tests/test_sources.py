@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -234,6 +235,18 @@ def test_an_export_that_a_retried_task_doubled_is_loaded_again(spark):
         table.replace(rows)
 
 
+@pytest.mark.parametrize("name", ["sales", "shop.sales", 'shop."Daily.Sales"'])
+def test_a_failed_export_leaves_the_one_before(spark, name):
+    table, rows = DatabaseTable.of_session(spark, name), [build.sale(), build.sale()]
+    table.replace(build.sales(spark, build.sale()))
+    with stopping_after(DatabaseTable, "_overwrite"):
+        table.replace(build.sales(spark, *rows))
+    with pytest.raises(Py4JJavaError, match="MISSING"):
+        table._swap_in(spark, "shop.missing" if "." in name else "missing")
+    assert table.count(spark) == 1
+    assert table.replace(build.sales(spark, *rows)) == table.count(spark) == 2
+
+
 def test_a_cluster_needs_a_database_that_its_executors_reach():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
     with pytest.raises(RuntimeError, match="spark.tillflow.database.url"):
