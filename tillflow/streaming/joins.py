@@ -15,7 +15,7 @@ from tillflow.functions.numbers import floor_div
 from tillflow.operators.decode import decode_reviews, decode_sales, with_stored_names
 from tillflow.operators.pairs import join_reviews, keyed_by_customer
 from tillflow.operators.skew import fan_out_join
-from tillflow.session import sized_for_join
+from tillflow.session import fits_broadcast, sized_for_join
 from tillflow.sources.scratch import Workspace
 from tillflow.sources.tables import BatchId, Table, VersionedTable
 from tillflow.streaming.run import StreamRun
@@ -43,13 +43,26 @@ def enrich_sales(
 
     def join_batch(sales: DataFrame, batch: BatchId) -> None:
         current = with_stored_names(reviews.read(sales.sparkSession))
-        with sized_for_join(sales, current) as sized:
-            joined.append_once(join_reviews(sized, current, how), batch)
+        with sized_for_join(sales, current) as sized, Workspace() as work:
+            joined.append_once(join_reviews(sized, _by_buyers(current, sized, work), how), batch)
 
     keep = ["msg_offset"] if with_offsets else []
     return run.for_each_batch(decode_sales(messages, lenient_dates=True, keep=keep), join_batch)
 
 
+def _by_buyers(reviews: DataFrame, sales: DataFrame, work: Workspace) -> DataFrame:
+    """At least the reviews by a batch's customers, which the join reads up to three times.
+
+    A table too large to broadcast is cut down to them in one scan. It is not shuffled as long as
+    the batch's customers fit a broadcast, and only their keys are measured.
+    """
+    if fits_broadcast(reviews):
+        return reviews
+    buyers = work.store(sales.select("customer_id").distinct())
+    is_buyer = reviews["user_id"].cast("string") == buyers["customer_id"]
+    return work.store(reviews.join(buyers, is_buyer, "left_semi"))
+
+
 def join_topics(
     sales_messages: DataFrame,
     review_messages: DataFrame,
