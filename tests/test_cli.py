@@ -192,3 +192,11 @@ def test_a_ready_made_query(tillflow, table, small_shop):
 
 def test_the_ready_made_queries_are_listed_with_their_purposes(tillflow):
     assert "The ten products with the highest total sales." in tillflow("queries")
+
+
+def test_keeping_recent_sales(tillflow, table, topics):
+    tillflow("keep-recent @sales_topic @recent @totals @late --checkpoint @progress --days 7")
+    assert (table("late").count(), table("recent").count()) == (3, 1)
+    assert "batch=" not in tillflow("list-overdue @recent @totals @late")
+    with pytest.raises(ValueError, match="separate folders"):
+        tillflow("keep-recent @sales_topic @recent @recent/totals @late --checkpoint @progress")

@@ -95,6 +95,7 @@ DEFINITIONS = {
     streams.stream_topic_health: streams_sql.TOPIC_HEALTH,
     streams.stream_trending_products: streams_sql.TRENDING_PRODUCTS,
     streams.stream_invoice_totals: streams_sql.INVOICE_DELIVERIES,
+    streams.expire_stream_history: streams_sql.RETAINED_DAYS,
 }
 
 each_defined_query = pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)

@@ -5,6 +5,7 @@ import time
 from datetime import timedelta
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 from tests import building as build
 from tests.comparing import assert_matches_sql, assert_rows
 from tillflow.operators.audits import pairs_per_message
+from tillflow.operators.pairs import join_reviews
 from tillflow.plans import streams_sql
 from tillflow.schemas import MESSAGES, SALES
 from tillflow.sources.dataset import Dataset
-from tillflow.sources.tables import BatchId
+from tillflow.sources.tables import BatchId, VersionedTable
 from tillflow.sources.topics import FolderTopic
-from tillflow.streaming import dashboard, deliveries, ingest, joins
+from tillflow.streaming import dashboard, deliveries, ingest, joins, retention
 from tillflow.streaming.run import StreamRun
 from tillflow.streaming.state import History
 
@@ -33,7 +35,9 @@ class FedTopic:
 
     def add(self, *messages: dict) -> None:
         name = f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(build.arrow_table(messages, MESSAGES), self.folder / name)
+        # A stream that is running must not find the file half written.
+        pq.write_table(build.arrow_table(messages, MESSAGES), self.folder / f"_{name}")
+        (self.folder / f"_{name}").rename(self.folder / name)
 
     def stream(self):
         return FolderTopic(str(self.folder)).stream(self.spark, batch_size=1)
@@ -117,6 +121,26 @@ def test_enriching_sales(spark, odd_shop, run_in_pieces, sales_topic, output):
     assert_matches_sql(output.read(spark), streams_sql.ENRICHED_SALES, odd_shop)
 
 
+def test_a_batch_joins_only_its_buyers_part_of_a_large_review_table(
+    spark, lake, without_broadcasts, sales_topic, output, run
+):
+    reviews = lake.table("reviews")
+    reviews.replace(build.reviews(spark, *[build.review(user_id=str(n // 2)) for n in range(100)]))
+    payloads = [build.sale_payload(CustomerID=customer) for customer in ("7", "unknown", None)]
+    sales_topic.add(*[build.message(offset, payload) for offset, payload in enumerate(payloads)])
+    met = []
+
+    def counting_join(sales, theirs, how):
+        met.append(theirs.count())
+        return join_reviews(sales, theirs, how)
+
+    with patch.object(joins, "join_reviews", counting_join):
+        joins.enrich_sales(sales_topic.stream(), reviews, output, run, "left").awaitTermination()
+    assert met == [2]
+    pairs = output.read(spark).select("customer_id", "user_id")
+    assert_rows(pairs, [("7", "7"), ("7", "7"), ("unknown", None), (None, None)])
+
+
 def test_joining_topics(spark, odd_shop, run_in_pieces, sales_topic, review_topic, output):
     def start(run):
         return joins.join_topics(sales_topic.stream(), review_topic.stream(), output, run)
@@ -285,3 +309,67 @@ def test_a_following_stream_waits_for_more(spark, sales_topic, output, run):
         assert query.isActive
     finally:
         query.stop()
+
+
+@pytest.fixture
+def sales_history(lake, output):
+    return retention.SalesHistory(lake.path("recent"), lake.versioned_table("totals"), output)
+
+
+def december_sale(dated: int, arrived: int) -> dict:
+    payload = build.sale_payload(InvoiceDate=f"12/{dated}/2010 8:26")
+    return build.message(100 * arrived + dated, payload, build.NOON.replace(day=arrived))
+
+
+def stored_days(history: retention.SalesHistory) -> list[int]:
+    return sorted(int(day.name[-2:]) for day in Path(history.recent).glob("*/history_date=*"))
+
+
+def test_retention_across_restarts(spark, odd_shop, run_in_pieces, sales_topic, sales_history):
+    def start(run):
+        return retention.keep_recent_sales(sales_topic.stream(), sales_history, run)
+
+    run_in_pieces(start, fail=True)
+    assert_matches_sql(sales_history.summary(spark), streams_sql.RETAINED_DAYS, odd_shop)
+
+
+def test_a_running_stream_deletes_expired_days_and_versions(spark, sales_topic, sales_history, run):
+    following = StreamRun(run.checkpoint, follow=True)
+    stream = retention.keep_recent_sales(sales_topic.stream(), sales_history, following)
+
+    def after(*messages: dict) -> tuple[list[int], int]:
+        sales_topic.add(*messages)
+        stream.processAllAvailable()
+        return stored_days(sales_history), len(sales_history.totals.labels(spark))
+
+    try:
+        assert after(december_sale(1, 4), december_sale(4, 4)) == ([1, 4], 1)
+        assert after(december_sale(1, 5), december_sale(30, 5)) == ([4, 30], 2)
+        assert after(december_sale(8, 8)) == ([8, 30], 3)
+        assert after(december_sale(9, 9), december_sale(2, 2)) == ([8, 9, 30], 3)
+    finally:
+        stream.stop()
+    assert sales_history.overdue(spark) == []
+    assert sales_history.late.read(spark).first().payload == december_sale(1, 5)["payload"]
+    found = sales_history.summary(spark).select(F.day("history_date"), "status", "message_count")
+    days = {"late": [1], "expired": [1, 2, 4], "kept": [8, 9, 30]}
+    assert_rows(found, [(day, status, 1) for status in days for day in days[status]])
+
+
+def test_folders_of_earlier_runs_are_listed_and_not_deleted(spark, sales_topic, sales_history, run):
+    def resume(days: int = 3) -> None:
+        stream = retention.keep_recent_sales(sales_topic.stream(), sales_history, run, days)
+        stream.awaitTermination()
+
+    sales_topic.add(december_sale(1, 1))
+    with patch.object(VersionedTable, "commit", side_effect=RuntimeError("power cut")):
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            resume()
+    sales_topic.add(december_sale(9, 9))
+    resume()
+    sales_topic.add(december_sale(1, 10))
+    resume(days=30)
+    (left,) = sales_history.overdue(spark)
+    assert (left.names(), stored_days(sales_history)) == (["history_date=2010-12-01"], [1, 9])
+    expected = [(build.DAY, "expired", 2, 12), (build.DAY.replace(day=9), "kept", 1, 6)]
+    assert_rows(sales_history.summary(spark), expected)

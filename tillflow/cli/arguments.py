@@ -23,6 +23,7 @@ Arguments = dict[str, dict]
 # The arguments that say where data lies.
 _TABLES = {"source", "sales", "reviews", "joined", "output", "quarantine", "links", "model"}
 _FOLDERS = {"csv", "jsonl", "topic", "sales_topic", "review_topic", "dataset", "checkpoint", "log"}
+_HISTORY = {"recent", "totals", "late"}
 
 
 def argument(name: str, about: str, **settings: object) -> Arguments:
@@ -87,7 +88,7 @@ class Call:
     def table(self, name: str) -> Table:
         """A table to write. Replacing it clears its folder, so no other argument may lie there."""
         path = getattr(self.args, name)
-        for other in (_TABLES | _FOLDERS) - {name}:
+        for other in (_TABLES | _FOLDERS | _HISTORY) - {name}:
             location = getattr(self.args, other, None)
             if location and isinstance(open_topic(location), FolderTopic):
                 if Folder(self.spark, path).overlaps(Folder(self.spark, location)):

@@ -14,13 +14,18 @@ from tillflow.cli.arguments import (
     topic,
 )
 from tillflow.sources.tables import Table, VersionedTable
-from tillflow.streaming import dashboard, deliveries, ingest, joins
+from tillflow.streaming import dashboard, deliveries, ingest, joins, retention
 
 command = Commands()
 
 OUTPUT = argument("output", "the table to write") | STREAM
 BOTH_TOPICS = topic("sales_topic") | topic("review_topic")
 DELIVERY_LOG = argument("log", "the folder of the delivery log")
+HISTORY = {
+    **argument("recent", "the folder of the sales that are kept"),
+    **argument("totals", "the versioned table of daily totals"),
+    **argument("late", "the table of late messages"),
+}
 REVIEWS = argument("reviews", "the review table")
 LENIENT = argument("--lenient-dates", "accept seconds too", action="store_true")
 LIVE = OUTPUT | argument("--versioned", "switch to each new state in one step", action="store_true")
@@ -30,6 +35,11 @@ def _live_table(call: Call) -> Table | VersionedTable:
     return call.versioned_table("output") if call.args.versioned else call.table("output")
 
 
+def _history(call: Call) -> retention.SalesHistory:
+    totals = VersionedTable(call.table("totals").path, call.args.format)
+    return retention.SalesHistory(call.table("recent").path, totals, call.table("late"))
+
+
 @command(topic(), OUTPUT, LENIENT, BY_MONTH)
 def ingest_sales(call: Call) -> None:
     """Stream the sales topic into a typed table."""
@@ -130,3 +140,17 @@ def track_invoices(call: Call) -> None:
 def invoice_totals(call: Call) -> None:
     """Store the totals of all deliveries that track-invoices has logged so far."""
     call.table("output").replace(deliveries.read_deliveries(call.spark, call.args.log))
+
+
+@command(topic(), HISTORY, STREAM, argument("--days", "the retention period", type=int, default=3))
+def keep_recent(call: Call) -> None:
+    """Keep the sales topic's last days, older days as totals, and late messages aside."""
+    history = _history(call)
+    retention.keep_recent_sales(call.stream(), history, call.run, call.args.days).awaitTermination()
+
+
+@command(HISTORY)
+def list_overdue(call: Call) -> None:
+    """Print the expired folders that earlier runs of keep-recent left, which nothing reads."""
+    for folder in _history(call).overdue(call.spark):
+        print(folder.path)

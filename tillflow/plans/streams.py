@@ -12,7 +12,7 @@ from tillflow.schemas import REVIEWS, SALES
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.scratch import scratch_folder
 from tillflow.sources.tables import Lake, Table
-from tillflow.streaming import dashboard, deliveries, ingest, joins
+from tillflow.streaming import dashboard, deliveries, ingest, joins, retention
 from tillflow.streaming.run import StreamRun
 
 
@@ -127,3 +127,11 @@ def stream_invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
     table, run = _output_and_run(spark)
     deliveries.track_deliveries(_sales_stream(spark, folder), table.path, run).awaitTermination()
     return deliveries.read_deliveries(spark, table.path)
+
+
+def expire_stream_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep three days of the sales topic, older days as totals, and late messages aside."""
+    (late, run), lake = _output_and_run(spark), Lake.scratch(spark)
+    history = retention.SalesHistory(lake.path("recent"), lake.versioned_table("totals"), late)
+    retention.keep_recent_sales(_sales_stream(spark, folder), history, run).awaitTermination()
+    return history.summary(spark)

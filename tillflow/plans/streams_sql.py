@@ -98,3 +98,18 @@ SELECT invoice_no, min(arrival) AS first_received, max(arrival) AS last_received
        sum(amount)::DOUBLE AS total_sales
 FROM numbered GROUP BY invoice_no, delivery
 """
+
+RETAINED_DAYS = f"""
+WITH arrived AS (
+    SELECT invoice_date, quantity, make_timestamp(epoch_us(received_at))::DATE AS arrival
+    FROM ({SENT_SALES})
+), judged AS (
+    SELECT quantity, coalesce(invoice_date, arrival) AS history_date,
+           CASE WHEN history_date < arrival - 3 THEN 'late'
+                WHEN history_date < max(arrival) OVER () - 3 THEN 'expired'
+                ELSE 'kept' END AS status
+    FROM arrived
+)
+SELECT history_date, status, count(*) AS message_count, sum(quantity)::BIGINT AS total_quantity
+FROM judged GROUP BY 1, 2
+"""

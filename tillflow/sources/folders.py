@@ -1,6 +1,8 @@
 """A folder on any file system that Spark can write to."""
 
 import json
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -93,3 +95,25 @@ class TemporaryFolder(Folder):
         """Remove the folder now."""
         self._files.delete(self._location, True)
         self._files.cancelDeleteOnExit(self._location)
+
+
+class OwnFolders:
+    """Remembers the folders that one run creates, so that it removes these and never others."""
+
+    def __init__(self) -> None:
+        self._made: set[str] = set()
+
+    @contextmanager
+    def making(self, folder: Folder) -> Iterator[None]:
+        """A block that creates the folder. One that was there before does not become the run's."""
+        is_new = not folder._files.exists(folder._location)
+        yield
+        if is_new:
+            self._made.add(folder.path)
+
+    def remove_among(self, folders: Iterable[Folder]) -> None:
+        """Remove those of the folders that this run made, or that lie directly in one it made."""
+        for folder in folders:
+            if self._made & {folder.path, folder.path.rpartition("/")[0]}:
+                folder._files.delete(folder._location, True)
+                self._made.discard(folder.path)

@@ -1,6 +1,7 @@
 """Lake tables: folders of Parquet, ORC or Delta files."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -195,9 +196,16 @@ class VersionedTable:
     path: str
     format: str = "parquet"
 
-    def _versions(self, spark: SparkSession) -> list[str]:
+    def _newest_first(self, spark: SparkSession) -> Iterator[str]:
         folder = Folder(spark, self.path)
-        return [name for name in folder.names("v??????-*") if folder.has(f"{name}/{_COMPLETE}")]
+        names = reversed(folder.names("v??????-*"))
+        return (name for name in names if folder.has(f"{name}/{_COMPLETE}"))
+
+    def _versions(self, spark: SparkSession) -> list[str]:
+        return sorted(self._newest_first(spark))
+
+    def _newest(self, spark: SparkSession) -> str | None:
+        return next(self._newest_first(spark), None)
 
     def labels(self, spark: SparkSession) -> list[str]:
         """The labels of the complete versions, oldest first."""
@@ -205,15 +213,20 @@ class VersionedTable:
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """The rows of the newest complete version."""
-        versions = self._versions(spark)
-        if not versions:
+        newest = self._newest(spark)
+        if not newest:
             raise FileNotFoundError(f"{self.path} has no complete version")
-        return Table(f"{self.path}/{versions[-1]}", self.format).read(spark, schema)
+        return Table(f"{self.path}/{newest}", self.format).read(spark, schema)
 
     def note(self, spark: SparkSession) -> object:
         """What was noted with the newest version, if anything."""
-        newest = self._versions(spark)[-1:]
-        return Folder(spark, self.path).read_note(f"{newest[0]}/_note") if newest else None
+        newest = self._newest(spark)
+        return Folder(spark, self.path).read_note(f"{newest}/_note") if newest else None
+
+    def noted_folders(self, spark: SparkSession) -> list[tuple[Folder, object]]:
+        """The folder of each complete version with its note, oldest first."""
+        folders = [Folder(spark, self.path) / name for name in self._versions(spark)]
+        return [(folder, folder.read_note("_note")) for folder in folders]
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the table's content in one step, so that no reader finds it half written."""
@@ -221,17 +234,18 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, label: str, note: object = None) -> DataFrame:
         """Store the rows, and a note in JSON, as the next version. Returns them as read back."""
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"a label takes only letters, digits, '_', '.' and '-', not {label!r}")
-        spark = rows.sparkSession
-        path = f"{self.path}/v{self._next_number(spark):06d}-{label}"
-        stored = Table(path, self.format).replace(rows)
-        Folder(spark, path).write_note("_note", note)
-        Folder(spark, path).mark(_COMPLETE)
+        folder = self.next_folder(rows.sparkSession, label)
+        stored = Table(folder.path, self.format).replace(rows)
+        folder.write_note("_note", note)
+        folder.mark(_COMPLETE)
         return stored
 
-    def _next_number(self, spark: SparkSession) -> int:
-        return 1 + max((int(name[1:7]) for name in self._versions(spark)), default=0)
+    def next_folder(self, spark: SparkSession, label: str) -> Folder:
+        """Where the next version will lie if it is given that label."""
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"a label takes only letters, digits, '_', '.' and '-', not {label!r}")
+        newest = self._newest(spark)
+        return Folder(spark, self.path) / f"v{int(newest[1:7]) + 1 if newest else 1:06d}-{label}"
 
 
 def open_table(spark: SparkSession, path: str, table_format: str) -> Table | VersionedTable:
