@@ -12,7 +12,7 @@ from tests.llm.corpus import LONG_TEXT, ODD_ROWS, by_id, documents, labels, pros
 from tillflow.llm import queries
 from tillflow.llm.language import codewords, fit_languages, identify_languages, keep_languages
 from tillflow.llm.quality import fit_network, fit_quality, learn_word_vectors, score_quality
-from tillflow.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tillflow.llm.toxicity import drop_toxic, fit_toxic_spans, fit_toxicity, score_toxicity
 from tillflow.llm.training import SampleLimit, labelled_sample, sigmoid
 
 LANGUAGES = {"aa": "ta ri mo ken su", "bb": "pol ge wüz chi bda", "cc": "при вет ми ро ка"}
@@ -56,6 +56,22 @@ def test_spans_point_at_the_offending_words(spark, toxicity_model):
     assert drop_toxic(docs, toxicity_model).collect() == docs.where("doc_id % 2 = 0").collect()
 
 
+def test_marked_spans_teach_which_of_two_words_that_go_together_offends(spark):
+    noise, rows, marks = random.Random(0), [], []
+    for number in range(100, 250):
+        opening, is_toxic = " ".join(["é🙂", *prose(noise, 20), ""]), number % 3 == 0
+        rows.append((number, opening + "blörf neighbour " * is_toxic + " ".join(prose(noise, 20))))
+        marks.append((number, [(len(opening), len(opening) + 5)] * is_toxic))
+    marks += [(0, [(0, 4)]), (1, None), (3, [(None, 1), (1, 0), None]), (None, [(0, 1)]), marks[2]]
+    spans = spark.createDataFrame(marks, "doc_id long, spans array<struct<start:long,end:long>>")
+    model = fit_toxic_spans(documents(spark, rows + ODD_ROWS), spans.coalesce(1))
+    texts = documents(spark, [(1, "tari Blörf neighbour moken"), (2, "tari neighbour moken")])
+    found = by_id(score_toxicity(texts, model))
+    assert [[span[:2] for span in found[number].spans] for number in (1, 2)] == [[(5, 10)], []]
+    assert found[1].score >= 0.5 > found[2].score
+    assert drop_toxic(texts, fit_toxic_spans(documents(spark, []), spans.limit(0))).count() == 2
+
+
 def test_odd_rows_are_not_toxic(spark, toxicity_model):
     scores = score_toxicity(documents(spark, ODD_ROWS), toxicity_model).collect()
     assert [(row.doc_id, row.spans) for row in scores] == [(number, []) for number, _ in ODD_ROWS]

@@ -7,6 +7,7 @@ Runs of likely words are the offending spans, and the chances add up to the docu
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -15,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import as_lists, as_struct, mix, owners, ranges, reduce_runs
-from tillflow.llm.batches import byte_sizes, map_texts, slices
+from tillflow.llm.batches import byte_sizes, map_texts, slices, text_of
 from tillflow.llm.chains import Chains
 from tillflow.llm.tokens import WORDS, Tokens, folded, window_hashes
 from tillflow.llm.training import SampleLimit, fit_logistic, labelled_sample, sigmoid
 
 _SPANS = "array<struct<start:long,end:long,chance:double>>"
+_SAMPLE = SampleLimit(rows=8000, bytes=12 << 20)
 _STEM_BYTES = (4, 5, 6, 7)
 _TRAINING_WINDOW = 16
 _WEIGHT_VARIANCE = 10.0
@@ -175,11 +177,50 @@ def _fit_on_texts(texts: pa.Array, is_toxic: np.ndarray, lift: float) -> Toxicit
     return fit_field(words, tags_from_text_labels(words, is_toxic, lift))
 
 
+def _with_curve(model: ToxicityModel, texts: pa.Array, sample: pa.Table) -> ToxicityModel:
+    found = [model.judge(texts[part]).field("toxic_words") for part in slices(byte_sizes(texts))]
+    inputs = np.column_stack([np.ones(len(texts)), np.log1p(np.concatenate([[], *found]))])
+    is_toxic, weights = sample["label"].to_numpy(), sample["weight"].to_numpy()
+    curve = fit_logistic(inputs, is_toxic, weights, np.array(model.curve))
+    return replace(model, curve=tuple(curve))
+
+
+def tags_from_spans(words: Tokens, spans: list[list[dict]]) -> np.ndarray:
+    """Label the words that a span of their text touches. Spans are in code points."""
+    texts, tags = owners(words.counts), np.zeros(len(words.starts), bool)
+    starts, ends = words.code_points(texts, words.starts), words.code_points(texts, words.ends)
+    for (first, last), marked in zip(pairwise(words.offsets), spans):
+        for span in marked:
+            begin = np.searchsorted(ends[first:last], span["start"], "right")
+            tags[first + begin : first + np.searchsorted(starts[first:last], span["end"])] = True
+    return tags
+
+
+def fit_toxic_spans(
+    docs: DataFrame, labels: DataFrame, limit: SampleLimit = _SAMPLE
+) -> ToxicityModel:
+    """Learn from the words that `labels` marks by hand, in up to `limit` documents.
+
+    `labels` has `doc_id` and `spans`, as `score_toxicity` returns them, so corrected results can be
+    fed back. No spans mean a clean text. Null lists, and null or empty spans, are skipped. Of equal
+    texts that are marked in different ways, the one with the most spans counts, beside a clean one.
+    """
+    proper = F.sort_array(F.filter("spans", lambda span: span["start"] < span["end"]))
+    marks = labels.dropna(subset="spans").select("doc_id", proper.alias("spans"))
+    is_toxic, key = F.size("spans") > 0, F.xxhash64(text_of()).alias("key")
+    marked = docs.select("doc_id", key).join(marks, "doc_id")
+    by_text = marked.groupBy("key", is_toxic.alias("label"))
+    fullest = by_text.agg(F.max(F.struct(F.size("spans"), "spans"))["spans"].alias("spans"))
+    sample = labelled_sample(docs, is_toxic, limit, marks).join(fullest, ["key", "label"]).toArrow()
+    sample = sample.sort_by([("key", "ascending"), ("label", "ascending")])
+    texts = sample["text"].combine_chunks()
+    words = Tokens.split(folded(texts), WORDS)
+    field = fit_field(words, tags_from_spans(words, sample["spans"].to_pylist()))
+    return _with_curve(field, texts, sample)
+
+
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    limit: SampleLimit = SampleLimit(rows=8000, bytes=12 << 20),
-    lift: float = 8.0,
+    docs: DataFrame, labels: DataFrame, limit: SampleLimit = _SAMPLE, lift: float = 8.0
 ) -> ToxicityModel:
     """Learn from the documents that `labels` marks as `toxic` (1) or not (0), up to `limit`.
 
@@ -189,11 +230,7 @@ def fit_toxicity(
     sample = labelled_sample(docs, F.col("toxic").cast("int") != 0, limit, labels).toArrow()
     sample = sample.sort_by([("key", "ascending"), ("label", "ascending")])
     texts, is_toxic = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    model = _fit_on_texts(texts, is_toxic, lift)
-    found = [model.judge(texts[part]).field("toxic_words") for part in slices(byte_sizes(texts))]
-    inputs = np.column_stack([np.ones(len(texts)), np.log1p(np.concatenate([[], *found]))])
-    curve = fit_logistic(inputs, is_toxic, sample["weight"].to_numpy(), np.array(model.curve))
-    return replace(model, curve=tuple(curve))
+    return _with_curve(_fit_on_texts(texts, is_toxic, lift), texts, sample)
 
 
 def toxicity(model: ToxicityModel, text: Column | str = "text") -> Column:
