@@ -22,8 +22,8 @@ from tillflow.llm.arrays import as_runs, ranges
 from tillflow.operators.skew import top_per_group
 
 _HASH_BITS = 32
-_SHARD_ROWS = 16_384
-_BLOCK_ROWS = 2048
+# A shard is copied for every block and a block for every shard, so equal sizes copy the least.
+_SHARD_ROWS = _BLOCK_ROWS = 16_384
 
 Found = tuple[np.ndarray, np.ndarray]
 
@@ -119,7 +119,9 @@ class PrefixForest(FullScan):
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    """The rows that take part. Single precision is shuffled as it is, and widened in the task."""
+    kind = "array<float>" if dict(rows.dtypes)["embedding"] == "array<float>" else "array<double>"
+    vectors = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind))
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     return vectors.dropna().where(finite & F.exists("embedding", lambda value: value != 0))
 
@@ -127,7 +129,7 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _as_matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     rows = rows.sort_by("vec_id")
     values, _ = as_runs(rows["embedding"].combine_chunks())
-    return rows["vec_id"].to_numpy(), values.reshape(len(rows), -1)
+    return rows["vec_id"].to_numpy(), values.astype(float, copy=False).reshape(len(rows), -1)
 
 
 def _search_shards(
