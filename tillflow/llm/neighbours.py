@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import as_runs, ranges
+from tillflow.llm.arrays import as_runs
 from tillflow.operators.skew import top_per_group
 
 _HASH_BITS = 32
@@ -98,7 +98,10 @@ class PrefixForest(FullScan):
     def _ascend(
         self, own: np.ndarray, allowed: np.ndarray, least: int
     ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each prefix length with the rows that it adds, from the longest with `least` matches."""
+        """Each prefix length with the rows that it adds, from the longest with `least` matches.
+
+        A length that adds under `least` matches per tree is taken together with the next.
+        """
         low = high = self._hashes.searchsorted(own)
         beside = self._hashes.take(low + np.arange(-least, least)[:, None], mode="clip")
         unmatched = int(np.partition(beside ^ own, least - 1, axis=None)[least - 1]).bit_length()
@@ -106,9 +109,12 @@ class PrefixForest(FullScan):
         for dropped in range(min(unmatched, _HASH_BITS), _HASH_BITS + 1):
             prefix = own >> dropped << dropped
             lower, higher = self._hashes.searchsorted([prefix, prefix + (1 << dropped)])
-            added = ranges(*np.concatenate([[lower, low - lower], [high, higher - high]], axis=1))
+            if dropped < _HASH_BITS and (higher - high + low - lower).sum() < least * len(own):
+                continue
+            sides = zip(lower.tolist() + high.tolist(), low.tolist() + higher.tolist())
+            added = [self._rows[begin:end] for begin, end in sides if begin < end]
             low, high, met = lower, higher, np.zeros(len(unseen), bool)
-            met[self._rows[added]] = True
+            met[np.concatenate([self._rows[:0], *added])] = True
             met &= unseen
             unseen ^= met
             yield _HASH_BITS - dropped, met.nonzero()[0]
