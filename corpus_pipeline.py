@@ -3,6 +3,7 @@
 Each stage takes the session, the documents that the stage before it kept, and the corpus's folder.
 The first three keep every column, whatever its name, and repeated rows. A text that is null or has
 no letter goes at the language stage, long texts count whole, and an empty corpus gives no rows.
+Since the stages share executors, each limits the session's Arrow batches where nothing else has.
 
 Run it as `python corpus_pipeline.py CORPUS OUTPUT`, or submit it to a cluster.
 """
@@ -12,6 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.batches import use_small_batches
 from tillflow.llm.language import fit_languages, keep_languages
 from tillflow.llm.near_duplicates import drop_near_duplicates
 from tillflow.llm.packing import pack_documents
@@ -23,21 +25,25 @@ from tillflow.sources.scratch import Workspace, materialize
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the corpus's `labels` finds toxic."""
+    use_small_batches(spark)
     return drop_toxic(docs, fit_toxicity(docs, corpus_table(spark, sf_dir, "labels")))
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or are not clearly in one language of the corpus."""
+    use_small_batches(spark)
     return keep_languages(docs, fit_languages(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens: one row per piece, with its ids."""
+    use_small_batches(spark)
     return pack_documents(docs).drop("loss_mask").withColumn("ids_crc32", F.crc32("token_ids"))
 
 

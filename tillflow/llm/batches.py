@@ -1,16 +1,39 @@
 """Running numpy code inside Spark's tasks, a bounded slice of rows at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 _CELLS_PER_BLOCK = 4096
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand Python three slices at a time, unless it has a limit of its own.
+
+    Spark's default is tens of megabytes of text, which each task holds several times off the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 3 * SLICE_BYTES)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system.
+
+    An executor keeps idle Python workers for each kind of function that it has run. Left alone,
+    each would hold on to the most that it ever needed, which adds up over a job of many stages.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def text_of(column: Column | str = "text") -> Column:
@@ -47,6 +70,7 @@ def map_texts(
         sizes = byte_sizes(texts) + row_bytes
         order = np.argsort(sizes, kind="stable")
         parts = [compute(texts.take(order[part])) for part in slices(sizes[order])]
+        release_memory()
         return pa.concat_arrays(parts).take(np.argsort(order))
 
     return F.arrow_udf(by_slices, result_type)(text_of(text))

@@ -35,7 +35,7 @@ from tillflow.llm.arrays import (
     owners,
     reduce_runs,
 )
-from tillflow.llm.batches import map_texts
+from tillflow.llm.batches import SLICE_BYTES, map_texts, release_memory
 from tillflow.llm.tokens import NON_SPACE, Tokens, window_hashes
 from tillflow.operators.graph import connected_components
 from tillflow.operators.skew import lookup
@@ -198,6 +198,8 @@ def _links_in_blocks(unsettled: DataFrame, similarity: Similarity, block_nodes:
             if joined.min() < joined.max():
                 roots[np.isin(roots, joined)] = joined.min()
         moved, first = np.unique(groups[roots != groups], return_index=True)
+        if cell.nbytes > SLICE_BYTES:
+            release_memory()
         return pa.table({"node": moved, "other": roots[roots != groups][first]})
 
     room = F.sum(F.greatest(F.size("shingles"), F.lit(_SHINGLES_PER_NODE)))

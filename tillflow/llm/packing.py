@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillflow.llm.arrays import as_runs, offsets_of, reduce_runs
-from tillflow.llm.batches import byte_sizes, slices, text_of
+from tillflow.llm.batches import byte_sizes, release_memory, slices, text_of
 from tillflow.llm.byte_pairs import ByteLevelEncoder
 
 _NUMBERS = "example_id part start length example_tokens sequence_id offset loss_tokens".split()
@@ -116,6 +116,7 @@ def _sequences(
 def _examples(batch: pa.RecordBatch, encoder: ByteLevelEncoder, end_id: int) -> Iterator[Piece]:
     sizes = byte_sizes(batch["texts"].flatten())
     for part in slices(reduce_runs(np.add, sizes, as_runs(batch["trained"])[1]), 12 << 20):
+        release_memory()
         rows = batch[part]
         trained, first_texts = as_runs(rows["trained"])
         ids, offsets = encoder.encode(rows["texts"].flatten())
@@ -169,6 +170,8 @@ def pack_examples(
         for group in batched(enumerate(_sequences(whole, limits, max_gap), first_id), 256):
             columns = zip(*(row for numbered in group for row in _piece_rows(*numbered)))
             yield pa.record_batch(list(map(list, columns)), schema=_PIECES)
+        del encoder
+        release_memory()
 
     texts = F.coalesce("texts", F.array().cast("array<string>"))
     rows = examples.select(
