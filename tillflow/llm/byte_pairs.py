@@ -23,6 +23,15 @@ _WORDS_PER_CALL = 2000
 _WORDS_PER_COPY = 30_000
 
 
+def _word_ends(data: bytes) -> np.ndarray:
+    """For each two neighbouring bytes, whether a visible character ends there before a space."""
+    raw = np.frombuffer(data, np.uint8)
+    # Printable ASCII is visible, and so is every two-byte character from U+00C0 on.
+    visible = (raw > 0x20) & (raw < 0x7F)
+    visible[1:] |= (raw[:-1] >= 0xC3) & (raw[:-1] < 0xE0)
+    return visible[:-1] & (raw[1:] == 0x20)
+
+
 class ByteLevelEncoder:
     """Gives the tokenizer's own ids, but encodes each distinct word only once.
 
@@ -72,11 +81,7 @@ class ByteLevelEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offset of each text in them."""
         data, bounds = utf8(texts)
-        raw = np.frombuffer(data, np.uint8)
-        # Printable ASCII is visible, and so is every two-byte character from U+00C0 on.
-        visible = (raw > 0x20) & (raw < 0x7F)
-        visible[1:] |= (raw[:-1] >= 0xC3) & (raw[:-1] < 0xE0)
-        words, numbers, firsts = distinct_chunks(data, bounds, visible[:-1] & (raw[1:] == 0x20))
+        words, numbers, firsts = distinct_chunks(data, bounds, _word_ends(data))
         ids, starts, lengths = self._encode_words(words.view(pa.string()))
         blocks = np.array_split(numbers, len(numbers) // _WORDS_PER_COPY + 1)
         encoded = np.concatenate([ids[ranges(starts[block], lengths[block])] for block in blocks])

@@ -115,7 +115,7 @@ def _sequences(
 
 def _examples(batch: pa.RecordBatch, encoder: ByteLevelEncoder, end_id: int) -> Iterator[Piece]:
     sizes = byte_sizes(batch["texts"].flatten())
-    for part in slices(reduce_runs(np.add, sizes, as_runs(batch["trained"])[1]), 12 << 20):
+    for part in slices(reduce_runs(np.add, sizes, as_runs(batch["trained"])[1])):
         release_memory()
         rows = batch[part]
         trained, first_texts = as_runs(rows["trained"])
