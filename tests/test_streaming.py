@@ -2,7 +2,7 @@
 
 import os
 import time
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 from unittest.mock import patch
@@ -175,6 +175,18 @@ def test_tracking_topic_health(spark, odd_shop, run_in_pieces, sales_topic, outp
     assert_matches_sql(output.read(spark), streams_sql.TOPIC_HEALTH, odd_shop)
 
 
+def test_a_live_table_keeps_its_last_states_and_those_of_earlier_runs(spark, sales_topic, tmp_path):
+    health, run = VersionedTable(str(tmp_path / "health")), StreamRun(str(tmp_path / "progress"))
+    for batches in (1, 4):
+        for _ in range(batches):
+            sales_topic.add({"msg_offset": 0, "received_at": datetime(2011, 3, 7), "payload": b""})
+        with patch.object(dashboard, "_KEPT_STATES", 2):
+            dashboard.track_topic_health(sales_topic.stream(), health, run).awaitTermination()
+    states = [spark.read.parquet(folder.path) for folder, _ in health.noted_folders(spark)]
+    assert [state.first().message_count for state in states] == [1, 4, 5]
+    assert health.read(spark).first().message_count == 5
+
+
 def test_tracking_trends(spark, odd_shop, run_in_pieces, sales_topic, output):
     def start(run):
         return dashboard.track_trending_products(sales_topic.stream(), output, run)

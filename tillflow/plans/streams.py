@@ -11,7 +11,7 @@ from tillflow.operators.decode import decode_sales
 from tillflow.schemas import REVIEWS, SALES
 from tillflow.sources.dataset import Dataset
 from tillflow.sources.scratch import scratch_folder
-from tillflow.sources.tables import Lake, Table
+from tillflow.sources.tables import Lake, Table, VersionedTable
 from tillflow.streaming import dashboard, deliveries, ingest, joins, retention
 from tillflow.streaming.run import StreamRun
 
@@ -21,6 +21,11 @@ def _output_and_run(spark: SparkSession) -> tuple[Table, StreamRun]:
     return lake.table("output"), StreamRun(lake.path("checkpoint"))
 
 
+def _dashboard_and_run(spark: SparkSession) -> tuple[VersionedTable, StreamRun]:
+    table, run = _output_and_run(spark)
+    return VersionedTable(table.path), run
+
+
 def _sales_stream(spark: SparkSession, folder: str) -> DataFrame:
     return Dataset(spark, folder).sales_messages(streaming=True)
 
@@ -94,7 +99,7 @@ def stream_join_sales_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_quantity_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the country summary current from the sales topic."""
-    table, run = _output_and_run(spark)
+    table, run = _dashboard_and_run(spark)
     sales, reviews = _sales_stream(spark, folder), Dataset(spark, folder).review_table
     dashboard.track_quantity_by_country(sales, reviews, table, run).awaitTermination()
     return table.read(spark)
@@ -102,7 +107,7 @@ def stream_quantity_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_rating_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Raise and withdraw product alerts from the review topic."""
-    table, run = _output_and_run(spark)
+    table, run = _dashboard_and_run(spark)
     reviews, sales = _review_stream(spark, folder), Dataset(spark, folder).sales_table
     dashboard.track_rating_alerts(reviews, sales, table, run).awaitTermination()
     return table.read(spark)
@@ -110,7 +115,7 @@ def stream_rating_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_topic_health(spark: SparkSession, folder: str) -> DataFrame:
     """Monitor the sales topic's volume and faults hour by hour."""
-    table, run = _output_and_run(spark)
+    table, run = _dashboard_and_run(spark)
     dashboard.track_topic_health(_sales_stream(spark, folder), table, run).awaitTermination()
     return table.read(spark)
 

@@ -3,6 +3,7 @@
 A versioned table is switched in one step, so its readers never find it empty between two batches.
 """
 
+from collections import deque
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -19,6 +20,7 @@ from tillflow.operators.pairs import author_totals, customer_totals, weigh
 from tillflow.operators.skew import top_per_group
 from tillflow.session import cached, sized_for_join
 from tillflow.settings import Period, RatingRules
+from tillflow.sources.folders import OwnFolders
 from tillflow.sources.scratch import Workspace
 from tillflow.sources.tables import BatchId, Table, VersionedTable
 from tillflow.streaming.run import StreamRun
@@ -28,6 +30,27 @@ TRENDING = (
     "window_start date, trend_rank int, description string, total_quantity bigint, month date"
 )
 _DAILY_TOTALS = "invoice_date date, description string, units bigint"
+_KEPT_STATES = 10
+
+
+def _publisher(table: Table | VersionedTable) -> Callable[[DataFrame], object]:
+    """A function that gives the table its next state.
+
+    A versioned table keeps its last few states for readers that are still at them. Older ones are
+    removed if this run wrote them, so the table does not grow with the number of batches.
+    """
+    if isinstance(table, Table):
+        return table.replace
+    own, states = OwnFolders(), deque()
+
+    def publish(rows: DataFrame) -> None:
+        states.append(table.next_folder(rows.sparkSession, "live"))
+        with own.making(states[-1]):
+            table.commit(rows, "live")
+        if len(states) > _KEPT_STATES:
+            own.remove_among([states.popleft()])
+
+    return publish
 
 
 def _pair_totals(
@@ -66,11 +89,11 @@ def track_quantity_by_country(
 ) -> StreamingQuery:
     """Keep the country summary of streamed sales, joined to the reviews as they are now."""
     authors = StoredSide(reviews, author_totals, run.state_table("authors"))
-    add = _pair_totals(run, authors, weigh, "country")
+    add, publish = _pair_totals(run, authors, weigh, "country"), _publisher(summary)
 
     def update(sales: DataFrame, batch: BatchId) -> None:
         so_far = add(customer_totals(sales, "country"), batch)
-        summary.replace(summaries.quantity_by_country(so_far))
+        publish(summaries.quantity_by_country(so_far))
 
     sales = decode_sales(messages, lenient_dates=True).where(period.contains())
     return run.for_each_batch(sales.select("customer_id", "country", "quantity"), update)
@@ -91,9 +114,10 @@ def track_rating_alerts(
 
     stored = StoredSide(sales, purchases, run.state_table("purchases"))
     add = _pair_totals(run, stored, lambda authors, bought: weigh(bought, authors), "description")
+    publish = _publisher(alerts)
 
     def update(reviews: DataFrame, batch: BatchId) -> None:
-        alerts.replace(summaries.low_rating_alerts(add(author_totals(reviews), batch), rules))
+        publish(summaries.low_rating_alerts(add(author_totals(reviews), batch), rules))
 
     return run.for_each_batch(decode_reviews(messages).select("user_id", "rating"), update)
 
@@ -124,7 +148,8 @@ def track_topic_health(
         .agg(*[count.alias(name) for name, count in counts.items()])
         .select(F.col("window.start").alias("hour_start"), *counts)
     )
-    return run.for_each_batch(hours, lambda rows, _: health.replace(rows), mode="complete")
+    publish = _publisher(health)
+    return run.for_each_batch(hours, lambda rows, _: publish(rows), mode="complete")
 
 
 def track_trending_products(
