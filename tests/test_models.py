@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -219,6 +220,21 @@ def test_a_dominant_and_a_rare_theme_are_found_whatever_the_partitioning(spark):
     assert_rows(complaint_topics(reviews.repartition(5)), rows_of(found))
 
 
+def test_a_rare_theme_keeps_its_topic_among_over_a_thousand_commoner_words(spark):
+    # The reviews are made up for the test: 1,536 words, each commoner than those of "smelly".
+    endings = ["".join(letters) for letters in product("abcdefgh", repeat=3)]
+    complaints = [
+        build.review(rating=1, asin=name, title=None, text=f"{name} {name}{one} {name}{two}")
+        for name in ("broken", "late", "rude")
+        for one, two in zip(endings[::2], endings[1::2])
+    ] * 12
+    complaints += [build.review(rating=1, asin="smelly", title=None, text="smelly sour stale")] * 10
+    found = complaint_topics(build.reviews(spark, *complaints, *[build.review()] * 20_000))
+    themes = found.select("asin", "topic_words", "is_voiced").distinct().collect()
+    assert len(themes) == 4 and all(words.startswith(name) for name, words, _ in themes)
+    assert ("smelly", "smelly, sour, stale", True) in themes
+
+
 def test_planted_links_are_found_and_chance_ones_are_not_trusted(spark):
     random = Random(0)
     names = [f"{first}{second} MUG" for first in "BCDFGH" for second in "AEIOU"]

@@ -5,16 +5,15 @@ Every complaint, title and word is counted, all counts are whole numbers, and no
 random, so the result does not depend on the size or the partitioning of the input.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import is_complaint, is_on_star_scale
 from tillflow.functions.text import review_wording, words
+from tillflow.operators.communities import communities
 from tillflow.operators.reviews import complaint_terms
-from tillflow.operators.skew import lookup, running_sums, top_per_group
+from tillflow.operators.skew import lookup, top_per_group
 from tillflow.settings import RatingRules
 from tillflow.sources.scratch import materialize
 
@@ -31,21 +30,21 @@ _PARTS = 1000
 
 
 def complaint_topics(
-    reviews: DataFrame, topics: int = 16, slots: int = 1024, rules: RatingRules = RatingRules()
+    reviews: DataFrame, topics: int = 16, rules: RatingRules = RatingRules()
 ) -> DataFrame:
     """Each complaint with its main `topic`, that topic's leading words and its share of the votes.
 
     There are as many themes as the wording shows, up to `topics`, whether they hold half of the
     complaints or a handful. A complaint goes by its telling words. If it has none, it goes by how
     the other complaints use its words, and `is_voiced` is false. Only one whose words point to no
-    theme is left under "other", topic -1. Word lists stay tables; for finding communities, words
-    share `slots` places in order of importance, which bounds the graph that is collected.
+    theme is left under "other", topic -1. Every word is a node of its own, however rare, and word
+    lists stay tables; only the graph of the finished communities is collected.
     """
     identity = ["parent_asin", "asin", "user_id", "timestamp_ms", "rating"]
     complaints = reviews.where(is_complaint(rules)).select(*identity, "title", "text")
     complaints = materialize(complaints.withColumn("complaint", F.monotonically_increasing_id()))
     telling = materialize(_telling_words(reviews.withColumn("text", review_wording()), rules))
-    themed = materialize(_themed_words(complaints, telling, topics, slots))
+    themed = materialize(_themed_words(complaints, telling, topics))
 
     used = materialize(_used_words(complaints))
     voiced = materialize(_main_topic(used.join(themed, "word")))
@@ -102,43 +101,24 @@ def _neighbour_counts(complaints: DataFrame, telling: DataFrame) -> DataFrame:
     return counted.join(telling, "word", "left_semi")
 
 
-def _themed_words(complaints: DataFrame, telling: DataFrame, topics: int, slots: int) -> DataFrame:
+def _themed_words(complaints: DataFrame, telling: DataFrame, topics: int) -> DataFrame:
     """The telling words with their `topic`."""
-    pairs = materialize(_neighbour_counts(complaints, telling))
-    ends = pairs.groupBy("other").agg(F.sum("count").alias("count"), F.lit(1).alias("words"))
-    ranked = running_sums(ends, [], [F.desc("count"), "other"], ["words"])
-    slot = (F.col("running_words") - 1) % slots
-    slot_of = materialize(ranked.select(F.col("other").alias("word"), slot.alias("slot")))
-    edges = pairs.join(slot_of, "word").join(slot_of.toDF("other", "other_slot"), "other")
-    edges = edges.groupBy("slot", "other_slot").agg(F.sum("count")).toArrow()
-    themes = _communities(*(column.to_numpy() for column in edges.columns), topics)
-    of_slot = pa.table({"slot": np.arange(len(themes)), "topic": themes.astype(np.int32)})
-    of_slot = F.broadcast(complaints.sparkSession.createDataFrame(of_slot))
-    return telling.join(slot_of, "word").join(of_slot, "slot")
-
-
-def _communities(ones: np.ndarray, others: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
-    """Each node's community, by greedy merges (Clauset, Newman and Moore, 2004).
-
-    Merging goes on while it raises modularity, and then while there are too many communities.
-    """
-    size = others.max(initial=-1) + 1
-    shares = np.zeros((size, size))
-    shares[ones, others] = counts * (ones != others)
-    shares = (shares + shares.T) / max(2 * shares.sum(), 1)
+    graph, total = _word_graph(materialize(_neighbour_counts(complaints, telling)))
+    return telling.join(communities(graph, total, topics).toDF("word", "topic"), "word")
+
+
+def _word_graph(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """The words' links and weights, as `communities` takes them, and the total of the links."""
+    link = F.when(F.col("word") != F.col("other"), _PARTS * F.col("count")).otherwise(0)
+    pairs = pairs.select(F.col("word").alias("node"), "other", link.alias("link"), "count")
+    total, uses = pairs.agg(2 * F.sum("link"), F.sum("count")).first()
+    total, uses = total or _PARTS, uses or 1
+    both = pairs.union(pairs.select("other", "node", "link", F.lit(0)))
+    edges = both.where(F.col("link") > 0).groupBy("node", "other").agg(F.sum("link").alias("link"))
     # A word that stands alone weighs as much as it is used, so the rarest are merged first.
-    uses = np.bincount(ones, counts, size) / max(4 * counts.sum(), 1)
-    weights = np.maximum(shares.sum(axis=0), uses)
-    gains, community = shares - np.outer(weights, weights), np.arange(size)
-    np.fill_diagonal(gains, -np.inf)
-    for left in range(size, 1, -1):
-        kept, merged = divmod(gains.argmax(), size)
-        if gains[kept, merged] <= 0 and left <= most:
-            break
-        gains[kept] = gains[:, kept] = gains[kept] + gains[merged]
-        gains[merged] = gains[:, merged] = -np.inf
-        community[community == merged] = kept
-    return np.unique(community, return_inverse=True)[1]
+    weight = F.greatest(F.sum("link"), F.ceil(F.sum("count") * (total / (4 * uses))))
+    weights = both.groupBy("node").agg(weight.alias("weight"))
+    return edges.union(weights.select("node", "node", "weight")), total
 
 
 def _main_topic(votes: DataFrame) -> DataFrame:
