@@ -1,6 +1,7 @@
 """Licence lookup by canonical digest. The copyright holders are made up for the tests."""
 
 import textwrap
+from importlib.resources import files
 
 import pyarrow as pa
 
@@ -30,6 +31,19 @@ def test_restyled_copies_match_and_reworded_ones_do_not(spark):
     assert [found[n].licences for n in sorted(found)] == [*([n] for n in TEXTS), ["MIT"], [], []]
 
 
+def test_long_licences_are_known_by_their_whole_text(spark):
+    names = ["Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"]
+    cases = []
+    for name in names:
+        text = (files("tillflow.llm") / f"long_licences/{name}.txt").read_text(encoding="utf-8")
+        copies = [text, textwrap.indent(text.upper(), "# "), text.partition("END OF TERMS")[0]]
+        cases += [(copy, [(name, "document", 1)]) for copy in copies]
+        cases.append((text.replace(" not ", " "), []))
+    found = by_id(scan_licences(documents(spark, enumerate(text for text, _ in cases))))
+    for number, (_, expected) in enumerate(cases):
+        assert [match for match in found[number].matches if match.scope == "document"] == expected
+
+
 def test_notices_are_found_anywhere_and_odd_rows_match_nothing(spark):
     text = f"{TEXTS['ISC']}\n\n{LONG_TEXT}\n# SPDX-License-Identifier: MIT"
     found = by_id(scan_licences(documents(spark, [*ODD_ROWS, (50, text), (50, text)])))

@@ -1,6 +1,7 @@
-"""The wording of well-known short licences and notices, under their SPDX identifiers."""
+"""The wording of well-known licences and notices, under their SPDX identifiers."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -107,10 +108,22 @@ _NOTICE_WORDS = (
     ["", "the", "the terms of the"],
 )
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def _long_texts() -> Iterator[tuple[str, str]]:
+    """The long licences in full, and without the advice after their terms, as copies often are."""
+    for file in sorted((files("tillflow.llm") / "long_licences").iterdir(), key=str):
+        licence, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        for wording in dict.fromkeys([text, terms + end, terms]):
+            yield licence, wording
+
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """Every licence with each of its wordings: texts with and without a title, and notices."""
     yield "LicenseRef-All-Rights-Reserved", "All rights reserved."
+    yield from _long_texts()
     for licence, other_names in _NAMES.items():
         names = [licence, f"{licence} License", *other_names]
         yield licence, f"SPDX-License-Identifier: {licence}"
