@@ -49,6 +49,18 @@ def test_clustered_vectors_are_found_after_scoring_few():
     assert max(rows) < 40 and len(scored) < 200
 
 
+@pytest.mark.parametrize("shards", [128, 1000])
+def test_a_near_copy_does_not_hide_the_next_neighbour_in_one_of_many_shards(shards):
+    noise = np.random.default_rng(0)
+    matrix = noise.normal(size=(16_000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    forest, hits = PrefixForest(matrix, 64, 0.95, 0, shards), 0
+    for query in matrix[:300] + noise.normal(0, 0.001, (300, 64)):
+        rows, _ = forest.search(query, 20, np.ones(len(matrix), bool))
+        hits += np.argsort(matrix @ query)[-2] in rows
+    assert hits / 300 >= 0.95
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1, 0]), (2, [2, 5]), (3, [2, -1]), (3, [2, -1]), (4, [-1, 0]), (5, [1, 1, 1])]
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]]

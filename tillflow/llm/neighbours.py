@@ -12,6 +12,7 @@ copies makes no shard heavy. Queries visit the shards in blocks.
 
 import math
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from tillflow.operators.skew import top_per_group
 _HASH_BITS = 32
 # A shard is copied for every block and a block for every shard, so equal sizes copy the least.
 _SHARD_ROWS = _BLOCK_ROWS = 16_384
+# The share of the allowed misses that may come from neighbours crowding into one shard.
+_CROWDING_SHARE = 0.01
 
 Found = tuple[np.ndarray, np.ndarray]
 
@@ -48,12 +51,33 @@ class FullScan:
         return self._best(query, count, np.flatnonzero(allowed))
 
 
+@cache
+def _supply(count: int, shards: int, risk: float) -> tuple[int, float]:
+    """How many results a shard must make sure of, and the chance that a neighbour ranks past them.
+
+    Each of the other neighbours shares its shard with a chance of one in `shards`, so that is a
+    binomial tail. It is kept within `risk`.
+    """
+    if shards == 1:
+        return count, 0.0
+    tail = 0.0
+    for ahead in range(count - 1, 0, -1):
+        apart = count - 1 - ahead
+        ways = math.lgamma(count) - math.lgamma(ahead + 1) - math.lgamma(apart + 1)
+        chance = math.exp(ways - ahead * math.log(shards) + apart * math.log1p(-1 / shards))
+        if tail + chance > risk:
+            return ahead + 1, tail
+        tail += chance
+    return 1, tail
+
+
 class PrefixForest(FullScan):
     """One shard's trees, as a single sorted array whose high bits number the tree.
 
     One more coordinate lifts all vectors onto a sphere, where a larger inner product with a query
     is a smaller angle (Neyshabur and Srebro, 2015). Among many `shards`, one holds few of a query's
-    neighbours, so a search makes sure of only as many results as the shard is likely to supply.
+    neighbours, so a search makes sure of as many results as the shard may have to supply. The small
+    chance that it holds more counts as a miss, so `recall` holds for any number of shards.
     """
 
     def __init__(self, vectors: np.ndarray, trees: int, recall: float, seed: int, shards: int = 1):
@@ -78,8 +102,7 @@ class PrefixForest(FullScan):
     def search(self, query: np.ndarray, count: int, allowed: np.ndarray) -> Found:
         """The best `count` allowed rows that the search meets, and their inner products."""
         direction = (query / np.hypot.reduce(np.abs(query))).astype(np.float32)
-        expected = count / self._shards
-        supplied = min(count, math.ceil(expected + 2 * math.sqrt(expected)))
+        supplied, crowded = _supply(count, self._shards, _CROWDING_SHARE * (1 - self._recall))
         # Single precision only rules out rows that are too far off for its rounding to matter.
         rounding = 4 * (len(query) + 2) * np.finfo(np.float32).eps
         rows, cosines = np.empty(0, np.int64), np.empty(0, np.float32)
@@ -91,7 +114,7 @@ class PrefixForest(FullScan):
                 best = np.sort(np.partition(cosines, -count)[-count:])
                 near = cosines >= best[0] - rounding
                 rows, cosines = rows[near], cosines[near]
-                if self._is_enough(best[-supplied], depth):
+                if self._is_enough(best[-supplied], depth, crowded):
                     break
         return self._best(query, count, np.sort(rows))
 
@@ -119,9 +142,9 @@ class PrefixForest(FullScan):
             unseen ^= met
             yield _HASH_BITS - dropped, met.nonzero()[0]
 
-    def _is_enough(self, cosine: float, depth: int) -> bool:
+    def _is_enough(self, cosine: float, depth: int, crowded: float) -> bool:
         same_bit = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
-        return (1 - same_bit**depth) ** len(self._trees) <= 1 - self._recall
+        return (1 - same_bit**depth) ** len(self._trees) + crowded <= 1 - self._recall
 
 
 def _usable(rows: DataFrame) -> DataFrame:
