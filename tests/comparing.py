@@ -87,3 +87,20 @@ def executed_plan(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as shown:
         result.explain()
     return shown.getvalue().partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """The number of rows that Spark shuffled while computing the result."""
+
+    def below(step) -> int:
+        name = step.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        inputs = step.children()
+        return own + sum(below(inputs.apply(index)) for index in range(inputs.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import building as build
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, shuffled_rows
 from tillflow.operators import baskets, catalog
 
 
@@ -92,3 +92,39 @@ def test_many_huge_baskets_are_ranked_without_listing_their_pairs(spark):
     counts = dict(baskets.copurchase_rank(sales).select("stock_code", "neighbour_count").collect())
     assert len(counts) == 29_500
     assert [counts[code] for code in ("0", "500", "15000")] == [19_999, 20_499, 29_499]
+
+
+def wide_baskets(count, size, articles):
+    random = Random(2)
+    codes = [f"c{number:05d}" for number in range(articles)]
+    return [sorted(random.sample(codes, size)) for _ in range(count)]
+
+
+def test_a_ranking_pass_leaves_the_baskets_in_place(spark, without_broadcasts, monkeypatch):
+    passes, page_rank = [], baskets.page_rank
+
+    def measuring(strengths, sum_neighbours, damping):
+        passes.append(shuffled_rows(sum_neighbours(strengths.toDF("node", "value"))))
+        return page_rank(strengths, sum_neighbours, damping)
+
+    monkeypatch.setattr(baskets, "page_rank", measuring)
+    assert baskets.copurchase_rank(sales_of(spark, wide_baskets(4000, 5, 20))).count() == 20
+    assert passes[0] < 4000
+
+
+def test_neighbours_are_counted_without_shuffling_pairs(spark):
+    contents = [[*basket, "best seller"] for basket in wide_baskets(100, 150, 8000)]
+    met = {}
+    for basket in contents:
+        for code in basket:
+            met.setdefault(code, set()).update(basket)
+    counts = baskets.copurchase_rank(sales_of(spark, contents)).drop("score")
+    assert shuffled_rows(counts) < 5 * sum(map(len, contents))
+    assert_rows(counts, [(code, len(others) - 1) for code, others in met.items()])
+
+
+def test_a_neighbour_in_both_a_huge_and_a_small_basket_counts_once(spark):
+    huge = [f"c{number:04d}" for number in range(3000)]
+    contents = [huge, ["c0000", "c0001", "x"], ["c0000", "c2999"]]
+    expected = dict.fromkeys(huge, 2999) | {"c0000": 3000, "c0001": 3000, "x": 2}
+    assert_rows(baskets.copurchase_rank(sales_of(spark, contents)).drop("score"), expected.items())

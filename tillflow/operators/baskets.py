@@ -4,21 +4,30 @@ Every basket counts in full, whatever its size. What keeps one huge invoice from
 of its size differs by job, and is described with each.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import is_purchase
 from tillflow.functions.text import is_filled
 from tillflow.operators.graph import page_rank
-from tillflow.operators.skew import fan_out_join, lookup
+from tillflow.operators.skew import fan_out_join, lookup, running_sums
+from tillflow.session import cached
 from tillflow.sources.scratch import materialize
 
 # The bits of a bigint that can stand for a basket.
 _MAX_BITS = 63
+# A basket with more articles than this travels as a bitmap.
+_MAX_LISTED = 2048
+# About the most rows that one task sorts or groups. More rows make more tasks.
+_ROWS_PER_TASK = 2_000_000
+# Larger blocks share more articles between their baskets, so fewer values travel in a pass.
+_LINES_PER_BLOCK = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -26,7 +35,8 @@ class Baskets:
     """The distinct (`invoice_no`, `stock_code`) `lines` of purchases, and facts about them.
 
     `largest` names the few largest invoices. `articles` gives each `stock_code` its number of
-    `baskets` and `in_largest`, a bit for each of those invoices that holds it.
+    `baskets` and `in_largest`, a bit for each of those invoices that holds it. Its `node` is its
+    place from 1, rarest first. Articles in exactly the same baskets have the same `alike`.
     """
 
     lines: DataFrame
@@ -41,9 +51,15 @@ class Baskets:
         largest = [row.invoice_no for row in by_size.take(min(set_aside, _MAX_BITS))]
         position = F.array_position(F.lit(largest).cast("array<string>"), F.col("invoice_no"))
         bit = F.get(F.lit([0] + [1 << index for index in range(len(largest))]), position)
+        digests = [F.bit_xor(F.xxhash64(F.lit(seed), "invoice_no")) for seed in (1, 2)]
         articles = lines.groupBy("stock_code").agg(
-            F.count("*").alias("baskets"), F.bit_or(bit).alias("in_largest")
+            F.count("*").alias("baskets"),
+            F.bit_or(bit).alias("in_largest"),
+            F.array(*digests).alias("alike"),
         )
+        order = ["baskets", "alike", "stock_code"]
+        placed = running_sums(articles.withColumn("one", F.lit(1)), [], order, ["one"])
+        articles = placed.select(*articles.columns, F.col("running_one").cast("int").alias("node"))
         return cls(lines, materialize(articles), largest)
 
     def shared(self, min_baskets: int = 1) -> DataFrame:
@@ -68,15 +84,82 @@ class Baskets:
             .agg(F.count("*").alias("ordinary"), F.max(in_both).alias("large"))
         )
 
+    def lists(self) -> DataFrame:
+        """A stored table of each `basket` of several articles, with their `nodes` in order."""
+        return self._listed(lookup(self.lines, self.articles, ["stock_code"]))
+
+    def _listed(self, lines: DataFrame, *facts: str) -> DataFrame:
+        """Like `lists`, for some lines, with one more array for each of their articles' facts."""
+        grouped = (
+            lines.repartition(_tasks(lines, self.lines.count(), _ROWS_PER_TASK), "invoice_no")
+            .groupBy("invoice_no")
+            .agg(F.sort_array(F.collect_list(F.struct("node", *facts))).alias("held"))
+        )
+        lists = grouped.where(F.size("held") > 1).select(
+            F.monotonically_increasing_id().alias("basket"),
+            F.col("held.node").alias("nodes"),
+            *[f"held.{name}" for name in facts],
+        )
+        return materialize(lists)
+
+
+@dataclass(frozen=True)
+class _Network:
+    """The `lines` of whole baskets, cached in `blocks` that stay in place from pass to pass.
+
+    `nodes` gives each article's `strength`, the weight of its edges, and the `blocks` that hold it.
+    """
+
+    lines: DataFrame
+    nodes: DataFrame
+    blocks: int
+
+    @classmethod
+    @contextmanager
+    def of(cls, lists: DataFrame) -> Iterator["_Network"]:
+        blocks = _tasks(lists, lists.agg(F.sum(F.size("nodes"))).first()[0], _LINES_PER_BLOCK)
+        others = (F.size("nodes") - 1).alias("others")
+        lines = (
+            lists.withColumn("block", F.pmod(F.hash("basket"), F.lit(blocks)))
+            .repartitionById(blocks, "block")
+            .select("block", "basket", others, F.explode("nodes").alias("node"))
+            .sortWithinPartitions("block", "basket")
+        )
+        strength = F.sum("others").cast("double").alias("strength")
+        # Spark knows how a cached table is partitioned only once it has been computed.
+        with cached(lines):
+            lines.count()
+            nodes = (
+                lines.groupBy("block", "node")
+                .agg(F.sum("others").alias("others"))
+                .repartition(blocks, "node")
+                .groupBy("node")
+                .agg(strength, F.collect_list("block").alias("blocks"))
+            )
+            with cached(nodes):
+                nodes.count()
+                yield cls(lines, nodes, blocks)
+
     def sum_neighbours(self, values: DataFrame) -> DataFrame:
         """Per article `node`, the `total` of the other articles' `value` over all its baskets.
 
-        That is the sum of its baskets' sums without its own share, which takes no pairs.
+        That is the sum of its baskets' sums without its own share, which takes no pairs. Only one
+        value and one subtotal per article and block are shuffled.
         """
-        valued = lookup(self.lines.withColumnRenamed("stock_code", "node"), values, ["node"])
-        sums = valued.groupBy("invoice_no").agg(F.sum("value").alias("basket_sum"))
-        others = F.sum(F.col("basket_sum") - F.col("value")).alias("total")
-        return lookup(valued, sums, ["invoice_no"]).groupBy("node").agg(others)
+        sent = (
+            self.nodes.join(values.hint("shuffle_hash"), "node")
+            .select(F.explode("blocks").alias("block"), "node", "value")
+            .repartitionById(self.blocks, "block")
+        )
+        valued = self.lines.join(sent.hint("shuffle_hash"), ["block", "node"])
+        around = F.sum("value").over(Window.partitionBy("block", "basket")) - F.col("value")
+        shares = valued.select("node", around.alias("around"))
+        return shares.groupBy("node").agg(F.sum("around").alias("total"))
+
+
+def _tasks(rows: DataFrame, work: float | None, per_task: int) -> int:
+    """Enough tasks to keep each within `per_task` of the work, and at least one for every core."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, ceil((work or 0) / per_task))
 
 
 def basket_lines(sales: DataFrame) -> DataFrame:
@@ -116,38 +199,66 @@ def copurchase_rank(sales: DataFrame, damping: float = 0.85) -> DataFrame:
     are not in the network.
     """
     baskets = Baskets.of(sales, set_aside=0)
-    ones = baskets.articles.select(F.col("stock_code").alias("node"), F.lit(1.0).alias("value"))
-    strengths = baskets.sum_neighbours(ones).toDF("node", "strength").where(F.col("strength") > 0)
-    scores = page_rank(materialize(strengths), baskets.sum_neighbours, damping)
-    return _neighbour_counts(baskets.lines).join(scores.toDF("stock_code", "score"), "stock_code")
+    lists = baskets.lists()
+    with _Network.of(lists) as network:
+        scores = page_rank(network.nodes.drop("blocks"), network.sum_neighbours, damping)
+    ranked = _neighbour_counts(lists, baskets.articles).join(scores, "node")
+    return ranked.select("stock_code", "neighbour_count", "score")
 
 
-def _neighbour_counts(lines: DataFrame) -> DataFrame:
+def _neighbour_counts(lists: DataFrame, articles: DataFrame) -> DataFrame:
     """The size of the union of each article's baskets, without the article itself.
 
-    A basket is a sparse bitmap of its articles, so a union costs one word per 64 of them and no
-    pair is listed. Articles that lie in exactly the same baskets share one union.
+    Baskets travel whole to the tasks of their articles, so no pair is shuffled as a row. A best
+    seller, which would overload its task, is instead united in parts where its baskets lie.
+    Articles that lie in exactly the same baskets share one union.
     """
-    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "invoice_no")) for seed in (1, 2)]
-    articles = lines.groupBy("stock_code").agg(F.array(*digests).alias("alike"))
-    numbered = articles.sortWithinPartitions("alike")
-    articles = materialize(numbered.withColumn("number", F.monotonically_increasing_id()))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("number") % 64).cast("int"))
-    bitmaps = (
-        lines.join(articles, "stock_code")
-        .groupBy("invoice_no", F.shiftright("number", 6).alias("word"))
-        .agg(F.bit_or(bit).alias("bits"))
+    size = F.size("nodes")
+    entries = F.when(size <= _MAX_LISTED, size).otherwise(size / 64)
+    lines, work = lists.agg(F.sum(size), F.sum(size * entries)).first()
+    tasks = _tasks(lists, work, _ROWS_PER_TASK)
+    is_hot = F.col("node") > articles.where(F.col("baskets") <= (lines or 0) / tasks).count()
+    one_each = articles.groupBy("alike").agg(F.min("node").alias("node"))
+    met = lists.where(size <= _MAX_LISTED).select(
+        F.explode("nodes").alias("node"), "nodes", F.lit(0).cast("bigint").alias("bits")
+    )
+    huge = lists.where(size > _MAX_LISTED)
+    if not huge.isEmpty():
+        met = met.unionByName(_met_as_bitmaps(huge, one_each))
+    gathered = met.where(~is_hot).repartition(tasks, "node")
+    counts = _union_sizes(gathered).union(_union_sizes(met.where(is_hot)))
+    counts = counts.join(one_each, "node").drop("node")
+    return lookup(articles, counts, ["alike"]).select("node", "stock_code", "neighbour_count")
+
+
+def _word(node: str) -> Column:
+    return F.shiftright(node, 6).alias("word")
+
+
+def _bit(node: str) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col(node) % 64)
+
+
+def _met_as_bitmaps(lists: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each wanted `node` with its baskets in words: one article in `nodes`, up to 64 in `bits`."""
+    lines = lists.select("basket", F.explode("nodes").alias("node"))
+    bitmaps = lines.groupBy("basket", _word("node")).agg(
+        F.array(F.min("node")).alias("nodes"), F.bit_or(_bit("node")).alias("bits")
     )
-    one_each = articles.groupBy("alike").agg(F.min("stock_code").alias("stock_code"))
-    members = lookup(lines, one_each, ["stock_code"]).drop("stock_code")
-    counts = (
-        fan_out_join(materialize(members), materialize(bitmaps), ["invoice_no"])
-        .groupBy("alike", "word")
-        .agg(F.bit_count(F.bit_or("bits")).alias("articles"))
-        .groupBy("alike")
+    members = lookup(lines, wanted, ["node"], "left_semi")
+    met = fan_out_join(materialize(members), materialize(bitmaps), ["basket"])
+    return met.select("node", "nodes", "bits")
+
+
+def _union_sizes(met: DataFrame) -> DataFrame:
+    """The `neighbour_count` of each `node`, from a sparse bitmap of the articles that it met."""
+    return (
+        met.select("node", "bits", F.explode("nodes").alias("other"))
+        .groupBy("node", _word("other"))
+        .agg(F.bit_count(F.bit_or(_bit("other").bitwiseOR(F.col("bits")))).alias("articles"))
+        .groupBy("node")
         .agg((F.sum("articles") - 1).alias("neighbour_count"))
     )
-    return lookup(articles, counts, ["alike"]).select("stock_code", "neighbour_count")
 
 
 def frequent_sets(sales: DataFrame, min_baskets: int = 10, one_in: int = 500) -> DataFrame:
