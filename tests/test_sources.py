@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tests import building as build
 from tests.comparing import assert_rows, rows_of
 from tests.failing import stopping_after, stopping_at
+from tests.writing import streamed_into
 from tillflow.operators.decode import parse_sales_lines
 from tillflow.schemas import SENT_SALES
 from tillflow.session import default_setting
@@ -130,6 +131,14 @@ def test_an_append_of_many_files_takes_one_rename(spark, lake):
     assert spark.read.parquet(table.path).count() == 43
 
 
+def test_a_rebuild_writes_its_rows_as_they_come(spark, lake):
+    table = lake.table("numbers")
+    table.append(spark.range(-5, 0))
+    rebuilt = table.rebuild(streamed_into(spark.range(0, 50_000, 1, 1), table.path))
+    assert_rows(rebuilt, [(number,) for number in range(50_000)])
+    assert Folder(spark, table.path).names("[!.]*") == ["_SUCCESS", "lake_segment=base"]
+
+
 def test_a_compaction_that_stopped_halfway_is_finished_by_the_next_writer(spark, lake):
     table, move = lake.table("numbers"), Folder.move
     for number in range(3):
