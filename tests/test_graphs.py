@@ -128,3 +128,26 @@ def test_a_neighbour_in_both_a_huge_and_a_small_basket_counts_once(spark):
     contents = [huge, ["c0000", "c0001", "x"], ["c0000", "c2999"]]
     expected = dict.fromkeys(huge, 2999) | {"c0000": 3000, "c0001": 3000, "x": 2}
     assert_rows(baskets.copurchase_rank(sales_of(spark, contents)).drop("score"), expected.items())
+
+
+def test_pairs_are_counted_in_the_task_that_makes_them(spark, without_broadcasts):
+    contents = wide_baskets(150, 100, 1000) + [["alone"]]
+    held = Counter(code for basket in contents for code in basket)
+    pairs = Counter(pair for basket in contents for pair in combinations(basket, 2))
+    expected = [
+        (one, other, count, held[one], held[other], count * 151 / (held[one] * held[other]))
+        for (one, other), count in pairs.items()
+        if count >= 5
+    ]
+    found = baskets.bought_together(sales_of(spark, contents))
+    assert shuffled_rows(found) < len(pairs) / 5
+    assert_rows(found, expected)
+
+
+def test_more_pairs_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "_ROWS_PER_TASK", 5000)
+    contents = wide_baskets(1, 500, 500) + [["best seller", f"d{n}"] for n in range(20_000)]
+    pairs = baskets.Baskets.of(sales_of(spark, contents), set_aside=0).shared()
+    sizes = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 500 * 499 // 2 + 20_000
+    assert max(sizes) < 6000

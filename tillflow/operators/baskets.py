@@ -63,25 +63,42 @@ class Baskets:
         return cls(lines, materialize(articles), largest)
 
     def shared(self, min_baskets: int = 1) -> DataFrame:
-        """The articles `code_a` < `code_b` that share a basket other than the largest ones.
+        """The articles `node` < `other` that share a basket other than the largest ones.
 
         `ordinary` counts those baskets and `large` the largest ones that hold both. Articles in
         fewer than `min_baskets` baskets are left out.
+
+        A pair is made and counted in the task of its rarer article, so no pair is shuffled and a
+        best seller is no hot key. A basket goes once to each task that one of its articles has.
         """
         common = self.articles.where(F.col("baskets") >= min_baskets)
         ordinary = self.lines.where(~F.col("invoice_no").isin(self.largest))
-        lines = lookup(ordinary, common, ["stock_code"])
-        lines = materialize(lines.select("invoice_no", "stock_code", "in_largest"))
-        met = fan_out_join(
-            lines.toDF("invoice_no", "code_a", "bits_a"),
-            lines.toDF("invoice_no", "code_b", "bits_b"),
-            ["invoice_no"],
+        lists = self._listed(lookup(ordinary, common, ["stock_code"]), "in_largest")
+        pairs = lists.agg(F.sum(F.size("nodes") ** 2 / 2)).first()[0]
+        tasks = _tasks(lists, pairs, _ROWS_PER_TASK)
+
+        def onward(place: Column) -> list[Column]:
+            arrays = ("nodes", "in_largest")
+            return [F.slice(name, place, F.size(name)).alias(name) for name in arrays]
+
+        dealt = (
+            lists.withColumn("tasks", F.transform("nodes", lambda node: node % tasks))
+            .withColumn("task", F.explode(F.array_distinct("tasks")))
+            .select("task", *onward(F.array_position("tasks", F.col("task")).cast("int")))
+            .repartitionById(tasks, "task")
+        )
+        place = F.col("place")
+        met = (
+            dealt.select("*", F.posexplode("nodes").alias("place", "node"))
+            .where(F.col("node") % tasks == F.col("task"))
+            .select("task", "node", F.get("in_largest", place).alias("bits"), *onward(place + 2))
+            .select("*", F.posexplode("nodes").alias("place", "other"))
         )
-        in_both = F.bit_count(F.col("bits_a").bitwiseAND(F.col("bits_b")))
+        in_both = F.bit_count(F.col("bits").bitwiseAND(F.get("in_largest", place)))
         return (
-            met.where(F.col("code_a") < F.col("code_b"))
-            .groupBy("code_a", "code_b")
+            met.groupBy("task", "node", "other")
             .agg(F.count("*").alias("ordinary"), F.max(in_both).alias("large"))
+            .drop("task")
         )
 
     def lists(self) -> DataFrame:
@@ -182,13 +199,18 @@ def bought_together(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
     baskets = Baskets.of(sales, set_aside=min_baskets - 1)
     pairs = baskets.shared(min_baskets).withColumn("together", F.col("ordinary") + F.col("large"))
     pairs = pairs.where(F.col("together") >= min_baskets)
-    counts = baskets.articles.select("stock_code", "baskets")
-    pairs = lookup(pairs, counts.toDF("code_a", "baskets_a"), ["code_a"])
-    pairs = lookup(pairs, counts.toDF("code_b", "baskets_b"), ["code_b"])
+    counts = baskets.articles.select("node", F.struct("stock_code", "baskets"))
+    pairs = lookup(pairs, counts.toDF("node", "rarer"), ["node"])
+    pairs = lookup(pairs, counts.toDF("other", "commoner"), ["other"])
+    first, second = F.least("rarer", "commoner"), F.greatest("rarer", "commoner")
     observed = F.col("together").cast("double") * _count_baskets(baskets.lines).scalar()
-    lift = observed / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return pairs.select(
-        "code_a", "code_b", "together", "baskets_a", "baskets_b", lift.alias("lift")
+        first["stock_code"].alias("code_a"),
+        second["stock_code"].alias("code_b"),
+        "together",
+        first["baskets"].alias("baskets_a"),
+        second["baskets"].alias("baskets_b"),
+        (observed / (first["baskets"].cast("double") * second["baskets"])).alias("lift"),
     )
 
 
