@@ -11,6 +11,7 @@ import pytest
 from tests import building as build
 from tests.comparing import assert_matches_sql, assert_rows, executed_plan, rows_of
 from tests.failing import stopping_after, stopping_at
+from tests.writing import streamed_into
 from tillflow import Period
 from tillflow.jobs import catch_up, chain, load, maintain, publish, summarize, warehouse
 from tillflow.operators.summaries import stack_summaries
@@ -282,6 +283,16 @@ def test_compaction_aims_for_the_given_file_size(spark, lake, configure):
     assert_rows(warehouse.compact(spark, table, lake.root, a_third), [("2010-12", 60, 360, 60, 3)])
 
 
+def test_compaction_does_not_hold_a_month_in_memory(spark, lake, monkeypatch):
+    table, repack = WarehouseTable.scratch(spark, "sales"), warehouse._one_task_per_file
+    table.replace(build.sales(spark, *[build.sale()] * 40_000))
+    table.append(build.sales(spark, build.sale()))
+    monkeypatch.setattr(
+        warehouse, "_one_task_per_file", lambda *given: streamed_into(repack(*given), lake.root)
+    )
+    assert_rows(warehouse.compact(spark, table, lake.root), [("2010-12", 40_001, 240_006, 2, 1)])
+
+
 def test_a_compaction_that_stops_midway_loses_no_row(spark, fragmented, lake):
     before = rows_of(fragmented.read(spark))
     with stopping_after(WarehouseTable, "relocate_month"):

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import LINE_AMOUNT, or_zero
+from tillflow.session import default_setting
 from tillflow.sources.folders import Folder
 from tillflow.sources.warehouse import WarehouseTable
 
@@ -57,7 +58,9 @@ def compact(
     if wanted:
         root = (Folder(spark, folder) / uuid.uuid4().hex).path
         repacked = _one_task_per_file(table.read(spark), wanted)
-        repacked.write.save(root, table.format, partitionBy="month")
+        # A task holds one month. With a writer to spare, Spark streams it instead of sorting it.
+        with default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+            repacked.write.save(root, table.format, partitionBy="month")
         for month in wanted:
             table.relocate_month(spark, month, root)
     return month_sizes(spark, table).select(
