@@ -91,14 +91,22 @@ def executed_plan(result: DataFrame) -> str:
 
 def shuffled_rows(result: DataFrame) -> int:
     """The number of rows that Spark shuffled while computing the result."""
+    return _metric_total(result, "Exchange", "shuffleRecordsWritten")
 
+
+def scanned_rows(result: DataFrame) -> int:
+    """The number of rows that Spark read from Parquet files while computing the result."""
+    return _metric_total(result, "Scan parquet", "numOutputRows")
+
+
+def _metric_total(result: DataFrame, kind: str, metric: str) -> int:
     def below(step) -> int:
         name = step.nodeName()
         if name == "AdaptiveSparkPlan":
             return below(step.executedPlan())
         if name.endswith("QueryStage"):
             return below(step.plan())
-        own = step.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        own = step.metrics().apply(metric).value() if name.startswith(kind) else 0
         inputs = step.children()
         return own + sum(below(inputs.apply(index)) for index in range(inputs.size()))
 

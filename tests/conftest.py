@@ -5,10 +5,12 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.odd_shop import write_empty_shop, write_odd_shop
 from tillflow.session import build_session
+from tillflow.sources import scratch
+from tillflow.sources.folders import Folder
 from tillflow.sources.tables import Lake
 
 # Tests run many small plans once each, which an optimizing compiler only slows down.
@@ -57,6 +59,19 @@ def without_broadcasts(configure) -> None:
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
 
 
+@pytest.fixture
+def stored_steps(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """Collects the intermediate results that are written to scratch tables during the test."""
+    steps, store = [], scratch._stored
+
+    def note_and_store(rows: DataFrame, folder: Folder) -> DataFrame:
+        steps.append(rows)
+        return store(rows, folder)
+
+    monkeypatch.setattr(scratch, "_stored", note_and_store)
+    return steps
+
+
 @pytest.fixture
 def lake(tmp_path: Path) -> Lake:
     return Lake(str(tmp_path / "lake"))

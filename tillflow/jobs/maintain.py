maintain_streamed_sales: append a history without rereading it

Symptom: Appending older invoices read the whole history five times, wrote a scratch copy of it and shuffled every line.
Evidence: On 4.1 million lines the query read 34,538,826 rows in 20 scans and 21 stages and wrote 203 MB of shuffle; the distinct invoice numbers were computed twice.
Fix: Read stored lines in place, list their invoice numbers once, and drop the known invoices by broadcast when they are within the session's limit; otherwise join to the new ones as before. Messages are still parsed once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 967 -> 848 s, shuffle 2.12 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.44 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 273 -> 119 MB; at 6 GB of input CPU 4337 -> 3354 s, shuffle 13.05 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 27.33 -> 21.21 GB, longest task 39 -> 39 s, peak JVM execution memory of a task 956 -> 268 MB; with hot keys, at 1 GB of input CPU 841 -> 708 s, shuffle 2.15 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 3.46 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 273 -> 119 MB.

@@ -36,7 +36,7 @@ def unread_messages(spark: SparkSession, topic: Topic, checkpoint: str) -> Itera
 
 
 def append_unknown_invoices(lines: DataFrame, sales: Table) -> None:
-    """Append those typed lines whose invoices the sales table does not hold yet."""
+    """Append those lines of a stored table whose invoices the sales table does not hold yet."""
     sales.finish_appends(lines.sparkSession)
     stored = sales.read_or_empty(lines.sparkSession, lines.schema)
     sales.append(increments.new_invoice_lines(lines, stored))
@@ -44,7 +44,7 @@ def append_unknown_invoices(lines: DataFrame, sales: Table) -> None:
 
 def append_new_invoices(messages: DataFrame, sales: Table) -> None:
     """Append the lines of the messages' invoices that the sales table does not hold yet."""
-    append_unknown_invoices(decode_sales(messages), sales)
+    append_unknown_invoices(materialize(decode_sales(messages)), sales)
 
 
 def upsert_reviews(

@@ -8,6 +8,7 @@ from tillflow.functions.text import is_filled
 from tillflow.operators.pairs import join_reviews
 from tillflow.operators.skew import many_to_one_join
 from tillflow.schemas import REVIEWS
+from tillflow.session import fits_broadcast
 from tillflow.sources.scratch import materialize
 
 # Versions of one review share these columns.
@@ -18,11 +19,18 @@ def new_invoice_lines(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming lines of numbered invoices that the stored sales do not hold.
 
     Only invoice numbers are compared. Those of a small batch are broadcast, so that the stored
-    table is scanned for one column and not shuffled.
+    table is scanned for one column and not shuffled. The lines are not shuffled either if the known
+    invoices, or the new ones, are few enough to broadcast.
+
+    `incoming` is read for its numbers and again for its lines, so it should be a stored table.
     """
-    lines = materialize(incoming.where(is_filled("invoice_no")))
-    sent = lines.select("invoice_no").distinct()
+    lines = incoming.where(is_filled("invoice_no"))
+    sent = materialize(lines.select("invoice_no").distinct())
     known = stored.select("invoice_no").distinct().join(sent, "invoice_no", "left_semi")
+    known = materialize(known.withColumn("_known", F.lit(True)))
+    if fits_broadcast(known):
+        marked = many_to_one_join(lines, known, ["invoice_no"], "left")
+        return marked.where(F.col("_known").isNull()).drop("_known")
     new = materialize(sent.join(known, "invoice_no", "left_anti"))
     return many_to_one_join(lines, new, ["invoice_no"])
 
