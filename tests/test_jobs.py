@@ -7,9 +7,10 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import building as build
-from tests.comparing import assert_matches_sql, assert_rows, executed_plan, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, executed_plan, rows_of, shuffled_rows
 from tests.failing import stopping_after, stopping_at
 from tests.writing import streamed_into
 from tillflow import Period
@@ -293,6 +294,43 @@ def test_compaction_does_not_hold_a_month_in_memory(spark, lake, monkeypatch):
     assert_rows(warehouse.compact(spark, table, lake.root), [("2010-12", 40_001, 240_006, 2, 1)])
 
 
+def test_compaction_shuffles_no_row(spark, fragmented):
+    repacked = warehouse._one_task_per_file(fragmented.read(spark), {"2010-12": 2, None: 1})
+    assert_rows(repacked.select("month"), [("2010-12",), (None,)] * 3)
+    assert shuffled_rows(repacked) == 0
+
+
+def test_compaction_gives_each_month_its_own_task(spark, fragmented, lake):
+    warehouse.compact(spark, fragmented, lake.root)
+    written = [name for name in fragmented.read(spark).inputFiles() if lake.root in name]
+    assert {name.rpartition("/part-")[2][:5] for name in written} == {"00000", "00001"}
+
+
+def test_compaction_takes_many_months_in_several_writes(spark, fragmented, lake, monkeypatch):
+    monkeypatch.setattr(warehouse, "_MONTHS_PER_WRITE", 1)
+    before = rows_of(fragmented.read(spark))
+    warehouse.compact(spark, fragmented, lake.root)
+    assert file_counts(spark, fragmented) == {"2011-05": 1, "2010-12": 1, None: 1}
+    assert_rows(fragmented.read(spark), before)
+
+
+def test_compaction_sizes_files_alike_whatever_the_session_reads_by(spark, lake, configure):
+    table = WarehouseTable.scratch(spark, "sales")
+    lines = build.sales(spark, build.sale()).crossJoin(spark.range(20_000))
+    lines = lines.withColumn("description", F.md5(F.col("id").cast("string"))).drop("id")
+    for rows, per_file in [(lines, 1000), (lines.limit(40), 1)]:
+        configure({"spark.sql.files.maxRecordsPerFile": per_file})
+        table.append(rows)
+    own = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": "1"}
+    configure(own | {"spark.sql.files.maxRecordsPerFile": 0})
+    a_tenth = warehouse.month_sizes(spark, table).first().bytes // 10 + 1
+    report = warehouse.compact(spark, table, lake.root, a_tenth)
+    assert_rows(report, [("2010-12", 20_040, 120_240, 60, 10)])
+    assert table.read(spark).agg(F.max("_metadata.file_size")).first()[0] < 2 * a_tenth
+    assert {key: spark.conf.get(key) for key in own} == own
+    assert spark.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
 def test_a_compaction_that_stops_midway_loses_no_row(spark, fragmented, lake):
     before = rows_of(fragmented.read(spark))
     with stopping_after(WarehouseTable, "relocate_month"):

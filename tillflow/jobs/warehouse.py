compact_sales_table: merge a month's files without a shuffle

Symptom: Compaction sent every row through a shuffle, although the files were already split by month.
Evidence: On 4.1 million lines the query wrote and read 534 MB of shuffle, 273 MB of it to bring rows to their output file's task.
Fix: Scan each fragmented month on its own, in splits of the wanted file size, so that a task streams the files it merges and a large month gets one task per new file.
Effect: at 1 GB of input CPU 768 -> 744 s, shuffle 5.63 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3473 -> 3382 s, shuffle 36.13 -> 17.63 GB, spill 34.77 -> 34.07 GB, read 10.10 -> 10.10 GB, longest task 27 -> 28 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 788 -> 787 s, shuffle 5.54 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -1,17 +1,21 @@
 """Reporting on and compacting the warehouse's sales table."""
 
 import uuid
-from itertools import accumulate
+from functools import reduce
+from itertools import batched
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import LINE_AMOUNT, or_zero
-from tillflow.session import default_setting
+from tillflow.session import default_setting, forced_settings
 from tillflow.sources.folders import Folder
 from tillflow.sources.warehouse import WarehouseTable
 
+# Each month is a scan of its own, so this bounds the size of a write's plan.
+_MONTHS_PER_WRITE = 120
+
 _MONTHLY_TOTALS = f"""
     SELECT month,
            count(*) AS line_count,
@@ -55,13 +59,16 @@ def compact(
     before = month_sizes(spark, table).select("month", "files", "bytes").collect()
     needed = {size.month: ceil(size.bytes / file_bytes) for size in before}
     wanted = {size.month: needed[size.month] for size in before if needed[size.month] < size.files}
-    if wanted:
+    for files in map(dict, batched(wanted.items(), _MONTHS_PER_WRITE)):
         root = (Folder(spark, folder) / uuid.uuid4().hex).path
-        repacked = _one_task_per_file(table.read(spark), wanted)
+        repacked = _one_task_per_file(table.read(spark), files)
         # A task holds one month. With a writer to spare, Spark streams it instead of sorting it.
-        with default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+        with (
+            default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"),
+            forced_settings(spark, _splits_of(file_bytes)),
+        ):
             repacked.write.save(root, table.format, partitionBy="month")
-        for month in wanted:
+        for month in files:
             table.relocate_month(spark, month, root)
     return month_sizes(spark, table).select(
         "month",
@@ -79,10 +86,22 @@ def _by_month(numbers: dict[str | None, int]) -> Column:
     return lookup[F.coalesce("month", F.lit(""))]
 
 
+def _splits_of(file_bytes: int) -> dict[str, str]:
+    """The settings by which Spark packs each month's files into splits of `file_bytes`."""
+    return {
+        "spark.sql.files.maxPartitionBytes": str(file_bytes),
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.files.openCostInBytes": "0",
+        # Otherwise a union of months with one task each would run as a single task.
+        "spark.sql.unionOutputPartitioning": "false",
+    }
+
+
 def _one_task_per_file(rows: DataFrame, files: dict[str | None, int]) -> DataFrame:
-    """The rows of the given months. Neighbours stay together, so they compress as before."""
-    *first_tasks, tasks = accumulate(files.values(), initial=0)
-    piece = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
-    task = _by_month(dict(zip(files, first_tasks))) + F.pmod(piece, _by_month(files))
-    chosen = rows.where(_by_month(files).isNotNull()).withColumn("task", task.cast("int"))
-    return chosen.repartitionById(tasks, "task").drop("task")
+    """The rows of the given months. A task reads the files that it merges, so none is shuffled."""
+    months = [rows.where(_is_in(month)).coalesce(count) for month, count in files.items()]
+    return reduce(DataFrame.union, months)
+
+
+def _is_in(month: str | None) -> Column:
+    return F.col("month").isNull() if month is None else F.col("month") == month

@@ -62,6 +62,22 @@ def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         spark.conf.unset(key)
 
 
+@contextmanager
+def forced_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, and then give the session its own values back."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the length of a block. Spark recomputes what a lost executor held."""
