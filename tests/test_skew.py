@@ -69,6 +69,27 @@ def test_copies_of_one_row_are_spread_too(spark, many_tasks):
     assert largest_task_share(joined) < 0.25
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("hot_rows", [0, 150])
+def test_right_rows_are_condensed_before_they_are_paired(spark, many_tasks, how, hot_rows):
+    def smallest(rows):
+        return skew.top_per_group(rows, ["key", "b"], ["size"], 1, "rank")
+
+    left, right = keyed(spark, 1500, hot_rows, "a"), keyed(spark, 1400, hot_rows, "b")
+    right = right.withColumn("size", F.explode(F.lit([2, 1, 1])))
+    joined = skew.fan_out_join(left, right, ["key"], how, condense=smallest)
+    assert_rows(joined, rows_of(left.join(smallest(right), "key", how)))
+    assert largest_task_share(joined) < 0.2
+
+
+@pytest.mark.parametrize("rows, tasks", [(0, 0), (1000, 16), (4000, 40)])
+def test_more_rows_are_condensed_by_more_tasks(spark, many_tasks, monkeypatch, rows, tasks):
+    monkeypatch.setattr(skew, "_CONDENSED_PER_TASK", 100)
+    left, right = keyed(spark, rows, 0, "a"), keyed(spark, rows, 0, "b")
+    joined = skew.fan_out_join(left, right, ["key"], condense=lambda rights: rights.distinct())
+    assert joined.select(F.spark_partition_id()).distinct().count() == tasks
+
+
 def test_only_inner_and_left_fan_out_joins_exist(spark):
     with pytest.raises(ValueError, match="inner or left"):
         skew.fan_out_join(spark.range(1), spark.range(1), ["id"], "full")

rating_summary_by_linked_listing: shuffle purchases and votes once

Symptom: Linking listings to products shuffled about nine times the size of its input.
Evidence: On 4.1 million lines the query wrote 461 MB of shuffle and read 469; purchases crossed three shuffles (83, 88 and 56 MB) and the distinct count of buyers two (110 and 90 MB).
Fix: Merge repeat purchases inside the join's own shuffle, whose tasks grow in number with the rows, and count buyers in one shuffle, only for listings with enough reviews to win. Busy customers and popular listings are still spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 847 -> 644 s, shuffle 5.34 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.92 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 755 -> 310 MB; at 6 GB of input CPU 2906 -> 2133 s, shuffle 33.44 -> 17.22 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 5.56 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 789 -> 570 MB; with hot keys, at 1 GB of input CPU 709 -> 657 s, shuffle 4.84 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 0.96 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 621 -> 319 MB.

@@ -1,6 +1,6 @@
 """Rating products by the reviews of their own listings, not by all that their buyers wrote."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.functions.dates import epoch_day
@@ -8,11 +8,17 @@ from tillflow.functions.measures import finite_rating, is_purchase
 from tillflow.functions.numbers import floor_div
 from tillflow.functions.text import is_filled
 from tillflow.operators.pairs import keyed_by_customer
-from tillflow.operators.skew import fan_out_join, top_per_group
+from tillflow.operators.skew import fan_out_join, lookup, top_per_group
 from tillflow.operators.summaries import with_rating
+from tillflow.session import fits_broadcast
 from tillflow.settings import RatingRules
 from tillflow.sources.scratch import materialize
 
+# A review meets the purchases that share these columns with it.
+_SLOT_KEY = ["customer_id", "slot"]
+# A listing with more reviews has its authors counted in parts, so no task gets them all.
+_REVIEWS_PER_PART = 50_000
+
 
 def rating_by_linked_listing(
     reviews: DataFrame,
@@ -31,12 +37,15 @@ def rating_by_linked_listing(
     rated = reviews.where(F.col("parent_asin").isNotNull() & finite_rating().isNotNull())
     entered = links.where(is_filled("description")).groupBy("parent_asin")
     entered = entered.agg(F.max_by("description", "link_id").alias("description"))
-    votes = _buyers(rated.join(entered, "parent_asin", "left_anti"), sales, within_days)
     listings = rated.groupBy("parent_asin").agg(
         F.count("*").alias("reviews"), F.sum("rating").alias("stars")
     )
+    listings = materialize(listings)
+    unlinked = listings.join(entered, "parent_asin", "left_anti")
+    written = _review_slots(rated, unlinked.where(F.col("reviews") >= min_buyers), within_days)
+    votes = _votes(_buyers(materialize(written), sales, within_days), min_buyers)
     totals = (
-        listings.join(entered.union(_clear_winners(votes, min_buyers)), "parent_asin")
+        listings.join(entered.union(_clear_winners(votes)), "parent_asin")
         .groupBy("description")
         .agg(
             F.count("*").alias("listing_count"),
@@ -48,35 +57,78 @@ def rating_by_linked_listing(
     return summary.orderBy(F.desc("avg_rating"), "description")
 
 
-def _buyers(reviews: DataFrame, sales: DataFrame, within_days: int) -> DataFrame:
-    """Per listing and product, the authors who bought the product shortly before their review.
+def _review_slots(reviews: DataFrame, listings: DataFrame, within_days: int) -> DataFrame:
+    """Each author's `earliest` and `latest` review of a listing in a slot, for both slots in reach.
 
     Days are cut into slots as long as the reach. A review's reach covers the start of its own slot
-    and the end of the one before, so a slot's first and last purchase stand for all of them.
+    and the end of the one before, so a slot's first and last review stand for all of them, as do
+    its first and last purchase. `part` is null unless the listing's authors are counted in parts.
     """
-    day, slot = F.col("day"), floor_div(F.col("day"), within_days + 1)
     written = keyed_by_customer(reviews).where(is_filled("customer_id"))
     written = written.withColumn("day", epoch_day(F.col("timestamp_ms")))
-    written = written.select("parent_asin", "customer_id", "day").dropna().distinct()
-    written = materialize(written.withColumn("slot", F.explode(F.array(slot, slot - 1))))
+    spans = (
+        written.dropna(subset="day")
+        .groupBy("parent_asin", "customer_id", _slot(within_days))
+        .agg(F.min("day").alias("earliest"), F.max("day").alias("latest"))
+    )
+    parts = F.ceil(F.col("reviews") / _REVIEWS_PER_PART)
+    part = F.when(parts > 1, F.pmod(F.xxhash64("customer_id"), parts))
+    spans = lookup(spans, listings, ["parent_asin"]).select(*spans.columns, part.alias("part"))
+    return spans.withColumn("slot", F.explode(F.array("slot", F.col("slot") - 1)))
+
+
+def _slot(within_days: int) -> Column:
+    return floor_div(F.col("day"), within_days + 1).alias("slot")
+
+
+def _buyers(written: DataFrame, sales: DataFrame, within_days: int) -> DataFrame:
+    """Each listing's authors, beside the products that they bought shortly before their reviews."""
     bought = (
         sales.where(is_purchase() & is_filled("customer_id", "description"))
         .withColumn("day", F.unix_date("invoice_date"))
-        .groupBy("customer_id", slot.alias("slot"), "description")
-        .agg(F.min(day).alias("first"), F.max(day).alias("last"))
-        .join(written, ["customer_id", "slot"], "left_semi")
+        .select("customer_id", "description", "day", _slot(within_days))
+    )
+    if fits_broadcast(written):
+        bought = bought.join(written, _SLOT_KEY, "left_semi")
+    return fan_out_join(written, bought, _SLOT_KEY, condense=_purchase_spans).where(
+        (F.col("first") <= F.col("latest")) & (F.col("last") >= F.col("earliest") - within_days)
     )
+
+
+def _purchase_spans(bought: DataFrame) -> DataFrame:
+    """The `first` and `last` day on which a customer bought a product in a slot.
+
+    A window shares its sort with the join, where grouping would add hash tables to the same task.
+    """
+    by_day = Window.partitionBy(*_SLOT_KEY, "description").orderBy("day")
+    spans = bought.withColumn("first", F.min("day").over(by_day))
+    return _last_rows(spans, by_day).withColumnRenamed("day", "last")
+
+
+def _votes(buyers: DataFrame, min_buyers: int) -> DataFrame:
+    """Per listing and product, the number of different `buyers`, if it reaches the minimum.
+
+    A ranking counts them in one shuffle. A distinct count takes two, and the second is hardly
+    smaller wherever most products have a single buyer.
+    """
+    by_author = Window.partitionBy("description", "parent_asin", "part").orderBy("customer_id")
+    is_enough = F.col("buyers") >= min_buyers
     return (
-        fan_out_join(written, materialize(bought), ["customer_id", "slot"])
-        .where((F.col("first") <= day) & (F.col("last") >= day - within_days))
+        _last_rows(buyers.withColumn("buyers", F.dense_rank().over(by_author)), by_author)
+        .where(is_enough | F.col("part").isNotNull())
         .groupBy("parent_asin", "description")
-        .agg(F.count_distinct("customer_id").alias("buyers"))
+        .agg(F.sum("buyers").alias("buyers"))
+        .where(is_enough)
     )
 
 
-def _clear_winners(votes: DataFrame, min_buyers: int) -> DataFrame:
-    enough = votes.where(F.col("buyers") >= min_buyers)
-    leading = top_per_group(enough, ["parent_asin"], [F.desc("buyers")], 2, "rank")
+def _last_rows(rows: DataFrame, groups: WindowSpec) -> DataFrame:
+    is_last = F.lead(F.lit(True)).over(groups).isNull()
+    return rows.withColumn("is_last", is_last).where("is_last").drop("is_last")
+
+
+def _clear_winners(votes: DataFrame) -> DataFrame:
+    leading = top_per_group(votes, ["parent_asin"], [F.desc("buyers")], 2, "rank")
     is_clear = (F.count("*") == 1) | (F.min("buyers") < F.max("buyers"))
     best = leading.groupBy("parent_asin").agg(
         F.when(is_clear, F.max_by("description", "buyers")).alias("description")

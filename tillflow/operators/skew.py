@@ -1,8 +1,8 @@
 """Joins and running sums that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.functions.measures import or_zero
@@ -10,6 +10,8 @@ from tillflow.session import fits_broadcast, shuffle_partitions
 from tillflow.sources.scratch import materialize
 
 _CELLS_PER_TASK = 4
+# A task holds its rows until it has condensed them, so more rows take more tasks, not larger ones.
+_CONDENSED_PER_TASK = 500_000
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
@@ -35,33 +37,63 @@ def _joined_columns(left: DataFrame, right: DataFrame, on: list[str]) -> list[st
     return [*left.columns, *[name for name in right.columns if name not in on]]
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+def fan_out_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    condense: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """An inner or left many-to-many join in which no task makes much more than its share of pairs.
 
     Spark's own skew handling weighs only a join's input, and a broadcast leaves a key's pairs to
     the task that scans it, so both miss a key whose output explodes. The keys are therefore
     measured first, at every size. Heavy ones are joined on a grid of tasks, and the others as
     Spark sees fit. The left columns come first.
+
+    `condense` merges right rows of the same key before they are paired. Light keys are merged
+    within the join's own shuffle, and heavy ones apart. It must pass on the columns that it does
+    not know, and copies of a row must make no difference to it.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"the join is inner or left, not {how}")
-    columns, grids = _joined_columns(left, right, on), hot_key_grids(left, right, on)
+    columns = _joined_columns(left, condense(right) if condense else right, on)
+    totals = Observation() if condense else None
+    grids = hot_key_grids(left, right, on, totals)
     found = grids.toArrow()
+
+    def join_whole_keys(lefts: DataFrame, rights: DataFrame) -> DataFrame:
+        if condense:
+            rights = condense(_in_bounded_tasks(rights, on, totals.get.get("rights") or 0))
+        return lefts.join(rights, on, how).select(*columns)
+
     if not found.num_rows:
-        return left.join(right, on, how).select(*columns)
+        return join_whole_keys(left, right)
     grids = F.broadcast(left.sparkSession.createDataFrame(found, grids.schema))
     is_hot = F.struct(*on) == F.col("_key")
     cold_left, cold_right = (side.join(grids, is_hot, "left_anti") for side in (left, right))
     hot_left, hot_right = (side.join(grids, is_hot) for side in (left, right.dropna(subset=on)))
+    if condense:
+        hot_right = condense(hot_right.distinct())
     hot = _join_on_grids(hot_left, hot_right, on, how)
-    return cold_left.join(cold_right, on, how).select(*columns).union(hot.select(*columns))
+    return join_whole_keys(cold_left, cold_right).union(hot.select(*columns))
 
 
-def hot_key_grids(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+def _in_bounded_tasks(rows: DataFrame, on: list[str], row_count: float) -> DataFrame:
+    tasks = int(row_count // _CONDENSED_PER_TASK) + 1
+    if tasks > shuffle_partitions(rows.sparkSession):
+        return rows.repartition(tasks, *on)
+    return rows.repartition(*on)
+
+
+def hot_key_grids(
+    left: DataFrame, right: DataFrame, on: list[str], totals: Observation | None = None
+) -> DataFrame:
     """The grid, `_height` by `_width`, over which to spread each `_key` too heavy for one task.
 
     A cell takes a quarter of one task's share of all rows read and written. There are thus fewer
-    than four such keys per shuffle partition, however large the data is.
+    than four such keys per shuffle partition, however large the data is. Computing the grids also
+    tells `totals` the number of right rows, as `rights`.
     """
 
     def keys_of(rows: DataFrame, is_left: bool) -> DataFrame:
@@ -75,7 +107,8 @@ def hot_key_grids(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame
     lefts, rights, cells = F.col("lefts"), F.col("rights"), F.col("cells")
     work = lefts * rights + lefts + rights
     all_cells = _CELLS_PER_TASK * shuffle_partitions(left.sparkSession)
-    hot = counts.withColumn("cells", F.ceil(all_cells * work / counts.agg(F.sum(work)).scalar()))
+    keys = counts.observe(totals, F.sum(rights).alias("rights")) if totals else counts
+    hot = keys.withColumn("cells", F.ceil(all_cells * work / counts.agg(F.sum(work)).scalar()))
     # Sides in proportion to the two row counts make the fewest copies.
     balanced = F.round(F.sqrt(cells * rights / F.greatest(lefts, F.lit(1))))
     width = F.greatest(F.least(balanced, cells, rights), F.lit(1)).cast("int")
